@@ -1,0 +1,157 @@
+"""Where a comparison's exceptions lie, and how much money they stand for."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tieout.functions.columns import named, ratio, record, rows_of
+from tieout.functions.values import exact_total
+from tieout.operators.comparison import Comparison
+from tieout.operators.status import (
+    DIFFERENT,
+    LEFT_ONLY,
+    MATCHING,
+    RIGHT_ONLY,
+    STATUSES,
+    counted_keys,
+    match_rate,
+    status_counts,
+)
+from tieout.plans.definition import SIDES
+from tieout.session import local_frame
+from tieout.storage.scratch import materialize
+
+
+def segment_rates(comparison: Comparison, grains: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Status counts and match rate per group, at several named ``grains`` of columns at once.
+
+    A key is placed by its prevailing values after the text rules. Columns outside a row's grain
+    are null. A grain of no columns is the grand total, which exists also for empty tables.
+    """
+    columns = list(dict.fromkeys(name for grain in grains.values() for name in grain))
+    values = [comparison.normalized(n, comparison.prevailing(n)).alias(n) for n in columns]
+    finest = comparison.pairs.groupBy(*values).agg(*status_counts(comparison.status))
+    # Subtotals are made from the finest groups, not from a copy of every pair per grain.
+    groups = rows_of(
+        record(grain=grain, **{n: F.when(F.lit(n in kept), named(n)) for n in columns})
+        for grain, kept in grains.items()
+    )
+    spread = finest.select(groups, *STATUSES)
+    blank = (*[None] * len(columns), *[0] * len(STATUSES))
+    totals = [(grain, *blank) for grain, kept in grains.items() if not kept]
+    return (
+        spread.union(local_frame(spread.sparkSession, totals, spread.schema))
+        .groupBy("grain", *map(named, columns))
+        .agg(*[F.sum(status).alias(status) for status in STATUSES])
+        .select("*", match_rate())
+    )
+
+
+def daily_rates(comparison: Comparison, time: str, day: str, trailing_days: int = 7) -> DataFrame:
+    """Status counts and match rate per ``day`` of the prevailing ``time``, null included, with
+    the ``trailing_rate`` over that many calendar days up to it."""
+    date = comparison.prevailing(time).cast("date").alias("date")
+    days = comparison.pairs.groupBy(date).agg(*status_counts(comparison.status))
+    # Each day's counts are sent to the days that trail it, so no window over all days is needed.
+    lag = F.explode(F.sequence(F.lit(0), F.lit(trailing_days - 1))).alias("lag")
+    is_own = F.col("lag") == 0
+    return (
+        days.select("*", lag)
+        .groupBy(F.date_add("date", "lag").alias(day))
+        .agg(
+            *[F.sum(F.when(is_own, F.col(status))).alias(status) for status in STATUSES],
+            ratio(F.sum(MATCHING), F.sum(counted_keys())).alias("trailing_rate"),
+        )
+        .where(F.isnotnull(MATCHING))
+        .select(
+            named(day),
+            *STATUSES,
+            match_rate(),
+            F.when(named(day).isNotNull(), F.col("trailing_rate")).alias("trailing_rate"),
+        )
+    )
+
+
+def document_statuses(comparison: Comparison, document: Sequence[str], label: str) -> DataFrame:
+    """Lift line statuses to the documents that the ``document`` columns name.
+
+    A document's status, under ``label``, is one-sided if all its lines are, else lines_differ if
+    some line is, else values_differ if some line is different, else matching.
+    """
+    status = (
+        F.when(F.col(LEFT_ONLY) == counted_keys(), LEFT_ONLY)
+        .when(F.col(RIGHT_ONLY) == counted_keys(), RIGHT_ONLY)
+        .when(F.col(LEFT_ONLY) + F.col(RIGHT_ONLY) > 0, "lines_differ")
+        .when(F.col(DIFFERENT) > 0, "values_differ")
+        .otherwise(MATCHING)
+    )
+    documents = comparison.pairs.groupBy([comparison.prevailing(n).alias(n) for n in document])
+    return documents.agg(*status_counts(comparison.status)).withColumn(label, status)
+
+
+def most_affected(comparison: Comparison, owner: str, amount: str, limit: int) -> DataFrame:
+    """The ``limit`` owners with an exception whose amounts are furthest apart, by ``place``.
+
+    ``amount_at_stake`` sums the absolute gaps; an absent row or null amount counts as 0. The
+    result is stored, so that joining names to it does not repeat the comparison.
+    """
+    left, right = (F.zeroifnull(comparison.value(side, amount)) for side in SIDES)
+    at_stake = exact_total(F.abs(right - left), comparison.layout[amount].data_type)
+    ranking = [F.desc("amount_at_stake"), named(owner)]
+    leaders = (
+        comparison.pairs.groupBy(comparison.prevailing(owner).alias(owner))
+        .agg(
+            F.count("*").alias("key_count"),
+            F.count_if(comparison.status != MATCHING).alias("exception_count"),
+            at_stake.alias("amount_at_stake"),
+        )
+        .where(named(owner).isNotNull() & (F.col("exception_count") > 0))
+        .orderBy(*ranking)
+        .limit(limit)
+    )
+    # The window sees only the rows that passed the limit, all of which have an owner.
+    among_leaders = Window.partitionBy(named(owner).isNull()).orderBy(*ranking)
+    return materialize(leaders.select(F.row_number().over(among_leaders).alias("place"), "*"))
+
+
+def bridge_totals(comparison: Comparison, amount: str, unit: str) -> DataFrame:
+    """Per ``unit``, such as a currency, the exact steps from the left total to the right one:
+
+    right = left - left only - moved out + changed + moved in + right only
+
+    A pair has moved if its unit differs between the sides.
+    """
+    units = {f"{s}_unit": comparison.normalized(unit, comparison.value(s, unit)) for s in SIDES}
+    data_type = comparison.layout[amount].data_type
+    # One row per route from a left unit to a right one. Each is then booked under both its ends.
+    routes = (
+        comparison.pairs.withColumns(units)
+        .groupBy("in_left", "in_right", *units)
+        .agg(*[exact_total(comparison.value(s, amount), data_type).alias(s) for s in SIDES])
+    )
+    same_unit = F.col("left_unit").eqNullSafe(F.col("right_unit"))
+    paired = comparison.is_paired
+    fate = F.when(paired & same_unit, "stayed").when(paired, "moved").otherwise("alone")
+    entries = rows_of(
+        F.when(F.col(f"in_{s}"), record(unit=F.col(f"{s}_unit"), side=s, fate=fate, value=F.col(s)))
+        for s in SIDES
+    )
+    value, is_left = F.col("value"), F.col("side") == "left"
+    alone, moved, stayed = (F.col("fate") == each for each in ("alone", "moved", "stayed"))
+    steps = {
+        "left_amount": F.when(is_left, value),
+        "left_only_amount": F.when(is_left & alone, value),
+        "moved_out": F.when(is_left & moved, value),
+        "changed_amount": F.when(stayed, F.when(is_left, -value).otherwise(value)),
+        "moved_in": F.when(~is_left & moved, value),
+        "right_only_amount": F.when(~is_left & alone, value),
+        "right_amount": F.when(~is_left, value),
+    }
+    return (
+        routes.select(entries)
+        .groupBy(F.col("unit").alias(unit))
+        .agg(*[exact_total(step, data_type).alias(name) for name, step in steps.items()])
+    )

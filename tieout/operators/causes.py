@@ -1,0 +1,113 @@
+"""Why paired values differ: text, codes and timestamps."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tieout.functions.columns import record, rows_of
+from tieout.functions.text import common_prefix_length, fold_case, strip_spaces, without_white_space
+from tieout.functions.times import DAY, HOUR, SECOND, epoch_micros, floor_to
+from tieout.operators.comparison import Comparison
+from tieout.operators.joins import lookup
+from tieout.plans.definition import SIDES
+from tieout.storage.scratch import materialize
+
+
+def text_causes(comparison: Comparison, columns: Sequence[str]) -> DataFrame:
+    """One row per pair and text column whose stored values are not identical, whatever the rules.
+
+    ``cause`` is the mildest explanation that fits, and ``first_difference`` the position, from 1
+    and in code points, at which the values part.
+    """
+    cells = rows_of(
+        F.when(
+            ~comparison.left(name).eqNullSafe(comparison.right(name)),
+            record(column_name=name, _left=comparison.left(name), _right=comparison.right(name)),
+        )
+        for name in columns
+    )
+    left, right = F.col("_left"), F.col("_right")
+    cause = (
+        F.when(left.isNull(), "missing_left")
+        .when(right.isNull(), "missing_right")
+        .when(strip_spaces(left) == strip_spaces(right), "padding")
+        .when(fold_case(strip_spaces(left)) == fold_case(strip_spaces(right)), "letter_case")
+        .when(without_white_space(left) == without_white_space(right), "white_space")
+        .when(left.startswith(right), "truncated")
+        .otherwise("other")
+    )
+    details = {
+        "cause": cause,
+        "left_length": F.length(left),
+        "right_length": F.length(right),
+        "first_difference": common_prefix_length(left, right) + 1,
+    }
+    differing = comparison.paired().select(*comparison.key, cells)
+    return differing.withColumns(details).drop("_left", "_right")
+
+
+def value_transitions(comparison: Comparison, columns: Sequence[str]) -> DataFrame:
+    """Which value of a code column turns into which, after the text rules.
+
+    ``share_of_left_value`` relates a transition to all pairs with its left value: near 1 it is a
+    recoding, near 0 a few stale rows.
+    """
+
+    def cell(name: str) -> Column:
+        left, right = (
+            comparison.normalized(name, comparison.value(side, name)).cast("string")
+            for side in SIDES
+        )
+        return record(column_name=name, left_value=left, right_value=right)
+
+    origin = ["column_name", "left_value"]
+    counts = materialize(
+        comparison.paired()
+        .select(F.inline(F.array(*map(cell, columns))))
+        .groupBy(*origin, "right_value")
+        .agg(F.count("*").alias("pair_count"))
+    )
+    totals = counts.groupBy(*origin).agg(F.sum("pair_count").alias("total"))
+    changed = counts.where(~F.col("left_value").eqNullSafe(F.col("right_value")))
+    return (
+        lookup(changed, totals, origin, spread_by=["right_value"])
+        .withColumn("share_of_left_value", F.col("pair_count") / F.col("total"))
+        .drop("total")
+    )
+
+
+def timestamp_causes(comparison: Comparison, name: str, by: Sequence[str]) -> DataFrame:
+    """Sort the differences in a zone-less timestamp into lost precision, zone shifts and others.
+
+    One row per left value of ``by``, ``cause`` and, for whole hours, ``offset_hours``, with the
+    span of left times that it affects.
+    """
+    left, right = F.col("left_micros"), F.col("right_micros")
+    cause = (
+        F.when(left.isNull(), "missing_left")
+        .when(right.isNull(), "missing_right")
+        .when(right == floor_to(left, SECOND), "fraction_dropped")
+        .when(right == floor_to(left, DAY), "time_dropped")
+        .when((right - left) % HOUR == 0, "whole_hours")
+        .otherwise("other")
+    )
+    hours = F.call_function("div", right - left, F.lit(HOUR))
+    return (
+        comparison.paired()
+        .where(comparison.differs(name))
+        .withColumns({f"{s}_micros": epoch_micros(comparison.value(s, name)) for s in SIDES})
+        .withColumn("cause", cause)
+        .groupBy(
+            *[comparison.left(each).alias(each) for each in by],
+            "cause",
+            F.when(F.col("cause") == "whole_hours", hours).alias("offset_hours"),
+        )
+        .agg(
+            F.count("*").alias("pair_count"),
+            F.min(comparison.left(name)).alias("first_at"),
+            F.max(comparison.left(name)).alias("last_at"),
+        )
+    )

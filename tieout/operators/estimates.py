@@ -1,0 +1,185 @@
+"""Cheap estimates to look at before, or instead of, a full comparison."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+
+from tieout.functions.columns import named, ratio, record
+from tieout.functions.values import canonical, fingerprint
+from tieout.operators.comparison import Comparison
+from tieout.operators.joins import join_on
+from tieout.operators.keys import IS_LEFT, on_side, stacked
+from tieout.operators.pairing import compare
+from tieout.operators.status import MATCHING
+from tieout.plans.definition import SIDES, ComparisonDefinition
+from tieout.session import local_frame
+from tieout.sources.staging import with_plain_nulls
+
+# Theta sketches of 2^16 hashes: about half a megabyte, with a standard error of 0.4%.
+THETA_BITS = 16
+# HyperLogLog sketches of 2^15 registers: a standard error of 0.6%.
+HLL_BITS = 15
+# Quantiles are off by at most one in this many positions.
+QUANTILE_ACCURACY = 10_000
+# Sketches are merged in this many groups first, so that no task receives one per input split.
+MERGE_GROUPS = 256
+# Half the width of a 95% confidence interval, in standard errors.
+Z_95 = 1.96
+
+
+def sketch_table(rows: DataFrame, definition: ComparisonDefinition) -> DataFrame:
+    """One row of bounded size that sums up one side: its row count, a sketch of its keys and a
+    sketch of its whole rows under the text rules. It needs nothing from the other side."""
+    if definition.rules.numeric_tolerance is not None:
+        raise ValueError("sketches cannot honour a numeric tolerance")
+    types = {field.name: field.dataType for field in rows.schema}
+    compared = sorted(types.keys() - {*definition.primary_key, *definition.exclude_columns})
+    key = [(named(name), types[name]) for name in definition.primary_key]
+    values = [(canonical(named(n), types[n], definition.rules), types[n]) for n in compared]
+    hashed = with_plain_nulls(rows).select(
+        fingerprint(key).alias("keys"), fingerprint(key + values).alias("contents")
+    )
+    partial = _in_merge_groups(hashed).agg(
+        F.count("*").alias("total"),
+        *[F.theta_sketch_agg(name, THETA_BITS).alias(name) for name in hashed.columns],
+    )
+    covered = [f"{n} {types[n].simpleString()}" for n in (*definition.primary_key, *compared)]
+    return partial.agg(
+        F.lit(", ".join(covered)).alias("columns"),
+        F.coalesce(F.sum("total"), F.lit(0)).alias("total"),
+        *[F.theta_union_agg(name, THETA_BITS).alias(name) for name in hashed.columns],
+    )
+
+
+def estimate_overlap(left_sketch: DataFrame, right_sketch: DataFrame) -> DataFrame:
+    """Estimate a comparison's keys, matched keys and exact matches from two table sketches."""
+    parts = left_sketch.columns
+    both = stacked(left_sketch, right_sketch, [F.col(part) for part in parts]).agg(
+        *[
+            F.first(F.when(on_side(side), F.col(part)), ignorenulls=True).alias(f"{side}_{part}")
+            for side in SIDES
+            for part in parts
+        ]
+    )
+
+    def shared(part: str) -> Column:
+        return F.theta_sketch_estimate(F.theta_intersection(f"left_{part}", f"right_{part}"))
+
+    # Keys are unique, so union and intersection add up to the exact totals. Only their ratio is
+    # taken from the sketches, which is far more precise when the sides mostly overlap.
+    seen = F.theta_sketch_estimate(F.theta_union("left_keys", "right_keys", THETA_BITS + 1))
+    totals = F.col("left_total") + F.col("right_total")
+    scale = ratio(totals, seen + shared("keys"), if_empty=0.0)
+    matched = F.least(F.round(shared("keys") * scale).cast("bigint"), "left_total", "right_total")
+    exact = F.when(
+        F.col("left_columns") == F.col("right_columns"),
+        F.least(F.round(shared("contents") * scale).cast("bigint"), matched),
+    ).otherwise(F.raise_error("the sketches cover different columns; exclude the unshared ones"))
+    return both.select(
+        "left_total",
+        "right_total",
+        (totals - matched).alias("union_keys"),
+        matched.alias("matched_keys"),
+        exact.alias("exact_matches"),
+    ).withColumn("exact_match_rate", ratio(F.col("exact_matches"), F.col("union_keys"), 1.0))
+
+
+def estimate_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Per shared column: each side's exact number of nulls and estimated distinct values."""
+    shared = [field for field in left.schema if field.name in right.columns]
+    hashes, sketches = [], []
+    for place, field in enumerate(shared):
+        value, slot = named(field.name), f"c{place}"
+        hashes.append(F.when(value.isNotNull(), fingerprint([(value, field.dataType)])).alias(slot))
+        nulls, sketch = F.count_if(F.isnull(slot)), F.hll_sketch_agg(slot, HLL_BITS)
+        sketches.append(record(column_name=field.name, nulls=nulls, sketch=sketch))
+    partial = (
+        _in_merge_groups(stacked(left, right, hashes), IS_LEFT)
+        .agg(F.array(*sketches).alias("sketches"))
+        .select(IS_LEFT, F.inline("sketches"))
+    )
+    null_counts, distinct_counts = [], []
+    for side in SIDES:
+        here = on_side(side)
+        merged = F.hll_union_agg(F.when(here, F.col("sketch")), allowDifferentLgConfigK=True)
+        null_counts.append(F.sum(F.when(here, F.col("nulls")).otherwise(0)).alias(f"{side}_nulls"))
+        distinct_counts.append(F.hll_sketch_estimate(merged).alias(f"{side}_distinct"))
+    # Listing the columns keeps those of two empty tables in the result.
+    listed = local_frame(left.sparkSession, [(f.name,) for f in shared], "column_name string")
+    everything = partial.unionByName(listed, allowMissingColumns=True)
+    return everything.groupBy("column_name").agg(*null_counts, *distinct_counts)
+
+
+def estimate_match_rate(
+    left: DataFrame,
+    right: DataFrame,
+    definition: ComparisonDefinition,
+    one_in: int,
+    *,
+    seed: int = 0,
+    enforced_key: bool = False,
+) -> DataFrame:
+    """Compare one key in ``one_in`` and give the match rate with its 95% margin of error.
+
+    A hash of the key decides, before the join, so both sides take the same keys and only that
+    part of each table is shuffled.
+    """
+
+    def sampled(rows: DataFrame) -> DataFrame:
+        key = [(named(name), rows.schema[name].dataType) for name in definition.primary_key]
+        return rows.where(F.pmod(fingerprint(key, seed), F.lit(one_in)) == 0)
+
+    trial = compare(sampled(left), sampled(right), definition, enforced_key=enforced_key)
+    keys, matches = F.count("*"), F.count_if(trial.status == MATCHING)
+    rate = ratio(matches, keys)
+    return trial.pairs.agg(
+        keys.alias("sampled_keys"),
+        matches.alias("sampled_matches"),
+        rate.alias("estimated_rate"),
+        (Z_95 * F.sqrt(ratio(rate * (1 - rate), keys))).alias("margin"),
+    )
+
+
+def estimate_gap_quantiles(
+    comparison: Comparison, name: str, by: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Per left value of ``by``: how many filled pairs of a decimal column are unequal, the named
+    ``quantiles`` of their absolute gaps, and the greatest gap. Each quantile is a gap that occurs.
+    """
+    group = [named(each) for each in by]
+    left, right = comparison.left(name), comparison.right(name)
+    gaps = (
+        comparison.paired()
+        .where(left != right)
+        .select(*[comparison.left(n).alias(n) for n in by], F.abs(left - right).alias("gap"))
+    )
+    gap, gap_type = F.col("gap"), gaps.schema["gap"].dataType
+    found = F.percentile_approx(gap.cast("double"), list(quantiles.values()), QUANTILE_ACCURACY)
+    estimates = (
+        gaps.groupBy(*group)
+        .agg(F.count("*").alias("pair_count"), F.max(gap).alias("max_gap"), found.alias("found"))
+        .select(*group, "pair_count", "max_gap", F.posexplode("found").alias("place", "nearest"))
+    )
+    # The sketch holds doubles, which keep 15 digits. Longer gaps are looked up by their double.
+    long_gaps = (
+        gaps.where(gap >= 10.0 ** (15 - gap_type.scale))
+        .groupBy(*group, gap.cast("double").alias("nearest"))
+        .agg(F.min(gap).alias("gap"))
+    )
+    value = F.coalesce(gap, F.col("nearest").try_cast(gap_type))
+    return (
+        join_on(estimates, long_gaps, [*by, "nearest"], "left")
+        .groupBy(*group, "pair_count")
+        .agg(
+            *[F.max(F.when(F.col("place") == n, value)).alias(q) for n, q in enumerate(quantiles)],
+            F.max("max_gap").alias("max_gap"),
+        )
+    )
+
+
+def _in_merge_groups(rows: DataFrame, *by: str) -> GroupedData:
+    split = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS))
+    return rows.withColumn("_tieout_split", split).groupBy("_tieout_split", *by)

@@ -1,0 +1,52 @@
+"""Choosing a limited, repeatable part of a comparison's exceptions, with complete counts."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tieout.functions.columns import named
+from tieout.operators.comparison import Comparison
+from tieout.operators.ordering import first_rows
+from tieout.operators.status import LEFT_ONLY, RIGHT_ONLY
+from tieout.reports.sheets import LEFT_ONLY_SHEET, RIGHT_ONLY_SHEET, sheet_names
+
+
+def lowest_keys_per_sheet(comparison: Comparison, limit: int) -> DataFrame:
+    """The ``limit`` lowest keys of each evidence sheet, all sheets from one join.
+
+    ``row_no`` is the key's place in its sheet and ``total_rows`` the sheet's size before the
+    limit. Raising the limit only adds rows.
+    """
+    sheets = {
+        LEFT_ONLY_SHEET: comparison.status == LEFT_ONLY,
+        RIGHT_ONLY_SHEET: comparison.status == RIGHT_ONLY,
+        **{s: comparison.differs(n) for n, s in sheet_names(comparison.layout.compared).items()},
+    }
+    on_sheets = F.array_compact(F.array(*[F.when(holds, name) for name, holds in sheets.items()]))
+    listed = comparison.pairs.select(F.explode(on_sheets).alias("sheet_name"), *comparison.key)
+    key = [named(name) for name in comparison.layout.key]
+    kept = first_rows(listed, ["sheet_name"], key, limit, "row_no", "total_rows")
+    return kept.select("sheet_name", F.col("row_no").cast("int"), *key, "total_rows")
+
+
+def sample_exceptions(
+    comparison: Comparison, by: Sequence[str], size: int, seed: int = 0
+) -> DataFrame:
+    """Draw ``size`` exceptions from each group of status and prevailing ``by`` values.
+
+    The keys with the lowest hashes are drawn, so each is equally likely, and the same input and
+    seed give the same sample however the rows are ordered or partitioned.
+    """
+    key = [named(name) for name in comparison.layout.key]
+    group = ["key_status", *by]
+    exceptions = comparison.exceptions().select(
+        comparison.status.alias("key_status"),
+        *[comparison.prevailing(name).alias(name) for name in by],
+        *comparison.key,
+    )
+    lottery = exceptions.withColumn("_tieout_lot", F.xxhash64(F.lit(seed), *key))
+    drawn = first_rows(lottery, group, ["_tieout_lot", *key], size, "sample_no")
+    return drawn.select(*map(named, group), F.col("sample_no").cast("int"), *key, "group_size")

@@ -1,0 +1,106 @@
+"""Two copies of a table that a change feed keeps moving.
+
+A feed has one row per change: ``change_id``, ``side`` (left or right; others are ignored), the
+table's key, ``op``, ``changed_at``, ``captured_at`` and the values after the change. Op D removes
+the row and any other op sets it. Rows may be repeated, late and out of order.
+
+The newest change by ``changed_at``, then ``change_id``, wins. A *version* is a struct that sorts
+in that order, so "newest" is a plain maximum. That can be taken in any order, any number of
+times and before the shuffle, however many changes one key has.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tieout.functions.columns import any_of, named, record
+from tieout.functions.values import values_differ
+from tieout.operators.status import classify
+from tieout.plans.definition import SIDES, Rules
+from tieout.sources.staging import with_plain_nulls
+
+DELETE = "D"
+VERSIONS = [f"{side}_version" for side in SIDES]
+
+
+@dataclass(frozen=True)
+class ReplicatedTable:
+    """Both sides as they were before the feed, their unique, filled ``key``, and the ``values``
+    that the feed carries and that are compared."""
+
+    left: DataFrame
+    right: DataFrame
+    key: tuple[str, ...]
+    values: tuple[str, ...]
+    rules: Rules = Rules()
+
+    @property
+    def key_columns(self) -> list[Column]:
+        return [named(name) for name in self.key]
+
+    @property
+    def value_columns(self) -> list[Column]:
+        return [named(name) for name in self.values]
+
+    def start(self, keys: DataFrame | None = None) -> DataFrame:
+        """Each key, or each of the given ``keys``, with its starting version on both sides."""
+        before_any_change = record(
+            changed_at=None, change_id=None, present=True, values=F.struct(*self.value_columns)
+        )
+        sides = []
+        for rows, version in zip((self.left, self.right), VERSIONS):
+            rows = rows if keys is None else rows.join(keys, list(self.key), "left_semi")
+            rows = with_plain_nulls(rows)
+            sides.append(rows.select(*self.key_columns, before_any_change.alias(version)))
+        return sides[0].join(sides[1], list(self.key), "full_outer")
+
+    def newest(self, feed: DataFrame, *per: Column) -> DataFrame:
+        """Each changed key's newest version on both sides, overall or ``per`` some period.
+
+        Works on a stream too, where Spark then keeps these two versions per key as state.
+        """
+        version = record(
+            changed_at=F.col("changed_at"),
+            change_id=F.col("change_id"),
+            present=F.col("op") != DELETE,
+            values=F.struct(*self.value_columns),
+        )
+        newest = [F.max(F.when(F.col("side") == side, version)) for side in SIDES]
+        return (
+            with_plain_nulls(feed)
+            .where(F.col("side").isin(*SIDES))
+            .groupBy(*self.key_columns, *per)
+            .agg(*[each.alias(name) for each, name in zip(newest, VERSIONS)])
+        )
+
+    def status(self, left: Column, right: Column) -> Column:
+        """The status of a key whose sides are at these two versions."""
+        ours, theirs, schema = left["values"], right["values"], self.left.schema
+        differs = any_of(
+            values_differ(ours[name], theirs[name], schema[name].dataType, self.rules)
+            for name in self.values
+        )
+        return classify(left["present"], right["present"], differs)
+
+    def starting_statuses(self) -> DataFrame:
+        """Every key's ``key_status`` before the feed."""
+        status = self.status(*map(F.col, VERSIONS))
+        return self.start().select(*self.key_columns, status.alias("key_status"))
+
+    def statuses_after(self, changed: DataFrame) -> DataFrame:
+        """``key_status`` and ``last_changed_at`` of the keys in a stored result of ``newest``.
+
+        Only these keys' starting rows are joined. When they are few, Spark broadcasts them, and
+        the two tables are scanned but not shuffled.
+        """
+        started = self.start(changed.select(*self.key_columns))
+        started = started.withColumnsRenamed({name: f"first_{name}" for name in VERSIONS})
+        left, right = (F.coalesce(name, f"first_{name}") for name in VERSIONS)
+        return changed.join(started, list(self.key), "left").select(
+            *self.key_columns,
+            self.status(left, right).alias("key_status"),
+            F.greatest(left["changed_at"], right["changed_at"]).alias("last_changed_at"),
+        )

@@ -1,0 +1,155 @@
+"""Following links between rows to any depth: roots, dependency order and connected groups.
+
+Each pass is a join whose result is written to the shared checkpoint folder, so plans stay short
+and a lost executor costs one pass. Every pass works only on what is still open, and every join
+is a ``lookup``, so a node that most others point to does not end up in one task.
+"""
+
+from __future__ import annotations
+
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tieout.functions.columns import record
+from tieout.operators.joins import lookup
+from tieout.sources.staging import union_all
+from tieout.storage.scratch import TemporaryTable, materialize
+
+
+def find_roots(links: DataFrame) -> DataFrame:
+    """Add the ``root`` and ``depth`` to one row per ``node`` with its ``parent``.
+
+    A root is a node whose parent is null or no node. Both results are null for a node whose path
+    runs into a loop.
+
+    Each pass lets every open node jump to where its current ancestor points, which doubles the
+    distance covered, so depth *d* takes about log2(*d*) passes. A pass that settles no node shows
+    that only loops are left.
+    """
+    nodes = links.select(F.col("node").alias("parent"), F.lit(True).alias("known"))
+    with_parent = links.where(F.isnotnull("parent"))
+    checked = lookup(with_parent, nodes, ["parent"], spread_by=["node"]).unionByName(
+        links.where(F.isnull("parent")), allowMissingColumns=True
+    )
+    is_root = F.isnull("known")
+    passes = [
+        TemporaryTable(
+            checked.select(
+                "node",
+                "parent",
+                F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("ancestor"),
+                F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
+                is_root.alias("settled"),
+            )
+        )
+    ]
+    settled = F.col("settled")
+    earlier, node_count = [], None
+    while True:
+        latest = passes[-1].rows
+        everyone = union_all([*earlier, latest])
+        newly_settled, still_open = latest.agg(F.count_if(settled), F.count_if(~settled)).first()
+        node_count = node_count or newly_settled + still_open
+        if not newly_settled or not still_open:
+            break
+        onward = everyone.drop("parent").toDF("ancestor", "beyond", "further", "arrived")
+        jumped = lookup(
+            latest.where(~settled), onward, ["ancestor"], spread_by=["node"], table_rows=node_count
+        ).select(
+            "node",
+            "parent",
+            F.col("beyond").alias("ancestor"),
+            (F.col("depth") + F.col("further")).alias("depth"),
+            F.col("arrived").alias("settled"),
+        )
+        earlier.append(latest.where(settled))
+        passes.append(TemporaryTable(jumped))
+    root = F.when(settled, F.col("ancestor")).alias("root")
+    depth = F.when(settled, F.col("depth")).cast("int").alias("depth")
+    return _kept(everyone.select("node", "parent", root, depth), passes)
+
+
+def dependency_waves(edges: DataFrame) -> DataFrame:
+    """The ``parent_count`` and ``wave`` of each ``child``, given distinct child-parent edges.
+
+    A node without parents is in wave 0 and gets no row. Any other is one wave after its latest
+    parent, or in none if it lies on a loop or depends on one.
+
+    Pass *n* releases the edges whose parent no longer waits for anything. A child's wave is the
+    pass that released its last edge. There are as many passes as waves.
+    """
+    released = F.col("released")
+    passes = [TemporaryTable(edges.withColumn("released", F.lit(None).cast("int")))]
+    done, waiting = [], passes[0].rows
+    waiting_count = waiting.count()
+    for wave in count(1):
+        blocked = waiting.select(F.col("child").alias("parent"), F.lit(True).alias("blocked"))
+        marked = lookup(
+            waiting, blocked.distinct(), ["parent"], spread_by=["child"], table_rows=waiting_count
+        )
+        release = F.when(F.isnull("blocked"), wave).alias("released")
+        passes.append(TemporaryTable(marked.select("child", "parent", release)))
+        done.append(passes[-1].rows.where(released.isNotNull()))
+        waiting = passes[-1].rows.where(released.isNull())
+        count_before, waiting_count = waiting_count, waiting.count()
+        if waiting_count in (0, count_before):
+            break
+    waves = union_all([*done, waiting]).groupBy("child").agg(
+        F.count("*").alias("parent_count"),
+        F.when(F.count(released) == F.count("*"), F.max(released)).alias("wave"),
+    )
+    return _kept(waves, passes)
+
+
+def connected_groups(edges: DataFrame) -> DataFrame:
+    """A ``group`` label for each ``node`` of the undirected edges (``node``, ``neighbour``).
+
+    Nodes have the same label exactly if a chain of edges joins them. A node whose only edges
+    lead to itself gets no row.
+
+    Each pass merges every node into the neighbour with the lowest hash, or leaves it in place if
+    its own is lowest, and then keeps the edges between different merged nodes. With a new hash
+    per pass the graph shrinks by a constant factor whatever its shape (Bögeholz, Brand and Todor,
+    "In-database connected component analysis", 2020).
+    """
+    node, neighbour = F.col("node"), F.col("neighbour")
+    both_ways = F.array(
+        record(node=node, neighbour=neighbour), record(node=neighbour, neighbour=node)
+    )
+    tables, merges = [], []
+    for seed in count():
+        proper = edges.where(node != neighbour).select(F.inline(both_ways)).distinct()
+        tables.append(TemporaryTable(proper))
+        edges = tables[-1].rows
+        size = edges.count()
+        if not size:
+            break
+        ends = [record(rank=F.xxhash64(F.lit(seed), end), id=end) for end in (node, neighbour)]
+        chosen = edges.groupBy("node").agg(F.min(F.least(*ends))["id"].alias("group"))
+        tables.append(TemporaryTable(chosen))
+        merges.append((tables[-1].rows, size))
+        edges = edges.where(node < neighbour)
+        for _ in ("node", "neighbour"):
+            edges = lookup(edges, tables[-1].rows, ["node"], spread_by=[neighbour], table_rows=size)
+            edges = edges.select(neighbour.alias("node"), F.col("group").alias("neighbour"))
+            edges = edges.distinct()
+
+    # Undo the merges from the last and smallest one back, handing each its final label.
+    labels = edges.toDF("node", "group")
+    for merge, size in reversed(merges):
+        final = labels.toDF("group", "final")
+        handed = lookup(merge, final, ["group"], spread_by=[node], table_rows=size)
+        label = F.coalesce("final", "group").alias("group")
+        tables.append(TemporaryTable(handed.select(node, label)))
+        labels = tables[-1].rows
+    return _kept(labels, tables)
+
+
+def _kept(result: DataFrame, passes: list[TemporaryTable]) -> DataFrame:
+    """Store the result, and remove the passes that led to it."""
+    result = materialize(result)
+    for table in passes:
+        table.remove()
+    return result

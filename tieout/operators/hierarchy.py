@@ -1,0 +1,44 @@
+"""Compare the trees that a parent column spans on the two sides."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tieout.functions.columns import named, record
+from tieout.operators.graphs import find_roots
+from tieout.operators.keys import IS_LEFT, stacked
+from tieout.plans.definition import SIDES
+
+
+def root_differences(left: DataFrame, right: DataFrame, key: str, parent: str) -> DataFrame:
+    """The keys on both sides whose top ancestor, or distance to it, is not the same.
+
+    Root and depth are null where the path runs into a loop. ``inherited`` is true if the row's own
+    parent is the same on both sides, so that the cause lies further up. The key must be unique.
+    """
+    links = stacked(left, right, [named(key).alias("id"), named(parent).alias("parent_id")])
+    is_left, parent_id = F.col(IS_LEFT), F.col("parent_id")
+    # Both sides are walked in the same passes, as two separate parts of one forest.
+    roots = find_roots(
+        links.select(
+            record(is_left=is_left, id=F.col("id")).alias("node"),
+            F.when(parent_id.isNotNull(), record(is_left=is_left, id=parent_id)).alias("parent"),
+        )
+    )
+    left_roots, right_roots = (
+        roots.where(F.col("node.is_left") == (side == "left"))
+        .select("node.id", "parent.id", "root.id", "depth")
+        .toDF("id", f"{side}_parent", f"{side}_root", f"{side}_depth")
+        for side in SIDES
+    )
+    same_parent, same_root, same_depth = (
+        F.col(f"left_{part}").eqNullSafe(F.col(f"right_{part}"))
+        for part in ("parent", "root", "depth")
+    )
+    found = [f"{side}_{part}" for part in ("root", "depth") for side in SIDES]
+    return (
+        left_roots.join(right_roots, "id")
+        .where(~(same_root & same_depth))
+        .select(F.col("id").alias(key), *found, same_parent.alias("inherited"))
+    )

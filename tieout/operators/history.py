@@ -1,0 +1,135 @@
+"""How a comparison's result moved over the time that a change feed covers."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tieout.functions.columns import any_of, named
+from tieout.functions.values import values_differ
+from tieout.operators.feed import VERSIONS, ReplicatedTable
+from tieout.operators.ordering import highest, lowest, running, summed
+from tieout.operators.status import ABSENT, EXCEPTIONS, STATUSES, match_rate
+from tieout.plans.definition import SIDES, Rules
+from tieout.storage.table import StoredTable
+
+
+def status_steps(source: ReplicatedTable, feed: DataFrame, moment: Column) -> DataFrame:
+    """Each key's status ``before`` and ``after`` every ``moment`` at which it changed.
+
+    ``moment`` is ``changed_at`` or a period made from it; all changes of one moment apply together.
+    The starting tables are a first step, from absent, whose moment is null. Keys that never change
+    have only that step and are not sorted.
+    """
+    key = list(source.key)
+    changes = source.newest(feed, moment.alias("moment"))
+    changed_keys = feed.where(F.col("side").isin(*SIDES)).select(*source.key_columns).distinct()
+    steps = running(
+        changes.unionByName(source.start(changed_keys), allowMissingColumns=True),
+        key,
+        ["moment"],
+        **{name: highest(F.col(name)) for name in VERSIONS},
+    )
+    moving = steps.select(
+        *source.key_columns,
+        "moment",
+        source.status(*[F.col(f"{name}_before") for name in VERSIONS]).alias("before"),
+        source.status(*[F.coalesce(name, f"{name}_before") for name in VERSIONS]).alias("after"),
+    )
+    still = source.starting_statuses().join(changed_keys, key, "left_anti")
+    return moving.union(still.select(*source.key_columns, F.lit(None), F.lit(ABSENT), "key_status"))
+
+
+def exception_ages(source: ReplicatedTable, feed: DataFrame) -> DataFrame:
+    """The exceptions at the end of the feed, each with the time at which it last became one.
+
+    ``open_since`` is null for a key that has been an exception from the start.
+    """
+    moment = F.col("moment")
+    opened = ~F.col("before").isin(*EXCEPTIONS) & F.col("after").isin(*EXCEPTIONS)
+    return (
+        status_steps(source, feed, F.col("changed_at"))
+        .groupBy(*source.key_columns)
+        .agg(
+            F.max(F.struct(moment, "after"))["after"].alias("key_status"),
+            F.max(F.when(opened, moment)).alias("open_since"),
+        )
+        .where(F.col("key_status").isin(*EXCEPTIONS))
+    )
+
+
+def daily_results(source: ReplicatedTable, feed: DataFrame) -> DataFrame:
+    """What a full comparison would have counted at the end of each ``run_day`` of the feed.
+
+    Instead of one comparison per day, each step moves one key from one status count to another,
+    and the moves are summed up. The cost does not grow with the number of days.
+    """
+    day = F.col("changed_at").cast("date")
+    every_day = feed.select(day, F.lit(ABSENT), F.lit(ABSENT))
+    net = [F.count_if(F.col("after") == s) - F.count_if(F.col("before") == s) for s in STATUSES]
+    moves = (
+        status_steps(source, feed, day)
+        .select("moment", "before", "after")
+        .union(every_day)
+        .groupBy(F.col("moment").alias("run_day"))
+        .agg(*[moved.alias(status) for moved, status in zip(net, STATUSES)])
+    )
+    return (
+        running(moves, [], ["run_day"], **{status: summed(F.col(status)) for status in STATUSES})
+        .where(F.isnotnull("run_day"))
+        .select("run_day", *[(F.col(f"{s}_before") + F.col(s)).alias(s) for s in STATUSES])
+        .select("*", match_rate())
+    )
+
+
+def backfill(
+    source: ReplicatedTable, feed: DataFrame, folder: object, days: Sequence[date] | None = None
+) -> DataFrame:
+    """Store the results of all days of the feed, or of the given ``days``, in a history table.
+
+    Each day replaces its own row and no other. Returns the whole history.
+    """
+    results = daily_results(source, feed)
+    if days is not None:
+        results = results.where(F.col("run_day").isin(*days))
+    return StoredTable(feed.sparkSession, folder, ["run_day"]).merge(results).read()
+
+
+def first_replays(
+    feed: DataFrame, signature: Sequence[str], payload: Sequence[str], rules: Rules = Rules()
+) -> DataFrame:
+    """Each left change with the first right change that replays it, however much later.
+
+    A replay has the same ``signature`` columns and is no earlier; it may serve several changes.
+    Gives ``replay_change_id``, ``lag_seconds`` and whether the ``payload`` arrived ``intact``, all
+    null without a replay.
+
+    This is an as-of join. Walking a signature's changes from last to first, the first replay is
+    the least right change seen so far, so changes are never paired with all their replays.
+    """
+    is_left = F.col("side") == "left"
+    carried = F.struct(*map(named, payload)).alias("payload")
+    changes = (
+        feed.where(F.col("side").isin(*SIDES))
+        .select("change_id", "side", "changed_at", *map(named, signature), carried)
+        .distinct()
+    )
+    replay = F.when(~is_left, F.struct("changed_at", "change_id", "payload"))
+    backwards = [F.desc("changed_at"), is_left, "change_id"]
+    walked = running(changes, signature, backwards, replay=lowest(replay))
+
+    first = F.col("replay_before")
+    altered = any_of(
+        values_differ(F.col("payload")[n], first["payload"][n], feed.schema[n].dataType, rules)
+        for n in payload
+    )
+    return walked.where(is_left).select(
+        "change_id",
+        *map(named, signature),
+        first["change_id"].alias("replay_change_id"),
+        (first["changed_at"] - F.col("changed_at")).cast("bigint").alias("lag_seconds"),
+        F.when(first.isNotNull(), ~altered).alias("intact"),
+    )

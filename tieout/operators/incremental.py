@@ -1,0 +1,117 @@
+"""Keep staged sources and stored results current from a change feed, without starting over."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator, Sequence
+from itertools import pairwise
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tieout.functions.columns import all_of, named, record, rows_of
+from tieout.operators.feed import VERSIONS, ReplicatedTable
+from tieout.operators.status import ABSENT, EXCEPTIONS
+from tieout.plans.definition import SIDES
+from tieout.storage.scratch import TemporaryTable
+from tieout.storage.table import StoredTable
+
+
+class StagedCopies:
+    """Both sides' rows in one stored table, keyed by ``side`` and the table's key.
+
+    Each row remembers the change that set it, and a removed row stays as a marker. That is how a
+    late, older change is known to be outdated.
+    """
+
+    def __init__(self, source: ReplicatedTable, folder: object):
+        self.source = source
+        self.key = ["side", *source.key]
+        self.table = StoredTable(source.left.sparkSession, folder, self.key)
+
+    def load(self) -> StagedCopies:
+        """Store both starting tables, unless that was done before."""
+        if not self.table.exists():
+            source = self.source
+            left, right = (
+                rows.select(F.lit(side).alias("side"), *source.key_columns, *source.value_columns)
+                for side, rows in zip(SIDES, (source.left, source.right))
+            )
+            unchanged = {
+                "last_change_id": F.lit(None).cast("bigint"),
+                "last_changed_at": F.lit(None).cast("timestamp_ntz"),
+                "present": F.lit(True),
+            }
+            self.table.replace(left.union(right).withColumns(unchanged))
+        return self
+
+    def apply(self, batch: DataFrame) -> StagedCopies:
+        """Merge the changes that are newer than what is stored. A batch may be applied twice."""
+        per_side = rows_of(
+            F.when(F.isnotnull(name), record(side=side, version=F.col(name)))
+            for side, name in zip(SIDES, VERSIONS)
+        )
+        newest = self.source.newest(batch).select(*self.source.key_columns, per_side)
+        key = [named(name) for name in self.key]
+        offered = newest.select(
+            *key,
+            "version.values.*",
+            F.col("version.change_id").alias("last_change_id"),
+            F.col("version.changed_at").alias("last_changed_at"),
+            "version.present",
+        )
+        age = F.struct("last_changed_at", "last_change_id")
+        # Any change beats a starting row, so those, the bulk of the table, need not be joined.
+        changed_before = self.table.read().where(F.isnotnull("last_change_id"))
+        held = changed_before.select(*key, age.alias("_tieout_held"))
+        is_newer = F.coalesce(age > F.col("_tieout_held"), F.lit(True))
+        self.table.merge(offered.join(held, self.key, "left").where(is_newer))
+        return self
+
+    def rows(self) -> DataFrame:
+        """The rows that remain, each with the ``last_change_id`` that set it."""
+        shown = [*map(named, self.key), *self.source.value_columns, "last_change_id"]
+        return self.table.read().where("present").select(shown)
+
+
+def capture_batches(feed: DataFrame, count: int) -> Iterator[DataFrame]:
+    """Cut a feed into ``count`` batches of like size, in order of ``captured_at``."""
+    captured = F.col("captured_at")
+    shares = [number / count for number in range(1, count + 1)]
+    (ends,) = feed.agg(F.percentile_approx(captured, shares).cast("array<string>")).first()
+    cuts = [F.lit(end).cast(feed.schema["captured_at"].dataType) for end in (ends or [])[:-1]]
+    for after, until in pairwise([None, *cuts, None]):
+        bounds = [] if after is None else [captured > after]
+        bounds += [] if until is None else [captured <= until]
+        yield feed.where(all_of(bounds))
+
+
+def recompare(source: ReplicatedTable, feed: DataFrame, statuses: StoredTable) -> DataFrame:
+    """Bring a stored status table up to the end of the feed, and return the ``turnover``.
+
+    The first call stores a full comparison of the starting tables. After that, only keys that the
+    feed touches are compared and merged; those that left both sides are deleted. ``feed`` holds
+    all changes since the starting tables.
+    """
+    if not statuses.exists():
+        statuses.replace(source.starting_statuses())
+    before = statuses.read()
+    with TemporaryTable(source.newest(feed)) as changed:
+        statuses.merge(source.statuses_after(changed), delete=F.col("key_status") == ABSENT)
+    return turnover(before, statuses.read(), source.key)
+
+
+def turnover(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The exceptions in two status tables of one comparison: new, resolved or still open."""
+    # Structs are equal also where their fields are null, so keys with nulls pair.
+    whole_key = F.struct(*map(named, key)).alias("key")
+    old = before.select(whole_key, F.col("key_status").alias("old_status"))
+    new = after.select(whole_key, F.col("key_status").alias("new_status"))
+    statuses = ["old_status", "new_status"]
+    was_open, is_open = (F.col(name).isin(*EXCEPTIONS) for name in statuses)
+    movement = F.when(~was_open, "new").when(is_open, "open").otherwise("resolved")
+    return (
+        old.join(new, "key", "full_outer")
+        .fillna(ABSENT, statuses)
+        .where(was_open | is_open)
+        .select("key.*", *statuses, movement.alias("turnover"))
+    )

@@ -1,0 +1,69 @@
+"""Joins in which null equals null, and which stay balanced when one key holds many rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tieout.functions.columns import all_of, named
+from tieout.session import shuffle_width
+
+# A table of ids is broadcast only after it was counted and has at most this many rows.
+BROADCAST_ROWS = 500_000
+
+SALT = "_tieout_salt"
+
+
+def join_on(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join on the columns ``on``, null equalling null. They are kept once."""
+    renamed = {name: f"_tieout_on_{place}" for place, name in enumerate(on)}
+    same = all_of(named(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items())
+    return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def salted(rows: DataFrame, spread_by: Sequence[Column | str]) -> DataFrame:
+    """Add ``SALT``, which cuts any group into as many parts as a shuffle has partitions.
+
+    It is a hash of the row, not a random number, so a task that is run again after an executor
+    was lost sends every row to the same place.
+    """
+    parts = shuffle_width(rows.sparkSession)
+    return rows.withColumn(SALT, F.pmod(F.xxhash64(*spread_by), F.lit(parts)))
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    *,
+    spread_by: Sequence[Column | str],
+    how: str = "left",
+    table_rows: int | None = None,
+) -> DataFrame:
+    """Join many ``rows`` to a ``table`` that has at most one row per value of ``on``.
+
+    A table that was counted (``table_rows``) and found small is broadcast. Otherwise the rows are
+    salted by ``spread_by``, which must tell them apart, and each table row is copied to just the
+    salts that ask for it. A value that most rows share is then spread over all tasks, and a rare
+    one is not copied at all.
+    """
+    if table_rows is not None and table_rows <= BROADCAST_ROWS:
+        return join_on(rows, F.broadcast(table), on, how)
+    rows = salted(rows, spread_by)
+    asked = rows.select(*map(named, on), SALT).distinct()
+    return join_on(rows, join_on(asked, table, on), [*on, SALT], how).drop(SALT)
+
+
+def rows_of_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], weight: Column) -> DataFrame:
+    """The rows whose key is in ``keys``, where ``weight`` says how many rows a key has.
+
+    Identical rows cannot be salted apart. Instead the heaviest keys, one per shuffle partition,
+    are broadcast, and their rows are never shuffled. Every other key fits an average partition.
+    """
+    key = [named(name) for name in on]
+    heaviest = keys.orderBy(weight.desc(), *key).limit(shuffle_width(rows.sparkSession))
+    heaviest = F.broadcast(heaviest.select(*key))
+    light = join_on(join_on(rows, heaviest, on, "left_anti"), keys.select(*key), on, "left_semi")
+    return join_on(rows, heaviest, on, "left_semi").union(light)

@@ -1,0 +1,86 @@
+"""Propose a key for views that declare none."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
+
+from tieout.functions.columns import named
+from tieout.operators.keys import on_side, stacked
+from tieout.plans.definition import SIDES
+from tieout.session import local_frame
+from tieout.storage.scratch import TemporaryTable
+
+# Sets of columns are bit masks. This bounds how many of them a pass can report.
+MAX_CANDIDATE_COLUMNS = 16
+
+
+def minimal_unique_sets(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Every set of ``columns`` that is unique on both sides and holds no smaller such set.
+
+    Rows that are equal in all the columns count once, and null equals null. ``shared_keys`` is the
+    number of the set's values that both sides have. The result is exact.
+
+    Trying all subsets would shuffle the table once for each. Instead, a pass tries only the
+    smallest sets not yet ruled out. Where one fails, two rows that prove it usually agree in
+    more columns than that, and rule out every set within those. A few passes suffice.
+    """
+    if not 0 < len(columns) <= MAX_CANDIDATE_COLUMNS:
+        raise ValueError(f"give 1 to {MAX_CANDIDATE_COLUMNS} candidate columns")
+    bits = {f"c{place}": 1 << place for place in range(len(columns))}
+    combinations = (
+        stacked(left, right, [named(name).alias(slot) for name, slot in zip(columns, bits)])
+        .groupBy(*bits)
+        .agg(*[F.bool_or(on_side(side)).alias(f"in_{side}") for side in SIDES])
+    )
+    candidates, shared_keys = set(bits.values()), {}
+    with TemporaryTable(combinations) as rows:
+        while untried := candidates - shared_keys.keys():
+            verdicts = _try_sets(rows, sorted(untried), bits)
+            shared_keys |= {verdict.mask: verdict.shared for verdict in verdicts}
+            for agreeing in {mask for verdict in verdicts for mask in verdict.agreeing}:
+                candidates = _rule_out(candidates, agreeing, bits.values())
+
+    found = []
+    for mask in sorted(candidates):
+        names = [name for name, bit in zip(columns, bits.values()) if mask & bit]
+        found.append((",".join(names), len(names), shared_keys[mask]))
+    schema = "key_columns string, column_count int, shared_keys bigint"
+    return local_frame(left.sparkSession, found, schema)
+
+
+def _try_sets(rows: DataFrame, masks: list[int], bits: dict[str, int]) -> list[Row]:
+    """Per set: its values on both sides, and the column sets in which its repeats agree."""
+    mask = F.col("mask")
+    values = [F.when(mask.bitwiseAND(bit) != 0, F.col(slot)) for slot, bit in bits.items()]
+    witnesses = []
+    for side in SIDES:
+        row = F.when(F.col(f"in_{side}"), F.struct(*bits))
+        witnesses += [F.min(row).alias(f"{side}_first"), F.max(row).alias(f"{side}_last")]
+
+    def agreeing(side: str) -> Column:
+        first, last = F.col(f"{side}_first"), F.col(f"{side}_last")
+        same = [F.when(first[s].eqNullSafe(last[s]), bit).otherwise(0) for s, bit in bits.items()]
+        return F.collect_set(F.when(first != last, sum(same)))
+
+    verdicts = (
+        rows.withColumn("mask", F.explode(F.lit(masks)))
+        .groupBy(mask, *values)
+        .agg(*witnesses)
+        .groupBy(mask)
+        .agg(
+            F.count_if(F.isnotnull("left_first") & F.isnotnull("right_first")).alias("shared"),
+            F.array_union(*map(agreeing, SIDES)).alias("agreeing"),
+        )
+    )
+    # Every set is unique in two empty tables.
+    return verdicts.collect() or [Row(mask=each, shared=0, agreeing=[]) for each in masks]
+
+
+def _rule_out(candidates: set[int], agreeing: int, bits: Iterable[int]) -> set[int]:
+    """Replace each candidate within ``agreeing`` by its smallest extensions that reach outside."""
+    kept = {mask for mask in candidates if mask & ~agreeing}
+    grown = {mask | bit for bit in bits if not bit & agreeing for mask in candidates - kept}
+    return kept | {mask for mask in grown if not any(mask & other == other for other in kept)}

@@ -1,0 +1,168 @@
+"""What became of the keys that only one side has."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from tieout.functions.columns import all_of, named, record
+from tieout.functions.text import search_form
+from tieout.operators.comparison import Comparison
+from tieout.operators.graphs import connected_groups
+from tieout.operators.joins import lookup
+from tieout.operators.ordering import running, summed
+from tieout.operators.status import LEFT_ONLY, RIGHT_ONLY
+from tieout.plans.definition import SIDES
+from tieout.storage.scratch import materialize
+
+ONE_SIDED = (LEFT_ONLY, RIGHT_ONLY)
+
+
+def one_sided_runs(comparison: Comparison) -> DataFrame:
+    """The longest stretches of keys, in key order, that are all left-only or all right-only.
+
+    One row per stretch with its ``first_`` and ``last_`` key and ``key_count``. Keys of one status
+    are neighbours exactly if the same number of other keys comes before them.
+    """
+    key = [named(name) for name in comparison.layout.key]
+    status = F.col("key_status")
+    keys = comparison.pairs.select(*comparison.key, _lone_status().alias("key_status"))
+    breaks = {f"_{name}": summed((~status.eqNullSafe(name)).cast("int")) for name in ONE_SIDED}
+    run = F.coalesce(*[F.when(status == name, F.col(f"_{name}_before")) for name in ONE_SIDED])
+    ends = {"first": F.min(F.struct(*key)), "last": F.max(F.struct(*key))}
+    return (
+        running(keys, [], key, **breaks)
+        .where(status.isNotNull())
+        .groupBy(status, run)
+        .agg(*[value.alias(end) for end, value in ends.items()], F.count("*").alias("key_count"))
+        .select(
+            *[F.col(end)[n].alias(f"{end}_{n}") for end in ends for n in comparison.layout.key],
+            status,
+            "key_count",
+        )
+    )
+
+
+def find_renumbered(comparison: Comparison, identity: Sequence[str]) -> DataFrame:
+    """Look for each left-only key among the right-only rows, by columns that identify a row.
+
+    The ``identity`` columns must all be filled and equal, text ignoring outer spaces and case.
+    ``verdict`` is lost without a candidate, renumbered if the match is one to one (the ``new_``
+    key columns then name it), and ambiguous otherwise. Candidates are counted, never paired.
+    """
+    values = [_searchable(comparison, name, comparison.prevailing(name)) for name in identity]
+    lone = materialize(
+        comparison.pairs.where(_lone_status().isNotNull()).select(
+            F.struct(*comparison.key).alias("key"),
+            F.isnotnull("in_left").alias("is_left"),
+            F.when(all_of(v.isNotNull() for v in values), F.struct(*values)).alias("identity"),
+        )
+    )
+    alike = (
+        lone.where(F.isnotnull("identity"))
+        .groupBy("identity")
+        .agg(
+            F.count_if("is_left").alias("claimants"),
+            F.count_if(~F.col("is_left")).alias("candidates"),
+            F.min(F.when(~F.col("is_left"), F.col("key"))).alias("candidate"),
+        )
+    )
+    candidates = F.coalesce("candidates", F.lit(0))
+    one_to_one = (candidates == 1) & (F.col("claimants") == 1)
+    verdict = F.when(candidates == 0, "lost").when(one_to_one, "renumbered").otherwise("ambiguous")
+    new_key = F.when(one_to_one, F.col("candidate"))
+    return lookup(lone.where("is_left"), alike, ["identity"], spread_by=["key"]).select(
+        "key.*",
+        candidates.alias("candidate_count"),
+        verdict.alias("verdict"),
+        *[new_key[name].alias(f"new_{name}") for name in comparison.layout.key],
+    )
+
+
+def trace_missing_rows(
+    rows: Comparison, document: Sequence[str], owner: str, owners: Comparison
+) -> DataFrame:
+    """Each left-only row's key and ``owner`` column, with what else the copy has or lacks.
+
+    ``document_arrived``: the right has another row with the same ``document`` key columns.
+    ``owner_in_left``, ``owner_in_right``: the sides of ``owners`` that hold the row's owner.
+    """
+    key = [named(name) for name in rows.layout.key]
+    missing = materialize(rows.left_only().select(*key, named(owner)))
+    arrived = (
+        rows.pairs.where(F.col("in_right"))
+        .select(*[rows.right(name).alias(name) for name in document])
+        .distinct()
+        .withColumn("document_arrived", F.lit(True))
+    )
+    (owner_key,) = owners.key
+    sides = [F.col(f"in_{side}").alias(f"owner_in_{side}") for side in SIDES]
+    presence = owners.pairs.select(owner_key.alias(owner), *sides).where(named(owner).isNotNull())
+    traced = materialize(lookup(missing, arrived, document, spread_by=key))
+    flags = ["document_arrived", "owner_in_left", "owner_in_right"]
+    return lookup(traced, presence, [owner], spread_by=key).fillna(False, flags)
+
+
+def linked_groups(
+    comparison: Comparison, columns: Sequence[str], placeholder_above: int
+) -> DataFrame:
+    """Place each one-sided key in the group of keys that share contact values with it.
+
+    Two keys are linked if they have the same value in one of the text ``columns``, on any side,
+    ignoring outer spaces and case; a group is joined by chains of links. A value that more than
+    ``placeholder_above`` keys have, such as a dummy address, identifies nobody and links nobody.
+    Gives the group's lowest key, its size and how many of its keys are on both sides.
+    """
+    (key,), (key_name,) = comparison.key, comparison.layout.key
+    contacts = [
+        record(field=place, value=search_form(comparison.value(side, name)))
+        for place, name in enumerate(columns)
+        for side in SIDES
+    ]
+    nodes = materialize(
+        comparison.pairs.select(
+            key.alias("node"),
+            _lone_status().alias("key_status"),
+            F.array_distinct(F.array(*contacts)).alias("contacts"),
+        )
+    )
+    held = nodes.select("node", F.inline("contacts")).where(F.isnotnull("value"))
+    # Linking each holder to the lowest one joins the same groups as linking all pairs would.
+    shared = (
+        held.groupBy("field", "value")
+        .agg(F.min("node").alias("neighbour"), F.count("*").alias("holders"))
+        .where(F.col("holders").between(2, placeholder_above))
+    )
+    links = lookup(held, shared, ["field", "value"], spread_by=["node"], how="inner")
+    labels = connected_groups(links.select("node", "neighbour"))
+
+    is_lone = F.isnotnull("key_status")
+    members = labels.join(nodes.drop("contacts"), "node")
+    groups = members.groupBy("group").agg(
+        F.min("node").alias("group_id"),
+        F.count("*").alias("group_size"),
+        F.count_if(~is_lone).alias("paired_members"),
+    )
+    lone = nodes.where(is_lone).join(labels, "node", "left")
+    return lookup(lone, groups, ["group"], spread_by=["node"]).select(
+        F.col("node").alias(key_name),
+        "key_status",
+        F.coalesce("group_id", "node").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        F.coalesce("paired_members", F.lit(0)).alias("paired_members"),
+    )
+
+
+def _lone_status() -> Column:
+    """The status of a one-sided key, else null. Unlike the full status, it reads no values."""
+    return F.when(F.col("in_left") & F.isnull("in_right"), LEFT_ONLY).when(
+        F.col("in_right") & F.isnull("in_left"), RIGHT_ONLY
+    )
+
+
+def _searchable(comparison: Comparison, name: str, value: Column) -> Column:
+    is_text = isinstance(comparison.layout[name].data_type, StringType)
+    return search_form(value) if is_text else value

@@ -1,0 +1,152 @@
+"""Running totals and ranks within groups of any size.
+
+A window function sorts each group in one task. These operators give the same results while one
+group, or the whole table, is spread over the cluster.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tieout.functions.columns import named
+from tieout.operators.joins import SALT, join_on, salted
+from tieout.session import shuffle_width
+from tieout.storage.scratch import materialize
+
+# The most rows of one group that ``first_rows`` brings together in one task.
+SHORTLIST_ROWS = 1_000_000
+
+_SLICE = "_tieout_slice"
+
+
+class Measure(NamedTuple):
+    """A value, the aggregate that folds it over rows, and the function that merges such folds."""
+
+    value: Column
+    fold: Callable[[Column], Column]
+    merge: Callable[..., Column]
+
+
+def summed(value: Column) -> Measure:
+    """The sum of ``value``; 0 over no rows."""
+    return Measure(value, F.sum, lambda *parts: sum(F.coalesce(p, F.lit(0)) for p in parts))
+
+
+def highest(value: Column) -> Measure:
+    """The greatest filled ``value``; null over no rows."""
+    return Measure(value, F.max, F.greatest)
+
+
+def lowest(value: Column) -> Measure:
+    """The least filled ``value``; null over no rows."""
+    return Measure(value, F.min, F.least)
+
+
+def running(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], **measures: Measure
+) -> DataFrame:
+    """Add ``<name>_before`` and ``<name>_total`` for each measure.
+
+    The first covers the earlier rows of the group in ``order``, the second the whole group.
+    ``order`` must tell a group's rows apart.
+
+    The sorted rows are cut into slices of like size, and windows run within a slice. A group
+    that crosses a cut also gets what it gathered in its other slices. Only the first and last
+    group of a slice can cross, so that table has at most two rows per shuffle partition and is
+    broadcast. The cuts come from a sample; the slices are stored so that both reads agree.
+    """
+    grouping = [named(name) for name in group]
+    ranged = rows.repartitionByRange(*grouping, *order)
+    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
+
+    first, last = Window.unboundedPreceding, Window.unboundedFollowing
+    within = Window.partitionBy(_SLICE, *grouping).orderBy(*order)
+    # One row per slice. Without groups, a constant spares the log a warning about large windows.
+    across = Window.partitionBy(*grouping or [F.col(_SLICE).isNull()]).orderBy(_SLICE)
+    folds, carried, results = [], {}, {}
+    for name, (value, fold, merge) in measures.items():
+        here, earlier, later = (f"_tieout_{name}_{part}" for part in ("here", "earlier", "later"))
+        folds.append(fold(value).alias(here))
+        carried[earlier] = fold(F.col(here)).over(across.rowsBetween(first, -1))
+        carried[later] = fold(F.col(here)).over(across.rowsBetween(1, last))
+        before, whole = (fold(value).over(within.rowsBetween(first, end)) for end in (-1, last))
+        results[f"{name}_before"] = merge(F.col(earlier), before)
+        results[f"{name}_total"] = merge(F.col(earlier), whole, F.col(later))
+
+    slices = F.count("*").over(across.rowsBetween(first, last))
+    crossing = (
+        sliced.groupBy(_SLICE, *grouping)
+        .agg(*folds)
+        .withColumns({**carried, "_tieout_crosses": slices > 1})
+        .where("_tieout_crosses")
+        .select(_SLICE, *grouping, *carried)
+    )
+    joined = join_on(sliced, F.broadcast(crossing), [_SLICE, *group], "left")
+    return joined.withColumns(results).drop(_SLICE, *carried)
+
+
+def numbered(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    place: str = "place",
+    size: str = "group_size",
+) -> DataFrame:
+    """Add each row's ``place`` in its group, from 1, and the group's ``size``."""
+    counted = running(rows, group, order, _tieout_rows=summed(F.lit(1)))
+    return counted.select(
+        *map(named, rows.columns),
+        (F.col("_tieout_rows_before") + 1).alias(place),
+        F.col("_tieout_rows_total").alias(size),
+    )
+
+
+def first_rows(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    limit: int,
+    place: str = "place",
+    size: str = "group_size",
+) -> DataFrame:
+    """The ``limit`` lowest rows of each group, with their ``place`` and the group's full ``size``.
+
+    For a small limit, each salted part of a group names its own lowest rows and only this
+    shortlist meets in one task. For a large one, all rows are numbered.
+    """
+    if not _shortlist_fits(rows, limit):
+        return numbered(rows, group, order, place, size).where(named(place) <= limit)
+    grouping = [named(name) for name in group]
+    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
+    part = Window.partitionBy(*grouping, SALT).orderBy(*order)
+    shortlist = (
+        salted(rows, order)
+        .withColumns(
+            {place: F.row_number().over(part), size: F.count("*").over(part.rowsBetween(*whole))}
+        )
+        .where(named(place) <= limit)
+    )
+    together = Window.partitionBy(*grouping).orderBy(*order)
+    part_sizes = F.sum(F.when(named(place) == 1, named(size)))
+    return (
+        shortlist.withColumn(size, part_sizes.over(together.rowsBetween(*whole)))
+        .withColumn(place, F.row_number().over(together).cast("bigint"))
+        .where(named(place) <= limit)
+        .drop(SALT)
+    )
+
+
+def lowest_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+    """The ``limit`` lowest rows of a table, without merging a large limit in one task."""
+    if _shortlist_fits(rows, limit):
+        return rows.orderBy(*order).limit(limit)
+    helpers = ("_tieout_place", "_tieout_size")
+    return first_rows(rows, [], order, limit, *helpers).drop(*helpers)
+
+
+def _shortlist_fits(rows: DataFrame, limit: int) -> bool:
+    return limit * shuffle_width(rows.sparkSession) <= SHORTLIST_ROWS

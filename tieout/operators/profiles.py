@@ -1,0 +1,76 @@
+"""Describing the two sides without pairing their rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from tieout.functions.columns import named, record
+from tieout.functions.text import is_padded
+from tieout.operators.keys import row_counts, stacked
+from tieout.operators.ordering import running, summed
+from tieout.plans.definition import SIDES
+from tieout.session import local_frame
+from tieout.sources.staging import union_all
+
+
+def text_profiles(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row per side and text column: its nulls, empty and padded values, exact number of
+    distinct values, longest value in code points and total size in bytes.
+
+    Equal values are counted together first, so each distinct value is shuffled and measured once.
+    """
+    cells, listed = [], []
+    for side, rows in zip(SIDES, (left, right)):
+        names = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
+        values = [record(side=side, column_name=n, value=named(n), weight=1) for n in names]
+        cells += [rows.select(F.inline(F.array(*values)))] if names else []
+        listed += [(side, name, None, 0) for name in names]
+    # A weightless cell per column keeps the columns of an empty table in the result.
+    schema = "side string, column_name string, value string, weight int"
+    cells.append(local_frame(left.sparkSession, listed, schema))
+
+    value, times = F.col("value"), F.col("times")
+    kinds = {"null": value.isNull(), "empty": value == "", "padded": is_padded(value)}
+    return (
+        union_all(cells)
+        .groupBy("side", "column_name", "value")
+        .agg(F.sum("weight").alias("times"))
+        .groupBy("side", "column_name")
+        .agg(
+            F.sum(times).alias("row_count"),
+            *[F.sum(F.when(v, times).otherwise(0)).alias(f"{k}_count") for k, v in kinds.items()],
+            F.count(value).alias("distinct_count"),
+            F.max(F.length(value)).alias("max_length"),
+            F.coalesce(F.sum(F.octet_length(value) * times), F.lit(0)).alias("total_bytes"),
+        )
+    )
+
+
+def distribution_shift(
+    left: DataFrame, right: DataFrame, by: Sequence[str], name: str
+) -> DataFrame:
+    """Per group that both sides have, the greatest gap between their cumulative distributions
+    of a column's filled values: the exact two-sample Kolmogorov-Smirnov distance."""
+    columns = [*map(named, by), named(name)]
+    filled = stacked(left, right, columns).where(named(name).isNotNull())
+    steps = running(
+        filled.groupBy(*columns).agg(*row_counts()),
+        by,
+        [named(name)],
+        **{side: summed(F.col(f"{side}_rows")) for side in SIDES},
+    )
+    left_share, right_share = (
+        (F.col(f"{side}_before") + F.col(f"{side}_rows")) / F.col(f"{side}_total") for side in SIDES
+    )
+    return (
+        steps.where(F.least("left_total", "right_total") > 0)
+        .groupBy(*map(named, by))
+        .agg(
+            *[F.sum(f"{side}_rows").alias(f"{side}_rows") for side in SIDES],
+            F.max(F.abs(left_share - right_share)).alias("max_share_gap"),
+        )
+    )

@@ -1,0 +1,88 @@
+"""What other rules or exclusions would do to a comparison. Each answer takes one join."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import replace
+from itertools import product
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tieout.functions.columns import ratio, record
+from tieout.functions.values import values_differ
+from tieout.operators.comparison import Comparison
+from tieout.operators.status import DIFFERENT, MATCHING
+from tieout.storage.scratch import materialize
+
+
+def text_rule_counts(comparison: Comparison, columns: Sequence[str]) -> DataFrame:
+    """Each text column's ``difference_count`` under all four settings of trimming and case."""
+    counts = []
+    for name, trim, sensitive in product(columns, (True, False), (True, False)):
+        setting = {"trim_strings": trim, "case_sensitive": sensitive}
+        count = _count_under(comparison, name, **setting)
+        counts.append(record(column_name=name, **setting, difference_count=count))
+    return _aggregated(comparison.paired(), counts)
+
+
+def tolerance_counts(
+    comparison: Comparison, columns: Sequence[str], tolerances: Sequence[float | None]
+) -> DataFrame:
+    """Each numeric column's ``difference_count`` at each tolerance, None meaning no tolerance."""
+    counts = (
+        record(
+            column_name=name,
+            tolerance_label="none" if tolerance is None else str(tolerance),
+            difference_count=_count_under(comparison, name, numeric_tolerance=tolerance),
+        )
+        for name, tolerance in product(columns, tolerances)
+    )
+    return _aggregated(comparison.paired(), counts)
+
+
+def exclusion_effects(comparison: Comparison) -> DataFrame:
+    """Per compared column: its differences, those in which it alone is at fault (``sole_count``),
+    and the match rate if it were excluded."""
+    keys, matching = F.count("*"), F.count_if(comparison.status == MATCHING)
+    effects = []
+    for name in comparison.layout.compared:
+        sole = F.count_if(comparison.differs(name) & F.col("alone"))
+        effects.append(
+            record(
+                column_name=name,
+                difference_count=F.count_if(comparison.differs(name)),
+                sole_count=sole,
+                rate_if_excluded=ratio(matching + sole, keys, if_empty=1.0),
+            )
+        )
+    pairs = comparison.pairs.withColumn("alone", comparison.changed_count() == 1)
+    return _aggregated(pairs, effects)
+
+
+def difference_patterns(comparison: Comparison, example: str = "example_key") -> DataFrame:
+    """The sets of columns that change together, each with its pairs, their ``share`` of all
+    different pairs, and the lowest key among them as an ``example``."""
+    key = comparison.key
+    patterns = materialize(
+        comparison.paired()
+        .where(comparison.status == DIFFERENT)
+        .groupBy(comparison.changed_names().alias("pattern"))
+        .agg(
+            F.count("*").alias("pair_count"),
+            F.min(key[0] if len(key) == 1 else F.struct(*key)).alias(example),
+        )
+    )
+    share = F.col("pair_count") / patterns.select(F.sum("pair_count")).scalar()
+    return patterns.select("pattern", "pair_count", share.alias("share"), example)
+
+
+def _count_under(comparison: Comparison, name: str, **setting: object) -> Column:
+    rules = replace(comparison.definition.rules, **setting)
+    left, right = comparison.left(name), comparison.right(name)
+    return F.count_if(values_differ(left, right, comparison.layout[name].data_type, rules))
+
+
+def _aggregated(rows: DataFrame, records: Iterable[Column]) -> DataFrame:
+    """Compute structs of aggregates over all rows at once, and give one row for each."""
+    return rows.agg(F.array(*records).alias("records")).select(F.inline("records"))
