@@ -7,3 +7,23 @@ new folder beneath ``spark.checkpoint.dir``.
 Beside a module ``x``, ``x_sql`` states its jobs' results in plain DuckDB SQL, without regard for
 scale. The tests hold the jobs to these statements.
 """
+
+from __future__ import annotations
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+
+def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job in this package, by name."""
+    jobs = {}
+    for found in pkgutil.iter_modules(__path__, f"{__name__}."):
+        for name, function in inspect.getmembers(import_module(found.name), inspect.isfunction):
+            parameters = list(inspect.signature(function).parameters)
+            if not name.startswith("_") and parameters[:2] == ["spark", "data_dir"]:
+                jobs[name] = function
+    return dict(sorted(jobs.items()))
