@@ -97,5 +97,5 @@ class ComparisonDefinition:
             description=settings["description"],
             exclude_columns=tuple(settings["exclude_columns"]),
             rules=Rules(**settings["rules"]),
-            report=ReportOptions(int(settings["report"]["detail_row_limit"])),
+            report=ReportOptions(**settings["report"]),
         )

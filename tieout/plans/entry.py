@@ -22,6 +22,7 @@ class Field(NamedTuple):
     accepts: Callable[[Any], bool]
     default: Any = None
     required: bool = False
+    convert: Callable[[Any], Any] = lambda value: value
 
 
 class Section(NamedTuple):
@@ -45,11 +46,14 @@ def _is_number(value: Any, lowest: float, highest: float) -> bool:
 _NAME = Field("non-blank text", _is_name, required=True)
 _NAMES = Field("a list of non-blank text", _is_name_list, ())
 _SWITCH = Field("true or false", lambda value: isinstance(value, bool), True)
-_TOLERANCE = Field("a finite number, 0 or more", lambda n: _is_number(n, 0, sys.float_info.max))
+_TOLERANCE = Field(
+    "a finite number, 0 or more", lambda n: _is_number(n, 0, sys.float_info.max), convert=float
+)
 _ROW_LIMIT = Field(
     "a whole number, 1 or more",
     lambda n: _is_number(n, 1, 2**63 - 1) and n == int(n),
     DEFAULT_DETAIL_ROW_LIMIT,
+    convert=int,
 )
 _SOURCE = Section({"connection": _NAME, "schema": _NAME, "table": _NAME}, required=True)
 
@@ -110,7 +114,7 @@ def _fill(form: Field | Section, value: Any, path: tuple[str, ...], faults: dict
     if isinstance(form, Field):
         if value is None:
             return form.default
-        return value if form.accepts(value) else fault(f"must be {form.expected}")
+        return form.convert(value) if form.accepts(value) else fault(f"must be {form.expected}")
     given = {} if value is None else value
     if not isinstance(given, dict):
         return fault("must be a mapping")

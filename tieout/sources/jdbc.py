@@ -97,13 +97,14 @@ class JdbcConnection:
         Spark's built-in split cuts the span from lowest to highest key evenly, which leaves most
         rows in one task when keys are clustered. Counting rows off does not.
         """
-        counted = self._select(spark, f"(SELECT COUNT(*) AS n FROM {table}) counted")
+        keyed = f"{table} WHERE {_all_filled(columns)}"
+        counted = self._select(spark, f"(SELECT COUNT(*) AS n FROM {keyed}) counted")
         rows = int(counted.first()[0])
         step = max(self.chunk_rows, -(-rows // self.max_ranges))
         if rows <= step:
             return []
         key = ", ".join(map(quote, columns))
-        keys = f"SELECT {key} FROM {table} WHERE {_all_filled(columns)}"
+        keys = f"SELECT {key} FROM {keyed}"
         # Derby numbers rows only in the order of a sorted subquery.
         over, sort = f"ORDER BY {key}", ""
         if self.url.startswith("jdbc:derby:"):
