@@ -11,7 +11,7 @@ import duckdb
 from pyspark.sql import DataFrame, Row
 
 from tieout import ComparisonDefinition, Rules
-from tieout.session import local_frame
+from tieout.frames import local_frame
 
 # Keeps every shuffle partition and join as it would be on large tables.
 AS_IF_LARGE = {

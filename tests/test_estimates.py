@@ -8,14 +8,14 @@ from pyspark.errors import PySparkException
 
 from tests.support import assert_rows, frame, keyed
 from tieout import compare
+from tieout.analysis.estimates import estimate_match_rate, estimate_overlap, sketch_table
 from tieout.jobs import estimates
 from tieout.jobs.backoffice import LINES, BackOffice
 from tieout.jobs.backoffice_sql import LINES as LINE_PAIRS
 from tieout.jobs.evidence import evidence_sample
 from tieout.jobs.evidence_sql import COMPARISON_SUMMARY
-from tieout.operators.estimates import estimate_match_rate, estimate_overlap, sketch_table
-from tieout.operators.evidence import sample_exceptions
 from tieout.operators.ranges import disagreeing_ranges
+from tieout.reports.selection import sample_exceptions
 
 on_all_tables = pytest.mark.parametrize("tables", ["large", "odd", "empty"], indirect=True)
 

@@ -6,8 +6,8 @@ from random import Random
 import pytest
 
 from tests.support import assert_rows, frame
-from tieout.operators import joins
-from tieout.operators.graphs import connected_groups, dependency_waves, find_roots
+from tieout.distributed import joins
+from tieout.distributed.graphs import connected_groups, dependency_waves, find_roots
 
 
 @pytest.fixture(params=["broadcast", "salted"], autouse=True)

@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_rows, final_plan, frame, settings
-from tieout.operators.joins import BROADCAST_ROWS, join_on, lookup, rows_of_keys
-from tieout.operators.ordering import first_rows, highest, lowest, numbered, running, summed
+from tieout.distributed.joins import BROADCAST_ROWS, lookup, rows_of_keys
+from tieout.distributed.ordering import first_rows, highest, lowest, numbered, running, summed
+from tieout.frames import join_on
 
 
 @pytest.fixture(autouse=True)

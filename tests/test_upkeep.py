@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, keyed
 from tieout.errors import RepairFailed
+from tieout.feeds.incremental import StagedCopies, capture_batches
 from tieout.jobs import upkeep, upkeep_sql
 from tieout.jobs.backoffice import LINES, BackOffice
 from tieout.jobs.evidence_sql import COMPARISON_SUMMARY
 from tieout.operators import repair
-from tieout.operators.incremental import StagedCopies, capture_batches
 from tieout.storage.table import StoredTable
 
 

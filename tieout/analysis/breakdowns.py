@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.frames import local_frame
 from tieout.functions.columns import named, ratio, record, rows_of
 from tieout.functions.values import exact_total
 from tieout.operators.comparison import Comparison
@@ -21,7 +22,6 @@ from tieout.operators.status import (
     status_counts,
 )
 from tieout.plans.definition import SIDES
-from tieout.session import local_frame
 from tieout.storage.scratch import materialize
 
 

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.distributed.joins import lookup
 from tieout.functions.columns import record, rows_of
 from tieout.functions.text import common_prefix_length, fold_case, strip_spaces, without_white_space
 from tieout.functions.times import DAY, HOUR, SECOND, epoch_micros, floor_to
 from tieout.operators.comparison import Comparison
-from tieout.operators.joins import lookup
 from tieout.plans.definition import SIDES
 from tieout.storage.scratch import materialize
 

@@ -7,15 +7,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from tieout.frames import join_on, local_frame
 from tieout.functions.columns import named, ratio, record
 from tieout.functions.values import canonical, fingerprint
 from tieout.operators.comparison import Comparison
-from tieout.operators.joins import join_on
 from tieout.operators.keys import IS_LEFT, on_side, stacked
 from tieout.operators.pairing import compare
 from tieout.operators.status import MATCHING
 from tieout.plans.definition import SIDES, ComparisonDefinition
-from tieout.session import local_frame
 from tieout.sources.staging import with_plain_nulls
 
 # Theta sketches of 2^16 hashes: about half a megabyte, with a standard error of 0.4%.

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.distributed.graphs import find_roots
 from tieout.functions.columns import named, record
-from tieout.operators.graphs import find_roots
 from tieout.operators.keys import IS_LEFT, stacked
 from tieout.plans.definition import SIDES
 

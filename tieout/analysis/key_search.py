@@ -7,10 +7,10 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tieout.frames import local_frame
 from tieout.functions.columns import named
 from tieout.operators.keys import on_side, stacked
 from tieout.plans.definition import SIDES
-from tieout.session import local_frame
 from tieout.storage.scratch import TemporaryTable
 
 # Sets of columns are bit masks. This bounds how many of them a pass can report.

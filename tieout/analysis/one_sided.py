@@ -8,12 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tieout.distributed.graphs import connected_groups
+from tieout.distributed.joins import lookup
+from tieout.distributed.ordering import running, summed
 from tieout.functions.columns import all_of, named, record
 from tieout.functions.text import search_form
 from tieout.operators.comparison import Comparison
-from tieout.operators.graphs import connected_groups
-from tieout.operators.joins import lookup
-from tieout.operators.ordering import running, summed
 from tieout.operators.status import LEFT_ONLY, RIGHT_ONLY
 from tieout.plans.definition import SIDES
 from tieout.storage.scratch import materialize

@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from tieout.distributed.ordering import running, summed
+from tieout.frames import local_frame, union_all
 from tieout.functions.columns import named, record
 from tieout.functions.text import is_padded
 from tieout.operators.keys import row_counts, stacked
-from tieout.operators.ordering import running, summed
 from tieout.plans.definition import SIDES
-from tieout.session import local_frame
-from tieout.sources.staging import union_all
 
 
 def text_profiles(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.distributed.joins import lookup
+from tieout.frames import union_all
 from tieout.functions.columns import record
-from tieout.operators.joins import lookup
-from tieout.sources.staging import union_all
 from tieout.storage.scratch import TemporaryTable, materialize
 
 

@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import all_of, named
+from tieout.frames import join_on
+from tieout.functions.columns import named
 from tieout.session import shuffle_width
 
 # A table of ids is broadcast only after it was counted and has at most this many rows.
@@ -16,13 +17,6 @@ BROADCAST_ROWS = 500_000
 SALT = "_tieout_salt"
 
 
-def join_on(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on the columns ``on``, null equalling null. They are kept once."""
-    renamed = {name: f"_tieout_on_{place}" for place, name in enumerate(on)}
-    same = all_of(named(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items())
-    return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
-
-
 def salted(rows: DataFrame, spread_by: Sequence[Column | str]) -> DataFrame:
     """Add ``SALT``, which cuts any group into as many parts as a shuffle has partitions.
 

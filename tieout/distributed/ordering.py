@@ -12,8 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.distributed.joins import SALT, salted
+from tieout.frames import join_on
 from tieout.functions.columns import named
-from tieout.operators.joins import SALT, join_on, salted
 from tieout.session import shuffle_width
 from tieout.storage.scratch import materialize
 

@@ -8,10 +8,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.distributed.ordering import highest, lowest, running, summed
+from tieout.feeds.versions import VERSIONS, ReplicatedTable
 from tieout.functions.columns import any_of, named
 from tieout.functions.values import values_differ
-from tieout.operators.feed import VERSIONS, ReplicatedTable
-from tieout.operators.ordering import highest, lowest, running, summed
 from tieout.operators.status import ABSENT, EXCEPTIONS, STATUSES, match_rate
 from tieout.plans.definition import SIDES, Rules
 from tieout.storage.table import StoredTable

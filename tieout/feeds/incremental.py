@@ -8,8 +8,8 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.feeds.versions import VERSIONS, ReplicatedTable
 from tieout.functions.columns import all_of, named, record, rows_of
-from tieout.operators.feed import VERSIONS, ReplicatedTable
 from tieout.operators.status import ABSENT, EXCEPTIONS
 from tieout.plans.definition import SIDES
 from tieout.storage.scratch import TemporaryTable

@@ -18,8 +18,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.feeds.versions import ReplicatedTable
 from tieout.operators.comparison import Comparison
-from tieout.operators.feed import ReplicatedTable
 from tieout.operators.pairing import compare
 from tieout.plans.definition import SIDES, ComparisonDefinition, Rules, Source
 from tieout.plans.registry import Registry

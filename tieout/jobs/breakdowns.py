@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.jobs.backoffice import LINES, BackOffice
-from tieout.operators.breakdowns import (
+from tieout.analysis.breakdowns import (
     bridge_totals,
     daily_rates,
     document_statuses,
     most_affected,
     segment_rates,
 )
+from tieout.jobs.backoffice import LINES, BackOffice
 
 
 def match_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.jobs.backoffice import CRM, EXTRACT, LINES, BackOffice
-from tieout.operators.alignment import odd_one_out
-from tieout.operators.causes import text_causes, timestamp_causes, value_transitions
-from tieout.operators.hierarchy import root_differences
-from tieout.operators.one_sided import (
+from tieout.analysis.causes import text_causes, timestamp_causes, value_transitions
+from tieout.analysis.hierarchy import root_differences
+from tieout.analysis.one_sided import (
     find_renumbered,
     linked_groups,
     one_sided_runs,
     trace_missing_rows,
 )
+from tieout.analysis.tuning import difference_patterns
+from tieout.jobs.backoffice import CRM, EXTRACT, LINES, BackOffice
+from tieout.operators.alignment import odd_one_out
 from tieout.operators.ranges import disagreeing_ranges
 from tieout.operators.repeats import unrepeated
-from tieout.operators.tuning import difference_patterns
 from tieout.plans.definition import SIDES
 from tieout.sources.extract import delivered_once, read_chunks
 from tieout.sources.staging import with_plain_nulls

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.jobs.backoffice import LINES, BackOffice, output_folder
-from tieout.operators.estimates import (
+from tieout.analysis.estimates import (
     estimate_distinct,
     estimate_gap_quantiles,
     estimate_match_rate,
     estimate_overlap,
     sketch_table,
 )
+from tieout.jobs.backoffice import LINES, BackOffice, output_folder
 from tieout.plans.definition import SIDES
 from tieout.session import in_parallel
 from tieout.storage.table import StoredTable

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from tieout.jobs.backoffice import CRM, LINES, BackOffice, output_folder
 from tieout.jobs.runs import DEFAULT_RUN_ID
-from tieout.operators.evidence import lowest_keys_per_sheet, sample_exceptions
 from tieout.operators.pairing import compare
 from tieout.plans.definition import ReportOptions
 from tieout.reports.figures import dashboard_figures
+from tieout.reports.selection import lowest_keys_per_sheet, sample_exceptions
 from tieout.reports.writer import write_report
 from tieout.runs.folders import run_folder
 from tieout.storage.table import StoredTable

@@ -7,9 +7,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.analysis.key_search import minimal_unique_sets
 from tieout.jobs.backoffice import LEDGER, BackOffice, output_folder
 from tieout.operators.alignment import compare_dates_with_text
-from tieout.operators.key_search import minimal_unique_sets
 from tieout.operators.keys import repeated_keys
 from tieout.operators.pairing import compare_despite_repeats
 from tieout.operators.repeats import (

@@ -1,6 +1,6 @@
 """What the jobs in ``ledger`` return, in DuckDB SQL."""
 
-from tieout.jobs.backoffice_sql import NO_NAN, TRIMMED, apart, paired, unequal
+from tieout.jobs.backoffice_sql import NO_NAN, apart, paired, unequal
 
 _KEY = ["book", "doc_no"]
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.frames import union_all
 from tieout.jobs.backoffice import (
     CONNECTIONS,
     CRM,
@@ -17,7 +18,7 @@ from tieout.jobs.backoffice import (
 from tieout.plans.layout import Layout
 from tieout.reports.figures import header_fields
 from tieout.sources.extract import read_chunks, stage_extract
-from tieout.sources.staging import union_all, with_plain_nulls
+from tieout.sources.staging import with_plain_nulls
 from tieout.storage.table import StoredTable
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.errors import DuplicateKeys
+from tieout.frames import local_frame
 from tieout.jobs.backoffice import CRM, EXTRACT, BackOffice, output_folder
 from tieout.operators.pairing import compare_despite_repeats
 from tieout.operators.repeats import ambiguous_rows
@@ -14,7 +15,6 @@ from tieout.runs.dispatch import dispatch
 from tieout.runs.folders import run_folder
 from tieout.runs.overview import COMPARED, run_registry
 from tieout.runs.run import ComparisonRun, RunSettings, run_comparison
-from tieout.session import local_frame
 from tieout.sources.extract import read_chunks, stage_extract
 from tieout.sources.staging import with_plain_nulls
 from tieout.storage.table import StoredTable

@@ -6,9 +6,9 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tieout.analysis.profiles import distribution_shift, text_profiles
+from tieout.analysis.tuning import exclusion_effects, text_rule_counts, tolerance_counts
 from tieout.jobs.backoffice import CRM, LINES, BackOffice
-from tieout.operators.profiles import distribution_shift, text_profiles
-from tieout.operators.tuning import exclusion_effects, text_rule_counts, tolerance_counts
 
 
 def column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.feeds.history import backfill, exception_ages, first_replays
+from tieout.feeds.incremental import StagedCopies, capture_batches, recompare
 from tieout.jobs.backoffice import CRM, LINES, REPLAY_SIGNATURE, BackOffice, output_folder
-from tieout.operators.history import backfill, exception_ages, first_replays
-from tieout.operators.incremental import StagedCopies, capture_batches, recompare
 from tieout.operators.repair import ACTION, KEPT, repair
 from tieout.storage.table import StoredTable
 

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tieout.distributed.ordering import first_rows
 from tieout.functions.columns import named, record
 from tieout.functions.values import TIMESTAMPS
-from tieout.operators.ordering import first_rows
 
 CATEGORY, SIZE, DECIMALS, DATE = "category", "size", "decimals", "date"
 NULL_LEVEL = 0

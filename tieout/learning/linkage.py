@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tieout.distributed.joins import SALT, lookup, salted
 from tieout.functions.columns import all_of, named, record
 from tieout.functions.text import fold_case, null_if_empty, without_white_space
-from tieout.operators.joins import SALT, lookup, salted
 from tieout.plans.definition import SIDES
 from tieout.sources.staging import with_plain_nulls
 from tieout.storage.scratch import materialize

@@ -18,11 +18,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.frames import local_frame
 from tieout.functions.columns import all_of, any_of
 from tieout.learning.features import CATEGORY, Feature, fit_features, level_names, with_levels
 from tieout.operators.comparison import Comparison
 from tieout.operators.status import LEFT_ONLY, RIGHT_ONLY
-from tieout.session import local_frame
 from tieout.storage.scratch import TemporaryTable
 
 MAX_CONDITIONS = 3

@@ -13,11 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tieout.frames import local_frame
 from tieout.functions.columns import record, rows_of
 from tieout.functions.values import values_differ
 from tieout.operators.comparison import Comparison
 from tieout.plans.definition import ComparisonDefinition, Rules
-from tieout.session import local_frame
 
 EXACT = Rules(trim_strings=False)
 

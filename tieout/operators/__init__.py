@@ -1 +1 @@
-"""DataFrame operators: the comparison itself, and the analyses that build on it."""
+"""Pairing two tables, judging each key and repairing the copy."""

@@ -7,9 +7,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.distributed.ordering import lowest_rows
 from tieout.functions.columns import count_of, free_name, named, record, rows_of
 from tieout.functions.values import as_text, canonical
-from tieout.operators.ordering import lowest_rows
 from tieout.operators.status import DIFFERENT, MATCHING, status_counts, summary_figures
 from tieout.plans.definition import SIDES, ComparisonDefinition
 from tieout.plans.layout import Layout

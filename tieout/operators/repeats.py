@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tieout.distributed.joins import rows_of_keys
 from tieout.functions.columns import any_of, named, record
 from tieout.functions.values import canonical, exact_gap, exact_total, total_type, values_differ
-from tieout.operators.joins import rows_of_keys
 from tieout.operators.keys import IS_LEFT, on_side, row_counts, stacked
 from tieout.operators.status import AMBIGUOUS, classify
 from tieout.plans.definition import SIDES, Rules

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from tieout.errors import KeyMissing, NoKey, NotCompared, TypeMismatch
+from tieout.frames import local_frame
 from tieout.plans.definition import SIDES, ComparisonDefinition
-from tieout.session import local_frame
 
 
 @dataclass(frozen=True)

@@ -13,10 +13,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tieout.errors import InvalidDefinition, UnknownComparison
+from tieout.frames import local_frame
 from tieout.plans import entry
 from tieout.plans.definition import SIDES, ComparisonDefinition
 from tieout.plans.entry import name_faults, parse_entry
-from tieout.session import local_frame
 from tieout.storage.files import Location
 
 # Executors then parse entries without having this package installed.

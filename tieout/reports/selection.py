@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tieout.distributed.ordering import first_rows
 from tieout.functions.columns import named
 from tieout.operators.comparison import Comparison
-from tieout.operators.ordering import first_rows
 from tieout.operators.status import LEFT_ONLY, RIGHT_ONLY
 from tieout.reports.sheets import LEFT_ONLY_SHEET, RIGHT_ONLY_SHEET, sheet_names
 

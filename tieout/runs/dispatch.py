@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.joins import lookup
-from tieout.operators.ordering import numbered
+from tieout.distributed.joins import lookup
+from tieout.distributed.ordering import numbered
 from tieout.plans.entry import NAME_CHARACTERS
 from tieout.plans.registry import Registry
 from tieout.runs.folders import UNUSABLE_RUN_IDS, run_folder_column

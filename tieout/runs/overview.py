@@ -8,11 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tieout.errors import Refusal
+from tieout.frames import local_frame
 from tieout.plans.definition import ComparisonDefinition
 from tieout.plans.registry import Registry
 from tieout.runs.folders import run_folder
 from tieout.runs.run import ComparisonRun, RunSettings
-from tieout.session import in_parallel, local_frame
+from tieout.session import in_parallel
 from tieout.storage.table import StoredTable
 
 log = logging.getLogger(__name__)

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.operators.graphs import dependency_waves
-from tieout.operators.joins import lookup
+from tieout.distributed.graphs import dependency_waves
+from tieout.distributed.joins import lookup
 from tieout.plans.definition import SIDES, Source
 
 TABLE = ["connection_id", "owner_name", "table_name"]

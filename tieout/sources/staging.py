@@ -7,6 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from tieout.frames import union_all
 from tieout.functions.columns import named
 from tieout.functions.text import null_if_empty
 from tieout.functions.values import FLOATING, MAX_DIGITS, null_if_nan
@@ -43,14 +44,6 @@ def append_by_position(batches: Iterable[DataFrame]) -> DataFrame:
     return union_all([batch.toDF(*schema.names).select(typed) for batch in batches])
 
 
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    """Unite frames by position, pairwise, so that Spark does not analyse an ever longer chain."""
-    if len(frames) == 1:
-        return frames[0]
-    middle = len(frames) // 2
-    return union_all(frames[:middle]).union(union_all(frames[middle:]))
-
-
 def widen_types(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Cast shared columns of unlike types to one type, wherever that loses nothing.
 

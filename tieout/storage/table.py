@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tieout.frames import join_on, local_frame
 from tieout.functions.columns import named
-from tieout.operators.joins import join_on
-from tieout.session import local_frame
 from tieout.storage.files import Location, literal_path
 
 # Beyond this many folders of merged changes, they are folded into one.

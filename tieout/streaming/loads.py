@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.frames import local_frame
 from tieout.functions.columns import named
 from tieout.operators.pairing import compare
 from tieout.operators.status import DIFFERENT, RIGHT_ONLY
 from tieout.plans.definition import ComparisonDefinition
-from tieout.session import in_parallel, local_frame
+from tieout.session import in_parallel
 from tieout.sources.extract import RecordFormat, delivered_once, is_record
 from tieout.storage.table import StoredTable
 from tieout.streaming.monitor import Monitor

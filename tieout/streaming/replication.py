@@ -7,13 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.distributed.joins import lookup
+from tieout.feeds.versions import ReplicatedTable
+from tieout.frames import local_frame
 from tieout.functions.columns import named, record, rows_of
 from tieout.functions.times import SECOND, epoch_micros, floor_to, start_of_hour
-from tieout.operators.feed import ReplicatedTable
-from tieout.operators.joins import lookup
 from tieout.operators.status import ABSENT
 from tieout.plans.definition import SIDES
-from tieout.session import local_frame
 from tieout.storage.scratch import TemporaryTable
 from tieout.streaming.monitor import Monitor
 
