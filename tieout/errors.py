@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import TYPE_CHECKING
 
-from tieout.operators.keys import KeyCensus
-
 if TYPE_CHECKING:
     from tieout.operators.keys import KeyCensus
 
