@@ -3,14 +3,17 @@
 from tieout.errors import Refusal
 from tieout.operators.comparison import Comparison
 from tieout.operators.pairing import compare, compare_despite_repeats
+from tieout.operators.screening import compare_screened
 from tieout.plans.definition import ComparisonDefinition, ReportOptions, Rules, Source
 from tieout.plans.registry import Registry
 from tieout.reports.manifest import Report
+from tieout.reports.spreadsheets import export_csv
 from tieout.reports.writer import write_report
 from tieout.runs.overview import run_registry
 from tieout.runs.run import ComparisonRun, RunSettings, run_comparison
 from tieout.session import start_session
 from tieout.sources.catalog import Catalog
+from tieout.storage.table import StoredTable
 
 __all__ = [
     "Catalog",
@@ -24,8 +27,11 @@ __all__ = [
     "Rules",
     "RunSettings",
     "Source",
+    "StoredTable",
     "compare",
     "compare_despite_repeats",
+    "compare_screened",
+    "export_csv",
     "run_comparison",
     "run_registry",
     "start_session",

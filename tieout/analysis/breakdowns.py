@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tieout.frames import local_frame
-from tieout.functions.columns import named, ratio, record, rows_of
+from tieout.frames import local_frame, unpivot
+from tieout.functions.columns import named, ratio, record
 from tieout.functions.values import exact_total
 from tieout.operators.comparison import Comparison
 from tieout.operators.status import (
@@ -35,13 +35,13 @@ def segment_rates(comparison: Comparison, grains: Mapping[str, Sequence[str]]) -
     values = [comparison.normalized(n, comparison.prevailing(n)).alias(n) for n in columns]
     finest = comparison.pairs.groupBy(*values).agg(*status_counts(comparison.status))
     # Subtotals are made from the finest groups, not from a copy of every pair per grain.
-    groups = rows_of(
+    groups = [
         record(grain=grain, **{n: F.when(F.lit(n in kept), named(n)) for n in columns})
         for grain, kept in grains.items()
-    )
-    spread = finest.select(groups, *STATUSES)
-    blank = (*[None] * len(columns), *[0] * len(STATUSES))
-    totals = [(grain, *blank) for grain, kept in grains.items() if not kept]
+    ]
+    spread = unpivot(finest, groups, keep=STATUSES)
+    no_keys, no_group = [0] * len(STATUSES), [None] * len(columns)
+    totals = [(*no_keys, grain, *no_group) for grain, kept in grains.items() if not kept]
     return (
         spread.union(local_frame(spread.sparkSession, totals, spread.schema))
         .groupBy("grain", *map(named, columns))
@@ -135,10 +135,10 @@ def bridge_totals(comparison: Comparison, amount: str, unit: str) -> DataFrame:
     same_unit = F.col("left_unit").eqNullSafe(F.col("right_unit"))
     paired = comparison.is_paired
     fate = F.when(paired & same_unit, "stayed").when(paired, "moved").otherwise("alone")
-    entries = rows_of(
+    entries = [
         F.when(F.col(f"in_{s}"), record(unit=F.col(f"{s}_unit"), side=s, fate=fate, value=F.col(s)))
         for s in SIDES
-    )
+    ]
     value, is_left = F.col("value"), F.col("side") == "left"
     alone, moved, stayed = (F.col("fate") == each for each in ("alone", "moved", "stayed"))
     steps = {
@@ -151,7 +151,7 @@ def bridge_totals(comparison: Comparison, amount: str, unit: str) -> DataFrame:
         "right_amount": F.when(~is_left, value),
     }
     return (
-        routes.select(entries)
+        unpivot(routes, entries)
         .groupBy(F.col("unit").alias(unit))
         .agg(*[exact_total(step, data_type).alias(name) for name, step in steps.items()])
     )

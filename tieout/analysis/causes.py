@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.distributed.joins import lookup
-from tieout.functions.columns import record, rows_of
+from tieout.frames import unpivot
+from tieout.functions.columns import record
 from tieout.functions.text import common_prefix_length, fold_case, strip_spaces, without_white_space
 from tieout.functions.times import DAY, HOUR, SECOND, epoch_micros, floor_to
 from tieout.operators.comparison import Comparison
@@ -22,13 +23,13 @@ def text_causes(comparison: Comparison, columns: Sequence[str]) -> DataFrame:
     ``cause`` is the mildest explanation that fits, and ``first_difference`` the position, from 1
     and in code points, at which the values part.
     """
-    cells = rows_of(
+    cells = [
         F.when(
             ~comparison.left(name).eqNullSafe(comparison.right(name)),
             record(column_name=name, _left=comparison.left(name), _right=comparison.right(name)),
         )
         for name in columns
-    )
+    ]
     left, right = F.col("_left"), F.col("_right")
     cause = (
         F.when(left.isNull(), "missing_left")
@@ -45,7 +46,7 @@ def text_causes(comparison: Comparison, columns: Sequence[str]) -> DataFrame:
         "right_length": F.length(right),
         "first_difference": common_prefix_length(left, right) + 1,
     }
-    differing = comparison.paired().select(*comparison.key, cells)
+    differing = unpivot(comparison.paired(), cells, keep=comparison.key)
     return differing.withColumns(details).drop("_left", "_right")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tieout.frames import join_on, local_frame
 from tieout.functions.columns import named, ratio, record
-from tieout.functions.values import canonical, fingerprint
+from tieout.functions.values import row_fingerprint
 from tieout.operators.comparison import Comparison
 from tieout.operators.keys import IS_LEFT, on_side, stacked
 from tieout.operators.pairing import compare
@@ -34,20 +34,18 @@ def sketch_table(rows: DataFrame, definition: ComparisonDefinition) -> DataFrame
     sketch of its whole rows under the text rules. It needs nothing from the other side."""
     if definition.rules.numeric_tolerance is not None:
         raise ValueError("sketches cannot honour a numeric tolerance")
-    types = {field.name: field.dataType for field in rows.schema}
-    compared = sorted(types.keys() - {*definition.primary_key, *definition.exclude_columns})
-    key = [(named(name), types[name]) for name in definition.primary_key]
-    values = [(canonical(named(n), types[n], definition.rules), types[n]) for n in compared]
+    key = definition.primary_key
+    covered = [*key, *sorted(set(rows.columns) - {*key, *definition.exclude_columns})]
     hashed = with_plain_nulls(rows).select(
-        fingerprint(key).alias("keys"), fingerprint(key + values).alias("contents")
+        row_fingerprint(rows.schema, key).alias("keys"),
+        row_fingerprint(rows.schema, covered, definition.rules).alias("contents"),
     )
     partial = _in_merge_groups(hashed).agg(
         F.count("*").alias("total"),
         *[F.theta_sketch_agg(name, THETA_BITS).alias(name) for name in hashed.columns],
     )
-    covered = [f"{n} {types[n].simpleString()}" for n in (*definition.primary_key, *compared)]
     return partial.agg(
-        F.lit(", ".join(covered)).alias("columns"),
+        F.lit(", ".join(rows.schema[name].simpleString() for name in covered)).alias("columns"),
         F.coalesce(F.sum("total"), F.lit(0)).alias("total"),
         *[F.theta_union_agg(name, THETA_BITS).alias(name) for name in hashed.columns],
     )
@@ -91,8 +89,8 @@ def estimate_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
     shared = [field for field in left.schema if field.name in right.columns]
     hashes, sketches = [], []
     for place, field in enumerate(shared):
-        value, slot = named(field.name), f"c{place}"
-        hashes.append(F.when(value.isNotNull(), fingerprint([(value, field.dataType)])).alias(slot))
+        slot, hashed = f"c{place}", row_fingerprint(left.schema, [field.name])
+        hashes.append(F.when(named(field.name).isNotNull(), hashed).alias(slot))
         nulls, sketch = F.count_if(F.isnull(slot)), F.hll_sketch_agg(slot, HLL_BITS)
         sketches.append(record(column_name=field.name, nulls=nulls, sketch=sketch))
     partial = (
@@ -128,8 +126,8 @@ def estimate_match_rate(
     """
 
     def sampled(rows: DataFrame) -> DataFrame:
-        key = [(named(name), rows.schema[name].dataType) for name in definition.primary_key]
-        return rows.where(F.pmod(fingerprint(key, seed), F.lit(one_in)) == 0)
+        lot = row_fingerprint(rows.schema, definition.primary_key, seed=seed)
+        return with_plain_nulls(rows).where(F.pmod(lot, F.lit(one_in)) == 0)
 
     trial = compare(sampled(left), sampled(right), definition, enforced_key=enforced_key)
     keys, matches = F.count("*"), F.count_if(trial.status == MATCHING)

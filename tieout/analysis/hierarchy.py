@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.distributed.graphs import find_roots
-from tieout.functions.columns import named, record
-from tieout.operators.keys import IS_LEFT, stacked
+from tieout.functions.columns import named
 from tieout.plans.definition import SIDES
+from tieout.session import together
 
 
 def root_differences(left: DataFrame, right: DataFrame, key: str, parent: str) -> DataFrame:
@@ -17,20 +17,13 @@ def root_differences(left: DataFrame, right: DataFrame, key: str, parent: str) -
     Root and depth are null where the path runs into a loop. ``inherited`` is true if the row's own
     parent is the same on both sides, so that the cause lies further up. The key must be unique.
     """
-    links = stacked(left, right, [named(key).alias("id"), named(parent).alias("parent_id")])
-    is_left, parent_id = F.col(IS_LEFT), F.col("parent_id")
-    # Both sides are walked in the same passes, as two separate parts of one forest.
-    roots = find_roots(
-        links.select(
-            record(is_left=is_left, id=F.col("id")).alias("node"),
-            F.when(parent_id.isNotNull(), record(is_left=is_left, id=parent_id)).alias("parent"),
-        )
-    )
-    left_roots, right_roots = (
-        roots.where(F.col("node.is_left") == (side == "left"))
-        .select("node.id", "parent.id", "root.id", "depth")
-        .toDF("id", f"{side}_parent", f"{side}_root", f"{side}_depth")
-        for side in SIDES
+
+    def roots(side: str, rows: DataFrame) -> DataFrame:
+        found = find_roots(rows.select(named(key).alias("node"), named(parent).alias("parent")))
+        return found.toDF("id", f"{side}_parent", f"{side}_root", f"{side}_depth")
+
+    left_roots, right_roots = together(
+        left.sparkSession, lambda: roots("left", left), lambda: roots("right", right)
     )
     same_parent, same_root, same_depth = (
         F.col(f"left_{part}").eqNullSafe(F.col(f"right_{part}"))

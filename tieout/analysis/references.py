@@ -1,0 +1,45 @@
+"""Whether a copy of two related tables still hangs together."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tieout.functions.columns import all_of, named
+from tieout.operators.keys import on_side, stacked
+from tieout.plans.definition import SIDES
+
+
+def orphans(
+    children: Sequence[DataFrame], parents: Sequence[DataFrame], reference: Sequence[str]
+) -> DataFrame:
+    """The values of the ``reference`` columns that child rows name, but their side's parents lack.
+
+    ``children`` and ``parents`` are each a left and a right table. ``left_orphans`` and
+    ``right_orphans`` count the child rows, and ``broken_on`` is left, right or both. As in a
+    foreign key, a reference that holds a null names nothing.
+
+    The children are counted before they meet their parents, so a parent with most of the rows
+    costs no more than any other.
+    """
+    columns = [named(name) for name in reference]
+    is_child = F.col("_tieout_is_child")
+    everything = stacked(*children, [*columns, F.lit(True).alias("_tieout_is_child")]).union(
+        stacked(*parents, [*columns, F.lit(False)])
+    )
+    counts = []
+    for side in SIDES:
+        has_parent = F.bool_or(on_side(side) & ~is_child)
+        count = F.when(has_parent, 0).otherwise(F.count_if(on_side(side) & is_child))
+        counts.append(count.alias(f"{side}_orphans"))
+    on_left, on_right = F.col("left_orphans") > 0, F.col("right_orphans") > 0
+    broken_on = F.when(on_left & on_right, "both").when(on_left, "left").otherwise("right")
+    return (
+        everything.where(all_of(column.isNotNull() for column in columns))
+        .groupBy(*columns)
+        .agg(*counts)
+        .where(on_left | on_right)
+        .withColumn("broken_on", broken_on)
+    )

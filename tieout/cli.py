@@ -11,6 +11,7 @@ import inspect
 import json
 import sys
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -18,10 +19,13 @@ from tieout.errors import Refusal, UnknownComparison
 from tieout.jobs import find_jobs
 from tieout.operators.status import MATCH
 from tieout.plans.registry import Registry
+from tieout.reports.manifest import Report
+from tieout.reports.spreadsheets import export_csv
 from tieout.runs.overview import COMPARED, run_registry
 from tieout.runs.run import RunSettings, run_comparison
 from tieout.session import start_session
 from tieout.sources.catalog import Catalog
+from tieout.storage.files import Location
 from tieout.storage.table import StoredTable
 
 SUCCESS, DIFFERENT, REFUSED = 0, 1, 2
@@ -45,7 +49,9 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("--output", required=True, help="root folder of the reports")
     running.add_argument("--workspace", help="shared root folder for staged sources")
     running.add_argument("--no-staging", action="store_true", help="read unchanging files in place")
-    running.add_argument("--key-table", action="store_true", help="publish every key's status")
+    extent = running.add_mutually_exclusive_group()
+    extent.add_argument("--key-table", action="store_true", help="publish every key's status")
+    extent.add_argument("--screen", action="store_true", help="compare row hashes first")
     running.add_argument("--fail-on-difference", action="store_true", help="exit 1 unless MATCH")
 
     parser = argparse.ArgumentParser(prog="tieout", description=__doc__)
@@ -59,6 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     add("run", _run, running).add_argument("name", help="the comparison's name in the registry")
     add("run-all", _run_all, running)
     add("validate", _validate, registry)
+    export = add("export", _export)
+    export.add_argument("report", help="a run's folder, which holds its manifest.json")
+    export.add_argument("--output", required=True, help="new folder for the CSV files")
     add("jobs", _list_jobs)
     job = add("job", _run_job)
     job.add_argument("name", choices=find_jobs(), metavar="NAME", help="one of those in 'jobs'")
@@ -92,6 +101,15 @@ def _validate(options: argparse.Namespace) -> int:
     return REFUSED if faults else SUCCESS
 
 
+def _export(options: argparse.Namespace) -> int:
+    """write a published report's sheets as CSV files for a spreadsheet"""
+    report = Report.find(Location(start_session(), options.report))
+    if report is None:
+        raise Refusal(f"{options.report} holds no published report")
+    print(json.dumps(export_csv(report, options.output)))
+    return SUCCESS
+
+
 def _list_jobs(_: argparse.Namespace) -> int:
     """list the ready-made jobs"""
     for name, job in find_jobs().items():
@@ -102,8 +120,9 @@ def _list_jobs(_: argparse.Namespace) -> int:
 def _run_job(options: argparse.Namespace) -> int:
     """run a ready-made job and store its result"""
     spark, job = start_session(), find_jobs()[options.name]
-    stores = "output_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data, *[f"{options.output}/tables"] * stores)
+    if "output_dir" in inspect.signature(job).parameters:
+        job = partial(job, output_dir=f"{options.output}/tables")
+    result = job(spark, options.data)
     (folder,) = StoredTable(spark, f"{options.output}/result").replace(result).current_folders()
     print(json.dumps({"result": folder}))
     return SUCCESS

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.distributed.joins import lookup
-from tieout.frames import union_all
+from tieout.frames import union_all, unpivot
 from tieout.functions.columns import record
 from tieout.storage.scratch import TemporaryTable, materialize
 
@@ -28,35 +28,22 @@ def find_roots(links: DataFrame) -> DataFrame:
     distance covered, so depth *d* takes about log2(*d*) passes. A pass that settles no node shows
     that only loops are left.
     """
-    nodes = links.select(F.col("node").alias("parent"), F.lit(True).alias("known"))
-    with_parent = links.where(F.isnotnull("parent"))
-    checked = lookup(with_parent, nodes, ["parent"], spread_by=["node"]).unionByName(
-        links.where(F.isnull("parent")), allowMissingColumns=True
-    )
-    is_root = F.isnull("known")
-    passes = [
-        TemporaryTable(
-            checked.select(
-                "node",
-                "parent",
-                F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("ancestor"),
-                F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
-                is_root.alias("settled"),
-            )
-        )
-    ]
-    settled = F.col("settled")
-    earlier, node_count = [], None
+    node_count = links.count()
+    passes = [TemporaryTable(_first_step(links, node_count))]
+    settled, settled_before = F.col("settled"), []
     while True:
         latest = passes[-1].rows
-        everyone = union_all([*earlier, latest])
+        everyone = union_all([*settled_before, latest])
         newly_settled, still_open = latest.agg(F.count_if(settled), F.count_if(~settled)).first()
-        node_count = node_count or newly_settled + still_open
         if not newly_settled or not still_open:
             break
-        onward = everyone.drop("parent").toDF("ancestor", "beyond", "further", "arrived")
         jumped = lookup(
-            latest.where(~settled), onward, ["ancestor"], spread_by=["node"], table_rows=node_count
+            latest.where(~settled),
+            everyone.drop("parent").toDF("ancestor", "beyond", "further", "arrived"),
+            ["ancestor"],
+            spread_by=["node"],
+            row_count=still_open,
+            table_rows=node_count,
         ).select(
             "node",
             "parent",
@@ -64,43 +51,87 @@ def find_roots(links: DataFrame) -> DataFrame:
             (F.col("depth") + F.col("further")).alias("depth"),
             F.col("arrived").alias("settled"),
         )
-        earlier.append(latest.where(settled))
+        settled_before.append(latest.where(settled))
         passes.append(TemporaryTable(jumped))
     root = F.when(settled, F.col("ancestor")).alias("root")
     depth = F.when(settled, F.col("depth")).cast("int").alias("depth")
     return _kept(everyone.select("node", "parent", root, depth), passes)
 
 
+def _first_step(links: DataFrame, node_count: int) -> DataFrame:
+    """Roots are settled as their own ``ancestor``; every other node points to its parent."""
+    nodes = links.select(F.col("node").alias("parent"), F.lit(True).alias("known"))
+    with_parent = links.where(F.isnotnull("parent"))
+    checked = lookup(with_parent, nodes, ["parent"], spread_by=["node"], table_rows=node_count)
+    is_root = F.isnull("known")
+    return checked.unionByName(links.where(F.isnull("parent")), allowMissingColumns=True).select(
+        "node",
+        "parent",
+        F.when(is_root, F.col("node")).otherwise(F.col("parent")).alias("ancestor"),
+        F.when(is_root, 0).otherwise(1).cast("bigint").alias("depth"),
+        is_root.alias("settled"),
+    )
+
+
 def dependency_waves(edges: DataFrame) -> DataFrame:
     """The ``parent_count`` and ``wave`` of each ``child``, given distinct child-parent edges.
 
     A node without parents is in wave 0 and gets no row. Any other is one wave after its latest
     parent, or in none if it lies on a loop or depends on one.
 
-    Pass *n* releases the edges whose parent no longer waits for anything. A child's wave is the
-    pass that released its last edge. There are as many passes as waves.
+    The passes work on *bounds*: a child is at least ``waves`` after a ``parent``, or after wave 0
+    where the parent is null. A bound that still names a parent is open. A pass that closes no
+    bound shows that only loops are left.
     """
-    released = F.col("released")
-    passes = [TemporaryTable(edges.withColumn("released", F.lit(None).cast("int")))]
-    done, waiting = [], passes[0].rows
-    waiting_count = waiting.count()
-    for wave in count(1):
-        blocked = waiting.select(F.col("child").alias("parent"), F.lit(True).alias("blocked"))
-        marked = lookup(
-            waiting, blocked.distinct(), ["parent"], spread_by=["child"], table_rows=waiting_count
-        )
-        release = F.when(F.isnull("blocked"), wave).alias("released")
-        passes.append(TemporaryTable(marked.select("child", "parent", release)))
-        done.append(passes[-1].rows.where(released.isNotNull()))
-        waiting = passes[-1].rows.where(released.isNull())
-        count_before, waiting_count = waiting_count, waiting.count()
-        if waiting_count in (0, count_before):
+    stored = TemporaryTable(edges)
+    bounds = stored.rows.select("child", "parent", F.lit(1).cast("bigint").alias("waves"))
+    edge_count = bounds.count()
+    passes, is_open = [], F.isnotnull("parent")
+    while True:
+        passes.append(TemporaryTable(_tightened(bounds, edge_count)))
+        if len(passes) > 1:
+            passes.pop(0).remove()
+        bounds = passes[-1].rows
+        newly_closed, still_open = bounds.agg(F.count_if("closed"), F.count_if(is_open)).first()
+        if not newly_closed or not still_open:
             break
-    waves = union_all([*done, waiting]).groupBy("child").agg(
-        F.count("*").alias("parent_count"),
-        F.when(F.count(released) == F.count("*"), F.max(released)).alias("wave"),
+    wave = F.when(~F.bool_or(is_open), F.max("waves")).cast("int").alias("wave")
+    parents = stored.rows.groupBy("child").agg(F.count("*").alias("parent_count"))
+    return _kept(parents.join(bounds.groupBy("child").agg(wave), "child"), [stored, *passes])
+
+
+def _tightened(bounds: DataFrame, edge_count: int) -> DataFrame:
+    """Replace each bound whose parent has at most one open bound by the parent's own bounds.
+
+    That settles at least one wave and halves every chain, while the open bounds never multiply:
+    the rake and compress steps of Miller and Reif ("Parallel tree contraction", 1985).
+    """
+    is_open, waves = F.isnotnull("parent"), F.col("waves")
+    parents = bounds.groupBy(F.col("child").alias("via")).agg(
+        F.count_if(is_open).alias("open_bounds"),
+        F.max(F.when(~is_open, waves)).alias("known_waves"),
+        F.max(F.when(is_open, F.struct("parent", "waves"))).alias("onward"),
+    )
+    asking = bounds.where(is_open).select("child", F.col("parent").alias("via"), waves)
+    met = lookup(asking, parents, ["via"], spread_by=["child"], table_rows=edge_count)
+
+    open_bounds = F.zeroifnull("open_bounds")
+    known = waves + F.zeroifnull("known_waves")
+    onward = waves + F.col("onward.waves")
+    successors = [
+        F.when(open_bounds <= 1, record(parent=None, waves=known, closed=open_bounds == 0)),
+        F.when(open_bounds == 1, record(parent=F.col("onward.parent"), waves=onward, closed=False)),
+        F.when(open_bounds > 1, record(parent=F.col("via"), waves=waves, closed=False)),
+    ]
+    closed_before = bounds.where(~is_open).select("child", "parent", waves, F.lit(False))
+    # No wave exceeds the number of edges. Around a loop, the sums would double without end.
+    longest = F.least(F.max(waves), F.lit(edge_count))
+    return (
+        unpivot(met, successors, keep=["child"])
+        .union(closed_before)
+        .groupBy("child", "parent")
+        .agg(longest.alias("waves"), F.bool_or("closed").alias("closed"))
     )
-    return _kept(waves, passes)
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:

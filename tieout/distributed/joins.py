@@ -34,19 +34,26 @@ def lookup(
     *,
     spread_by: Sequence[Column | str],
     how: str = "left",
+    row_count: int | None = None,
     table_rows: int | None = None,
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` that has at most one row per value of ``on``.
 
-    A table that was counted (``table_rows``) and found small is broadcast. Otherwise the rows are
-    salted by ``spread_by``, which must tell them apart, and each table row is copied to just the
-    salts that ask for it. A value that most rows share is then spread over all tasks, and a rare
-    one is not copied at all.
+    A table that was counted (``table_rows``) and found small is broadcast. If the rows were
+    counted (``row_count``) and are few, so is the part of the table that they ask for.
+
+    Otherwise the rows are salted by ``spread_by``, which must tell them apart, and each table row
+    is copied to just the salts that ask for it. A value that most rows share is then spread over
+    all tasks, and a rare one is not copied at all.
     """
-    if table_rows is not None and table_rows <= BROADCAST_ROWS:
+    key = [named(name) for name in on]
+    if _is_small(table_rows):
         return join_on(rows, F.broadcast(table), on, how)
+    if _is_small(row_count):
+        wanted = join_on(table, F.broadcast(rows.select(*key)), on, "left_semi")
+        return join_on(rows, F.broadcast(wanted), on, how)
     rows = salted(rows, spread_by)
-    asked = rows.select(*map(named, on), SALT).distinct()
+    asked = rows.select(*key, SALT).distinct()
     return join_on(rows, join_on(asked, table, on), [*on, SALT], how).drop(SALT)
 
 
@@ -61,3 +68,7 @@ def rows_of_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str], weight: Co
     heaviest = F.broadcast(heaviest.select(*key))
     light = join_on(join_on(rows, heaviest, on, "left_anti"), keys.select(*key), on, "left_semi")
     return join_on(rows, heaviest, on, "left_semi").union(light)
+
+
+def _is_small(counted_rows: int | None) -> bool:
+    return counted_rows is not None and counted_rows <= BROADCAST_ROWS

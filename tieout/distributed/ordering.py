@@ -7,6 +7,7 @@ group, or the whole table, is spread over the cluster.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from math import ceil
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,6 +22,7 @@ from tieout.storage.scratch import materialize
 # The most rows of one group that ``first_rows`` brings together in one task.
 SHORTLIST_ROWS = 1_000_000
 
+_SAMPLED_BELOW_CUT = 200
 _SLICE = "_tieout_slice"
 
 
@@ -146,7 +148,21 @@ def lowest_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> D
     if _shortlist_fits(rows, limit):
         return rows.orderBy(*order).limit(limit)
     helpers = ("_tieout_place", "_tieout_size")
-    return first_rows(rows, [], order, limit, *helpers).drop(*helpers)
+    return first_rows(_low_end(rows, order, limit), [], order, limit, *helpers).drop(*helpers)
+
+
+def _low_end(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:
+    """About the ``2 * limit`` lowest rows, so that the rest of the table need not be sorted.
+
+    A sample suggests where to cut, and a count proves that the cut leaves enough. If it does not,
+    all rows are returned.
+    """
+    position = F.struct(*order)
+    one_in = ceil(2 * limit / _SAMPLED_BELOW_CUT)
+    sample = rows.where(F.pmod(F.xxhash64(*order), F.lit(one_in)) == 0)
+    cut = sample.select(position.alias("cut")).orderBy("cut").offset(_SAMPLED_BELOW_CUT).limit(1)
+    low = materialize(rows.where(F.coalesce(position <= cut.scalar(), F.lit(True))))
+    return low if low.count() >= limit else rows
 
 
 def _shortlist_fits(rows: DataFrame, limit: int) -> bool:

@@ -18,29 +18,29 @@ from tieout.storage.table import StoredTable
 
 
 def status_steps(source: ReplicatedTable, feed: DataFrame, moment: Column) -> DataFrame:
-    """Each key's status ``before`` and ``after`` every ``moment`` at which it changed.
+    """Each changed key's status ``before`` and ``after`` every ``moment`` at which it changed.
 
     ``moment`` is ``changed_at`` or a period made from it; all changes of one moment apply together.
-    The starting tables are a first step, from absent, whose moment is null. Keys that never change
-    have only that step and are not sorted.
+    The key's starting rows are a first step, from absent, whose moment is null.
     """
-    key = list(source.key)
     changes = source.newest(feed, moment.alias("moment"))
-    changed_keys = feed.where(F.col("side").isin(*SIDES)).select(*source.key_columns).distinct()
     steps = running(
-        changes.unionByName(source.start(changed_keys), allowMissingColumns=True),
-        key,
+        changes.unionByName(source.start(source.changed_keys(feed)), allowMissingColumns=True),
+        source.key,
         ["moment"],
         **{name: highest(F.col(name)) for name in VERSIONS},
     )
-    moving = steps.select(
+    return steps.select(
         *source.key_columns,
         "moment",
         source.status(*[F.col(f"{name}_before") for name in VERSIONS]).alias("before"),
         source.status(*[F.coalesce(name, f"{name}_before") for name in VERSIONS]).alias("after"),
     )
-    still = source.starting_statuses().join(changed_keys, key, "left_anti")
-    return moving.union(still.select(*source.key_columns, F.lit(None), F.lit(ABSENT), "key_status"))
+
+
+def unchanged_statuses(source: ReplicatedTable, feed: DataFrame) -> DataFrame:
+    """The ``key_status`` of the keys that the feed never touches. They need no sorting."""
+    return source.starting_statuses().join(source.changed_keys(feed), list(source.key), "left_anti")
 
 
 def exception_ages(source: ReplicatedTable, feed: DataFrame) -> DataFrame:
@@ -57,6 +57,7 @@ def exception_ages(source: ReplicatedTable, feed: DataFrame) -> DataFrame:
             F.max(F.struct(moment, "after"))["after"].alias("key_status"),
             F.max(F.when(opened, moment)).alias("open_since"),
         )
+        .unionByName(unchanged_statuses(source, feed), allowMissingColumns=True)
         .where(F.col("key_status").isin(*EXCEPTIONS))
     )
 
@@ -68,11 +69,13 @@ def daily_results(source: ReplicatedTable, feed: DataFrame) -> DataFrame:
     and the moves are summed up. The cost does not grow with the number of days.
     """
     day = F.col("changed_at").cast("date")
+    from_start = unchanged_statuses(source, feed).select(F.lit(None), F.lit(ABSENT), "key_status")
     every_day = feed.select(day, F.lit(ABSENT), F.lit(ABSENT))
     net = [F.count_if(F.col("after") == s) - F.count_if(F.col("before") == s) for s in STATUSES]
     moves = (
         status_steps(source, feed, day)
         .select("moment", "before", "after")
+        .union(from_start)
         .union(every_day)
         .groupBy(F.col("moment").alias("run_day"))
         .agg(*[moved.alias(status) for moved, status in zip(net, STATUSES)])

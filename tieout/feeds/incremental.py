@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.feeds.versions import VERSIONS, ReplicatedTable
-from tieout.functions.columns import all_of, named, record, rows_of
+from tieout.frames import unpivot
+from tieout.functions.columns import all_of, named, record
 from tieout.operators.status import ABSENT, EXCEPTIONS
 from tieout.plans.definition import SIDES
 from tieout.storage.scratch import TemporaryTable
@@ -46,11 +47,11 @@ class StagedCopies:
 
     def apply(self, batch: DataFrame) -> StagedCopies:
         """Merge the changes that are newer than what is stored. A batch may be applied twice."""
-        per_side = rows_of(
+        per_side = [
             F.when(F.isnotnull(name), record(side=side, version=F.col(name)))
             for side, name in zip(SIDES, VERSIONS)
-        )
-        newest = self.source.newest(batch).select(*self.source.key_columns, per_side)
+        ]
+        newest = unpivot(self.source.newest(batch), per_side, keep=self.source.key_columns)
         key = [named(name) for name in self.key]
         offered = newest.select(
             *key,

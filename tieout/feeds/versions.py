@@ -57,6 +57,10 @@ class ReplicatedTable:
             sides.append(rows.select(*self.key_columns, before_any_change.alias(version)))
         return sides[0].join(sides[1], list(self.key), "full_outer")
 
+    def changed_keys(self, feed: DataFrame) -> DataFrame:
+        """The distinct keys that the feed changes on either side."""
+        return feed.where(F.col("side").isin(*SIDES)).select(*self.key_columns).distinct()
+
     def newest(self, feed: DataFrame, *per: Column) -> DataFrame:
         """Each changed key's newest version on both sides, overall or ``per`` some period.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -35,3 +35,16 @@ def join_on(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "in
     renamed = {name: f"_tieout_on_{place}" for place, name in enumerate(on)}
     same = all_of(named(name).eqNullSafe(F.col(alias)) for name, alias in renamed.items())
     return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def unpivot(
+    rows: DataFrame, records: Iterable[Column], keep: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Turn each row into one row per struct in ``records``, skipping the structs that are null.
+
+    The result has the ``keep`` columns, then the struct's fields. Nulls are dropped after the
+    explosion, because filtering the array would take the stage out of generated code.
+    """
+    one = "_tieout_record"
+    exploded = rows.select(*keep, F.explode(F.array(*records)).alias(one))
+    return exploded.where(F.isnotnull(one)).select("*", f"{one}.*").drop(one)

@@ -27,11 +27,6 @@ def record(**fields: object) -> Column:
     return F.struct(*[F.lit(value).alias(name) for name, value in fields.items()])
 
 
-def rows_of(records: Iterable[Column]) -> Column:
-    """A generator that turns each struct into a row of its fields, and skips null structs."""
-    return F.inline(F.array_compact(F.array(*records)))
-
-
 def any_of(conditions: Iterable[Column]) -> Column:
     """True if some condition holds; false for no conditions."""
     return _balanced(operator.or_, list(conditions) or [F.lit(False)])
@@ -52,6 +47,13 @@ def ratio(part: Column, whole: Column, if_empty: float | None = None) -> Column:
     return F.when(whole != 0, part / whole).otherwise(F.lit(if_empty).cast("double"))
 
 
+def bitmap_place(number: Column) -> tuple[Column, Column]:
+    """Where a whole number lies in a bitmap of 64-bit words: the word, and the mask of its bit."""
+    number = number.cast("bigint")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    return F.shiftright(number, 6), mask
+
+
 def _balanced(combine: Callable[[Column, Column], Column], terms: list[Column]) -> Column:
     """Fold as a balanced tree: a chain over a thousand columns would overflow Spark's stack."""
     if len(terms) == 1:

@@ -13,7 +13,9 @@ SPACE_SEPARATORS = "".join(
 
 def strip_spaces(text: Column) -> Column:
     """Remove space separators from both ends."""
-    return F.btrim(text, F.lit(SPACE_SEPARATORS))
+    # Trimming a set of characters is several times slower than trimming the one that ASCII has.
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.when(is_ascii, F.trim(text)).otherwise(F.btrim(text, F.lit(SPACE_SEPARATORS)))
 
 
 def fold_case(text: Column) -> Column:
@@ -43,7 +45,7 @@ def is_padded(text: Column) -> Column:
 
 def without_white_space(text: Column) -> Column:
     """Remove every space separator, tab, carriage return and line feed."""
-    return F.translate(text, SPACE_SEPARATORS + "\t\r\n", "")
+    return F.regexp_replace(text, r"[\p{Zs}\t\r\n]+", "")
 
 
 def common_prefix_length(left: Column, right: Column) -> Column:

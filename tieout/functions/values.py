@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tieout.functions.columns import named
 from tieout.functions.text import fold_case, strip_spaces
 from tieout.functions.times import timestamp_text
 from tieout.plans.definition import Rules
@@ -18,6 +19,16 @@ TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 NESTED = (T.ArrayType, T.MapType, T.StructType)
 MAX_DIGITS = 38
 
+# The rules under which only identical values agree.
+AS_STORED = Rules(trim_strings=False)
+
+# Spark's defaults would leave out null fields and cut times to the millisecond.
+_WHOLE_JSON = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 def null_if_nan(number: Column) -> Column:
     """Null for NaN; infinities and zeros stay."""
@@ -55,14 +66,26 @@ def values_differ(left: Column, right: Column, data_type: T.DataType, rules: Rul
 def fingerprint(values: Iterable[tuple[Column, T.DataType]], seed: int = 0) -> Column:
     """A 64-bit hash of typed values in which the place of every null counts.
 
-    Spark's own hash skips nulls, so ``(null, 'a')`` and ``('a', null)`` would be alike.
+    Spark's own hash skips nulls, so ``(null, 'a')`` and ``('a', null)`` would be alike. Inside a
+    list or struct, the value's JSON tells where they are.
     """
     parts = [F.lit(seed)]
     for value, data_type in values:
-        parts += [value.isNull(), F.to_json(value) if isinstance(data_type, NESTED) else value]
+        parts += [value.isNull(), value]
+        if isinstance(data_type, NESTED):
+            parts.append(F.to_json(value))
     return F.xxhash64(*parts)
 
 
+def row_fingerprint(
+    schema: T.StructType, names: Iterable[str], rules: Rules = AS_STORED, seed: int = 0
+) -> Column:
+    """The ``fingerprint`` of the named columns, equal for rows that the text rules treat alike."""
+    types = {name: schema[name].dataType for name in names}
+    values = [(canonical(named(name), kind, rules), kind) for name, kind in types.items()]
+    return fingerprint(values, seed)
+
+
 def as_text(value: Column, data_type: T.DataType) -> Column:
     """A stored value as text, for tables that hold cells of several columns. Null stays null."""
     if isinstance(data_type, TIMESTAMPS):
@@ -70,7 +93,7 @@ def as_text(value: Column, data_type: T.DataType) -> Column:
     if isinstance(data_type, T.BinaryType):
         return F.hex(value)
     if isinstance(data_type, NESTED):
-        return F.to_json(value, {"ignoreNullFields": "false"})
+        return F.to_json(value, _WHOLE_JSON)
     return value.cast("string")
 
 

@@ -30,6 +30,8 @@ from tieout.storage.scratch import fresh_folder
 
 CONNECTIONS = {"left": "erp_left", "right": "erp_right"}
 SCHEMA = "BACKOFFICE"
+# The id of a run that was started without one: the manual run after the snapshots were taken.
+DEFAULT_RUN_ID = "manual: 2025-07-01T02:00"
 
 
 def _definition(table: str, **settings: object) -> ComparisonDefinition:
@@ -94,15 +96,13 @@ class BackOffice:
 
     def catalog(self) -> Catalog:
         """Both databases as registry entries name them. The snapshots' columns are lower-case."""
-        dictionary = self.dictionary()
         connections = {
             CONNECTIONS[side]: SnapshotConnection(
-                {str(each.left): self.path(f"{each.name}_{side}") for each in (CRM, LINES, LEDGER)},
-                dictionary,
+                {str(each.left): self.path(f"{each.name}_{side}") for each in (CRM, LINES, LEDGER)}
             )
             for side in SIDES
         }
-        return Catalog(self.spark, connections, lower_case_names=True)
+        return Catalog(self.spark, connections, lower_case_names=True, dictionary=self.dictionary())
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -16,7 +16,11 @@ from tieout.jobs.backoffice import LINES, BackOffice
 
 
 def match_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match rate by channel and currency, with subtotals and a grand total."""
+    """The match rate by channel and currency, with subtotals and a grand total.
+
+    One row of status counts per group. ``grain`` says whether a row is for both columns, one of
+    them, or the total, since null is also a channel and a currency.
+    """
     grains = {
         "both": ("channel", "currency"),
         "channel": ("channel",),
@@ -27,18 +31,30 @@ def match_rate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The match rate by order day and over the trailing week, to see when drift began."""
+    """The match rate by order day and over the trailing week, to see when drift began.
+
+    One row of status counts per ``order_day``. Lines without a time form a day of their own, which
+    has no ``trailing_rate``.
+    """
     return daily_rates(BackOffice(spark, data_dir).compare(LINES), "ordered_at", "order_day")
 
 
 def order_status_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which whole orders are intact, altered, incomplete or absent."""
+    """Which whole orders are intact, altered, incomplete or absent.
+
+    One row per order with its lines' status counts. ``order_status`` is matching, values_differ,
+    lines_differ, left_only or right_only.
+    """
     comparison = BackOffice(spark, data_dir).compare(LINES)
     return document_statuses(comparison, ["order_id"], "order_status")
 
 
 def most_affected_customers(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
-    """The customers with the most money in disagreement, to be looked into first."""
+    """The customers with the most money in disagreement, to be looked into first.
+
+    One row per ``place``, with the customer's name, lines and exceptions. ``amount_at_stake`` adds
+    up the absolute gaps of their amounts, without converting currencies.
+    """
     office = BackOffice(spark, data_dir)
     leaders = most_affected(office.compare(LINES), "customer_id", "amount", limit)
     # Neither broadcast can hold more than ``limit`` rows.
@@ -54,5 +70,9 @@ def most_affected_customers(spark: SparkSession, data_dir: str, limit: int = 100
 
 
 def amount_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per currency, the gap between the two totals by missing, extra, moved and changed lines."""
+    """Per currency, the gap between the two totals by missing, extra, moved and changed lines.
+
+    Each row leads exactly from ``left_amount`` to ``right_amount``. A line has moved if the copy
+    books it under another currency.
+    """
     return bridge_totals(BackOffice(spark, data_dir).compare(LINES), "amount", "currency")

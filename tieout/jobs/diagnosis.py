@@ -13,67 +13,104 @@ from tieout.analysis.one_sided import (
     one_sided_runs,
     trace_missing_rows,
 )
+from tieout.analysis.references import orphans
 from tieout.analysis.tuning import difference_patterns
 from tieout.jobs.backoffice import CRM, EXTRACT, LINES, BackOffice
 from tieout.operators.alignment import odd_one_out
 from tieout.operators.ranges import disagreeing_ranges
 from tieout.operators.repeats import unrepeated
-from tieout.plans.definition import SIDES
 from tieout.sources.extract import delivered_once, read_chunks
 from tieout.sources.staging import with_plain_nulls
 
 
 def change_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sets of customer columns that change together, which point to common causes."""
+    """The sets of customer columns that change together, which point to common causes.
+
+    One row per ``pattern``, with its ``pair_count``, its ``share`` of the different customers, and
+    one customer to look at.
+    """
     return difference_patterns(BackOffice(spark, data_dir).compare(CRM), "example_customer_id")
 
 
 def text_difference_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cause of each difference in customers' free text, and where in the value it starts."""
+    """The cause of each difference in customers' free text, and where in the value it starts.
+
+    One row per customer and column that is not identical, with both lengths and the
+    ``first_difference``. The ``cause`` is missing_left, missing_right, padding, letter_case,
+    white_space, truncated or other.
+    """
     comparison = BackOffice(spark, data_dir).compare(CRM)
     return text_causes(comparison, ("full_name", "email", "phone", "notes"))
 
 
 def code_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which order-line codes turn into which in the copy, exposing recoding and stale states."""
+    """Which order-line codes turn into which in the copy, exposing recoding and stale states.
+
+    One row per column, ``left_value`` and ``right_value``, with its ``pair_count`` and the share of
+    the left value's lines that went this way.
+    """
     comparison = BackOffice(spark, data_dir).compare(LINES)
     return value_transitions(comparison, ("currency", "channel", "line_status"))
 
 
 def timestamp_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Differences in order times per channel: zone shifts, lost precision and real changes."""
+    """Differences in order times per channel: zone shifts, lost precision and real changes.
+
+    One row per channel, ``cause`` and, for a shift, ``offset_hours``. ``first_at`` and ``last_at``
+    show the period that is affected.
+    """
     return timestamp_causes(BackOffice(spark, data_dir).compare(LINES), "ordered_at", ["channel"])
 
 
 def three_way_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where customer values disagree, which of live table, copy and extract is the odd one out."""
+    """Where customer values disagree, which of live table, copy and extract is the odd one out.
+
+    One row per customer and column on which the three do not all agree. ``odd_source`` is left,
+    right, extract or all.
+    """
     office = BackOffice(spark, data_dir)
     lines = delivered_once(read_chunks(spark, office.path("crm_extract")))
     # The extract cannot tell empty text from null, so the tables must not either.
-    copies = {s: with_plain_nulls(t, empty_text=True) for s, t in zip(SIDES, office.sides(CRM))}
-    copies["extract"] = unrepeated(EXTRACT.accepted(EXTRACT.parse(lines)), CRM.primary_key)
+    left, right = (with_plain_nulls(side, empty_text=True) for side in office.sides(CRM))
+    extract = unrepeated(EXTRACT.accepted(EXTRACT.parse(lines)), CRM.primary_key)
     columns = [name for name in EXTRACT.schema.names if name not in CRM.primary_key]
-    return odd_one_out(copies, CRM.primary_key, columns)
+    return odd_one_out({"left": left, "right": right, "extract": extract}, CRM.primary_key, columns)
 
 
 def missing_key_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-sided order lines as unbroken stretches of keys: lost chunks, and ranges to reload."""
+    """One-sided order lines as unbroken stretches of keys: lost chunks, and ranges to reload.
+
+    One row per stretch, with its first and last key, its ``key_status`` and its ``key_count``.
+    """
     return one_sided_runs(BackOffice(spark, data_dir).compare(LINES))
 
 
 def narrow_mismatch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ranges of order ids that disagree, from wide to narrow, found without a join."""
+    """The ranges of order ids that disagree, from wide to narrow, found without a join.
+
+    One row per ``range_width`` and ``range_start`` that holds an exception, with each side's rows
+    in it. Only these ranges need to be extracted again.
+    """
     sides = BackOffice(spark, data_dir).sides(LINES)
     return disagreeing_ranges(*sides, LINES, widths=(65536, 4096, 256, 16))
 
 
 def renumbered_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each customer that the copy lacks, whether it reappears there under another id."""
+    """For each customer that the copy lacks, whether it reappears there under another id.
+
+    Name and opening date identify a customer. The ``verdict`` is lost, ambiguous or renumbered; in
+    the last case ``new_customer_id`` names the twin.
+    """
     return find_renumbered(BackOffice(spark, data_dir).compare(CRM), ("full_name", "opened_on"))
 
 
 def missing_lines_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each order line that the copy lacks to its order or its customer."""
+    """Trace each order line that the copy lacks to its order or its customer.
+
+    The ``cause`` is order_incomplete if other lines of the order arrived, customer_missing if the
+    copy lacks the customer too, customer_unknown if the live master does not know the customer, and
+    otherwise order_missing.
+    """
     office = BackOffice(spark, data_dir)
     lines, customers = office.compare(LINES), office.compare(CRM)
     cause = (
@@ -86,12 +123,31 @@ def missing_lines_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     return traced.select(*LINES.primary_key, "customer_id", cause.alias("cause"))
 
 
+def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers that order lines name although their own side's master lacks them.
+
+    One row per customer id, with the orphaned lines on each side. Where ``broken_on`` is right,
+    copying broke the reference; where it is both, the fault lies in the live system.
+    """
+    office = BackOffice(spark, data_dir)
+    return orphans(office.sides(LINES), office.sides(CRM), CRM.primary_key)
+
+
 def hierarchy_root_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers that end up under another top owner in the copy, or at another depth."""
+    """The customers that end up under another top owner in the copy, or at another depth.
+
+    Gives root and depth on both sides. ``inherited`` marks the customers whose own row has the
+    right parent, so that the fault lies further up.
+    """
     return root_differences(*BackOffice(spark, data_dir).sides(CRM), "customer_id", "parent_id")
 
 
 def linked_exception_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group one-sided customers with those they share contacts with, to show merges and splits."""
+    """Group one-sided customers with those they share contacts with, to show merges and splits.
+
+    One row per one-sided customer, with the ``group_id``, ``group_size`` and ``paired_members`` of
+    all those it reaches through shared emails and phone numbers. A contact that over twenty
+    customers have is taken for a placeholder.
+    """
     comparison = BackOffice(spark, data_dir).compare(CRM)
     return linked_groups(comparison, ("email", "phone"), placeholder_above=20)

@@ -50,7 +50,8 @@ TIMESTAMP_OFFSETS = f"""
                 WHEN b = a::DATE THEN 'time_dropped'
                 WHEN gap % 3600000000 = 0 THEN 'whole_hours' ELSE 'other' END AS cause
         FROM {_LINE_PAIRS} WHERE a IS DISTINCT FROM b)
-    SELECT channel, cause, CASE WHEN cause = 'whole_hours' THEN gap // 3600000000 END AS offset_hours,
+    SELECT channel, cause,
+        CASE WHEN cause = 'whole_hours' THEN gap // 3600000000 END AS offset_hours,
         count(*) AS pair_count, min(a) AS first_at, max(a) AS last_at
     FROM sorted GROUP BY ALL"""
 
@@ -106,12 +107,22 @@ RENUMBERED_CUSTOMERS = """
 MISSING_LINES_BY_PARENT = """
     SELECT order_id, line_number, customer_id, CASE
         WHEN order_id IN (SELECT order_id FROM lines_right) THEN 'order_incomplete'
-        WHEN customer_id IN (SELECT customer_id FROM crm_left ANTI JOIN crm_right USING (customer_id))
-            THEN 'customer_missing'
+        WHEN customer_id IN (SELECT customer_id FROM crm_left
+            ANTI JOIN crm_right USING (customer_id)) THEN 'customer_missing'
         WHEN customer_id IN (SELECT customer_id FROM crm_left) THEN 'order_missing'
         ELSE 'customer_unknown' END AS cause
     FROM lines_left ANTI JOIN lines_right USING (order_id, line_number)"""
 
+BROKEN_REFERENCES = """
+    WITH orphans AS (
+        SELECT 'left' AS side, customer_id FROM lines_left ANTI JOIN crm_left USING (customer_id)
+        UNION ALL
+        SELECT 'right', customer_id FROM lines_right ANTI JOIN crm_right USING (customer_id))
+    SELECT customer_id, count(*) FILTER (side = 'left') AS left_orphans,
+        count(*) FILTER (side = 'right') AS right_orphans,
+        if(min(side) = max(side), min(side), 'both') AS broken_on
+    FROM orphans WHERE customer_id IS NOT NULL GROUP BY customer_id"""
+
 _TREES = ", ".join(
     f"""{side}_tree AS (
         SELECT customer_id, customer_id AS {side}_root, 0 AS {side}_depth

@@ -18,7 +18,11 @@ from tieout.storage.table import StoredTable
 
 
 def approx_overlap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Estimate key overlap and match rate from one small stored sketch per side."""
+    """Estimate key overlap and match rate from one small stored sketch per side.
+
+    Each sketch can be made where its table lives. One row has the exact totals, and estimates of
+    ``union_keys``, ``matched_keys`` and ``exact_matches`` that are typically within 1% of all keys.
+    """
     office, folder = BackOffice(spark, data_dir), output_folder(spark, output_dir)
 
     def stored_sketch(side: str) -> DataFrame:
@@ -29,18 +33,30 @@ def approx_overlap(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def sampled_match_rate(spark: SparkSession, data_dir: str, one_in: int = 20) -> DataFrame:
-    """Estimate the match rate, with a margin of error, from a trial on one key in twenty."""
+    """Estimate the match rate, with a margin of error, from a trial on one key in twenty.
+
+    One row: the keys that were tried, those that agreed, ``estimated_rate``, and its ``margin`` at
+    95% confidence.
+    """
     sides = BackOffice(spark, data_dir).sides(LINES)
     return estimate_match_rate(*sides, LINES, one_in, enforced_key=True)
 
 
 def approx_gap_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typical and extreme amount differences per currency, to tell rounding from real errors."""
+    """Typical and extreme amount differences per currency, to tell rounding from real errors.
+
+    One row per currency, with the exact number of unequal pairs and their greatest gap, and the
+    estimated median, 90th and 99th percentile.
+    """
     quantiles = {"gap_p50": 0.5, "gap_p90": 0.9, "gap_p99": 0.99}
     comparison = BackOffice(spark, data_dir).compare(LINES)
     return estimate_gap_quantiles(comparison, "amount", ["currency"], quantiles)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each column's nulls and distinct values per side, to spot collapsed or recoded columns."""
+    """Each column's nulls and distinct values per side, to spot collapsed or recoded columns.
+
+    One row per column of the order lines. The nulls are exact, and the distinct values typically
+    within 1%.
+    """
     return estimate_distinct(*BackOffice(spark, data_dir).sides(LINES))

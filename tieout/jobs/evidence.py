@@ -7,8 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.jobs.backoffice import CRM, LINES, BackOffice, output_folder
-from tieout.jobs.runs import DEFAULT_RUN_ID
+from tieout.jobs.backoffice import CRM, DEFAULT_RUN_ID, LINES, BackOffice, output_folder
 from tieout.operators.pairing import compare
 from tieout.plans.definition import ReportOptions
 from tieout.reports.figures import dashboard_figures
@@ -19,37 +18,60 @@ from tieout.storage.table import StoredTable
 
 
 def comparison_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the order lines agree, in one row: check the key, pair the lines and count."""
+    """Whether the order lines agree, in one row: check the key, pair the lines and count.
+
+    Gives each side's total, the keys on both sides with and without differences, the one-sided
+    keys, ``exact_match_rate`` and ``state``. A repeated key is refused.
+    """
     return compare(*BackOffice(spark, data_dir).sides(LINES), LINES).summary()
 
 
 def crm_key_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer's status and, for a pair, the number of columns that disagree."""
+    """Every customer's status and, for a pair, the number of columns that disagree.
+
+    ``key_status`` is matching, different, left_only or right_only. Padding, letter case, gaps of up
+    to 0.0001 and the time of the last update are ignored. ``changed_count`` is null for a one-sided
+    customer.
+    """
     comparison = BackOffice(spark, data_dir).compare(CRM)
     changed = F.when(comparison.is_paired, comparison.changed_count())
     return comparison.key_status(changed_count=changed)
 
 
 def changed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer columns that disagree, with the number of pairs in which they do."""
+    """The customer columns that disagree, with the number of pairs in which they do.
+
+    Shows which fields suffer most. ``ordinal`` is the column's place in the live table. Columns
+    that always agree are left out.
+    """
     return BackOffice(spark, data_dir).compare(CRM).changed_columns()
 
 
 def keys_only_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether both sides hold the same order lines, whatever their values. Reads only keys."""
+    """Whether both sides hold the same order lines, whatever their values. Reads only keys.
+
+    The same row of figures as ``comparison_summary``, in which every key on both sides is an exact
+    match. A quick check for lost and extra rows.
+    """
     left, right = BackOffice(spark, data_dir).sides(LINES)
     keys_only = replace(LINES, exclude_columns=tuple(left.columns))
     return compare(left, right, keys_only, enforced_key=True).summary()
 
 
 def left_only_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export in full the order lines that the copy lacks."""
+    """Export in full the order lines that the copy lacks.
+
+    The rows are stored with the source's columns and types, without a limit, ready to be reloaded.
+    """
     rows = BackOffice(spark, data_dir).compare(LINES).left_only()
     return StoredTable(spark, output_folder(spark, output_dir)).replace(rows).read()
 
 
 def right_only_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export in full the customers that only the copy has, uncompared columns included."""
+    """Export in full the customers that only the copy has, uncompared columns included.
+
+    The rows are stored with the copy's columns and types, without a limit. NaN is stored as null.
+    """
     rows = BackOffice(spark, data_dir).compare(CRM).right_only()
     return StoredTable(spark, output_folder(spark, output_dir)).replace(rows).read()
 
@@ -57,40 +79,64 @@ def right_only_rows(spark: SparkSession, data_dir: str, output_dir: str | None =
 def numeric_column_differences(
     spark: SparkSession, data_dir: str, column: str = "balance"
 ) -> DataFrame:
-    """Both values wherever a customer's balance differs by more than the tolerance."""
+    """Both values wherever a customer's balance differs by more than the tolerance.
+
+    ``left_value`` and ``right_value`` are as stored; a value against null is a difference too.
+    Another ``column`` can be named, but one that is not compared is refused.
+    """
     return BackOffice(spark, data_dir).compare(CRM).column_differences(column)
 
 
 def text_column_differences(
     spark: SparkSession, data_dir: str, column: str = "full_name"
 ) -> DataFrame:
-    """Both values wherever a customer's name still differs after trimming and case folding."""
+    """Both values wherever a customer's name still differs after trimming and case folding.
+
+    ``left_value`` and ``right_value`` are as stored. Tabs, line ends, inner spaces and accents all
+    count.
+    """
     return BackOffice(spark, data_dir).compare(CRM).column_differences(column)
 
 
 def changed_cells_export(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export every differing cell of the order lines as text, in one folder per column."""
+    """Export every differing cell of the order lines as text, in one folder per column.
+
+    One row per line and ``column_name``, with ``left_value`` and ``right_value``. This is the full
+    detail behind a report's limited evidence. A new export replaces the whole earlier one.
+    """
     cells = BackOffice(spark, data_dir).compare(LINES).changed_cells()
     export = StoredTable(spark, output_folder(spark, output_dir))
     return export.replace(cells, partition_by=["column_name"]).read()
 
 
 def capped_evidence(spark: SparkSession, data_dir: str, detail_row_limit: int = 1000) -> DataFrame:
-    """The lowest order-line keys of each evidence sheet, with the sheet's complete count."""
+    """The lowest order-line keys of each evidence sheet, with the sheet's complete count.
+
+    One row per ``sheet_name`` and kept key, numbered by ``row_no``; ``total_rows`` is the sheet's
+    size before the limit. The same tables always give the same rows.
+    """
     return lowest_keys_per_sheet(BackOffice(spark, data_dir).compare(LINES), detail_row_limit)
 
 
 def evidence_sample(spark: SparkSession, data_dir: str, size: int = 25) -> DataFrame:
-    """A repeatable random sample of order-line exceptions for each status and channel."""
+    """A repeatable random sample of order-line exceptions for each status and channel.
+
+    The lowest keys are often the oldest rows; a sample shows the others too. One row per drawn key,
+    with its ``sample_no`` and the ``group_size`` that it was drawn from.
+    """
     return sample_exceptions(BackOffice(spark, data_dir).compare(LINES), ["channel"], size)
 
 
 def report_dashboard(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = DEFAULT_RUN_ID
 ) -> DataFrame:
-    """Publish the order lines' report, and give its dashboard figures as they are displayed."""
+    """Publish the order lines' report, and give its dashboard figures as they are displayed.
+
+    Seven rows, as on the HTML page: four on row coverage and three on exceptions, each with its
+    ``label``, ``metric_value``, ``display`` text and the overall ``state``.
+    """
     folder = f"{output_folder(spark, output_dir)}/{run_folder(LINES.name, run_id)}"
     report = write_report(BackOffice(spark, data_dir).compare(LINES), folder)
     return dashboard_figures(report.summary())
@@ -103,7 +149,11 @@ def report_evidence_sets(
     run_id: str = DEFAULT_RUN_ID,
     detail_row_limit: int = 100,
 ) -> DataFrame:
-    """Publish the customers' report, and list what each data set holds and whether it was cut."""
+    """Publish the customers' report, and list what each data set holds and whether it was cut.
+
+    One row per sheet, in the report's order: its ``total_rows``, the ``written_rows`` found in its
+    files, and whether it was ``truncated``.
+    """
     definition = replace(CRM, report=ReportOptions(detail_row_limit))
     folder = f"{output_folder(spark, output_dir)}/{run_folder(definition.name, run_id)}"
     return write_report(BackOffice(spark, data_dir).compare(definition), folder).index()

@@ -31,7 +31,11 @@ CUSTOMER_TRAITS = (
 
 
 def learned_amount_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per currency, how wrong amounts depend on the true ones: unit, sign and surcharge errors."""
+    """Per currency, how wrong amounts depend on the true ones: unit, sign and surcharge errors.
+
+    One row per currency, with the ``slope``, ``intercept`` and ``r_squared`` of the line that leads
+    from the live amount to the copy's.
+    """
     return fit_conversions(BackOffice(spark, data_dir).compare(LINES), "amount", ["currency"])
 
 
@@ -53,7 +57,9 @@ def learned_mismatch_risk(
 def learned_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every customer of the copy to the live one that it is, without using ids as evidence.
 
-    The ``held_out`` customers are not learned from, so their links show how well it works.
+    One row per customer of the copy, with ``linked_customer_id`` and ``confidence``, both null if
+    no live customer is convincing. The ``held_out`` customers are not learned from, so their links
+    show how well it works.
     """
     sides = BackOffice(spark, data_dir).sides(CRM)
     linker = RecordLinker(*sides, "customer_id", (*CUSTOMER_IDENTITY, *CUSTOMER_TRAITS))
@@ -62,12 +68,21 @@ def learned_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A short list of readable conditions that explain most order-line exceptions."""
+    """A short list of readable conditions that explain most order-line exceptions.
+
+    Each row says that lines which meet its ``conditions`` show a ``symptom``, such as a differing
+    amount, far more often than others. ``explained_share`` adds up how much the list explains so
+    far.
+    """
     return learn_root_causes(BackOffice(spark, data_dir).compare(LINES), LINE_TRAITS)
 
 
 def learned_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the customer comparison's text rules, tolerance and exclusions, with reasons."""
+    """Propose the customer comparison's text rules, tolerance and exclusions, with reasons.
+
+    One row per registry ``setting``, with its ``suggested_value`` and the differences that it would
+    remove and keep.
+    """
     comparison = BackOffice(spark, data_dir).compare(replace(CRM, exclude_columns=()))
     return suggest_rules(comparison).table(spark)
 

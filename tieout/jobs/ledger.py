@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.analysis.key_search import minimal_unique_sets
+from tieout.analysis.one_sided import find_renumbered
 from tieout.jobs.backoffice import LEDGER, BackOffice, output_folder
 from tieout.operators.alignment import compare_dates_with_text
 from tieout.operators.keys import repeated_keys
@@ -30,14 +32,23 @@ DATE_LAYOUTS = ("yyyy-MM-dd", "dd.MM.yyyy", "yyyyMMdd")
 
 
 def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every key that repeats on a side, telling double loads from conflicting versions."""
+    """Every key that repeats on a side, telling double loads from conflicting versions.
+
+    One row per side and key, with its ``row_count`` and the rows that the other side has of it. A
+    ``variant_count`` of 1 means that all its rows hold the same posting. No rows means that the key
+    is safe.
+    """
     return repeated_keys(*BackOffice(spark, data_dir).sides(LEDGER), KEY, CONTENT)
 
 
 def nullable_key_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Every key's status; the rows of repeated keys are quarantined so the rest can be judged."""
+    """Every key's status; the rows of repeated keys are quarantined so the rest can be judged.
+
+    One row per key, null pairing with null, with its rows on each side. A key that repeats on
+    either side is ambiguous. The value date is left to ``aligned_view_comparison``.
+    """
     sides = dict(zip(SIDES, BackOffice(spark, data_dir).sides(LEDGER)))
     folder = output_folder(spark, output_dir)
     definition = replace(LEDGER, exclude_columns=("value_date",))
@@ -55,21 +66,36 @@ def nullable_key_status(
 
 
 def typed_column_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The differing cells in numbers, timestamps, binary values, lists and structs."""
+    """The differing cells in numbers, timestamps, binary values, lists and structs.
+
+    One row per key and ``column_name``, for the keys that have one row on each side. Numbers may be
+    0.0001 apart; everything else must be identical.
+    """
     columns = ["amount", "fx_rate", "control_no", "posted_at", "receipt", "tag_list", "origin"]
-    left, right = (side.select(*KEY, *columns) for side in BackOffice(spark, data_dir).sides(LEDGER))
+    sides = BackOffice(spark, data_dir).sides(LEDGER)
+    left, right = (side.select(*KEY, *columns) for side in sides)
     definition = replace(LEDGER, rules=Rules(numeric_tolerance=0.0001))
-    return compare_despite_repeats(left, right, definition).changed_cells(values=False)
+    return compare_despite_repeats(left, right, definition).changed_cells(with_values=False)
 
 
-def aligned_view_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare value dates, which the copy holds as text. A plain comparison refuses the column."""
+def aligned_view_comparison(
+    spark: SparkSession, data_dir: str, layouts: Sequence[str] = DATE_LAYOUTS
+) -> DataFrame:
+    """Compare the postings' value dates, which the copy holds as text.
+
+    One row per pair whose dates differ or whose text fits none of the ``layouts``, with both dates,
+    the text and a ``finding``. Without layouts, the comparison is refused and names the column.
+    """
     sides = BackOffice(spark, data_dir).sides(LEDGER)
-    return compare_dates_with_text(*sides, KEY, "value_date", DATE_LAYOUTS)
+    return compare_dates_with_text(*sides, KEY, "value_date", layouts)
 
 
 def latest_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every key's status, judged only on the latest version of its posting."""
+    """Every key's status, judged only on the latest version of its posting.
+
+    Corrections repeat a key under a higher version. Account and amount of the newest are compared;
+    if a side's newest rows contradict each other, the key is ambiguous.
+    """
     return compare_latest_versions(
         *BackOffice(spark, data_dir).sides(LEDGER),
         KEY,
@@ -79,19 +105,44 @@ def latest_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyless_row_differences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postings that the two sides hold a different number of times, using no key."""
+    """The postings that the two sides hold a different number of times, using no key.
+
+    One row per content, with ``left_rows`` and ``right_rows``. An altered posting shows as two
+    rows, one for each form.
+    """
     return content_differences(*BackOffice(spark, data_dir).sides(LEDGER), (*KEY, *CONTENT))
 
 
 def control_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Row counts and amounts per book, account and month, reconciled to the cent."""
+    """Row counts and amounts per book, account and month, reconciled to the cent.
+
+    The check of last resort where rows cannot be paired. One row per group, with both sides' counts
+    and exact sums, the ``amount_gap`` and a ``group_status``.
+    """
     month = F.trunc(F.col("posted_at").cast("date"), "month").alias("posting_month")
     groups = [F.col("book"), F.col("account_code"), month]
     sides = BackOffice(spark, data_dir).sides(LEDGER)
     return compare_totals(*sides, groups, "amount", tolerance=0.01)
 
 
+def respelled_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The postings that only seem lost, because the copy pads their book or changes its case.
+
+    Keys pair as stored, so such a posting counts as left-only and again as right-only. One row per
+    left-only key that has such a twin; ``right_book`` is the copy's spelling, or null if there is
+    more than one way to pair them.
+    """
+    left, right = (side.select(*KEY) for side in BackOffice(spark, data_dir).sides(LEDGER))
+    traced = find_renumbered(compare_despite_repeats(left, right, LEDGER), identity=KEY)
+    found = traced.where(F.col("candidate_count") > 0)
+    return found.select(*KEY, "candidate_count", F.col("new_book").alias("right_book"))
+
+
 def minimal_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The smallest column sets that are unique on both sides, as proposals for a key."""
+    """The smallest column sets that are unique on both sides, as proposals for a key.
+
+    One row per set of ``key_columns``. The more ``shared_keys`` a set has, the more rows it would
+    pair. Rows that were merely loaded twice do not count against a set.
+    """
     candidates = (*KEY, "version_no", "account_code", "amount", "control_no", "posted_at")
     return minimal_unique_sets(*BackOffice(spark, data_dir).sides(LEDGER), candidates)

@@ -106,6 +106,16 @@ CONTROL_TOTALS = f"""
             ELSE 'different' END AS group_status
     FROM totals"""
 
+RESPELLED_KEYS = f"""
+    WITH statuses AS ({NULLABLE_KEY_STATUS})
+    SELECT l.book, l.doc_no, count(*) AS candidate_count,
+        CASE WHEN candidate_count = 1
+            AND count(*) OVER (PARTITION BY lower(trim(l.book)), l.doc_no) = 1
+            THEN min(r.book) END AS right_book
+    FROM statuses l JOIN statuses r
+        ON nullif(lower(trim(l.book)), '') = lower(trim(r.book)) AND l.doc_no = r.doc_no
+    WHERE l.key_status = 'left_only' AND r.key_status = 'right_only' GROUP BY l.book, l.doc_no"""
+
 _CANDIDATES = ["book", "doc_no", "version_no", "account_code", "amount", "control_no", "posted_at"]
 
 MINIMAL_UNIQUE_KEYS = f"""

@@ -23,38 +23,68 @@ from tieout.storage.table import StoredTable
 
 
 def registry_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry's valid entries as typed rows, with all defaults filled in."""
+    """The registry's valid entries as typed rows, with all defaults filled in.
+
+    Shows what each comparison would do if it were started: its sources as written, key, exclusions,
+    rules and evidence limit. Invalid entries are left to ``registry_validation``.
+    """
     return BackOffice(spark, data_dir).registry().definitions()
 
 
 def registry_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fault in the registry, by entry and field."""
+    """Every fault in the registry, by entry and field.
+
+    One row per ``comparison_name`` and ``field_path``, such as ``right.table``, with a ``message``.
+    All faults are found at once, so that an edited registry can be checked before it is deployed.
+    """
     return BackOffice(spark, data_dir).registry().faults()
 
 
 def report_run_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report header of each valid entry whose key is configured or can be discovered."""
+    """The report header of each valid entry whose key is configured or can be discovered.
+
+    Seven numbered rows of ``field_name`` and ``field_value`` per comparison: its name and
+    description, both sources with their connection ids, and the key.
+    """
     office = BackOffice(spark, data_dir)
     return header_fields(office.dictionary().resolve_keys(office.registry().definitions()))
 
 
 def declared_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordered primary key of every table in both databases."""
+    """The ordered primary key of every table in both databases.
+
+    One row per connection, owner and table that has a primary-key constraint, with its
+    ``key_columns`` and whether it is ``enabled``. A disabled key still counts as declared.
+    """
     return BackOffice(spark, data_dir).dictionary().declared_keys()
 
 
 def catalog_key_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every table, whether it can be compared by its declared key or needs a configured one."""
+    """For every table, whether it can be compared by its declared key or needs a configured one.
+
+    Shows ``left_key`` and ``right_key`` with a ``verdict``: resolved, key_mismatch, no_key, or
+    left_only or right_only for a table that one database lacks.
+    """
     return BackOffice(spark, data_dir).dictionary().key_agreement(*CONNECTIONS.values())
 
 
 def table_repair_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each database's tables in waves, so that parents are repaired before their children."""
+    """Each database's tables in waves, so that parents are repaired before their children.
+
+    One row per table with its ``parent_count`` and ``wave``. The tables of one wave can be repaired
+    side by side. Those on or beneath a loop of foreign keys have no wave and need a person's
+    decision.
+    """
     return BackOffice(spark, data_dir).dictionary().repair_order()
 
 
 def schema_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which columns of the three table pairs are compared, skipped or of unlike types."""
+    """Which columns of the three table pairs are compared, skipped or of unlike types.
+
+    One row per pair and column name, with its position and type on each side and its
+    ``column_role``. Only schemas are read. An empty key, or a key column that a side lacks, is
+    refused.
+    """
     office = BackOffice(spark, data_dir)
     described = []
     for definition in (CRM, LINES, LEDGER):
@@ -67,7 +97,11 @@ def schema_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_extract_chunks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stage the text extract as a typed table; its rejected records appear with their reason."""
+    """Stage the text extract as a typed table; its rejected records appear with their reason.
+
+    One row per record, however often its chunk was resent. The well-formed records are stored as
+    ``staged``, and the others, with their raw text and ``reject_reason``, as ``quarantine``.
+    """
     lines = read_chunks(spark, BackOffice(spark, data_dir).path("crm_extract"))
     records, rejects = stage_extract(lines, EXTRACT, output_folder(spark, output_dir))
     return records.unionByName(rejects.drop("record_text"), allowMissingColumns=True)
@@ -76,6 +110,10 @@ def stage_extract_chunks(
 def stage_null_cleanup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stage the live ledger with empty text and NaN turned into null."""
+    """Stage the live ledger with empty text and NaN turned into null.
+
+    Without this, a source that cannot hold such values would seem to differ from one that can. All
+    rows and types are kept. The staged table replaces an earlier one and is returned.
+    """
     cleaned = with_plain_nulls(BackOffice(spark, data_dir).table("ledger_left"), empty_text=True)
     return StoredTable(spark, output_folder(spark, output_dir)).replace(cleaned).read()

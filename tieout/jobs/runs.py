@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tieout.errors import DuplicateKeys
 from tieout.frames import local_frame
-from tieout.jobs.backoffice import CRM, EXTRACT, BackOffice, output_folder
+from tieout.jobs.backoffice import CRM, DEFAULT_RUN_ID, EXTRACT, BackOffice, output_folder
 from tieout.operators.pairing import compare_despite_repeats
 from tieout.operators.repeats import ambiguous_rows
 from tieout.plans.definition import ComparisonDefinition
@@ -15,12 +15,11 @@ from tieout.runs.dispatch import dispatch
 from tieout.runs.folders import run_folder
 from tieout.runs.overview import COMPARED, run_registry
 from tieout.runs.run import ComparisonRun, RunSettings, run_comparison
+from tieout.session import together
 from tieout.sources.extract import read_chunks, stage_extract
 from tieout.sources.staging import with_plain_nulls
 from tieout.storage.table import StoredTable
 
-DEFAULT_RUN_ID = "manual: 2025-07-01T02:00"
-
 
 def run_named_comparison(
     spark: SparkSession,
@@ -29,7 +28,12 @@ def run_named_comparison(
     name: str = "crm_nightly",
     run_id: str = DEFAULT_RUN_ID,
 ) -> DataFrame:
-    """Run one registry entry to a published report, and say whether its two tables agree."""
+    """Run one registry entry to a published report, and say whether its two tables agree.
+
+    Both sources are staged, the key is checked, and evidence, dashboard and manifest are written
+    beneath ``output_dir``. The one row that is returned has the totals, the exception counts,
+    ``exact_match_rate``, ``state`` and the ``run_folder``. An unknown or invalid entry raises.
+    """
     office = BackOffice(spark, data_dir)
     settings = RunSettings(office.catalog(), output_folder(spark, output_dir))
     report = run_comparison(name, run_id, office.registry(), settings)
@@ -40,19 +44,43 @@ def run_named_comparison(
 def run_discovered_key_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = DEFAULT_RUN_ID
 ) -> DataFrame:
-    """Run the order-line comparison, whose key comes from both databases' dictionaries."""
+    """Run the order-line comparison, whose key comes from both databases' dictionaries.
+
+    The entry configures no key, so both sources must declare the same ordered one before any row is
+    read. Publishes the report and returns its summary row, with the ``primary_key`` that was found.
+    """
     office = BackOffice(spark, data_dir)
     settings = RunSettings(office.catalog(), output_folder(spark, output_dir))
     report = run_comparison("lines_nightly", run_id, office.registry(), settings)
     return report.summary("comparison_name", "primary_key")
 
 
+def run_screened_comparison(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    name: str = "crm_nightly",
+    run_id: str = DEFAULT_RUN_ID,
+) -> DataFrame:
+    """Run one registry entry the cheap way for wide tables: in place, and on row hashes first.
+
+    Only the rows whose hashes disagree are shuffled and compared in full. The published report and
+    the returned summary row are those of a plain run.
+    """
+    office = BackOffice(spark, data_dir)
+    folder = output_folder(spark, output_dir)
+    settings = RunSettings(office.catalog(), folder, stage_sources=False, screen=True)
+    return run_comparison(name, run_id, office.registry(), settings).summary("comparison_name")
+
+
 def run_unsafe_key_comparison(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = DEFAULT_RUN_ID
 ) -> DataFrame:
     """Run the ledger comparison, and report a refusal over repeated keys instead of failing.
 
-    A refused run publishes nothing and keeps both staged views for diagnosis.
+    A refused run publishes nothing and keeps both staged views for diagnosis. One row gives the
+    ``outcome``, each side's rows and repeated keys, whether a report and the workspace exist
+    afterwards, and a ``message`` that names the side at fault.
     """
     office = BackOffice(spark, data_dir)
     settings = RunSettings(office.catalog(), output_folder(spark, output_dir))
@@ -80,7 +108,9 @@ def run_whole_registry(
 ) -> DataFrame:
     """Run every registry entry, and give one overview of results and refusals.
 
-    Many entries share the same unchanging snapshots, so these are not copied for each of them.
+    One row per entry: its ``outcome`` and, if it was compared, its status counts and ``state``.
+    Each entry publishes its own report, and none stops another. Many entries share the same
+    unchanging snapshots, so these are not copied for each of them.
     """
     office = BackOffice(spark, data_dir)
     settings = RunSettings(office.catalog(), output_folder(spark, output_dir), stage_sources=False)
@@ -90,7 +120,12 @@ def run_whole_registry(
 def run_request_dispatch(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Queue the run requests that are sound, each with a safe folder, and quarantine the rest."""
+    """Queue the run requests that are sound, each with a safe folder, and quarantine the rest.
+
+    One row per request, however often it was delivered. The ``decision`` is accepted, no_name,
+    bad_name, unknown_name or bad_run_id. An accepted request also has its ``run_folder`` and its
+    ``attempt`` among the requests for that folder.
+    """
     office = BackOffice(spark, data_dir)
     folder = output_folder(spark, output_dir)
     decided = dispatch(office.table("run_requests"), office.registry(), folder)
@@ -102,7 +137,10 @@ def run_extract_comparison(
 ) -> DataFrame:
     """Reconcile the delivered text extract with the live customers, to a status per customer.
 
-    A customer that was spooled more than once is ambiguous, and its records are quarantined.
+    A customer that was spooled more than once is ambiguous, and its records are quarantined, as are
+    ill-formed ones. Each row has the number of ``extract_records``, the ``key_status`` and, where
+    values differ, the ``changed_columns``. The statuses and their counts are stored in the run's
+    folder.
     """
     office = BackOffice(spark, data_dir)
     folder = f"{output_folder(spark, output_dir)}/{run_folder('crm_extract', run_id)}"
@@ -115,7 +153,11 @@ def run_extract_comparison(
         extract_records=F.col("right_rows"), changed_columns=comparison.changed_names()
     )
     statuses = StoredTable(spark, f"{folder}/statuses").replace(judged).read()
-    StoredTable(spark, f"{folder}/status_counts").replace(statuses.groupBy("key_status").count())
+    counts = statuses.groupBy("key_status").count()
     repeated = ambiguous_rows(records, statuses, key, count="extract_records")
-    StoredTable(spark, f"{folder}/quarantine_ambiguous").replace(repeated)
+    together(
+        spark,
+        lambda: StoredTable(spark, f"{folder}/status_counts").replace(counts),
+        lambda: StoredTable(spark, f"{folder}/quarantine_ambiguous").replace(repeated),
+    )
     return statuses.select(*key, "extract_records", "key_status", "changed_columns")

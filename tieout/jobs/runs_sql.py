@@ -24,6 +24,9 @@ RUN_DISCOVERED_KEY_COMPARISON = f"""
         {FIGURES}
     FROM lines"""
 
+RUN_SCREENED_COMPARISON = f"""
+    WITH {CUSTOMERS} SELECT 'crm_nightly' AS comparison_name, {FIGURES} FROM customers"""
+
 RUN_REQUEST_DISPATCH = """
     WITH asked AS (
         SELECT DISTINCT request_id, run_id, requested_at, CASE WHEN json_valid(conf) THEN

@@ -37,7 +37,11 @@ SCHEMAS = {
 def stream_extract_chunks(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Stage the extract's chunks as they land, with an account of each chunk's completeness."""
+    """Stage the extract's chunks as they land, with an account of each chunk's completeness.
+
+    One row per chunk: whether its header came, how many records were staged and rejected, and how
+    many lines are still missing.
+    """
     stager = ChunkStager(spark, output_folder(spark, output_dir), EXTRACT)
     return stager.catch_up(_arriving(spark, data_dir, "crm_extract"))
 
@@ -45,7 +49,11 @@ def stream_extract_chunks(
 def stream_load_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Check order lines against the live table while the copy is still being loaded."""
+    """Check order lines against the live table while the copy is still being loaded.
+
+    One row per loaded line that is right-only or different, with its ``changed_columns``. Lines
+    that have not arrived yet are no finding.
+    """
     live = BackOffice(spark, data_dir).table("lines_left")
     check = LoadCheck(live, output_folder(spark, output_dir), LINES)
     return check.catch_up(_arriving(spark, data_dir, "lines_right"))
@@ -54,7 +62,11 @@ def stream_load_check(
 def stream_duplicate_keys(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Flag repeated posting keys while the copy's view is still arriving."""
+    """Flag repeated posting keys while the copy's view is still arriving.
+
+    One row per key with two or more rows, however far apart they arrived, with its ``row_count``
+    and its first and last posting time.
+    """
     folder = output_folder(spark, output_dir)
     watch = RepeatedKeyWatch(spark, folder, LEDGER.primary_key, "posted_at")
     return watch.catch_up(_arriving(spark, data_dir, "ledger_right"))
@@ -63,7 +75,11 @@ def stream_duplicate_keys(
 def stream_key_status(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep every customer's status current as changes from both databases stream in."""
+    """Keep every customer's status current as changes from both databases stream in.
+
+    One row per customer that is on either side, with ``key_status`` and ``last_changed_at``. The
+    newest change wins, whenever it arrives.
+    """
     customers = BackOffice(spark, data_dir).replicated_customers()
     tracker = StatusTracker(customers, output_folder(spark, output_dir))
     return tracker.catch_up(_arriving(spark, data_dir, "crm_feed"))
@@ -72,7 +88,11 @@ def stream_key_status(
 def stream_unreplicated_changes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, seconds: int = 900
 ) -> DataFrame:
-    """Alert on each change that the copy has not replayed within fifteen minutes."""
+    """Alert on each change that the copy has not replayed within fifteen minutes.
+
+    One row per open alert. Time is that of the commits, not of their delivery, so an alert is
+    withdrawn if a timely replay arrives late.
+    """
     monitor = ReplayAlerts(spark, output_folder(spark, output_dir), REPLAY_SIGNATURE, seconds)
     alerts = monitor.catch_up(_arriving(spark, data_dir, "crm_feed"))
     return alerts.select("change_id", "customer_id", "op", "changed_at")
@@ -81,7 +101,11 @@ def stream_unreplicated_changes(
 def stream_hourly_change_balance(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Watch hour by hour whether both databases commit the same number of changes."""
+    """Watch hour by hour whether both databases commit the same number of changes.
+
+    One row per ``hour_start`` and op, with both sides' counts and the copy's ``shortfall``. A late
+    change is added to its own hour.
+    """
     balance = HourlyBalance(spark, output_folder(spark, output_dir))
     return balance.catch_up(_arriving(spark, data_dir, "crm_feed"))
 

@@ -12,23 +12,39 @@ from tieout.jobs.backoffice import CRM, LINES, BackOffice
 
 
 def column_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both customer tables' text columns side by side: nulls, padding, distinct values, sizes."""
+    """Both customer tables' text columns side by side: nulls, padding, distinct values, sizes.
+
+    One row per side and column, with exact figures. A shorter ``max_length`` in the copy points to
+    cut values, more nulls to lost ones.
+    """
     return text_profiles(*BackOffice(spark, data_dir).sides(CRM))
 
 
 def amount_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per currency, how differently the two sides' line amounts are distributed."""
+    """Per currency, how differently the two sides' line amounts are distributed.
+
+    ``max_share_gap`` runs from 0, for the same distribution, to 1. It needs no key, and a rescaled
+    currency stands out at once.
+    """
     return distribution_shift(*BackOffice(spark, data_dir).sides(LINES), ["currency"], "amount")
 
 
 def text_rule_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer text column's differences under all four settings of trimming and case."""
+    """Each customer text column's differences under all four settings of trimming and case.
+
+    One row per column, ``trim_strings`` and ``case_sensitive``. Where a setting removes most of a
+    ``difference_count``, the copy reformats the column.
+    """
     columns = ("full_name", "email", "phone", "country", "account_status", "notes")
     return text_rule_counts(BackOffice(spark, data_dir).compare(CRM), columns)
 
 
 def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each numeric customer column's differences at a range of tolerances."""
+    """Each numeric customer column's differences at a range of tolerances.
+
+    One row per column and ``tolerance_label``. The point at which the ``difference_count`` stops
+    falling separates rounding from real faults.
+    """
     return tolerance_counts(
         BackOffice(spark, data_dir).compare(CRM),
         columns=("credit_limit", "balance", "risk_score"),
@@ -37,5 +53,9 @@ def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What excluding each customer column would do to the match rate."""
+    """What excluding each customer column would do to the match rate.
+
+    One row per shared column, with its ``difference_count``, the pairs in which it alone differs
+    (``sole_count``) and the ``rate_if_excluded``.
+    """
     return exclusion_effects(BackOffice(spark, data_dir).compare(replace(CRM, exclude_columns=())))

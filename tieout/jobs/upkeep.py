@@ -16,7 +16,12 @@ from tieout.storage.table import StoredTable
 
 
 def repair_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Repair a stored copy of the order lines until it matches the live table, and return it."""
+    """Repair a stored copy of the order lines until it matches the live table, and return it.
+
+    The inserts, updates and deletes are stored as ``change_set`` and merged into ``copy`` in one
+    step. Each returned line has its ``repair_action``: inserted, updated or kept. The job fails
+    unless a second comparison finds a MATCH.
+    """
     live, delivered = BackOffice(spark, data_dir).sides(LINES)
     folder = output_folder(spark, output_dir)
     copy = StoredTable(spark, f"{folder}/copy", LINES.primary_key)
@@ -28,7 +33,11 @@ def repair_merge(spark: SparkSession, data_dir: str, output_dir: str | None = No
 def apply_change_feed(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
-    """Keep both staged customer tables current by merging their changes, batch by batch."""
+    """Keep both staged customer tables current by merging their changes, batch by batch.
+
+    Returns the rows that remain on each ``side``, with the ``last_change_id`` that set them. Late
+    and repeated changes do no harm, so a batch may be applied again.
+    """
     office = BackOffice(spark, data_dir)
     copies = StagedCopies(office.replicated_customers(), output_folder(spark, output_dir)).load()
     for batch in capture_batches(office.table("crm_feed"), batches):
@@ -39,7 +48,12 @@ def apply_change_feed(
 def incremental_recompare(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Update the stored customer statuses, and list the exceptions as new, resolved or open."""
+    """Update the stored customer statuses, and list the exceptions as new, resolved or open.
+
+    The first call stores a full comparison; from then on only the customers in the feed are
+    compared. One row per customer that is or was an exception, with ``old_status``, ``new_status``
+    and ``turnover``.
+    """
     office = BackOffice(spark, data_dir)
     statuses = StoredTable(spark, output_folder(spark, output_dir), CRM.primary_key)
     return recompare(office.replicated_customers(), office.table("crm_feed"), statuses)
@@ -51,20 +65,32 @@ def scheduled_run_history(
     output_dir: str | None = None,
     days: Sequence[date] | None = None,
 ) -> DataFrame:
-    """Backfill one customer comparison per day of the feed into a history table."""
+    """Backfill one customer comparison per day of the feed into a history table.
+
+    One row per ``run_day``, with the status counts and match rate at the end of that day. Naming
+    ``days`` replaces just their rows.
+    """
     office = BackOffice(spark, data_dir)
     folder = output_folder(spark, output_dir)
     return backfill(office.replicated_customers(), office.table("crm_feed"), folder, days)
 
 
 def exception_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Since when each open customer exception has lasted, to tell delay from lasting damage."""
+    """Since when each open customer exception has lasted, to tell delay from lasting damage.
+
+    One row per customer that is an exception at the end of the feed. ``open_since`` is null if it
+    already was one in the snapshots and never recovered.
+    """
     office = BackOffice(spark, data_dir)
     return exception_ages(office.replicated_customers(), office.table("crm_feed"))
 
 
 def replication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each change took to reach the copy, and whether it arrived intact."""
+    """How long each change took to reach the copy, and whether it arrived intact.
+
+    One row per change to the live table, with the first change on the copy that replays it,
+    ``lag_seconds`` and ``intact``. These are null for a change that was never replayed.
+    """
     feed = BackOffice(spark, data_dir).table("crm_feed")
     replays = first_replays(feed, REPLAY_SIGNATURE, payload=("full_name", "account_status"))
     return replays.select("change_id", "customer_id", "replay_change_id", "lag_seconds", "intact")

@@ -20,7 +20,9 @@ from tieout.distributed.ordering import first_rows
 from tieout.functions.columns import named, record
 from tieout.functions.values import TIMESTAMPS
 
-CATEGORY, SIZE, DECIMALS, DATE = "category", "size", "decimals", "date"
+CATEGORY, SIZE, DATE = "category", "size", "date"
+# How many decimal places an amount, or the seconds of a time, need. Copies tend to cut both.
+DECIMALS, SECOND_DECIMALS = "decimals", "decimals in the seconds"
 NULL_LEVEL = 0
 _EPOCH = date(1970, 1, 1)
 
@@ -48,15 +50,18 @@ class Feature:
             return value.cast("string")
         if self.kind == DATE:
             return F.unix_date(value.cast("date")).cast("double")
-        if self.kind == DECIMALS:
-            fraction = F.split_part(value.cast("string"), F.lit("."), F.lit(2))
+        if self.kind in (DECIMALS, SECOND_DECIMALS):
+            number = value if self.kind == DECIMALS else F.date_part(F.lit("SECOND"), value)
+            fraction = F.substring_index(number.cast("string"), ".", -1)
             return F.length(F.rtrim(fraction, F.lit("0"))).cast("double")
         number = value.cast("double")
         return F.when(F.abs(number) < inf, number + 0.0)
 
     def describe(self, first: int, last: int) -> str:
         """The levels from ``first`` to ``last`` as a condition that a person can read."""
-        subject = f"decimals of {self.column}" if self.kind == DECIMALS else self.column
+        subject = self.column
+        if self.kind in (DECIMALS, SECOND_DECIMALS):
+            subject = f"{self.kind} of {self.column}"
         if first == NULL_LEVEL:
             return f"{self.column} is null"
         if self.kind == CATEGORY:
@@ -134,18 +139,18 @@ def _measured(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
 
 
 def _kinds(data_type: T.DataType) -> tuple[str, ...]:
-    if isinstance(data_type, T.DecimalType):
+    if isinstance(data_type, T.DecimalType) and data_type.scale:
         return SIZE, DECIMALS
     if isinstance(data_type, T.NumericType):
         return (SIZE,)
     if isinstance(data_type, TIMESTAMPS):
-        return DATE, DECIMALS
+        return DATE, SECOND_DECIMALS
     return (DATE,) if isinstance(data_type, T.DateType) else (CATEGORY,)
 
 
 def _two_digits(number: Column) -> Column:
     unit = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(number))) - 1)
-    return F.coalesce(F.round(F.floor(F.try_divide(number, unit)) * unit, 12), number)
+    return F.coalesce(F.floor(F.try_divide(number, unit)) * unit, number)
 
 
 def _even_steps(weights: list[tuple[float, int]], steps: int) -> list[float]:

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tieout.distributed.joins import SALT, lookup, salted
+from tieout.frames import unpivot
 from tieout.functions.columns import all_of, named, record
 from tieout.functions.text import fold_case, null_if_empty, without_white_space
 from tieout.plans.definition import SIDES
+from tieout.session import in_parallel
 from tieout.sources.staging import with_plain_nulls
 from tieout.storage.scratch import materialize
 
@@ -57,10 +59,11 @@ class RecordLinker:
         self.key = key
         self.types = {name: left.schema[name].dataType for name in evidence}
         values = F.struct(*[_plain(named(n), kind).alias(n) for n, kind in self.types.items()])
-        self.left, self.right = (
-            materialize(with_plain_nulls(rows).select(named(key), values).toDF(f"{side}_id", side))
+        prepared = [
+            with_plain_nulls(rows).select(named(key), values).toDF(f"{side}_id", side)
             for side, rows in zip(SIDES, (left, right))
-        )
+        ]
+        self.left, self.right = in_parallel(left.sparkSession, materialize, prepared)
 
     def fit(self, training: Column) -> LinkageModel:
         """Learn from the rows that kept a key which meets the ``training`` condition."""
@@ -99,29 +102,26 @@ class RecordLinker:
         is found unless another agrees with the right row in all the same columns, and no group of
         like rows is ever paired all with all.
         """
-
-        def signatures(rows: DataFrame, side: str) -> DataFrame:
-            values = {name: F.col(side)[name] for name in identifying}
-            hashes = [
-                F.when(
-                    all_of(values[name].isNotNull() for name in chosen),
-                    F.xxhash64(F.lit(str(chosen)), *[values[name] for name in chosen]),
-                )
-                for size in range(1, len(identifying) + 1)
-                for chosen in combinations(identifying, size)
-            ]
-            each = rows.select(f"{side}_id", F.explode(F.array(*hashes)).alias("signature"))
-            return each.where(F.isnotnull("signature"))
-
-        picked_out = (
-            signatures(self.left, "left")
+        left = _signatures(self.left, "left", identifying)
+        right = _signatures(self.right, "right", identifying)
+        # A signature that one row of each side has names its pair right away, without a join.
+        picked_out = materialize(
+            left.unionByName(right, allowMissingColumns=True)
             .groupBy("signature")
-            .agg(F.min("left_id").alias("left_id"), F.count("*").alias("holders"))
-            .where(F.col("holders") == 1)
+            .agg(
+                *[F.min(f"{side}_id").alias(f"{side}_id") for side in SIDES],
+                *[F.count(f"{side}_id").alias(f"{side}_rows") for side in SIDES],
+            )
+            .where((F.col("left_rows") == 1) & (F.col("right_rows") > 0))
+            .withColumn("signature", F.when(F.col("right_rows") > 1, F.col("signature")))
+            .select("right_id", "left_id", "signature")
+            .distinct()
         )
-        asked = signatures(self.right, "right")
-        found = lookup(asked, picked_out, ["signature"], spread_by=["right_id"], how="inner")
-        return found.select("right_id", "left_id").distinct()
+        shared = picked_out.where(F.isnotnull("signature")).drop("right_id")
+        others = lookup(
+            right, shared, ["signature"], spread_by=["right_id"], table_rows=shared.count()
+        ).where(F.isnotnull("left_id"))
+        return picked_out.unionByName(others).select("right_id", "left_id").distinct()
 
     def link(self, model: LinkageModel, identifying: Sequence[str]) -> DataFrame:
         """Each right key with the left key that is convincingly the same record, under
@@ -147,6 +147,20 @@ class RecordLinker:
         return [_agreement(left[name], right[name], kind) for name, kind in self.types.items()]
 
 
+def _signatures(rows: DataFrame, side: str, identifying: Sequence[str]) -> DataFrame:
+    """Each row's id with a hash of every combination of its filled ``identifying`` values."""
+    values = {f"value_{place}": F.col(side)[name] for place, name in enumerate(identifying)}
+    hashed = rows.select(
+        f"{side}_id", *[F.when(v.isNotNull(), F.xxhash64(v)).alias(n) for n, v in values.items()]
+    )
+    signatures = []
+    for size in range(1, len(values) + 1):
+        for chosen in combinations(values, size):
+            signature = F.xxhash64(F.lit(len(signatures)), *chosen)
+            signatures.append(F.when(all_of(map(F.isnotnull, chosen)), record(signature=signature)))
+    return unpivot(hashed, signatures, keep=[f"{side}_id"])
+
+
 def _plain(value: Column, data_type: T.DataType) -> Column:
     is_text = isinstance(data_type, T.StringType)
     return null_if_empty(fold_case(without_white_space(value))) if is_text else value

@@ -13,14 +13,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tieout.frames import local_frame
-from tieout.functions.columns import record, rows_of
-from tieout.functions.values import values_differ
+from tieout.frames import local_frame, unpivot
+from tieout.functions.columns import record
+from tieout.functions.values import AS_STORED, values_differ
 from tieout.operators.comparison import Comparison
 from tieout.plans.definition import ComparisonDefinition, Rules
 
-EXACT = Rules(trim_strings=False)
-
 # A text rule is proposed if it has a part in this share of the text differences.
 TEXT_SHARE = 0.05
 # A numeric gap is rounding if it is this many powers of ten below its column's typical value.
@@ -111,7 +109,7 @@ def _observe(comparison: Comparison) -> list[_Observed]:
         if isinstance(data_type, T.StringType):
             kind = (
                 F.when(~values_differ(*values, Rules()), _PADDING)
-                .when(~values_differ(*values, replace(EXACT, case_sensitive=False)), _CASE)
+                .when(~values_differ(*values, replace(AS_STORED, case_sensitive=False)), _CASE)
                 .when(~values_differ(*values, Rules(case_sensitive=False)), _PADDING_AND_CASE)
             )
             found = cell(name, kind.otherwise(_OTHER))
@@ -119,8 +117,8 @@ def _observe(comparison: Comparison) -> list[_Observed]:
             gap, size = (F.abs(n).cast("double") for n in (F.try_subtract(left, right), left))
             found = F.when((gap > 0) & (gap < inf), cell(name, _GAP, gap)).otherwise(found)
             cells.append(F.when((size > 0) & (size < inf), cell(name, _SIZE, size)))
-        cells.append(F.when(values_differ(*values, EXACT), found))
-    counts = comparison.paired().select(rows_of(cells)).groupBy("column", "kind", "decade").count()
+        cells.append(F.when(values_differ(*values, AS_STORED), found))
+    counts = unpivot(comparison.paired(), cells).groupBy("column", "kind", "decade").count()
     return [_Observed(*row) for row in counts.collect()]
 
 

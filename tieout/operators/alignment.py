@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import all_of, free_name, named, record, rows_of
+from tieout.frames import unpivot
+from tieout.functions.columns import all_of, free_name, named, record
 from tieout.functions.times import read_date
 from tieout.functions.values import canonical, values_differ
 from tieout.operators.pairing import compare_despite_repeats
@@ -22,13 +23,13 @@ def compare_dates_with_text(
     """The pairs in which the left's date column disagrees with the right's text of that name.
 
     The text may be in any of the date ``layouts``; empty text is a null date. ``finding`` is
-    unreadable, missing_left, missing_right or different. Repeated keys are left out.
+    unreadable, missing_left, missing_right or different. Repeated keys are left out. Without
+    layouts nothing is aligned, and the comparison refuses the column for its unlike types.
     """
     as_written = free_name("as_written", [*key, name])
     key_columns = [named(each) for each in key]
-    aligned = right.select(
-        *key_columns, read_date(named(name), layouts).alias(name), named(name).alias(as_written)
-    )
+    as_date = read_date(named(name), layouts) if layouts else named(name)
+    aligned = right.select(*key_columns, as_date.alias(name), named(name).alias(as_written))
     comparison = compare_despite_repeats(
         left.select(*key_columns, named(name)), aligned, ComparisonDefinition(primary_key=key)
     )
@@ -123,4 +124,4 @@ def odd_one_out(
         outvoted = F.coalesce(*map(F.when, others_agree, copies), F.lit("all"))
         cells.append(F.when(~all_of(others_agree), record(column_name=name, odd_source=outvoted)))
     joined = reduce(lambda so_far, rows: so_far.join(rows, list(key)), frames)
-    return joined.select(*key_columns, rows_of(cells))
+    return unpivot(joined, cells, keep=key_columns)

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.distributed.ordering import lowest_rows
-from tieout.functions.columns import count_of, free_name, named, record, rows_of
+from tieout.frames import unpivot
+from tieout.functions.columns import count_of, free_name, named, record
 from tieout.functions.values import as_text, canonical
 from tieout.operators.status import DIFFERENT, MATCHING, status_counts, summary_figures
 from tieout.plans.definition import SIDES, ComparisonDefinition
@@ -105,42 +106,50 @@ class Comparison:
 
     def left_only(self, limit: int | None = None) -> DataFrame:
         """The whole left rows that the right lacks; with a ``limit``, those of the lowest keys."""
-        return self._limited(self._one_sided("left", "right"), limit)
+        return self.limited(self._one_sided("left", "right"), limit)
 
     def right_only(self, limit: int | None = None) -> DataFrame:
         """The whole right rows that the left lacks; with a ``limit``, those of the lowest keys."""
-        return self._limited(self._one_sided("right", "left"), limit)
+        return self.limited(self._one_sided("right", "left"), limit)
 
     def column_differences(self, name: str, limit: int | None = None) -> DataFrame:
         """Key, ``left_value`` and ``right_value`` of the pairs that disagree in one column."""
         differing = self.paired().where(self.differs(name))
         values = [self.value(side, name).alias(self.label(f"{side}_value")) for side in SIDES]
-        return self._limited(differing.select(*self.key, *values), limit)
-
-    def changed_cells(self, values: bool = True) -> DataFrame:
-        """One row per pair and disagreeing ``column_name``, with both ``values`` as text."""
-        sides = SIDES if values else ()
-        labels = [self.label(name) for name in ("column_name", *(f"{s}_value" for s in sides))]
-
-        def cell(name: str) -> Column:
-            texts = [as_text(self.value(s, name), self.layout[name].data_type) for s in sides]
-            return F.when(self.differs(name), record(**dict(zip(labels, [name, *texts]))))
-
-        no_cell = F.when(F.lit(False), record(**dict.fromkeys(labels, "")))
-        cells = rows_of([*map(cell, self.layout.compared)] or [no_cell])
-        return self.paired().where(self.status == DIFFERENT).select(*self.key, cells)
+        return self.limited(differing.select(*self.key, *values), limit)
+
+    def changed_cells(self, with_values: bool = True) -> DataFrame:
+        """One row per pair and disagreeing ``column_name``, with both values as text."""
+        name_label = self.label("column_name")
+        value_labels = {side: self.label(f"{side}_value") for side in SIDES if with_values}
+        cells = []
+        for name in self.layout.compared:
+            fields = {name_label: name}
+            for side, label in value_labels.items():
+                fields[label] = as_text(self.value(side, name), self.layout[name].data_type)
+            cells.append(F.when(self.differs(name), record(**fields)))
+        if not cells:
+            blanks = [F.lit("").alias(label) for label in (name_label, *value_labels.values())]
+            return self.pairs.select(*self.key, *blanks).where(F.lit(False))
+        return unpivot(self.paired(), cells, keep=self.key)
+
+    def limited(self, evidence: DataFrame, limit: int | None) -> DataFrame:
+        """The rows of an evidence set that have the ``limit`` lowest keys; all without a limit."""
+        if limit is None:
+            return evidence
+        return lowest_rows(evidence, [named(name) for name in self.layout.key], limit)
 
     # Counts
 
-    def tally(self) -> Tally:
-        """All counts in one pass over the pairs."""
+    def aggregates(self) -> list[Column]:
+        """The columns of a ``Tally``, as aggregates over ``pairs``."""
         per_column = [F.count_if(self.differs(name)) for name in self.layout.compared]
-        counts = self.pairs.agg(
-            F.count("*").alias("keys"),
-            *status_counts(self.status),
-            F.array(*per_column).cast("array<bigint>").alias("differences"),
-        )
-        return Tally(counts, self.layout)
+        differences = F.array(*per_column).cast("array<bigint>").alias("differences")
+        return [F.count("*").alias("keys"), *status_counts(self.status), differences]
+
+    def tally(self, counts: DataFrame | None = None) -> Tally:
+        """All counts in one pass over the pairs, or from ``aggregates`` that were taken before."""
+        return Tally(self.pairs.agg(*self.aggregates()) if counts is None else counts, self.layout)
 
     def summary(self) -> DataFrame:
         """One row of totals, exceptions, ``exact_match_rate`` and ``state``."""
@@ -165,15 +174,10 @@ class Comparison:
         alone = self.pairs.where(F.col(f"in_{side}") & F.isnull(f"in_{other}"))
         return alone.select([self.value(side, n).alias(n) for n in self.layout.names[side]])
 
-    def _limited(self, rows: DataFrame, limit: int | None) -> DataFrame:
-        if limit is None:
-            return rows
-        return lowest_rows(rows, [named(name) for name in self.layout.key], limit)
-
 
 @dataclass(frozen=True)
 class Tally:
-    """A comparison's counts: one row with its keys, their statuses and each column's differences."""
+    """A comparison's counts in one row: its keys, their statuses and each column's differences."""
 
     counts: DataFrame
     layout: Layout

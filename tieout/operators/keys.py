@@ -8,18 +8,22 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tieout.errors import DuplicateKeys
-from tieout.functions.columns import any_of, named, record, rows_of
+from tieout.frames import union_all, unpivot
+from tieout.functions.columns import any_of, bitmap_place, named, record
 from tieout.plans.definition import SIDES
 
 IS_LEFT = "_tieout_is_left"
 
 
 class SideCensus(NamedTuple):
+    """A side's rows, the distinct keys that repeat in it, and whether a key may hold a null."""
+
     rows: int
     repeated_keys: int
-    keys_with_nulls: int
+    may_hold_nulls: bool = True
 
 
 class KeyCensus(NamedTuple):
@@ -30,7 +34,7 @@ class KeyCensus(NamedTuple):
 
     @property
     def nulls_can_pair(self) -> bool:
-        return bool(self.left.keys_with_nulls and self.right.keys_with_nulls)
+        return self.left.may_hold_nulls and self.right.may_hold_nulls
 
     def require_unique(self) -> KeyCensus:
         """Refuse a key that repeats, naming the left side first."""
@@ -41,19 +45,37 @@ class KeyCensus(NamedTuple):
 
 
 def take_census(left: DataFrame, right: DataFrame, key: Sequence[str]) -> KeyCensus:
-    """Count both sides' rows and repeated keys in one job that reads only the key columns."""
-    slots = [f"k{place}" for place in range(len(key))]
+    """Count both sides' rows and repeated keys, reading only the key columns.
 
-    def count(side: str, rows: DataFrame) -> DataFrame:
-        per_key = rows.select(*map(named, key)).toDF(*slots).groupBy(*slots).count()
-        return per_key.agg(
+    Most keys end in a sequence number. Up to 64 neighbouring keys then share one word of a bitmap
+    before the shuffle, and are unique if the word has as many bits as rows. Only if some word does
+    not are the keys counted again, one by one.
+    """
+    sides = [rows.select(*map(named, key)) for rows in (left, right)]
+    if all(isinstance(keys.schema[-1].dataType, IntegralType) for keys in sides):
+        census = _census(sides, in_words=True)
+        if not any(side.repeated_keys for side in census):
+            return census
+    return _census(sides, in_words=False)
+
+
+def _census(sides: Sequence[DataFrame], in_words: bool) -> KeyCensus:
+    def count(side: str, keys: DataFrame) -> DataFrame:
+        *leading, last = columns = [named(name) for name in keys.columns]
+        word, bit = bitmap_place(last) if in_words else (last, F.lit(1))
+        groups = keys.groupBy(*leading, word).agg(
+            F.count("*").alias("_tieout_rows"),
+            F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(1)).alias("_tieout_keys"),
+            F.bool_or(any_of(column.isNull() for column in columns)).alias("_tieout_nulls"),
+        )
+        return groups.agg(
             F.lit(side),
-            F.coalesce(F.sum("count"), F.lit(0)),
-            F.count_if(F.col("count") > 1),
-            F.count_if(any_of(map(F.isnull, slots))),
+            F.zeroifnull(F.sum("_tieout_rows")),
+            F.count_if(F.col("_tieout_rows") > F.col("_tieout_keys")),
+            F.count_if("_tieout_nulls") > 0,
         )
 
-    counted = count("left", left).union(count("right", right)).collect()
+    counted = union_all([count(side, keys) for side, keys in zip(SIDES, sides)]).collect()
     return KeyCensus(**{side: SideCensus(*counts) for side, *counts in counted})
 
 
@@ -89,7 +111,7 @@ def repeated_keys(
         *[F.sum(f"{side}_rows").alias(f"{side}_rows") for side in SIDES],
         *[F.count_if(F.col(f"{side}_rows") > 0).alias(f"{side}_variants") for side in SIDES],
     )
-    findings = rows_of(
+    findings = [
         F.when(
             F.col(f"{side}_rows") > 1,
             record(
@@ -100,9 +122,8 @@ def repeated_keys(
             ),
         )
         for side, other in (SIDES, SIDES[::-1])
-    )
-    return (
-        per_key.where(F.greatest("left_rows", "right_rows") > 1)
-        .select(*key_columns, findings)
-        .select("side", *key_columns, "row_count", "variant_count", "other_side_rows")
+    ]
+    repeated = per_key.where(F.greatest("left_rows", "right_rows") > 1)
+    return unpivot(repeated, findings, keep=key_columns).select(
+        "side", *key_columns, "row_count", "variant_count", "other_side_rows"
     )

@@ -37,8 +37,15 @@ def compare(
     nulls_can_pair = False
     if not enforced_key:
         nulls_can_pair = take_census(left, right, layout.key).require_unique().nulls_can_pair
-    layout.require_like_types()
+    return pair_unique_keys(left, right, definition, nulls_can_pair=nulls_can_pair)
+
 
+def pair_unique_keys(
+    left: DataFrame, right: DataFrame, definition: ComparisonDefinition, *, nulls_can_pair: bool
+) -> Comparison:
+    """The full outer join behind ``compare``, for tables whose key is known to be unique."""
+    layout = Layout(left.schema, right.schema, definition)
+    layout.require_like_types()
     key = [slot_name(layout, "left", name) for name in layout.key]
     twin = {slot: f"right_{slot}" for slot in key}
     left = _in_slots(left, layout, "left").withColumn("in_left", F.lit(True))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tieout.functions.columns import any_of, named
 from tieout.functions.times import floor_to
-from tieout.functions.values import canonical, fingerprint
+from tieout.functions.values import row_fingerprint
 from tieout.operators.keys import row_counts, stacked
 from tieout.plans.definition import ComparisonDefinition
 from tieout.plans.layout import Layout
@@ -40,18 +40,15 @@ def disagreeing_ranges(
     layout = Layout(left.schema, right.schema, definition)
     layout.require_like_types()
 
-    columns = [named(name) for name in layout.key]
-    columns += [canonical(named(n), layout[n].data_type, definition.rules) for n in layout.compared]
-    slots = {f"c{n}": layout[name].data_type for n, name in enumerate(layout.key + layout.compared)}
-    rows = stacked(
-        with_plain_nulls(left),
-        with_plain_nulls(right),
-        [column.alias(slot) for column, slot in zip(columns, slots)],
-    )
-    content = [(F.col(slot), data_type) for slot, data_type in slots.items()]
-    narrowest = rows.groupBy(floor_to(F.col("c0").cast("bigint"), widths[-1]).alias("start")).agg(
-        *row_counts(),
-        *[F.bit_xor(fingerprint(content, seed)).alias(n) for seed, n in enumerate(_CHECKSUMS)],
+    start = floor_to(named(layout.key[0]).cast("bigint"), widths[-1]).alias("start")
+    hashes = [
+        row_fingerprint(left.schema, layout.key + layout.compared, definition.rules, seed).alias(n)
+        for seed, n in enumerate(_CHECKSUMS)
+    ]
+    narrowest = (
+        stacked(with_plain_nulls(left), with_plain_nulls(right), [start, *hashes])
+        .groupBy("start")
+        .agg(*row_counts(), *[F.bit_xor(name).alias(name) for name in _CHECKSUMS])
     )
     uneven = F.col("left_rows") != F.col("right_rows")
     disagrees = any_of([uneven, *(F.col(name) != 0 for name in _CHECKSUMS)])

@@ -63,26 +63,24 @@ class Layout:
     """
 
     def __init__(self, left: StructType, right: StructType, definition: ComparisonDefinition):
+        require_key(left, right, definition)
         self.key = list(dict.fromkeys(definition.primary_key))
         self.names = {"left": left.names, "right": right.names}
-        if not self.key:
-            raise NoKey(f"comparison {definition.name!r} has an empty primary_key")
-        for side in SIDES:
-            if missing := [name for name in self.key if name not in self.names[side]]:
-                raise KeyMissing(f"the {side} side lacks key column {', '.join(missing)}")
-
-        positions = [{name: n for n, name in enumerate(side.names, 1)} for side in (left, right)]
-        types = [{field.name: field.dataType for field in side} for side in (left, right)]
-        self._columns = {
-            name: ColumnPair(
+        left_fields, right_fields = _positions_and_types(left), _positions_and_types(right)
+        self._columns = {}
+        for slot, name in enumerate(dict.fromkeys(left.names + right.names)):
+            left_position, left_type = left_fields.get(name, (None, None))
+            right_position, right_type = right_fields.get(name, (None, None))
+            self._columns[name] = ColumnPair(
                 name,
                 slot,
-                *(side.get(name) for side in positions + types),
+                left_position,
+                right_position,
+                left_type,
+                right_type,
                 in_key=name in self.key,
                 excluded=name in definition.exclude_columns,
             )
-            for slot, name in enumerate(dict.fromkeys(left.names + right.names))
-        }
         self.compared = [name for name, pair in self._columns.items() if pair.role == "compared"]
 
     def __getitem__(self, name: str) -> ColumnPair:
@@ -119,3 +117,16 @@ class Layout:
             "column_name string, left_position int, right_position int,"
             " left_type string, right_type string, column_role string",
         )
+
+
+def require_key(left: StructType, right: StructType, definition: ComparisonDefinition) -> None:
+    """Refuse an empty key, and a key column that a side lacks. Needs no rows."""
+    if not definition.primary_key:
+        raise NoKey(f"comparison {definition.name!r} has an empty primary_key")
+    for side, schema in zip(SIDES, (left, right)):
+        if missing := [name for name in definition.primary_key if name not in schema.names]:
+            raise KeyMissing(f"the {side} side lacks key column {', '.join(missing)}")
+
+
+def _positions_and_types(schema: StructType) -> dict[str, tuple[int, DataType]]:
+    return {field.name: (position, field.dataType) for position, field in enumerate(schema, 1)}

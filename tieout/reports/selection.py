@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.distributed.ordering import first_rows
-from tieout.functions.columns import named
+from tieout.frames import unpivot
+from tieout.functions.columns import named, record
 from tieout.operators.comparison import Comparison
 from tieout.operators.status import LEFT_ONLY, RIGHT_ONLY
 from tieout.reports.sheets import LEFT_ONLY_SHEET, RIGHT_ONLY_SHEET, sheet_names
@@ -25,8 +26,8 @@ def lowest_keys_per_sheet(comparison: Comparison, limit: int) -> DataFrame:
         RIGHT_ONLY_SHEET: comparison.status == RIGHT_ONLY,
         **{s: comparison.differs(n) for n, s in sheet_names(comparison.layout.compared).items()},
     }
-    on_sheets = F.array_compact(F.array(*[F.when(holds, name) for name, holds in sheets.items()]))
-    listed = comparison.pairs.select(F.explode(on_sheets).alias("sheet_name"), *comparison.key)
+    on_sheets = [F.when(holds, record(sheet_name=name)) for name, holds in sheets.items()]
+    listed = unpivot(comparison.pairs, on_sheets, keep=comparison.key)
     key = [named(name) for name in comparison.layout.key]
     kept = first_rows(listed, ["sheet_name"], key, limit, "row_no", "total_rows")
     return kept.select("sheet_name", F.col("row_no").cast("int"), *key, "total_rows")

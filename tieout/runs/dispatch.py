@@ -10,6 +10,7 @@ from tieout.distributed.ordering import numbered
 from tieout.plans.entry import NAME_CHARACTERS
 from tieout.plans.registry import Registry
 from tieout.runs.folders import UNUSABLE_RUN_IDS, run_folder_column
+from tieout.session import together
 from tieout.storage.scratch import TemporaryTable
 from tieout.storage.table import StoredTable
 
@@ -66,6 +67,9 @@ def dispatch(requests: DataFrame, registry: Registry, folder: object) -> DataFra
         accepted = decided.where(is_accepted).drop("conf").withColumn("run_folder", target)
         order = ["requested_at", "request_id"]
         attempts = numbered(accepted, ["run_folder"], order, "attempt").drop("group_size")
-        queue = StoredTable(spark, f"{folder}/queue").replace(attempts)
-        refused = StoredTable(spark, f"{folder}/quarantine").replace(decided.where(~is_accepted))
+        queue, refused = together(
+            spark,
+            lambda: StoredTable(spark, f"{folder}/queue").replace(attempts),
+            lambda: StoredTable(spark, f"{folder}/quarantine").replace(decided.where(~is_accepted)),
+        )
     return queue.read().unionByName(refused.read(), allowMissingColumns=True)

@@ -2,9 +2,8 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from typing import Any, Protocol
 
 import yaml
@@ -14,12 +13,14 @@ from tieout.errors import KeyMismatch, NoKey, UnknownSource
 from tieout.plans.definition import ComparisonDefinition, Source
 from tieout.session import in_parallel
 from tieout.sources.dictionary import Dictionary
-from tieout.sources.jdbc import JdbcConnection, oracle_url
+from tieout.sources.jdbc import JdbcConnection
 from tieout.sources.staging import widen_types, with_plain_nulls
 from tieout.storage.files import Location
 
 
 class Connection(Protocol):
+    """Anything that can read a source. Implement it to add another kind of system."""
+
     def read(self, spark: SparkSession, source: Source, key: Sequence[str] = ()) -> DataFrame:
         """The whole table. ``key`` may be used to read it in parallel."""
 
@@ -29,22 +30,23 @@ class Connection(Protocol):
 
 @dataclass(frozen=True)
 class SnapshotConnection:
-    """A database's tables as Parquet snapshots: paths by ``SCHEMA.TABLE``, in any case.
+    """A database's tables as files: paths by ``SCHEMA.TABLE``, in any case. They declare no keys.
 
-    Declared keys come from a snapshot of its ``dictionary``, if there is one.
+    ``format`` and ``options`` are as for ``spark.read``.
     """
 
     tables: Mapping[str, str]
-    dictionary: Dictionary | None = None
+    format: str = "parquet"
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read(self, spark: SparkSession, source: Source, key: Sequence[str] = ()) -> DataFrame:
         paths = {name.upper(): path for name, path in self.tables.items()}
         if str(source).upper() not in paths:
             raise UnknownSource(f"connection {source.connection!r} has no table {source}")
-        return spark.read.parquet(paths[str(source).upper()])
+        return spark.read.load(paths[str(source).upper()], self.format, **self.options)
 
     def declared_key(self, spark: SparkSession, source: Source) -> tuple[str, ...]:
-        return self.dictionary.declared_key(source) if self.dictionary else ()
+        return ()
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,7 @@ class Catalog:
     ``lower_case_names`` lower-cases the column names of sources and definitions alike, for a
     database with upper-case names against a copy with lower-case ones. ``empty_as_null`` treats
     empty text as null. ``widen_types`` lets columns of unlike types meet where nothing is lost.
+    A ``dictionary`` supplies the declared keys that the connections themselves do not know.
     """
 
     spark: SparkSession
@@ -78,24 +81,33 @@ class Catalog:
     lower_case_names: bool = False
     empty_as_null: bool = False
     widen_types: bool = False
+    dictionary: Dictionary | None = None
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Catalog:
         """Read a YAML file of ``connections`` by id, and the options above. See the README."""
         settings = yaml.safe_load(Location(spark, path).read_text())
         described = settings.pop("connections")
-        connections = {name: _connection(spark, **each) for name, each in described.items()}
+        connections = {name: _make_connection(**each) for name, each in described.items()}
+        if paths := settings.get("dictionary"):
+            frames = {part: spark.read.parquet(path) for part, path in paths.items()}
+            settings["dictionary"] = Dictionary(**frames)
         return cls(spark, connections, **settings)
 
+    def declared_key(self, source: Source) -> tuple[str, ...]:
+        """A source's ordered primary key, empty if it declares none."""
+        if self.dictionary is None:
+            return self._connection(source).declared_key(self.spark, source)
+        connection = self.connections.get(source.connection)
+        own = connection.declared_key(self.spark, source) if connection else ()
+        return own or self.dictionary.declared_key(source)
+
     def resolve_key(self, definition: ComparisonDefinition) -> ComparisonDefinition:
         """Fill in the key. A configured one wins; else both sources must declare the same."""
         if definition.primary_key:
             return definition
-        left, right = in_parallel(
-            self.spark,
-            lambda source: self._connection(source).declared_key(self.spark, source),
-            (definition.left, definition.right),
-        )
+        sources = (definition.left, definition.right)
+        left, right = in_parallel(self.spark, self.declared_key, sources)
         if not left:
             raise NoKey(f"{definition.left} declares no key; configure a primary_key")
         if left != right:
@@ -134,16 +146,12 @@ class Catalog:
         return self.connections[source.connection]
 
 
-def _connection(spark: SparkSession, kind: str, **settings: Any) -> Connection:
-    if kind == "warehouse":
-        return WarehouseConnection(**settings)
-    if kind == "snapshot":
-        paths = settings.pop("dictionary", {})
-        frames = {part: spark.read.parquet(path) for part, path in paths.items()}
-        return SnapshotConnection(**settings, dictionary=Dictionary(**frames) if frames else None)
-    if kind == "jdbc":
-        address = {part: settings.pop(part, None) for part in ("dsn", "host", "port", "service_name")}
-        url = settings.pop("url", None) or oracle_url(**address)
-        secrets = {name: os.environ[var] for name, var in settings.pop("from_env", {}).items()}
-        return JdbcConnection(url, settings.pop("properties", {}) | secrets, **settings)
-    raise ValueError(f"a connection's kind is jdbc, snapshot or warehouse, not {kind!r}")
+def _make_connection(kind: str, **settings: Any) -> Connection:
+    makers = {
+        "jdbc": JdbcConnection.from_settings,
+        "snapshot": SnapshotConnection,
+        "warehouse": WarehouseConnection,
+    }
+    if kind not in makers:
+        raise ValueError(f"a connection's kind is one of {', '.join(makers)}, not {kind!r}")
+    return makers[kind](**settings)

@@ -51,8 +51,8 @@ class Dictionary:
             F.col("owner_name") == source.schema.upper()
         )
         table = self.constraints.where(owned & (F.col("table_name") == source.table.upper()))
-        found = Dictionary(table, self.columns.where(owned)).declared_keys().first()
-        return tuple(found.key_columns) if found else ()
+        found = Dictionary(table, self.columns.where(owned)).declared_keys().collect()
+        return tuple(found[0].key_columns) if found else ()
 
     def key_agreement(self, left_connection: str, right_connection: str) -> DataFrame:
         """For every table of two databases, whether both declare the same ordered key."""

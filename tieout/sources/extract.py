@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tieout.functions.columns import named
 from tieout.functions.text import null_if_empty
 from tieout.functions.times import read_date
+from tieout.session import together
 from tieout.storage.files import Location
 from tieout.storage.scratch import TemporaryTable
 from tieout.storage.table import StoredTable
@@ -58,8 +59,10 @@ class RecordFormat:
             reason = reason.when(expected & named(field.name).isNull(), field.name)
         # One part more than expected is enough to know that there are too many.
         split = F.split("record_text", re.escape(self.separator), len(schema) + 1)
+        # Behind a generator, a line is split once. A later filter would repeat a plain expression
+        # at every use of a field.
         return (
-            lines.withColumn("_tieout_parts", split)
+            lines.withColumn("_tieout_parts", F.explode(F.array(split)))
             .withColumns(values)
             .withColumn("reject_reason", reason)
             .drop("_tieout_parts")
@@ -102,8 +105,11 @@ def stage_extract(lines: DataFrame, form: RecordFormat, folder: object) -> Stage
     spark = lines.sparkSession
     root = Location(spark, folder)
     with TemporaryTable(form.parse(delivered_once(lines))) as parsed:
-        staged = StoredTable(spark, root / "staged").replace(form.accepted(parsed))
-        quarantine = StoredTable(spark, root / "quarantine").replace(form.rejected(parsed))
+        staged, quarantine = together(
+            spark,
+            lambda: StoredTable(spark, root / "staged").replace(form.accepted(parsed)),
+            lambda: StoredTable(spark, root / "quarantine").replace(form.rejected(parsed)),
+        )
     return StagedExtract(staged.read(), quarantine.read())
 
 

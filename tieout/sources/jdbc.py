@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise, takewhile
+from itertools import pairwise
+from math import ceil
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -16,6 +19,7 @@ CHUNK_ROWS = 100_000
 # The default port of an Oracle listener.
 LISTENER_PORT = 1521
 
+_ADDRESS_PARTS = ("dsn", "host", "port", "service_name")
 # Key types whose values can be written as SQL literals that every database reads back exactly.
 _CUTTABLE = (T.IntegralType, T.DecimalType, T.StringType)
 
@@ -53,15 +57,28 @@ class JdbcConnection:
     chunk_rows: int = CHUNK_ROWS
     max_ranges: int = 10_000
 
+    @classmethod
+    def from_settings(
+        cls,
+        url: str | None = None,
+        properties: Mapping[str, str] | None = None,
+        from_env: Mapping[str, str] | None = None,
+        **settings: Any,
+    ) -> JdbcConnection:
+        """A connection as a settings file describes it, by ``url`` or as for ``oracle_url``.
+
+        ``from_env`` maps properties to the environment variables that hold them, which keeps
+        secrets out of the file.
+        """
+        address = {part: settings.pop(part, None) for part in _ADDRESS_PARTS}
+        secrets = {name: os.environ[variable] for name, variable in (from_env or {}).items()}
+        return cls(url or oracle_url(**address), {**(properties or {}), **secrets}, **settings)
+
     def read(self, spark: SparkSession, source: Source, key: Sequence[str] = ()) -> DataFrame:
         """The whole table with its types. An empty one still has its columns."""
         table = _qualified(source)
         whole = self._select(spark, table)
-        fields = {each.name.lower(): each for each in whole.schema}
-        fields |= {each.name: each for each in whole.schema}
-        key_fields = (fields.get(name) or fields.get(name.lower()) for name in dict.fromkeys(key))
-        usable = takewhile(lambda each: each and isinstance(each.dataType, _CUTTABLE), key_fields)
-        columns = [each.name for each in usable]
+        columns = _range_columns(whole.schema, key)
         starts = self._range_starts(spark, table, columns) if columns else []
         return self._select(spark, table, key_ranges(columns, starts)) if starts else whole
 
@@ -100,7 +117,7 @@ class JdbcConnection:
         keyed = f"{table} WHERE {_all_filled(columns)}"
         counted = self._select(spark, f"(SELECT COUNT(*) AS n FROM {keyed}) counted")
         rows = int(counted.first()[0])
-        step = max(self.chunk_rows, -(-rows // self.max_ranges))
+        step = max(self.chunk_rows, ceil(rows / self.max_ranges))
         if rows <= step:
             return []
         key = ", ".join(map(quote, columns))
@@ -129,6 +146,18 @@ def key_ranges(columns: Sequence[str], starts: Sequence[tuple]) -> list[str]:
     return [*ranges, f"NOT ({filled})"]
 
 
+def _range_columns(schema: T.StructType, key: Sequence[str]) -> list[str]:
+    """The leading key columns by which a table can be cut, as the database spells them."""
+    by_name = {each.name.lower(): each for each in schema} | {each.name: each for each in schema}
+    columns = []
+    for name in dict.fromkeys(key):
+        found = by_name.get(name) or by_name.get(name.lower())
+        if found is None or not isinstance(found.dataType, _CUTTABLE):
+            break
+        columns.append(found.name)
+    return columns
+
+
 def _beyond(columns: Sequence[str], key: tuple, strictly: str, finally_: str) -> str:
     """A lexicographic comparison, with its first column spelled out for the database's index."""
     column, value = quote(columns[0]), _literal(key[0])

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tieout.frames import local_frame
 from tieout.functions.columns import named
@@ -76,9 +77,11 @@ class LoadCheck(Monitor):
     """Checks a copy's rows against the live table as they are loaded.
 
     The findings are the loaded rows that are right-only or different, with their
-    ``changed_columns``. Needs no state. Both tables must enforce the key.
+    ``changed_columns``. Both tables must enforce the key.
     """
 
+    stateful = False
+
     def __init__(self, live: DataFrame, folder: object, definition: ComparisonDefinition):
         super().__init__(live.sparkSession, folder)
         self.live = live
@@ -87,18 +90,30 @@ class LoadCheck(Monitor):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         if not self.exceptions.exists():
-            self.exceptions.create(self._check(local_frame(self.spark, [], stream.schema)).schema)
+            nothing = local_frame(self.spark, [], stream.schema)
+            self.exceptions.create(self._check(self.live, nothing).schema)
         return stream
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.exceptions.append(self._check(rows), batch=batch)
+        self.exceptions.append(self._check(self._live_rows_near(rows), rows), batch=batch)
 
     def findings(self) -> DataFrame:
         return self.exceptions.read()
 
-    def _check(self, loaded: DataFrame) -> DataFrame:
+    def _live_rows_near(self, loaded: DataFrame) -> DataFrame:
+        """The live rows within a batch's span of whole-number keys.
+
+        Loads mostly go in key order, so this filter spares each batch most of the live files.
+        """
+        leading = self.definition.primary_key[0]
+        if not isinstance(loaded.schema[leading].dataType, IntegralType):
+            return self.live
+        first, last = loaded.agg(F.min(named(leading)), F.max(named(leading))).first()
+        return self.live.where(named(leading).between(first, last))
+
+    def _check(self, live: DataFrame, loaded: DataFrame) -> DataFrame:
         # Spark broadcasts the keys of a small batch, and the live table is then not shuffled.
-        counterparts = self.live.join(loaded, list(self.definition.primary_key), "left_semi")
+        counterparts = live.join(loaded, list(self.definition.primary_key), "left_semi")
         comparison = compare(counterparts, loaded, self.definition, enforced_key=True)
         changed = comparison.changed_names()
         return comparison.key_status(RIGHT_ONLY, DIFFERENT, changed_columns=changed)

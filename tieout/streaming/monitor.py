@@ -9,12 +9,19 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tieout.session import default_settings
 from tieout.storage.files import Location, literal_path
 from tieout.storage.scratch import TemporaryTable
 from tieout.storage.table import StoredTable
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State is kept off the heap, and a batch uploads only what it changed. The session's own choices
+# win over these.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def arriving_files(
@@ -41,6 +48,8 @@ class Monitor(ABC):
     """
 
     output_mode = "append"
+    # Whether ``prepare`` adds steps that keep state.
+    stateful = True
 
     def __init__(self, spark: SparkSession, folder: object):
         self.spark = spark
@@ -67,14 +76,9 @@ class Monitor(ABC):
             .foreachBatch(self._on_batch)
         )
         writer = writer.trigger(**trigger) if trigger else writer
-        if self.spark.conf.get(_STATE_STORE, None):
-            return writer.start()
         # A query copies the session's settings as it starts.
-        self.spark.conf.set(_STATE_STORE, _ROCKS_DB)
-        try:
+        with default_settings(self.spark, _STATE_SETTINGS):
             return writer.start()
-        finally:
-            self.spark.conf.unset(_STATE_STORE)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Check all that has arrived since the last time, then stop and return the findings."""
@@ -82,9 +86,13 @@ class Monitor(ABC):
         return self.findings()
 
     def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
+        """One of the monitor's tables."""
         return StoredTable(self.spark, self.folder / name, key)
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
+        if not self.stateful:
+            self.store(rows, batch)
+            return
         # Writing the batch runs its stateful steps exactly once, even if every table then skips
         # it. It also gives the batch a known size, by which Spark chooses how to join it.
         with TemporaryTable(rows, self.spark) as stored:

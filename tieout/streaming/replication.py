@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from tieout.distributed.joins import lookup
 from tieout.feeds.versions import ReplicatedTable
-from tieout.frames import local_frame
-from tieout.functions.columns import named, record, rows_of
+from tieout.frames import local_frame, unpivot
+from tieout.functions.columns import named, record
 from tieout.functions.times import SECOND, epoch_micros, floor_to, start_of_hour
 from tieout.operators.status import ABSENT
 from tieout.plans.definition import SIDES
+from tieout.session import together
 from tieout.storage.scratch import TemporaryTable
 from tieout.streaming.monitor import Monitor
 
@@ -82,8 +83,13 @@ class ReplayAlerts(Monitor):
     feed's own: a change waits until some row is more than ``seconds`` younger. An alert is
     withdrawn when a timely replay is delivered late, which is why this is no stream-stream join:
     that could neither take a row back nor accept one behind its watermark.
+
+    In place of state, it keeps tables: the ``replays`` seen, the changes still ``waiting`` for
+    theirs, and the ``clock``, which is the youngest time in the feed.
     """
 
+    stateful = False
+
     def __init__(self, spark: SparkSession, folder: object, signature: Sequence[str], seconds: int):
         super().__init__(spark, folder)
         self.signature = list(signature)
@@ -110,8 +116,12 @@ class ReplayAlerts(Monitor):
         oldest, now = times.agg(F.min("arrived"), F.max(micros)).first()
         if oldest is None:
             return
-        self.clock.replace(local_frame(self.spark, [(now,)], "micros bigint"), batch=batch)
-        self.replays.append(rows.where(F.col("side") == "right"), batch=batch)
+        clock = local_frame(self.spark, [(now,)], "micros bigint")
+        together(
+            self.spark,
+            lambda: self.clock.replace(clock, batch=batch),
+            lambda: self.replays.append(rows.where(F.col("side") == "right"), batch=batch),
+        )
 
         # The batch cannot affect anything older than this, and Parquet statistics skip it.
         recent = micros >= oldest - self.allowed
@@ -141,14 +151,15 @@ class ReplayAlerts(Monitor):
         or the next, so the last replay of the one and the first of the other decide.
         """
         micros = F.col("micros")
+        signature = [named(name) for name in self.signature]
         slot = floor_to(micros, self.allowed)
         offers = [
             record(slot=slot, here=micros, next=None),
             record(slot=slot - self.allowed, here=None, next=micros),
         ]
         nearest = (
-            replays.select(*map(named, self.signature), rows_of(offers))
-            .groupBy(*map(named, self.signature), "slot")
+            unpivot(replays, offers, keep=signature)
+            .groupBy(*signature, "slot")
             .agg(F.max("here").alias("here"), F.min("next").alias("next"))
         )
         slotted = changes.withColumn("slot", slot)
