@@ -64,7 +64,9 @@ LINE = {
     "customer_id": [None, *[0] * 60, *range(-5, 140)],
     "sku": NAMES,
     "quantity": [None, 0, 1, 2**31 - 1, -(2**31)],
-    "amount": _decimals("0", "-0.5", "0.0001", "12.5", "1250", "999999999999.9999", "-987654321098.7"),
+    "amount": _decimals(
+        "0", "-0.5", "0.0001", "12.5", "1250", "999999999999.9999", "-987654321098.7"
+    ),
     "currency": CODES,
     "channel": CODES,
     "line_status": CODES,
@@ -85,14 +87,16 @@ POSTING = {
 }
 DATE_TEXTS = [None, "", " ", "2024-02-29", "29.02.2024", "20240229", "2023-02-29", "2024-2-29"]
 DATE_TEXTS += ["2024-02-29\n", " 2024-02-29", "0000-01-01", "00010101", "31.12.9999", "２０２４0229"]
+GOOD_LIMITS = ["", "0", "-0.00", "1.5", "1.50", "-999999999999.99"]
 RECORD_FIELDS = [
     [*map(str, range(110)), "", "007", "-1", "+1", "1" * 18, "1" * 19, "5\n", "٣"],
     [name or "" for name in NAMES],
     [code or "" for code in CODES],
-    [*["", "0", "-0.00", "1.5", "1.50", "-999999999999.99"] * 6, "1.", ".5", "1.505", "1e2", "1" * 13],
+    [*GOOD_LIMITS * 6, "1.", ".5", "1.505", "1e2", "1" * 13],
     [*["", "0001-01-01", "1969-12-31", "2024-02-29"] * 9, *filter(None, DATE_TEXTS)],
 ]
-CONFS = [*['{"comparison_name": "crm_nightly"}'] * 12, ' {"a": [1], "comparison_name": "draft_01"}\n']
+CONFS = ['{"comparison_name": "crm_nightly"}'] * 12
+CONFS += [' {"a": [1], "comparison_name": "draft_01"}\n']
 CONFS += [None, "", "null", "[]", '[{"comparison_name": "crm_nightly"}]', '"crm_nightly"', "{"]
 CONFS += [f'{{"comparison_name": {value}}}' for value in ("7", '"7"', "null", '""', '"a\\n"', "[]")]
 CONFS += ["{'comparison_name': 'crm_nightly'}", '{"a": {"comparison_name": "crm_nightly"}}']
@@ -145,7 +149,8 @@ def no_rows() -> dict[str, list[dict]]:
 
 def write(folder: Path, model_folder: str, tables: dict[str, list[dict]]) -> Path:
     """Write the rows with the schemas, and beside the registry, of the tables in another folder."""
-    shutil.copyfile(f"{model_folder}/comparison_registry.parquet", folder / "comparison_registry.parquet")
+    registry = "comparison_registry.parquet"
+    shutil.copyfile(f"{model_folder}/{registry}", folder / registry)
     for name, content in tables.items():
         schema = pq.read_schema(f"{model_folder}/{name}.parquet")
         pq.write_table(pa.Table.from_pylist(content, schema), folder / f"{name}.parquet")
@@ -186,7 +191,8 @@ def _feed(draw: Random) -> list[dict]:
         "balance": BALANCES[:2],
     }
     feed = [{"change_id": n, **_pick(draw, change)} for n in range(350)]
-    return [*feed, feed[0] | {"change_id": -1, "side": "archive", "changed_at": datetime(2000, 1, 1)}]
+    ancient = {"change_id": -1, "side": "archive", "changed_at": datetime(2000, 1, 1)}
+    return [*feed, feed[0] | ancient]
 
 
 def _extract(draw: Random) -> list[dict]:
@@ -194,17 +200,15 @@ def _extract(draw: Random) -> list[dict]:
     extract = []
     for chunk, n in [*lines, (7, 0), (8, -3)]:
         text = "|".join(map(draw.choice, RECORD_FIELDS))
-        text = draw.choice([*[text] * 30, None, "", text + "|", text + "||", text.rpartition("|")[0]])
-        extract.append({"chunk_id": chunk, "record_no": n, "record_text": text, "spooled_at": TIMES[1]})
+        damaged = [None, "", text + "|", text + "||", text.rpartition("|")[0]]
+        line = {"chunk_id": chunk, "record_no": n, "spooled_at": TIMES[1]}
+        extract.append(line | {"record_text": draw.choice([*[text] * 30, *damaged])})
     return extract
 
 
 def _requests(draw: Random) -> list[dict]:
-    request = {
-        "run_id": [None, "", ".", "..", "...", "a b", "a/ b", "a_b", "a\N{GRINNING FACE}b", "../x\n"],
-        "conf": CONFS,
-        "requested_at": TIMES[1:],
-    }
+    run_ids = [None, "", ".", "..", "...", "a b", "a/ b", "a_b", "a\N{GRINNING FACE}b", "../x\n"]
+    request = {"run_id": run_ids, "conf": CONFS, "requested_at": TIMES[1:]}
     return [{"request_id": n, **_pick(draw, request)} for n in range(200)]
 
 

@@ -13,7 +13,9 @@ from tieout import compare, compare_despite_repeats
 from tieout.errors import DuplicateKeys, KeyMissing, NoKey, NotCompared, TypeMismatch
 from tieout.jobs.backoffice import LEDGER, BackOffice
 from tieout.jobs.evidence import numeric_column_differences
+from tieout.jobs.ledger import aligned_view_comparison
 from tieout.jobs.preparation import schema_alignment
+from tieout.operators.keys import take_census
 
 PEOPLE = "id bigint, name string"
 
@@ -22,10 +24,8 @@ def test_every_key_gets_one_status_and_its_evidence(spark):
     left = frame(spark, PEOPLE, (1, None), (2, "Iris"), (3, "Jo"), (None, "Kim"))
     right = frame(spark, PEOPLE, (1, None), (2, "Irma"), (4, "Lee"), (None, "Kim "))
     result = compare(left, right, keyed("id"))
-    assert_rows(
-        result.key_status(),
-        [(1, "matching"), (2, "different"), (3, "left_only"), (4, "right_only"), (None, "matching")],
-    )
+    statuses = {1: "matching", 2: "different", 3: "left_only", 4: "right_only", None: "matching"}
+    assert_rows(result.key_status(), statuses.items())
     assert_rows(result.key_status("left_only"), [(3, "left_only")])
     assert_rows(result.summary(), [(4, 4, 3, 2, 1, 1, 1, 0.4, "DIFFERENCES FOUND")])
     assert_rows(result.changed_columns(), [("name", 2, 1)])
@@ -142,7 +142,7 @@ def test_repeated_keys_can_be_set_aside(spark):
 
 
 def test_schema_alignment_gives_each_column_its_role(spark, small):
-    rows = {tuple(row[:2]): tuple(row[2:]) for row in schema_alignment(spark, small.folder).collect()}
+    rows = {row[:2]: row[2:] for row in schema_alignment(spark, small.folder).collect()}
     assert len(rows) == 16 + 10 + 13
     assert rows["crm", "customer_id"] == (1, 1, "bigint", "bigint", "key")
     assert rows["crm", "credit_limit"] == (8, 10, "decimal(14,2)", "decimal(14,2)", "compared")
@@ -181,7 +181,8 @@ def test_statuses_equal_those_of_a_plain_loop(spark, left, right, trim, sensitiv
     assert_rows(result.key_status(), [(*key, status(key)) for key in left | right])
     counts, summary = Counter(map(status, left | right)), result.summary().first()
     assert (summary.left_total, summary.right_total) == (len(left), len(right))
-    assert (summary.exact_matches, summary.changed_rows) == (counts["matching"], counts["different"])
+    assert summary.exact_matches == counts["matching"]
+    assert summary.changed_rows == counts["different"]
 
 
 def test_two_million_rows(spark):
@@ -190,3 +191,23 @@ def test_two_million_rows(spark):
     right = spark.range(1, size + 1).selectExpr("id", f"id % 1000 + int(id = {size // 2}) AS value")
     figures = compare(left, right, keyed("id")).summary().first()
     assert tuple(figures[:7]) == (size, size, size - 1, size - 2, 1, 1, 1)
+
+
+@pytest.mark.parametrize(
+    ("ids", "repeated"),
+    [
+        ([-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1, None], 0),
+        ([1, 1, 2, 2, 3, 65, -1, -1], 3),
+        ([None, None, 0], 1),
+    ],
+)
+@pytest.mark.parametrize("key", [["id"], ["name", "id"], ["id", "name"]])
+def test_a_census_tells_neighbouring_keys_from_repeated_ones(spark, ids, repeated, key):
+    left = frame(spark, PEOPLE, *[(n, "a") for n in ids])
+    census = take_census(left, frame(spark, PEOPLE, (1, "a"), (65, "b")), key)
+    assert census == ((len(ids), repeated, None in ids), (2, 0, False))
+
+
+def test_dates_against_text_are_refused_unless_aligned(spark, small):
+    with pytest.raises(TypeMismatch, match="value_date"):
+        aligned_view_comparison(spark, small.folder, layouts=())

@@ -75,7 +75,8 @@ def test_gap_quantiles_are_gaps_at_about_the_right_place(spark, tables):
         gaps = sorted_gaps[row.currency]
         assert (row.pair_count, row.max_gap) == (len(gaps), gaps[-1])
         for quantile, value in zip((0.5, 0.9, 0.99), row[2:5]):
-            misses = [abs(n - quantile * len(gaps)) for n, gap in enumerate(gaps, 1) if gap == value]
+            places = [place for place, gap in enumerate(gaps, 1) if gap == value]
+            misses = [abs(place - quantile * len(gaps)) for place in places]
             assert min(misses) <= 1 + 0.001 * len(gaps)
 
 
@@ -105,7 +106,8 @@ def test_a_sample_takes_distinct_members_of_each_group_in_any_row_order(spark, t
     for group, members in groups.items():
         assert drawn[group].keys() <= members
         assert sorted(drawn[group].values()) == list(range(1, min(25, len(members)) + 1))
-    shuffled = [side.repartition(5, "sku") for side in BackOffice(spark, tables.folder).sides(LINES)]
+    sides = BackOffice(spark, tables.folder).sides(LINES)
+    shuffled = [side.repartition(5, "sku") for side in sides]
     assert_rows(sample_exceptions(compare(*shuffled, LINES), ["channel"], 25), sample)
 
 

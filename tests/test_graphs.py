@@ -2,11 +2,12 @@
 
 from functools import cache
 from random import Random
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import assert_rows, frame
-from tieout.distributed import joins
+from tieout.distributed import graphs, joins
 from tieout.distributed.graphs import connected_groups, dependency_waves, find_roots
 
 
@@ -45,6 +46,18 @@ def test_waves_follow_the_longest_path_and_stop_at_loops(spark):
     assert_rows(dependency_waves(frame(spark, "child int, parent int", *edges, *stuck)), expected)
 
 
+def test_a_long_chain_of_dependencies_takes_few_passes(spark, monkeypatch):
+    tighten = Mock(wraps=graphs._tightened)
+    monkeypatch.setattr(graphs, "_tightened", tighten)
+    # Every link of the chain also depends on its start, and a loop of three lies beside it.
+    chain = {(n, parent) for n in range(1, 200) for parent in (0, n - 1)}
+    loop = [(-1, -2), (-2, -3), (-3, -1)]
+    found = dependency_waves(frame(spark, "child int, parent int", *chain, *loop))
+    expected = [(n, min(n, 2), n) for n in range(1, 200)] + [(n, 1, None) for n, _ in loop]
+    assert_rows(found, expected)
+    assert tighten.call_count <= 10
+
+
 def test_groups_of_long_chains_stars_and_random_links(spark):
     draw = Random(0)
     edges = [(n, n + 1) for n in range(400)] + [(1000, n) for n in range(1001, 1200)]
@@ -58,4 +71,5 @@ def test_groups_of_long_chains_stars_and_random_links(spark):
     found = {}
     for node, label in labels.collect():
         found.setdefault(label, []).append(node)
-    assert sorted(map(sorted, found.values())) == sorted(map(sorted, {*map(frozenset, groups.values())}))
+    expected = set(map(frozenset, groups.values()))
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))

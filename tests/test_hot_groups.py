@@ -7,8 +7,17 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import AS_IF_LARGE, assert_rows, final_plan, frame, settings
+from tieout.distributed import ordering
 from tieout.distributed.joins import BROADCAST_ROWS, lookup, rows_of_keys
-from tieout.distributed.ordering import first_rows, highest, lowest, numbered, running, summed
+from tieout.distributed.ordering import (
+    first_rows,
+    highest,
+    lowest,
+    lowest_rows,
+    numbered,
+    running,
+    summed,
+)
 from tieout.frames import join_on
 
 
@@ -38,7 +47,8 @@ def largest_task_share(result) -> float:
 @pytest.mark.parametrize("direction", [F.asc, F.desc])
 def test_running_measures_equal_window_functions(rows, group, direction):
     value = F.col("v")
-    found = running(rows, group, [direction("n")], s=summed(value), h=highest(value), l=lowest(value))
+    measures = {"sum": summed(value), "high": highest(value), "low": lowest(value)}
+    found = running(rows, group, [direction("n")], **measures)
     window = Window.partitionBy(*group).orderBy(direction("n"))
     frames = [window.rowsBetween(Window.unboundedPreceding, end) for end in (-1, 1 << 63)]
     sums = [F.coalesce(F.sum(value).over(each), F.lit(0)) for each in frames]
@@ -77,3 +87,25 @@ def test_identical_rows_of_a_heavy_key_are_selected_where_they_lie(spark):
     found = rows_of_keys(copies, keys, ["k"], weight=F.col("count"))
     assert_rows(found, copies.where("k IS NULL OR k < 4000").collect())
     assert largest_task_share(found) < 0.2
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+def test_few_rows_are_looked_up_without_shuffling_the_table(spark, rows, how):
+    table = frame(spark, "g string, label int", ("hot", 1), (None, 2), ("unused", 4))
+    found = lookup(rows, table, ["g"], spread_by=["n"], how=how, row_count=rows.count())
+    assert_rows(found, join_on(rows, table, ["g"], how).collect())
+    assert "hashpartitioning" not in final_plan(found)
+
+
+@pytest.mark.parametrize("limit", [1, 150, 1999, 5000])
+def test_a_large_limit_keeps_exactly_the_lowest_rows(rows, monkeypatch, limit):
+    monkeypatch.setattr(ordering, "SHORTLIST_ROWS", 0)
+    expected = rows.orderBy("g", "n").limit(limit).collect()
+    assert_rows(lowest_rows(rows, ["g", "n"], limit), expected)
+
+
+def test_a_misleading_sample_does_not_cost_a_row(spark, monkeypatch):
+    monkeypatch.setattr(ordering, "SHORTLIST_ROWS", 0)
+    # Every one of these ids is drawn by the sample for a limit of 400, so it cuts far too low.
+    all_drawn = spark.range(4000).where("pmod(xxhash64(id), 4) = 0")
+    assert_rows(lowest_rows(all_drawn, ["id"], 400), all_drawn.orderBy("id").limit(400).collect())

@@ -55,14 +55,13 @@ def test_risk_ranks_held_out_exceptions_first_and_is_calibrated(spark, tables):
     assert scored.risk.mean() == pytest.approx(scored.is_exception.mean(), abs=0.03)
 
 
-def test_risk_ignores_the_copies_of_held_out_orders_and_its_model_is_stored(spark, medium, tmp_path):
+def test_risk_ignores_held_out_copies_and_its_model_is_stored(spark, medium, tmp_path):
     def risks(scored):
         return sorted(scored.select("order_id", "line_number", "risk").collect())
 
     expected = risks(learned.learned_mismatch_risk(spark, medium.folder, str(tmp_path)))
-    damaged = rewritten(
-        spark, medium, tmp_path, lines_left="FROM {t}", lines_right="FROM {t} SELECT * WHERE order_id % 5 > 0"
-    )
+    trained_on = "FROM {t} SELECT * WHERE order_id % 5 > 0"
+    damaged = rewritten(spark, medium, tmp_path, lines_left="FROM {t}", lines_right=trained_on)
     assert risks(learned.learned_mismatch_risk(spark, damaged)) == expected
     later_rows = BackOffice(spark, medium.folder).table("lines_left")
     assert risks(RiskModel.load(spark, tmp_path / "model").score(later_rows)) == expected
@@ -105,7 +104,10 @@ def test_every_odd_customer_gets_a_row(spark, odd):
     links = learned.learned_record_linkage(spark, odd.folder)
     odd.assert_states("SELECT customer_id FROM crm_right", links.select("customer_id"))
     for row in links.collect():
-        assert row.confidence is None if row.linked_customer_id is None else 0 <= row.confidence <= 1
+        if row.linked_customer_id is None:
+            assert row.confidence is None
+        else:
+            assert 0 <= row.confidence <= 1
 
 
 def test_planted_root_causes_are_found_and_noise_is_not(spark):
@@ -137,24 +139,28 @@ def test_a_few_root_causes_explain_most_line_exceptions(spark, medium):
 
 
 def test_suggested_rules_remove_planted_noise_and_keep_planted_faults(spark):
-    left = spark.range(1000).selectExpr("id", "'Name' name", "500D + id amount", "id stamp", "0 kept")
-    right = left.withColumns(
-        {
-            "name": F.expr("CASE WHEN id < 10 THEN 'Other' WHEN id % 3 = 0 THEN 'Name ' ELSE name END"),
-            "amount": F.expr("amount + CASE WHEN id >= 990 THEN 7 WHEN id % 2 = 0 THEN 4e-4 ELSE 0 END"),
-            "stamp": F.col("stamp") + 1,
-        }
+    left = spark.range(1000).selectExpr(
+        "id", "'Name' AS name", "500D + id AS amount", "id AS stamp", "0 AS kept"
+    )
+    right = left.selectExpr(
+        "id",
+        "CASE WHEN id < 10 THEN 'Other' WHEN id % 3 = 0 THEN 'Name ' ELSE name END AS name",
+        "amount + CASE WHEN id >= 990 THEN 7 WHEN id % 2 = 0 THEN 4e-4 ELSE 0 END AS amount",
+        "stamp + 1 AS stamp",
+        "kept",
     )
     advice = suggest_rules(compare(left, right, keyed("id")))
     assert advice.definition.rules == Rules(True, True, 0.001)
     assert advice.definition.exclude_columns == ("stamp",)
     assert compare(left, right, advice.definition).summary().first().changed_rows == 20
     assert advice.suggestions[-1].differences_kept == 20
-    assert suggest_rules(compare(left, left, keyed("id"))).definition.rules == Rules(False, True, None)
+    for_equal_tables = suggest_rules(compare(left, left, keyed("id")))
+    assert for_equal_tables.definition.rules == Rules(False, True, None)
 
 
 def test_suggestions_for_the_customers(spark, medium, odd):
-    found = dict(row[:2] for row in learned.learned_rule_suggestions(spark, medium.folder).collect())
+    suggestions = learned.learned_rule_suggestions(spark, medium.folder).collect()
+    found = {row.setting: row.suggested_value for row in suggestions}
     assert 0.0001 <= float(found.pop("rules.numeric_tolerance")) <= 0.01
     assert found == {
         "rules.trim_strings": "true",

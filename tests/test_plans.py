@@ -33,9 +33,10 @@ def plan_of(spark, small):
         ("narrow_mismatch_ranges", 0, 2),
     ],
 )
-def test_each_table_is_scanned_once_and_shuffled_no_more_than_needed(plan_of, name, joins, shuffles):
+def test_one_scan_per_table_and_no_needless_shuffle(plan_of, name, joins, shuffles):
     plan = plan_of(name)
-    assert (plan.count("FileScan"), plan.count("Join "), plan.count("Exchange ")) == (2, joins, shuffles)
+    assert plan.count("FileScan") == 2
+    assert (plan.count("Join "), plan.count("Exchange ")) == (joins, shuffles)
     assert not re.search("Window|Python|Cartesian|NestedLoop", plan)
 
 

@@ -113,7 +113,8 @@ def test_registry_faults_as_rows(spark, small):
     paths = {(row.comparison_name, row.field_path) for row in faults}
     assert len(paths) == len(faults) == 22 and all(row.message for row in faults)
     assert len({name for name, _ in paths}) == 14
-    assert {("../crm_up", "name"), ("draft_07", "rules.ignore_case"), ("draft_11", "entry")} <= paths
+    examples = {("../crm_up", "name"), ("draft_07", "rules.ignore_case"), ("draft_11", "entry")}
+    assert examples <= paths
 
 
 def test_report_headers_need_a_resolved_key(spark, small):

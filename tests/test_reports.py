@@ -1,14 +1,16 @@
 """Published evidence, manifest and dashboard. All rows and settings are made up."""
 
+import csv
 import json
 from dataclasses import replace
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, keyed
-from tieout import Report, ReportOptions, Source, compare, write_report
+from tieout import Report, ReportOptions, Source, compare, export_csv, write_report
 from tieout.jobs.evidence import changed_cells_export
 from tieout.reports.figures import dashboard_figures
 from tieout.reports.sheets import sheet_names
@@ -57,7 +59,8 @@ def test_a_report_holds_typed_limited_evidence_and_whole_counts(spark, tmp_path)
     assert_rows(spark.read.parquet(paths["sheets"]["amount"]), [(1, 1, 0), (2, 2, 0)])
     assert spark.read.parquet(paths["sheets"]["Right only"]).dtypes == right.dtypes
     assert report.read("amount").dtypes[1] == ("left_value", "decimal(9,2)")
-    assert_rows(report.summary("primary_key"), [("id", 8, 5, 5, 1, 4, 3, 0, 1 / 8, "DIFFERENCES FOUND")])
+    summary = ("id", 8, 5, 5, 1, 4, 3, 0, 1 / 8, "DIFFERENCES FOUND")
+    assert_rows(report.summary("primary_key"), [summary])
     page = Path(paths["dashboard"]).read_text()
     for shown in ("DIFFERENCES FOUND", "12.50%", "limited to 2 rows", 'href="sheets/Left%20only/"'):
         assert shown in page
@@ -100,3 +103,23 @@ def test_a_new_export_of_cells_leaves_no_stale_column(spark, small, empty, tmp_p
     assert exported_folders() == {f"column_name={row.column_name}" for row in cells.collect()}
     assert changed_cells_export(spark, empty.folder, str(tmp_path)).count() == 0
     assert exported_folders() == set()
+
+
+def test_csv_files_keep_padding_and_line_ends_and_run_no_formulas(spark, tmp_path):
+    # Made-up values, two of which a spreadsheet would take for formulas.
+    texts = [" padded ", 'say "hi",\nthen go', "=1+1", "-2", "'quoted", None]
+    left = frame(spark, "id int, _text string", *[(-n, text) for n, text in enumerate(texts)])
+    right = left.withColumn("_text", F.lit(""))
+    report = write_report(compare(left, right, keyed("id")), tmp_path / "report")
+    folders = export_csv(report, tmp_path / "csv")
+
+    def lines(sheet):
+        (path,) = Path(folders[sheet]).glob("*.csv")
+        with path.open(newline="", encoding="utf-8") as file:
+            return list(csv.reader(file))
+
+    shown = ["", "''quoted", "'-2", "'=1+1", texts[1], texts[0]]
+    expected = [[str(n), text, ""] for n, text in enumerate(shown, -5)]
+    assert lines("_text") == [["id", "left_value", "right_value"], *expected]
+    assert lines("Left only") == [["id", "_text"]]
+    assert list(folders) == [sheet.name for sheet in report.sheets]

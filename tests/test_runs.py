@@ -121,9 +121,10 @@ def test_no_entry_stops_another(spark, settings, frames):
     }
     rows = [(name, definition.to_yaml()) for name, definition in entries.items()]
     registry = Registry(frame(spark, "comparison_name string, entry_yaml string", *rows))
-    overview = run_registry(registry, "1", settings).select("comparison_name", "outcome", "matching")
-    expected = [("sound", "compared", 1), ("broken", "failed", None), ("unlike", "type_mismatch", None)]
-    assert_rows(overview, expected)
+    assert_rows(
+        run_registry(registry, "1", settings).select("comparison_name", "outcome", "matching"),
+        [("sound", "compared", 1), ("broken", "failed", None), ("unlike", "type_mismatch", None)],
+    )
 
 
 def test_a_named_run_fails_for_an_unknown_or_invalid_entry(spark, small):
@@ -143,7 +144,8 @@ def test_the_ledger_run_reports_its_repeated_keys(spark, tables):
     row = jobs.run_unsafe_key_comparison(spark, tables.folder).first()
     refused = left.repeated > 0
     assert row.outcome == ("duplicate_left" if refused else "compared")
-    assert row[2:8] == (left.total, right.total, left.repeated, right.repeated, not refused, refused)
+    assert row[2:6] == (left.total, right.total, left.repeated, right.repeated)
+    assert (row.reports_written, row.workspace_kept) == (not refused, refused)
     assert "left" in row.message if refused else row.message is None
 
 
@@ -181,7 +183,8 @@ def test_the_whole_registry_is_run_under_each_entrys_rules(spark, tables, tmp_pa
         "ledger_undeclared": "no_key",
         "../crm_up": "invalid",
     }
-    if tables.query("FROM dict_constraints WHERE owner_name = 'BACKOFFICE' AND table_name = 'STOCK'"):
+    is_stock = "owner_name = 'BACKOFFICE' AND table_name = 'STOCK'"
+    if tables.query(f"FROM dict_constraints WHERE {is_stock}"):
         refusals |= {"stock_weekly": "key_mismatch", "tariffs_weekly": "unknown_source"}
     assert all(rows[name] == (outcome, *[None] * 5) for name, outcome in refusals.items())
     published = {path.parts[-3] for path in tmp_path.glob("*/1/manifest.json")}
@@ -217,13 +220,21 @@ def test_the_command_line(spark, small, tmp_path, capsys):
         options += [f"--{name}", tmp_path / name]
 
     status, (result,) = command("run", "crm", *options)
-    assert status == 0 and result["paths"]["manifest"] == f"{tmp_path}/out/crm/first_run/manifest.json"
+    assert status == 0
+    assert result["paths"]["manifest"] == f"{tmp_path}/out/crm/first_run/manifest.json"
     assert command("run", "crm", *options, "--fail-on-difference") == (1, [result])
     assert command("run", "absent", *options) == (2, [])
+    _, (screened,) = command("run", "crm", *options, "--run-id", "second run", "--screen")
+    assert screened | {"paths": None} == result | {"paths": None}
+    export = ("--output", tmp_path / "csv")
+    _, (folders,) = command("export", tmp_path / "out/crm/first_run", *export)
+    assert folders.keys() == result["paths"]["sheets"].keys()
+    assert command("export", tmp_path / "out/crm/no_run", *export) == (2, [])
     status, overview = command("run-all", *options)
     assert status == 2 and [row["outcome"] for row in overview] == ["compared", "invalid"]
     status, faults = command("validate", "--registry", tmp_path / "registry")
     assert status == 2 and [fault["field_path"] for fault in faults] == ["right"]
-    _, (stored,) = command("job", "left_only_rows", "--data", small.folder, "--output", tmp_path / "j")
+    places = ("--data", small.folder, "--output", tmp_path / "job")
+    _, (stored,) = command("job", "left_only_rows", *places)
     assert spark.read.parquet(stored["result"]).count() > 0
     assert main(["jobs"]) == 0 and "left_only_rows" in capsys.readouterr().out

@@ -4,9 +4,11 @@ import uuid
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from math import nan
 from pathlib import Path
 
 import pytest
+import yaml
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
@@ -16,7 +18,7 @@ from tieout.jobs.backoffice import EXTRACT
 from tieout.sources.catalog import WarehouseConnection
 from tieout.sources.extract import CHUNK_SCHEMA, stage_extract
 from tieout.sources.jdbc import JdbcConnection, oracle_url
-from tieout.sources.staging import append_by_position, widen_types
+from tieout.sources.staging import append_by_position, stage_batches, widen_types
 
 # A credential that is made up for these tests.
 PASSWORD = "made-up-password"
@@ -40,7 +42,14 @@ def database(spark):
 
 
 def between(left_table: str, right_table: str) -> ComparisonDefinition:
-    return ComparisonDefinition("n", Source("db", "APP", left_table), Source("db", "APP", right_table))
+    left, right = Source("db", "APP", left_table), Source("db", "APP", right_table)
+    return ComparisonDefinition("n", left, right)
+
+
+def literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("'", "''") + "'"
+    return "NULL" if value is None else str(value)
 
 
 def chunk_sizes(rows) -> list[int]:
@@ -65,8 +74,7 @@ def test_keys_are_discovered_in_order_and_must_agree(spark, database):
 def test_a_table_is_read_whole_in_even_chunks_however_its_keys_lie(spark, database):
     keys = [(7, f"it's {n:03}") for n in range(70)] + [(n**9, "x") for n in range(-10, 20)]
     keys += [(None, "x"), (7, None)]
-    literal = {type(None): lambda _: "NULL", int: str, str: lambda s: "'" + s.replace("'", "''") + "'"}
-    values = ", ".join(f"({', '.join(literal[type(v)](v) for v in key)}, 1.5)" for key in keys)
+    values = ", ".join(f"({literal(number)}, {literal(tag)}, 1.5)" for number, tag in keys)
     table = '"my schema"."say ""hi"""'
     db = database(
         f'CREATE TABLE {table} ("doc no" BIGINT, TAG VARCHAR(9), AMOUNT DECIMAL(14,2))',
@@ -79,6 +87,8 @@ def test_a_table_is_read_whole_in_even_chunks_however_its_keys_lie(spark, databa
     assert sorted(chunk_sizes(rows)) == [2, *[10] * 10]
     few = replace(db, chunk_rows=10, max_ranges=4).read(spark, source, key)
     assert sorted(chunk_sizes(few)) == [2, *[25] * 4]
+    gentle = chunk_sizes(replace(db, chunk_rows=10, max_connections=3).read(spark, source, key))
+    assert (len(gentle), sum(gentle)) == (3, len(keys))
 
 
 def test_an_empty_table_still_has_its_columns(spark, database):
@@ -119,7 +129,8 @@ def test_the_example_connections_take_secrets_from_the_environment(spark, monkey
 def test_warehouse_tables_are_brought_into_line(spark):
     frame(spark, "ID int, NAME string", (1, "")).write.saveAsTable("upper_case")
     frame(spark, "id bigint, name string", (1, None)).write.saveAsTable("lower_case")
-    catalog = Catalog(spark, {"w": WarehouseConnection()}, True, empty_as_null=True, widen_types=True)
+    options = {"lower_case_names": True, "empty_as_null": True, "widen_types": True}
+    catalog = Catalog(spark, {"w": WarehouseConnection()}, **options)
     sources = [Source("w", "default", name) for name in ("upper_case", "lower_case")]
     definition = ComparisonDefinition("n", *sources, primary_key=("ID",))
     result = compare(*catalog.read_pair(definition), catalog.spelled_as_read(definition))
@@ -128,6 +139,32 @@ def test_warehouse_tables_are_brought_into_line(spark):
         catalog.read_pair(replace(definition, right=Source("w", "default", "absent")))
 
 
+def test_snapshots_may_be_in_any_format_and_take_their_keys_from_a_dictionary(
+    spark, small, tmp_path
+):
+    (tmp_path / "crm.csv").write_text("CUSTOMER_ID;NAME\n1;a\n")
+    snapshot = {
+        "kind": "snapshot",
+        "tables": {"BACKOFFICE.CRM": str(tmp_path / "crm.csv")},
+        "format": "csv",
+        "options": {"header": True, "sep": ";"},
+    }
+    dictionary = {
+        "constraints": f"{small.folder}/dict_constraints.parquet",
+        "columns": f"{small.folder}/dict_cons_columns.parquet",
+    }
+    path = tmp_path / "connections.yaml"
+    path.write_text(yaml.dump({"connections": {"erp_left": snapshot}, "dictionary": dictionary}))
+    catalog = Catalog.from_file(spark, str(path))
+
+    source = Source("erp_left", "backoffice", "crm")
+    definition = catalog.resolve_key(ComparisonDefinition("n", source, source))
+    assert definition.primary_key == ("CUSTOMER_ID",)
+    assert_rows(catalog.read_pair(definition)[0], [("1", "a")])
+    with pytest.raises(NoKey):
+        catalog.resolve_key(between("T", "T"))
+
+
 def test_types_are_widened_only_without_loss(spark):
     left = frame(spark, "a int, b float, c decimal(5,2), d bigint, e date, f decimal(38,0)")
     right = frame(spark, "a bigint, b double, c bigint, d double, e string, f decimal(3,1)")
@@ -147,6 +184,12 @@ def test_batches_are_appended_by_position(spark):
         append_by_position([first, second.drop("y")])
 
 
+def test_staging_batches_replaces_the_earlier_table(spark, tmp_path):
+    stage_batches([frame(spark, "old string", ("a",))], tmp_path)
+    batches = [frame(spark, "rate double", (nan,)), frame(spark, "other int", (2,))]
+    assert_rows(stage_batches(batches, tmp_path), [(None,), (2.0,)])
+
+
 def test_staging_an_extract_replaces_the_earlier_one(spark, tmp_path):
     # Made-up records; the last is deliberately ill-formed.
     texts = ["any|header", '7|"Ada" ||-1.5|2024-02-29', "8|Bo||1.|"]

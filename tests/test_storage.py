@@ -6,8 +6,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
+from tieout.session import in_parallel
 from tieout.storage.files import Location, OwnedFolder
-from tieout.storage.scratch import TemporaryTable, scratch_root
+from tieout.storage.scratch import TemporaryTable, materialize, scratch_root, scratch_scope
 from tieout.storage.table import MAX_CHANGE_FOLDERS, StoredTable
 
 ROWS = "id int, value string"
@@ -93,3 +94,15 @@ def test_a_cluster_must_name_its_checkpoint_folder():
         scratch_root(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert str(scratch_root(named)) == "hdfs:///shared/tieout"
+
+
+def test_a_scope_removes_the_intermediate_tables_made_in_it_and_no_others(spark):
+    def exists(rows):
+        return all(Path(name.removeprefix("file://")).exists() for name in rows.inputFiles())
+
+    before = materialize(spark.range(3))
+    with scratch_scope():
+        made = in_parallel(spark, materialize, [spark.range(3), spark.range(4)])
+        assert all(map(exists, made))
+    after = materialize(spark.range(3))
+    assert not any(map(exists, made)) and exists(before) and exists(after)

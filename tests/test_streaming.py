@@ -65,7 +65,7 @@ def test_stops_neither_lose_nor_double_output(spark, odd, tmp_path, monkeypatch,
 
     landing.deliver()
     run()
-    # Stop once after a batch's first table is stored, and once after all are but Spark's log is not.
+    # Stop once after a batch's first table is stored, and once just before Spark logs the batch.
     for kind, method in ((StoredTable, "_commit"), (Monitor, "_on_batch")):
         landing.deliver()
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
@@ -76,10 +76,12 @@ def test_stops_neither_lose_nor_double_output(spark, odd, tmp_path, monkeypatch,
 
     if name == "stream_extract_chunks":
         records = f"({preparation_sql.STAGE_EXTRACT_CHUNKS})"
-        staged, rejected = (StoredTable(spark, tmp_path / "out" / n) for n in ("staged", "quarantine"))
+        staged = StoredTable(spark, tmp_path / "out/staged")
+        rejected = StoredTable(spark, tmp_path / "out/quarantine")
         good = f"SELECT * EXCLUDE (reject_reason) FROM {records} WHERE reject_reason IS NULL"
         odd.assert_states(good, staged.read())
-        assert rejected.read().count() == len(odd.query(f"FROM {records} WHERE customer_id IS NULL"))
+        bad = odd.query(f"FROM {records} WHERE customer_id IS NULL")
+        assert rejected.read().count() == len(bad)
 
 
 @pytest.fixture

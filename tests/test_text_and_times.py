@@ -19,7 +19,8 @@ def test_space_separators_are_unicodes():
 
 def test_case_folding_maps_every_letter_alone_to_one_letter(spark):
     cased = [c for c in CHARACTERS if c.lower() != c or c.upper() != c]
-    words = frame(spark, "word string, folded string", *[(f"a{c}", f"a{c.lower()[0]}") for c in cased])
+    endings = [(f"a{letter}", f"a{letter.lower()[0]}") for letter in cased]
+    words = frame(spark, "word string, folded string", *endings)
     assert words.where(fold_case(F.col("word")) != F.col("folded")).collect() == []
 
 

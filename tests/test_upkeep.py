@@ -17,12 +17,17 @@ def test_a_change_set_has_one_row_per_exception_and_can_be_applied_again(spark,
     upkeep.repair_merge(spark, odd.folder, str(tmp_path))
     changes = StoredTable(spark, tmp_path / "change_set").read()
     (found,) = odd.query(COMPARISON_SUMMARY)
-    expected = {"inserted": found.left_only, "updated": found.changed_rows, "deleted": found.right_only}
-    assert dict(changes.groupBy("repair_action").count().collect()) == expected
-    copy = repair.apply_change_set(StoredTable(spark, tmp_path / "copy", LINES.primary_key), changes)
+    assert dict(changes.groupBy("repair_action").count().collect()) == {
+        "inserted": found.left_only,
+        "updated": found.changed_rows,
+        "deleted": found.right_only,
+    }
+    copy = StoredTable(spark, tmp_path / "copy", LINES.primary_key)
+    repair.apply_change_set(copy, changes)
     odd.assert_states(upkeep_sql.REPAIR_MERGE, copy.read())
 
-    odd.assert_states(upkeep_sql.REPAIR_MERGE, upkeep.repair_merge(spark, odd.folder, str(tmp_path)))
+    repaired_again = upkeep.repair_merge(spark, odd.folder, str(tmp_path))
+    odd.assert_states(upkeep_sql.REPAIR_MERGE, repaired_again)
     assert StoredTable(spark, tmp_path / "change_set").read().count() == 0
 
 

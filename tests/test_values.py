@@ -17,6 +17,7 @@ FOLD = Rules(case_sensitive=False)
 FOLD_ONLY = Rules(trim_strings=False, case_sensitive=False)
 NOON = datetime(2025, 1, 1, 12)
 WIDEST = D("9" * 28 + "." + "9" * 10)
+REORDERED_MAPS = ([{"m": {1: 1, 2: 2}}], [{"m": {2: 2, 1: 1}}])
 
 
 def within(tolerance):
@@ -53,7 +54,7 @@ CASES = [
     ("array<double>", within(5), [([], [])], [([1.0], [2.0]), ([], [None])]),
     ("struct<a: int>", within(5), [({"a": None}, {"a": None})], [({"a": 1}, {"a": 2})]),
     ("map<string, int>", DEFAULT, [({"a": 1, "b": 2}, {"b": 2, "a": 1})], [({"a": 1}, {"a": 2})]),
-    ("array<struct<m: map<int, int>>>", DEFAULT, [([{"m": {1: 1, 2: 2}}], [{"m": {2: 2, 1: 1}}])], []),
+    ("array<struct<m: map<int, int>>>", DEFAULT, [REORDERED_MAPS], []),
 ]
 
 

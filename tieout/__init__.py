@@ -13,6 +13,7 @@ from tieout.runs.overview import run_registry
 from tieout.runs.run import ComparisonRun, RunSettings, run_comparison
 from tieout.session import start_session
 from tieout.sources.catalog import Catalog
+from tieout.storage.scratch import scratch_scope
 from tieout.storage.table import StoredTable
 
 __all__ = [
@@ -34,6 +35,7 @@ __all__ = [
     "export_csv",
     "run_comparison",
     "run_registry",
+    "scratch_scope",
     "start_session",
     "write_report",
 ]

@@ -26,15 +26,18 @@ from tieout.runs.run import RunSettings, run_comparison
 from tieout.session import start_session
 from tieout.sources.catalog import Catalog
 from tieout.storage.files import Location
+from tieout.storage.scratch import scratch_scope
 from tieout.storage.table import StoredTable
 
 SUCCESS, DIFFERENT, REFUSED = 0, 1, 2
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
     try:
-        return options.command(options)
+        with scratch_scope():
+            return options.command(options)
     except (Refusal, UnknownComparison) as refusal:
         print(f"refused: {refusal.args[0]}", file=sys.stderr)
         return REFUSED

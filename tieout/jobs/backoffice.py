@@ -86,6 +86,7 @@ class BackOffice:
         return compare(*self.sides(definition), definition, enforced_key=True)
 
     def replicated_customers(self) -> ReplicatedTable:
+        """Both customer masters, in the columns that the change feed carries."""
         return ReplicatedTable(*self.sides(CRM), CRM.primary_key, FEED_VALUES)
 
     def registry(self) -> Registry:

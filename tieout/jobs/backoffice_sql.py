@@ -26,7 +26,7 @@ def union_of(statements: Iterable[str]) -> str:
 
 
 def paired(table: str, key: Iterable[str], differences: Mapping[str, str]) -> str:
-    """One row per key: the rows ``l`` and ``r``, the list of ``changed`` columns, and the status."""
+    """One row per key: the rows ``l`` and ``r``, the ``changed`` columns and the status."""
     changed = ", ".join(f"CASE WHEN {test} THEN '{name}' END" for name, test in differences.items())
     return f"""
         SELECT {", ".join(f"coalesce(l.{name}, r.{name}) AS {name}" for name in key)}, l, r,

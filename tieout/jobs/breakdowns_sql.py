@@ -9,7 +9,8 @@ MATCH_RATE_BY_SEGMENT = f"""
     WITH {_PLACED}
     SELECT ['both', 'channel', 'currency', 'total'][grouping(channel, currency) + 1] AS grain,
         channel, currency, {STATUS_COUNTS}, {MATCH_RATE}
-    FROM (SELECT trim(own.channel) AS channel, trim(own.currency) AS currency, key_status FROM placed)
+    FROM (SELECT trim(own.channel) AS channel, trim(own.currency) AS currency, key_status
+        FROM placed)
     GROUP BY CUBE (channel, currency)"""
 
 DAILY_MATCH_RATE = f"""

@@ -25,7 +25,8 @@ STREAM_KEY_STATUS = f"""
     WITH {TIMELINE}
     SELECT customer_id, key_status, nullif(changed_at, '-infinity') AS last_changed_at
     FROM timeline
-    QUALIFY changed_at = max(changed_at) OVER (PARTITION BY customer_id) AND key_status <> 'absent'"""
+    QUALIFY changed_at = max(changed_at) OVER (PARTITION BY customer_id)
+        AND key_status <> 'absent'"""
 
 STREAM_UNREPLICATED_CHANGES = f"""
     SELECT DISTINCT change_id, customer_id, op, changed_at FROM crm_feed l

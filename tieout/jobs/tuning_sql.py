@@ -30,7 +30,8 @@ AMOUNT_DISTRIBUTION_SHIFT = """
         SELECT currency, amount, 1 AS l, 0 AS r FROM lines_left
         UNION ALL SELECT currency, amount, 0, 1 FROM lines_right),
     shares AS (
-        SELECT *, sum(l) OVER up_to / sum(l) OVER whole - sum(r) OVER up_to / sum(r) OVER whole AS gap
+        SELECT *,
+            sum(l) OVER up_to / sum(l) OVER whole - sum(r) OVER up_to / sum(r) OVER whole AS gap
         FROM amounts WHERE amount IS NOT NULL
         WINDOW whole AS (PARTITION BY currency), up_to AS (PARTITION BY currency ORDER BY amount))
     SELECT currency, sum(l)::BIGINT AS left_rows, sum(r)::BIGINT AS right_rows,

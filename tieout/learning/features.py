@@ -131,6 +131,7 @@ def with_levels(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
 
 
 def level_names(features: Sequence[Feature]) -> list[str]:
+    """The helper columns that hold the features' levels, in the features' order."""
     return [f"_tieout_level_{place}" for place in range(len(features))]
 
 

@@ -45,6 +45,7 @@ class LinkageModel:
     weights: list[list[float]]
 
     def log_odds(self, levels: Sequence[Column]) -> Column:
+        """The log odds of a pair that has these levels of agreement, one per column."""
         evidence = (F.get(F.lit(weights), level) for weights, level in zip(self.weights, levels))
         return sum(evidence, F.lit(self.prior))
 

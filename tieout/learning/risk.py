@@ -71,6 +71,7 @@ class RiskModel:
 
     @classmethod
     def load(cls, spark: SparkSession, folder: object) -> RiskModel:
+        """Read a model that ``save`` stored."""
         root = Location(spark, folder)
         features = [Feature(**each) for each in json.loads((root / "features.json").read_text())]
         return cls(features, DecisionTreeRegressionModel.load(str(root / "tree")))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.frames import local_frame
-from tieout.functions.columns import all_of, any_of
+from tieout.functions.columns import any_of
 from tieout.learning.features import CATEGORY, Feature, fit_features, level_names, with_levels
 from tieout.operators.comparison import Comparison
 from tieout.operators.status import LEFT_ONLY, RIGHT_ONLY
@@ -53,14 +53,17 @@ class Condition(NamedTuple):
 
 
 class Rule(NamedTuple):
+    """Conditions, the ``keys`` that meet them, and how many of those are ``hits``."""
+
     conditions: tuple[Condition, ...] = ()
     keys: int = 0
     hits: int = 0
     evidence: float = 0.0
 
     def holds(self) -> Column:
-        levels = F.col("levels")
-        return all_of(levels[c.place].between(c.first, c.last) for c in self.conditions)
+        """Whether a counted cell meets all the conditions."""
+        tests = [f"levels[{c.place}] BETWEEN {c.first} AND {c.last}" for c in self.conditions]
+        return F.expr(" AND ".join(tests) or "true")
 
 
 @dataclass
@@ -75,6 +78,7 @@ class _Search:
     finished: bool = False
 
     def scope(self) -> Column:
+        """The cells that no finished rule covers, but the growing one does."""
         return ~any_of(rule.holds() for rule in self.rules) & self.growing.holds()
 
     def advance(self, features: Sequence[Feature], counts: LevelCounts) -> None:

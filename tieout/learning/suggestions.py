@@ -35,6 +35,8 @@ _GAP, _OTHER, _SIZE, _PAIR = "gap", "other", "size", "pair"
 
 
 class Suggestion(NamedTuple):
+    """A value for one registry setting, with the differing cells that it removes and keeps."""
+
     setting: str
     suggested_value: str
     differences_removed: int
@@ -59,6 +61,7 @@ class Advice:
     suggestions: list[Suggestion]
 
     def table(self, spark: SparkSession) -> DataFrame:
+        """The suggestions, one row each."""
         columns = """setting string, suggested_value string, differences_removed bigint,
             differences_kept bigint, reason string"""
         return local_frame(spark, self.suggestions, columns)

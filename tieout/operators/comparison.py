@@ -46,10 +46,12 @@ class Comparison:
 
     @property
     def status(self) -> Column:
+        """Matching, different, left_only or right_only."""
         return F.col("status")
 
     @property
     def is_paired(self) -> Column:
+        """True if both sides have the key, else null."""
         return F.col("in_left") & F.col("in_right")
 
     def value(self, side: str, name: str) -> Column:
@@ -160,8 +162,10 @@ class Comparison:
         return self.tally().changed_columns()
 
     def for_evidence(self) -> Comparison:
-        """The comparison with just the values that evidence shows: one-sided rows and disagreeing
-        cells. Stored, that is little more than the keys of two tables that mostly agree."""
+        """The comparison with every value nulled that evidence does not show, for storing it.
+
+        What remains are the one-sided rows and the cells that disagree.
+        """
         blanked = {}
         for side in SIDES:
             alone = self.status == f"{side}_only"
@@ -183,6 +187,7 @@ class Tally:
     layout: Layout
 
     def summary(self) -> DataFrame:
+        """One row of totals, exceptions, ``exact_match_rate`` and ``state``."""
         return self.counts.select(summary_figures(F.col("keys")))
 
     def column_counts(self) -> DataFrame:
@@ -197,4 +202,5 @@ class Tally:
         return self.counts.select(F.inline(columns))
 
     def changed_columns(self) -> DataFrame:
+        """The rows of ``column_counts`` that count a difference."""
         return self.column_counts().where(F.col("difference_count") > 0)

@@ -34,6 +34,7 @@ class KeyCensus(NamedTuple):
 
     @property
     def nulls_can_pair(self) -> bool:
+        """Whether the join must treat null as equal to null."""
         return self.left.may_hold_nulls and self.right.may_hold_nulls
 
     def require_unique(self) -> KeyCensus:

@@ -18,6 +18,8 @@ DEFAULT_DETAIL_ROW_LIMIT = 500_000
 
 
 class Field(NamedTuple):
+    """A single setting: what is ``expected`` of it in words, and the test that it must pass."""
+
     expected: str
     accepts: Callable[[Any], bool]
     default: Any = None
@@ -26,6 +28,8 @@ class Field(NamedTuple):
 
 
 class Section(NamedTuple):
+    """A mapping of settings."""
+
     fields: dict[str, Field | Section]
     required: bool = False
     allows_others: bool = True

@@ -45,6 +45,7 @@ class ColumnPair:
 
     @property
     def role(self) -> str:
+        """Key, left_only, right_only, excluded, type_mismatch or compared: the first that fits."""
         if self.in_key:
             return "key"
         if self.right_type is None:
@@ -93,6 +94,7 @@ class Layout:
         return [name for name in self.names[side] if name not in self.key]
 
     def require_compared(self, name: str) -> None:
+        """Refuse a column that is in the key, excluded, or not on both sides."""
         if (role := self[name].role) != "compared":
             raise NotCompared(f"column {name!r} is not compared; its role is {role}")
 

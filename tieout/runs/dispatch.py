@@ -9,7 +9,7 @@ from tieout.distributed.joins import lookup
 from tieout.distributed.ordering import numbered
 from tieout.plans.entry import NAME_CHARACTERS
 from tieout.plans.registry import Registry
-from tieout.runs.folders import UNUSABLE_RUN_IDS, run_folder_column
+from tieout.runs.folders import NO_FOLDER_NAMES, run_folder_column
 from tieout.session import together
 from tieout.storage.scratch import TemporaryTable
 from tieout.storage.table import StoredTable
@@ -44,7 +44,7 @@ def decide(requests: DataFrame, registry: Registry) -> DataFrame:
         F.when(name.isNull(), "no_name")
         .when(~name.rlike(rf"\A[{NAME_CHARACTERS}]+\z"), "bad_name")
         .when(F.isnull("known"), "unknown_name")
-        .when(run_id.isNull() | run_id.isin(*UNUSABLE_RUN_IDS), "bad_run_id")
+        .when(run_id.isNull() | run_id.isin(*NO_FOLDER_NAMES), "bad_run_id")
         .otherwise(ACCEPTED)
     )
     found = lookup(

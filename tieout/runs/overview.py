@@ -22,6 +22,8 @@ COMPARED, FAILED = "compared", "failed"
 
 
 class Outcome(NamedTuple):
+    """A row of the overview. A compared entry has counts and a state, any other a message."""
+
     comparison_name: str
     outcome: str
     matching: int | None = None

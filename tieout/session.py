@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -17,8 +18,9 @@ Result = TypeVar("Result")
 TUNING = {
     # Pair by hashing instead of sorting when every shuffled partition is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # A pair carries two values and a flag per column; keep wide tables in generated code.
-    "spark.sql.codegen.maxFields": "300",
+    # From about fifteen compared columns on, the generated method outgrows what the JVM will
+    # compile. Spark then does better to run the stage's operators one by one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
@@ -59,9 +61,12 @@ def shuffle_width(spark: SparkSession) -> int:
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
-    """Submit independent Spark actions side by side, under the caller's job group."""
+    """Submit independent Spark actions side by side, in the caller's job group and context."""
     with ThreadPoolExecutor(at_once) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [future.result() for future in futures]
 
 

@@ -80,6 +80,8 @@ class RecordFormat:
 
 
 class StagedExtract(NamedTuple):
+    """An extract as it was stored: its typed records, and the raw text of the others."""
+
     records: DataFrame
     rejects: DataFrame
 

@@ -47,15 +47,16 @@ class JdbcConnection:
     """A database. Its URL and ``properties`` (user, password, Spark's JDBC options) are never
     shown or written anywhere.
 
-    A table is cut into key ranges of ``chunk_rows`` rows that executors read side by side. Beyond
-    ``max_ranges`` the ranges grow instead, and each is still fetched ``chunk_rows`` at a time.
-    Schema and table names are used exactly as written.
+    A table is cut into key ranges of ``chunk_rows`` rows that executors read side by side, over
+    at most ``max_connections`` at a time. Beyond ``max_ranges`` the ranges grow instead, and each
+    is still fetched ``chunk_rows`` at a time. Schema and table names are used exactly as written.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     chunk_rows: int = CHUNK_ROWS
     max_ranges: int = 10_000
+    max_connections: int = 32
 
     @classmethod
     def from_settings(
@@ -80,7 +81,10 @@ class JdbcConnection:
         whole = self._select(spark, table)
         columns = _range_columns(whole.schema, key)
         starts = self._range_starts(spark, table, columns) if columns else []
-        return self._select(spark, table, key_ranges(columns, starts)) if starts else whole
+        if not starts:
+            return whole
+        ranges = key_ranges(columns, starts)
+        return self._select(spark, table, ranges).coalesce(self.max_connections)
 
     def declared_key(self, spark: SparkSession, source: Source) -> tuple[str, ...]:
         """The table's primary key in order, from the database's own metadata."""

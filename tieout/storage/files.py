@@ -16,7 +16,11 @@ def literal_path(path: str) -> str:
 
 
 class Location:
-    """A file or folder. It can be read and created, but not removed: see ``OwnedFolder``."""
+    """A file or folder. It can be read and created, but neither replaced nor removed.
+
+    Only the two kinds of folder that the library makes for itself can be removed, so a path from
+    an argument, a setting or the data never is.
+    """
 
     def __init__(self, spark: SparkSession, path: object):
         self.spark = spark
@@ -39,6 +43,7 @@ class Location:
         return sorted(status.getPath().getName() for status in found)
 
     def read_text(self) -> str:
+        """The content of this small UTF-8 file."""
         if not self.exists():
             raise FileNotFoundError(self.path)
         stream = self._file_system.open(self._hadoop_path)
@@ -78,8 +83,19 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+class UniqueFolder(Location):
+    """A new folder with a random name, which is therefore nobody else's."""
+
+    def __init__(self, parent: Location, purpose: str):
+        super().__init__(parent.spark, parent / f"{purpose}-{uuid.uuid4().hex}")
+
+    def remove(self) -> None:
+        """Remove the folder with all that was written into it."""
+        self._file_system.delete(self._hadoop_path, True)
+
+
 class OwnedFolder(Location):
-    """A working folder that the library makes for one run; the only thing it ever removes.
+    """A working folder that the library makes for one run, and finds again after a restart.
 
     Making it leaves a marker with the owner's name inside. A folder without that very marker
     was made by somebody else, and is neither used nor removed.

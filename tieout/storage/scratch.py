@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tieout.storage.files import Location, OwnedFolder
+from tieout.storage.files import Location, UniqueFolder
+
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> Location:
@@ -25,28 +29,24 @@ def scratch_root(spark: SparkSession) -> Location:
     return Location(spark, shared) / "tieout"
 
 
-def fresh_folder(spark: SparkSession, purpose: str) -> Location:
+def fresh_folder(spark: SparkSession, purpose: str) -> UniqueFolder:
     """A place in the shared folder that nothing has used yet."""
-    return scratch_root(spark) / f"{purpose}-{uuid.uuid4().hex}"
+    return UniqueFolder(scratch_root(spark), purpose)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, by writing them to the shared folder.
+class TemporaryTable:
+    """``rows`` computed once and written to the shared folder, which cuts their lineage.
 
-    Unlike ``checkpoint()``, a Parquet table can be read by column and tells Spark its true size.
+    Unlike ``checkpoint()``, a Parquet table can be read by column, tells Spark its true size, and
+    can be removed as soon as the next step has used it. As a context manager it gives the rows.
     """
-    return fresh_folder(rows.sparkSession, "rows").create_rows(rows)
-
-
-class TemporaryTable:
-    """Like ``materialize``, for rows that can be removed once the next step has used them."""
 
     def __init__(self, rows: DataFrame, spark: SparkSession | None = None):
-        name = f"step-{uuid.uuid4().hex}"
-        self._folder = OwnedFolder(scratch_root(spark or rows.sparkSession), name, name).claim()
-        self.rows = (self._folder / "rows").create_rows(rows)
+        self._folder = fresh_folder(spark or rows.sparkSession, "rows")
+        self.rows = self._folder.create_rows(rows)
 
     def remove(self) -> None:
+        """Remove the files. Frames that read them can no longer be run."""
         self._folder.remove()
 
     def __enter__(self) -> DataFrame:
@@ -54,3 +54,25 @@ class TemporaryTable:
 
     def __exit__(self, *_: object) -> None:
         self.remove()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """A ``TemporaryTable`` that a returned frame goes on reading.
+
+    It is removed at the end of the enclosing ``scratch_scope``, and kept if there is none.
+    """
+    table = TemporaryTable(rows)
+    if (scope := _SCOPE.get()) is not None:
+        scope.callback(table.remove)
+    return table.rows
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the intermediate tables that the block makes when it ends.
+
+    Results must be written or collected within the block.
+    """
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield

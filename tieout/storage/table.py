@@ -59,6 +59,7 @@ class StoredTable:
         return self
 
     def read(self) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned frame."""
         version = self._existing()
         schema = StructType.fromJson(version.schema)
         rows = self._scan(version.rows, schema)
