@@ -80,6 +80,13 @@ def test_the_page_escapes_all_text_and_loads_nothing(spark, tmp_path):
     assert_rows(report.read(name), [(1, 1, 2)])
 
 
+def test_the_page_says_what_was_not_compared(spark, tmp_path):
+    left, right = frame(spark, ACCOUNTS), frame(spark, "id int, name string")
+    comparison = compare(left, right, keyed("id", exclude=("name",), numeric_tolerance=0.5))
+    page = write_report(comparison, tmp_path).page.read_text()
+    assert "name (excluded), amount (left only)" in page and "<td>0.5</td>" in page
+
+
 def test_a_published_report_is_never_replaced(spark, tmp_path):
     same = compare(frame(spark, ACCOUNTS), frame(spark, ACCOUNTS), keyed("id"))
     page = write_report(same, tmp_path).page.read_text()

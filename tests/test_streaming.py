@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import assert_rows, frame
+from tests.support import assert_rows, final_plan, frame
 from tieout.jobs import preparation_sql, streams, streams_sql
 from tieout.storage.table import StoredTable
 from tieout.streaming.loads import RepeatedKeyWatch
-from tieout.streaming.monitor import Monitor, arriving_files
+from tieout.streaming.monitor import Monitor, arriving_files, without_nearby_copies
 from tieout.streaming.replication import ReplayAlerts
 
 STREAMED = {
@@ -131,3 +131,10 @@ def test_a_waiting_change_survives_a_stop_between_tables(
         monitor().catch_up(stream)
     found = monitor().catch_up(inbox(CHANGES, change(3, "right", 9, 5000)))
     assert_rows(found.select("change_id"), [(1,), (2,)])
+
+
+def test_a_row_that_is_resent_without_end_is_thinned_out_before_the_shuffle(spark):
+    rows = spark.range(60_000, numPartitions=2).selectExpr("if(id % 3 = 0, NULL, id) AS id")
+    thinned = without_nearby_copies(rows)
+    assert_rows(thinned.distinct(), rows.distinct().collect())
+    assert thinned.where("id IS NULL").count() <= 6 and "Exchange" not in final_plan(thinned)

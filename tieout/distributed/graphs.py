@@ -37,9 +37,11 @@ def find_roots(links: DataFrame) -> DataFrame:
         newly_settled, still_open = latest.agg(F.count_if(settled), F.count_if(~settled)).first()
         if not newly_settled or not still_open:
             break
+        # Most nodes are roots. They are left out of the join, and known by not being found.
+        beneath_roots = everyone.where(F.col("depth") > 0).drop("parent")
         jumped = lookup(
             latest.where(~settled),
-            everyone.drop("parent").toDF("ancestor", "beyond", "further", "arrived"),
+            beneath_roots.toDF("ancestor", "beyond", "further", "arrived"),
             ["ancestor"],
             spread_by=["node"],
             row_count=still_open,
@@ -47,9 +49,9 @@ def find_roots(links: DataFrame) -> DataFrame:
         ).select(
             "node",
             "parent",
-            F.col("beyond").alias("ancestor"),
-            (F.col("depth") + F.col("further")).alias("depth"),
-            F.col("arrived").alias("settled"),
+            F.coalesce("beyond", "ancestor").alias("ancestor"),
+            (F.col("depth") + F.zeroifnull("further")).alias("depth"),
+            F.coalesce("arrived", F.lit(True)).alias("settled"),
         )
         settled_before.append(latest.where(settled))
         passes.append(TemporaryTable(jumped))

@@ -6,7 +6,7 @@ group, or the whole table, is spread over the cluster.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from math import ceil
 from typing import NamedTuple
 
@@ -15,15 +15,22 @@ from pyspark.sql import functions as F
 
 from tieout.distributed.joins import SALT, salted
 from tieout.frames import join_on
-from tieout.functions.columns import named
+from tieout.functions.columns import named, record
 from tieout.session import shuffle_width
 from tieout.storage.scratch import materialize
 
 # The most rows of one group that ``first_rows`` brings together in one task.
 SHORTLIST_ROWS = 1_000_000
-
+# How many sampled rows decide where ``lowest_rows`` cuts a table.
 _SAMPLED_BELOW_CUT = 200
-_SLICE = "_tieout_slice"
+
+_SLICE, _HERE = "_tieout_slice", "_tieout_here"
+_EARLIER, _LATER = "_tieout_earlier", "_tieout_later"
+
+# Window frames.
+_BEFORE = (Window.unboundedPreceding, -1)
+_AFTER = (1, Window.unboundedFollowing)
+_WHOLE = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 class Measure(NamedTuple):
@@ -66,30 +73,37 @@ def running(
     ranged = rows.repartitionByRange(*grouping, *order)
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()))
 
-    first, last = Window.unboundedPreceding, Window.unboundedFollowing
     within = Window.partitionBy(_SLICE, *grouping).orderBy(*order)
+    results = {}
+    for name, (value, fold, merge) in measures.items():
+        earlier, later = F.col(_EARLIER)[name], F.col(_LATER)[name]
+        before, whole = (fold(value).over(within.rowsBetween(*span)) for span in (_BEFORE, _WHOLE))
+        results[f"{name}_before"] = merge(earlier, before)
+        results[f"{name}_total"] = merge(earlier, whole, later)
+    carries = F.broadcast(_carries(sliced, group, measures))
+    joined = join_on(sliced, carries, [_SLICE, *group], "left")
+    return joined.withColumns(results).drop(_SLICE, _EARLIER, _LATER)
+
+
+def _carries(sliced: DataFrame, group: Sequence[str], measures: Mapping[str, Measure]) -> DataFrame:
+    """For each slice's first and last group: its measures over the earlier and the later slices."""
+    grouping = [named(name) for name in group]
+    if group:
+        whole_group = F.struct(*grouping)
+        ends = F.array(F.min(whole_group), F.max(whole_group)).alias("ends")
+        at_ends = sliced.groupBy(_SLICE).agg(ends).select(_SLICE, F.inline("ends"))
+        sliced = join_on(sliced, F.broadcast(at_ends), [_SLICE, *group], "left_semi")
+    folds = record(**{name: fold(value) for name, (value, fold, _) in measures.items()})
+    per_slice = sliced.groupBy(_SLICE, *grouping).agg(folds.alias(_HERE))
+
     # One row per slice. Without groups, a constant spares the log a warning about large windows.
     across = Window.partitionBy(*grouping or [F.col(_SLICE).isNull()]).orderBy(_SLICE)
-    folds, carried, results = [], {}, {}
-    for name, (value, fold, merge) in measures.items():
-        here, earlier, later = (f"_tieout_{name}_{part}" for part in ("here", "earlier", "later"))
-        folds.append(fold(value).alias(here))
-        carried[earlier] = fold(F.col(here)).over(across.rowsBetween(first, -1))
-        carried[later] = fold(F.col(here)).over(across.rowsBetween(1, last))
-        before, whole = (fold(value).over(within.rowsBetween(first, end)) for end in (-1, last))
-        results[f"{name}_before"] = merge(F.col(earlier), before)
-        results[f"{name}_total"] = merge(F.col(earlier), whole, F.col(later))
-
-    slices = F.count("*").over(across.rowsBetween(first, last))
-    crossing = (
-        sliced.groupBy(_SLICE, *grouping)
-        .agg(*folds)
-        .withColumns({**carried, "_tieout_crosses": slices > 1})
-        .where("_tieout_crosses")
-        .select(_SLICE, *grouping, *carried)
-    )
-    joined = join_on(sliced, F.broadcast(crossing), [_SLICE, *group], "left")
-    return joined.withColumns(results).drop(_SLICE, *carried)
+    carried = []
+    for label, span in ((_EARLIER, _BEFORE), (_LATER, _AFTER)):
+        window = across.rowsBetween(*span)
+        parts = {name: m.fold(F.col(_HERE)[name]).over(window) for name, m in measures.items()}
+        carried.append(record(**parts).alias(label))
+    return per_slice.select(_SLICE, *grouping, *carried)
 
 
 def numbered(
@@ -124,19 +138,18 @@ def first_rows(
     if not _shortlist_fits(rows, limit):
         return numbered(rows, group, order, place, size).where(named(place) <= limit)
     grouping = [named(name) for name in group]
-    whole = (Window.unboundedPreceding, Window.unboundedFollowing)
     part = Window.partitionBy(*grouping, SALT).orderBy(*order)
     shortlist = (
         salted(rows, order)
         .withColumns(
-            {place: F.row_number().over(part), size: F.count("*").over(part.rowsBetween(*whole))}
+            {place: F.row_number().over(part), size: F.count("*").over(part.rowsBetween(*_WHOLE))}
         )
         .where(named(place) <= limit)
     )
     together = Window.partitionBy(*grouping).orderBy(*order)
     part_sizes = F.sum(F.when(named(place) == 1, named(size)))
     return (
-        shortlist.withColumn(size, part_sizes.over(together.rowsBetween(*whole)))
+        shortlist.withColumn(size, part_sizes.over(together.rowsBetween(*_WHOLE)))
         .withColumn(place, F.row_number().over(together).cast("bigint"))
         .where(named(place) <= limit)
         .drop(SALT)

@@ -23,6 +23,7 @@ from tieout.operators.comparison import Comparison
 from tieout.operators.pairing import compare
 from tieout.plans.definition import SIDES, ComparisonDefinition, Rules, Source
 from tieout.plans.registry import Registry
+from tieout.session import in_parallel
 from tieout.sources.catalog import Catalog, SnapshotConnection
 from tieout.sources.dictionary import Dictionary
 from tieout.sources.extract import RecordFormat
@@ -79,7 +80,8 @@ class BackOffice:
 
     def sides(self, definition: ComparisonDefinition) -> list[DataFrame]:
         """The left and right table of ``CRM``, ``LINES`` or ``LEDGER``."""
-        return [self.table(f"{definition.left.table.lower()}_{side}") for side in SIDES]
+        names = [f"{definition.left.table.lower()}_{side}" for side in SIDES]
+        return in_parallel(self.spark, self.table, names)
 
     def compare(self, definition: ComparisonDefinition) -> Comparison:
         """Compare ``CRM`` or ``LINES``, whose keys both databases enforce."""
@@ -93,7 +95,8 @@ class BackOffice:
         return Registry(self.table("comparison_registry"))
 
     def dictionary(self) -> Dictionary:
-        return Dictionary(self.table("dict_constraints"), self.table("dict_cons_columns"))
+        names = ["dict_constraints", "dict_cons_columns"]
+        return Dictionary(*in_parallel(self.spark, self.table, names))
 
     def catalog(self) -> Catalog:
         """Both databases as registry entries name them. The snapshots' columns are lower-case."""

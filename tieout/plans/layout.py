@@ -89,6 +89,10 @@ class Layout:
             raise NotCompared(f"neither side has a column {name!r}")
         return self._columns[name]
 
+    def skipped(self) -> list[ColumnPair]:
+        """The columns that are neither in the key nor compared."""
+        return [pair for pair in self._columns.values() if pair.role not in ("key", "compared")]
+
     def value_names(self, side: str) -> list[str]:
         """All columns of one side that are not in the key, in its own order."""
         return [name for name in self.names[side] if name not in self.key]

@@ -85,7 +85,7 @@ class Registry:
         return self._parsed().select("comparison_name", fault)
 
     def _parsed(self) -> DataFrame:
-        """Spark has no YAML reader, so this is the one step that runs in Python workers."""
+        """Spark has no YAML reader, so the entries are parsed in Python workers."""
         schema = StructType.fromDDL(_PARSED)
         arrow_schema = to_arrow_schema(schema)
 

@@ -31,6 +31,8 @@ def start_session(
     conf = SparkConf().setAppName(app_name)
     # Recording the Python call site of every expression makes wide comparisons slow to plan.
     conf.setIfMissing("spark.python.sql.dataFrameDebugging.enabled", "false")
+    # Reports and stream batches repeat more generated classes than the default cache holds.
+    conf.setIfMissing("spark.sql.codegen.cache.maxEntries", "1000")
     conf.setAll(list((settings or {}).items()))
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
     for name, value in TUNING.items():

@@ -14,9 +14,9 @@ from tieout.operators.pairing import compare
 from tieout.operators.status import DIFFERENT, RIGHT_ONLY
 from tieout.plans.definition import ComparisonDefinition
 from tieout.session import in_parallel
-from tieout.sources.extract import RecordFormat, delivered_once, is_record
+from tieout.sources.extract import LINE, RecordFormat, delivered_once, is_record
 from tieout.storage.table import StoredTable
-from tieout.streaming.monitor import Monitor
+from tieout.streaming.monitor import Monitor, without_nearby_copies
 
 
 class ChunkStager(Monitor):
@@ -34,7 +34,8 @@ class ChunkStager(Monitor):
         self.receipts = self.table("receipts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        parsed = self.form.parse(delivered_once(stream))
+        lines = without_nearby_copies(stream.select(*LINE, "record_text"))
+        parsed = self.form.parse(delivered_once(lines))
         for table, rows in self._split(parsed).items():
             table.create(rows.schema)
         return parsed

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -36,6 +37,21 @@ def arriving_files(
     return reader.option("maxFileAge", "36500d").parquet(pattern)
 
 
+def without_nearby_copies(stream: DataFrame) -> DataFrame:
+    """Drop the copies of a row that lie within the same Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` combines nothing before it shuffles. Without this step, all
+    copies of a row that a stuck sender repeats would meet in one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema.toNullable())
+
+
 class Monitor(ABC):
     """A check that runs on a stream and keeps its findings in tables beneath ``folder``.
 

@@ -16,7 +16,7 @@ from tieout.operators.status import ABSENT
 from tieout.plans.definition import SIDES
 from tieout.session import together
 from tieout.storage.scratch import TemporaryTable
-from tieout.streaming.monitor import Monitor
+from tieout.streaming.monitor import Monitor, without_nearby_copies
 
 
 class StatusTracker(Monitor):
@@ -61,6 +61,7 @@ class HourlyBalance(Monitor):
         hours = (
             stream.where(F.col("side").isin(*SIDES))
             .select("change_id", "changed_at", "op", "side")
+            .transform(without_nearby_copies)
             .dropDuplicates(["change_id"])
             .groupBy(start_of_hour(F.col("changed_at")).alias("hour_start"), "op")
             .agg(*[F.count_if(F.col("side") == side).alias(f"{side}_changes") for side in SIDES])
