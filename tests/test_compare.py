@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, keyed
-from tieout import compare, compare_despite_repeats
+from tieout import compare, compare_despite_repeats, compare_screened
 from tieout.errors import DuplicateKeys, KeyMissing, NoKey, NotCompared, TypeMismatch
 from tieout.jobs.backoffice import LEDGER, BackOffice
 from tieout.jobs.evidence import numeric_column_differences
@@ -127,6 +127,21 @@ def test_any_column_name_works(spark, pair):
     assert result.left_only().columns == left.columns
 
 
+@pytest.mark.parametrize("pair", [compare, compare_screened])
+def test_collated_text_and_variants_follow_the_rules(spark, pair):
+    left, right = (
+        frame(spark, "id int, name string, details string", *rows).selectExpr(
+            "id", "name COLLATE UTF8_LCASE AS name", "parse_json(details) AS details"
+        )
+        for rows in (
+            [(1, "a", '{"x": 1, "y": 2}'), (2, "a", "[1]"), (3, "a", None)],
+            [(1, "a ", '{"y": 2, "x": 1}'), (2, "A", "[1]"), (3, "a", "null")],
+        )
+    )
+    cells = pair(left, right, keyed("id")).changed_cells(with_values=False)
+    assert_rows(cells, [(2, "name"), (3, "details")])
+
+
 def test_a_table_of_many_columns(spark):
     left = spark.range(3).selectExpr("id", *[f"id + {n} AS c{n}" for n in range(400)])
     result = compare(left, left.withColumn("c399", F.lit(399).cast("bigint")), keyed("id"))

@@ -127,3 +127,8 @@ def test_checksums_notice_values_that_only_changed_places(spark):
         disagreeing_ranges(left, right, keyed("id"), [4, 6])
     with pytest.raises(ValueError, match="tolerance"):
         disagreeing_ranges(left, right, keyed("id", numeric_tolerance=1), [4])
+
+
+def test_checksums_take_keys_as_stored(spark):
+    left, right = (frame(spark, "id int, code string", (1, code)) for code in ("a", "a "))
+    assert_rows(disagreeing_ranges(left, right, keyed("id", "code"), [4]), [(4, 0, 1, 1)])

@@ -93,6 +93,23 @@ def test_a_file_without_comparisons_is_refused(spark, tmp_path):
         Registry.from_file(spark, str(tmp_path / "registry.yaml"))
 
 
+def test_a_file_keeps_names_as_written_and_faults_within_their_entry(spark, tmp_path):
+    path = tmp_path / "registry.yaml"
+    path.write_text("""
+        source: &source {connection: a, schema: S, table: T}
+        comparisons:
+          007: &shared {left: *source, right: *source, description: '5'}
+          off: {<<: *shared, primary_key: [ID]}
+          draft: {<<: *shared, description: 2025-02-30}""")
+    registry = Registry.from_file(spark, str(path))
+    assert registry.load("007").description == "5" and registry.load("off").primary_key == ("ID",)
+    assert_rows(registry.faults().drop("message"), [("draft", "entry")])
+
+    path.write_text("comparisons: {a: {}, a: {}}")
+    with pytest.raises(InvalidDefinition, match="'a' 2 times"):
+        Registry.from_file(spark, str(path))
+
+
 def test_typed_rows_accept_any_spelling_of_a_number(spark):
     entry = SOURCES + f"rules: {{numeric_tolerance: {10**20}}}\nreport: {{detail_row_limit: 5.0}}"
     registry = Registry(frame(spark, "comparison_name string, entry_yaml string", ("n", entry)))

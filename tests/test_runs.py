@@ -230,6 +230,7 @@ def test_the_command_line(spark, small, tmp_path, capsys):
     _, (folders,) = command("export", tmp_path / "out/crm/first_run", *export)
     assert folders.keys() == result["paths"]["sheets"].keys()
     assert command("export", tmp_path / "out/crm/no_run", *export) == (2, [])
+    assert command("validate", "--registry", tmp_path / "no_file") == (2, [])
     status, overview = command("run-all", *options)
     assert status == 2 and [row["outcome"] for row in overview] == ["compared", "invalid"]
     status, faults = command("validate", "--registry", tmp_path / "registry")

@@ -9,7 +9,7 @@ from tests.support import assert_rows, frame
 from tieout.session import in_parallel
 from tieout.storage.files import Location, OwnedFolder
 from tieout.storage.scratch import TemporaryTable, materialize, scratch_root, scratch_scope
-from tieout.storage.table import MAX_CHANGE_FOLDERS, StoredTable
+from tieout.storage.table import FOLDED_AT_ONCE, StoredTable
 
 ROWS = "id int, value string"
 
@@ -43,9 +43,9 @@ def test_a_replayed_batch_is_stored_once(spark, tmp_path):
 def test_many_merges_are_folded_and_can_be_compacted(spark, tmp_path):
     table = StoredTable(spark, tmp_path, ["id"]).replace(frame(spark, ROWS, (7, "a"), (8, "b")))
     table.merge(frame(spark, ROWS, (7, None)), delete=F.lit(True))
-    for step in range(MAX_CHANGE_FOLDERS + 2):
+    for step in range(FOLDED_AT_ONCE + 2):
         table.merge(frame(spark, ROWS, (step % 2, str(step))))
-    expected = [(8, "b"), (0, str(MAX_CHANGE_FOLDERS)), (1, str(MAX_CHANGE_FOLDERS + 1))]
+    expected = [(8, "b"), (0, str(FOLDED_AT_ONCE)), (1, str(FOLDED_AT_ONCE + 1))]
     assert_rows(table.read(), expected)
     assert len(table.current_folders()) == 5
     (folder,) = table.compact().current_folders()
@@ -53,6 +53,14 @@ def test_many_merges_are_folded_and_can_be_compacted(spark, tmp_path):
     assert table.superseded_folders() and folder not in table.superseded_folders()
 
 
+def test_folded_folders_are_folded_again(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tieout.storage.table.FOLDED_AT_ONCE", 2)
+    table = StoredTable(spark, tmp_path).replace(frame(spark, ROWS, (0, "a")))
+    counts = [len(table.append(frame(spark, ROWS, (n, "a"))).current_folders()) for n in range(5)]
+    assert counts == [2, 2, 3, 2, 3]
+    assert_rows(table.read(), [(n, "a") for n in (0, *range(5))])
+
+
 def test_a_table_must_exist_to_be_read_and_have_a_key_to_be_merged(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, tmp_path).read()

@@ -35,17 +35,18 @@ def sketch_table(rows: DataFrame, definition: ComparisonDefinition) -> DataFrame
     if definition.rules.numeric_tolerance is not None:
         raise ValueError("sketches cannot honour a numeric tolerance")
     key = definition.primary_key
-    covered = [*key, *sorted(set(rows.columns) - {*key, *definition.exclude_columns})]
+    values = sorted(set(rows.columns) - {*key, *definition.exclude_columns})
+    covered = ", ".join(rows.schema[name].simpleString() for name in (*key, *values))
     hashed = with_plain_nulls(rows).select(
         row_fingerprint(rows.schema, key).alias("keys"),
-        row_fingerprint(rows.schema, covered, definition.rules).alias("contents"),
+        row_fingerprint(rows.schema, key, values, definition.rules).alias("contents"),
     )
     partial = _in_merge_groups(hashed).agg(
         F.count("*").alias("total"),
         *[F.theta_sketch_agg(name, THETA_BITS).alias(name) for name in hashed.columns],
     )
     return partial.agg(
-        F.lit(", ".join(rows.schema[name].simpleString() for name in covered)).alias("columns"),
+        F.lit(covered).alias("columns"),
         F.coalesce(F.sum("total"), F.lit(0)).alias("total"),
         *[F.theta_union_agg(name, THETA_BITS).alias(name) for name in hashed.columns],
     )
@@ -89,7 +90,7 @@ def estimate_distinct(left: DataFrame, right: DataFrame) -> DataFrame:
     shared = [field for field in left.schema if field.name in right.columns]
     hashes, sketches = [], []
     for place, field in enumerate(shared):
-        slot, hashed = f"c{place}", row_fingerprint(left.schema, [field.name])
+        slot, hashed = f"c{place}", row_fingerprint(left.schema, values=[field.name])
         hashes.append(F.when(named(field.name).isNotNull(), hashed).alias(slot))
         nulls, sketch = F.count_if(F.isnull(slot)), F.hll_sketch_agg(slot, HLL_BITS)
         sketches.append(record(column_name=field.name, nulls=nulls, sketch=sketch))

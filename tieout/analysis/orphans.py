@@ -12,19 +12,19 @@ from tieout.operators.keys import on_side, stacked
 from tieout.plans.definition import SIDES
 
 
-def orphans(
-    children: Sequence[DataFrame], parents: Sequence[DataFrame], reference: Sequence[str]
+def count_orphans(
+    children: Sequence[DataFrame], parents: Sequence[DataFrame], foreign_key: Sequence[str]
 ) -> DataFrame:
-    """The values of the ``reference`` columns that child rows name, but their side's parents lack.
+    """The values of a ``foreign_key`` that child rows name, but their side's parents lack.
 
     ``children`` and ``parents`` are each a left and a right table. ``left_orphans`` and
     ``right_orphans`` count the child rows, and ``broken_on`` is left, right or both. As in a
-    foreign key, a reference that holds a null names nothing.
+    database, a foreign key that holds a null names nothing.
 
     The children are counted before they meet their parents, so a parent with most of the rows
     costs no more than any other.
     """
-    columns = [named(name) for name in reference]
+    columns = [named(name) for name in foreign_key]
     is_child = F.col("_tieout_is_child")
     everything = stacked(*children, [*columns, F.lit(True).alias("_tieout_is_child")]).union(
         stacked(*parents, [*columns, F.lit(False)])

@@ -66,12 +66,12 @@ def difference_patterns(comparison: Comparison, example: str = "example_key") ->
     key = comparison.key
     patterns = materialize(
         comparison.paired()
-        .where(comparison.status == DIFFERENT)
         .groupBy(comparison.changed_names().alias("pattern"))
         .agg(
-            F.count("*").alias("pair_count"),
+            F.count_if(comparison.status == DIFFERENT).alias("pair_count"),
             F.min(key[0] if len(key) == 1 else F.struct(*key)).alias(example),
         )
+        .where(F.col("pair_count") > 0)
     )
     share = F.col("pair_count") / patterns.select(F.sum("pair_count")).scalar()
     return patterns.select("pattern", "pair_count", share.alias("share"), example)

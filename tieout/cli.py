@@ -10,6 +10,7 @@ import argparse
 import inspect
 import json
 import sys
+import traceback
 from collections.abc import Sequence
 from functools import partial
 
@@ -41,6 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (Refusal, UnknownComparison) as refusal:
         print(f"refused: {refusal.args[0]}", file=sys.stderr)
         return REFUSED
+    except Exception:
+        # Python's own exit status for this would be that of differences found.
+        traceback.print_exc()
+        return REFUSED
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -14,6 +14,7 @@ from tieout.functions.columns import any_of, named
 from tieout.functions.values import values_differ
 from tieout.operators.status import ABSENT, EXCEPTIONS, STATUSES, match_rate
 from tieout.plans.definition import SIDES, Rules
+from tieout.storage.scratch import scratch_scope
 from tieout.storage.table import StoredTable
 
 
@@ -23,6 +24,8 @@ def status_steps(source: ReplicatedTable, feed: DataFrame, moment: Column) -> Da
     ``moment`` is ``changed_at`` or a period made from it; all changes of one moment apply together.
     The key's starting rows are a first step, from absent, whose moment is null.
     """
+    # A version is compared at many steps, so the text rules are applied to it once, beforehand.
+    feed, source = source.normalize(feed), source.normalized()
     changes = source.newest(feed, moment.alias("moment"))
     steps = running(
         changes.unionByName(source.start(source.changed_keys(feed)), allowMissingColumns=True),
@@ -95,10 +98,11 @@ def backfill(
 
     Each day replaces its own row and no other. Returns the whole history.
     """
-    results = daily_results(source, feed)
-    if days is not None:
-        results = results.where(F.col("run_day").isin(*days))
-    return StoredTable(feed.sparkSession, folder, ["run_day"]).merge(results).read()
+    with scratch_scope():
+        results = daily_results(source, feed)
+        if days is not None:
+            results = results.where(F.col("run_day").isin(*days))
+        return StoredTable(feed.sparkSession, folder, ["run_day"]).merge(results).read()
 
 
 def first_replays(

@@ -11,13 +11,13 @@ times and before the shuffle, however many changes one key has.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import any_of, named, record
-from tieout.functions.values import values_differ
+from tieout.functions.values import canonical, values_differ
 from tieout.operators.status import classify
 from tieout.plans.definition import SIDES, Rules
 from tieout.sources.staging import with_plain_nulls
@@ -45,6 +45,16 @@ class ReplicatedTable:
     def value_columns(self) -> list[Column]:
         return [named(name) for name in self.values]
 
+    def normalize(self, rows: DataFrame) -> DataFrame:
+        """Rows of a side or of the feed, with the text rules applied to their values."""
+        types = {name: rows.schema[name].dataType for name in self.values}
+        return rows.withColumns({n: canonical(named(n), t, self.rules) for n, t in types.items()})
+
+    def normalized(self) -> ReplicatedTable:
+        """The table with the text rules applied to both sides, for a feed that had them too."""
+        left, right = self.normalize(self.left), self.normalize(self.right)
+        return replace(self, left=left, right=right, rules=self.rules.for_numbers_only())
+
     def start(self, keys: DataFrame | None = None) -> DataFrame:
         """Each key, or each of the given ``keys``, with its starting version on both sides."""
         before_any_change = record(

@@ -38,9 +38,11 @@ def null_if_nan(number: Column) -> Column:
 def canonical(value: Column, data_type: T.DataType, rules: Rules) -> Column:
     """The form in which values that the text rules treat alike are equal."""
     if isinstance(data_type, T.StringType):
+        # A column's own collation could hide differences that the rules ask for.
+        value = value if data_type.isUTF8BinaryCollation() else F.collate(value, "UTF8_BINARY")
         value = strip_spaces(value) if rules.trim_strings else value
         return value if rules.case_sensitive else fold_case(value)
-    return _without_maps(value, data_type)
+    return _comparable(value, data_type)
 
 
 def values_differ(left: Column, right: Column, data_type: T.DataType, rules: Rules) -> Column:
@@ -57,10 +59,13 @@ def values_differ(left: Column, right: Column, data_type: T.DataType, rules: Rul
     if tolerance and isinstance(data_type, T.NumericType):
         near = _exactly_within(left, right, data_type, Decimal(str(tolerance)))
         return ~(left.eqNullSafe(right) | near.eqNullSafe(True))
-    alike = canonical(left, data_type, rules).eqNullSafe(canonical(right, data_type, rules))
-    if isinstance(data_type, T.StringType):
-        return ~(left.eqNullSafe(right) | alike)
-    return ~alike
+
+    def alike(under: Rules) -> Column:
+        return canonical(left, data_type, under).eqNullSafe(canonical(right, data_type, under))
+
+    if isinstance(data_type, T.StringType) and rules != rules.for_numbers_only():
+        return ~(alike(AS_STORED) | alike(rules))
+    return ~alike(rules)
 
 
 def fingerprint(values: Iterable[tuple[Column, T.DataType]], seed: int = 0) -> Column:
@@ -78,12 +83,19 @@ def fingerprint(values: Iterable[tuple[Column, T.DataType]], seed: int = 0) -> C
 
 
 def row_fingerprint(
-    schema: T.StructType, names: Iterable[str], rules: Rules = AS_STORED, seed: int = 0
+    schema: T.StructType,
+    key: Iterable[str] = (),
+    values: Iterable[str] = (),
+    rules: Rules = AS_STORED,
+    seed: int = 0,
 ) -> Column:
-    """The ``fingerprint`` of the named columns, equal for rows that the text rules treat alike."""
-    types = {name: schema[name].dataType for name in names}
-    values = [(canonical(named(name), kind, rules), kind) for name, kind in types.items()]
-    return fingerprint(values, seed)
+    """The ``fingerprint`` of a row's ``key`` as stored, and its ``values`` under the text rules."""
+    parts = []
+    for names, under in ((key, AS_STORED), (values, rules)):
+        for name in names:
+            data_type = schema[name].dataType
+            parts.append((canonical(named(name), data_type, under), data_type))
+    return fingerprint(parts, seed)
 
 
 def as_text(value: Column, data_type: T.DataType) -> Column:
@@ -142,14 +154,16 @@ def _exactly_within(
     return F.abs(gap) <= F.lit(bound)
 
 
-def _without_maps(value: Column, data_type: T.DataType) -> Column:
-    """Replace maps, which Spark cannot compare, by their sorted entries at any depth."""
-    if "map<" not in data_type.simpleString():
+def _comparable(value: Column, data_type: T.DataType) -> Column:
+    """Replace what Spark cannot compare, at any depth: maps by sorted entries, variants by JSON."""
+    if not any(name in data_type.simpleString() for name in ("map<", "variant")):
         return value
+    if isinstance(data_type, T.VariantType):
+        return F.to_json(value)
     if isinstance(data_type, T.MapType):
-        plain = F.transform_values(value, lambda _, item: _without_maps(item, data_type.valueType))
+        plain = F.transform_values(value, lambda _, item: _comparable(item, data_type.valueType))
         return F.sort_array(F.map_entries(plain))
     if isinstance(data_type, T.ArrayType):
-        return F.transform(value, lambda item: _without_maps(item, data_type.elementType))
-    fields = [_without_maps(value[f.name], f.dataType).alias(f.name) for f in data_type.fields]
+        return F.transform(value, lambda item: _comparable(item, data_type.elementType))
+    fields = [_comparable(value[f.name], f.dataType).alias(f.name) for f in data_type.fields]
     return F.when(value.isNotNull(), F.struct(*fields))

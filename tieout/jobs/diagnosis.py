@@ -13,7 +13,7 @@ from tieout.analysis.one_sided import (
     one_sided_runs,
     trace_missing_rows,
 )
-from tieout.analysis.references import orphans
+from tieout.analysis.orphans import count_orphans
 from tieout.analysis.tuning import difference_patterns
 from tieout.jobs.backoffice import CRM, EXTRACT, LINES, BackOffice
 from tieout.operators.alignment import odd_one_out
@@ -123,14 +123,14 @@ def missing_lines_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     return traced.select(*LINES.primary_key, "customer_id", cause.alias("cause"))
 
 
-def broken_references(spark: SparkSession, data_dir: str) -> DataFrame:
+def orphaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that order lines name although their own side's master lacks them.
 
     One row per customer id, with the orphaned lines on each side. Where ``broken_on`` is right,
     copying broke the reference; where it is both, the fault lies in the live system.
     """
     office = BackOffice(spark, data_dir)
-    return orphans(office.sides(LINES), office.sides(CRM), CRM.primary_key)
+    return count_orphans(office.sides(LINES), office.sides(CRM), CRM.primary_key)
 
 
 def hierarchy_root_differences(spark: SparkSession, data_dir: str) -> DataFrame:

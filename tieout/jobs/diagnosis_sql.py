@@ -113,7 +113,7 @@ MISSING_LINES_BY_PARENT = """
         ELSE 'customer_unknown' END AS cause
     FROM lines_left ANTI JOIN lines_right USING (order_id, line_number)"""
 
-BROKEN_REFERENCES = """
+ORPHANED_LINES = """
     WITH orphans AS (
         SELECT 'left' AS side, customer_id FROM lines_left ANTI JOIN crm_left USING (customer_id)
         UNION ALL

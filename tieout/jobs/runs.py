@@ -11,6 +11,7 @@ from tieout.jobs.backoffice import CRM, DEFAULT_RUN_ID, EXTRACT, BackOffice, out
 from tieout.operators.pairing import compare_despite_repeats
 from tieout.operators.repeats import ambiguous_rows
 from tieout.plans.definition import ComparisonDefinition
+from tieout.plans.registry import Registry
 from tieout.runs.dispatch import dispatch
 from tieout.runs.folders import run_folder
 from tieout.runs.overview import COMPARED, run_registry
@@ -104,17 +105,23 @@ def run_unsafe_key_comparison(
 
 
 def run_whole_registry(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = DEFAULT_RUN_ID
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    run_id: str = DEFAULT_RUN_ID,
+    registry_file: str | None = None,
 ) -> DataFrame:
     """Run every registry entry, and give one overview of results and refusals.
 
     One row per entry: its ``outcome`` and, if it was compared, its status counts and ``state``.
-    Each entry publishes its own report, and none stops another. Many entries share the same
-    unchanging snapshots, so these are not copied for each of them.
+    Each entry publishes its own report, and none stops another. A YAML ``registry_file`` takes the
+    place of the registry table. Many entries share the same unchanging snapshots, so these are not
+    copied for each of them.
     """
     office = BackOffice(spark, data_dir)
     settings = RunSettings(office.catalog(), output_folder(spark, output_dir), stage_sources=False)
-    return run_registry(office.registry(), run_id, settings).drop("message")
+    registry = Registry.from_file(spark, registry_file) if registry_file else office.registry()
+    return run_registry(registry, run_id, settings).drop("message")
 
 
 def run_request_dispatch(

@@ -17,12 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tieout.distributed.ordering import first_rows
-from tieout.functions.columns import named, record
+from tieout.functions.columns import count_of, named, record
 from tieout.functions.values import TIMESTAMPS
 
 CATEGORY, SIZE, DATE = "category", "size", "date"
 # How many decimal places an amount, or the seconds of a time, need. Copies tend to cut both.
 DECIMALS, SECOND_DECIMALS = "decimals", "decimals in the seconds"
+# Values that need more decimal places than this count as needing this many.
+MOST_DECIMALS = 6
 NULL_LEVEL = 0
 _EPOCH = date(1970, 1, 1)
 
@@ -52,8 +54,8 @@ class Feature:
             return F.unix_date(value.cast("date")).cast("double")
         if self.kind in (DECIMALS, SECOND_DECIMALS):
             number = value if self.kind == DECIMALS else F.date_part(F.lit("SECOND"), value)
-            fraction = F.substring_index(number.cast("string"), ".", -1)
-            return F.length(F.rtrim(fraction, F.lit("0"))).cast("double")
+            too_few = (F.round(number, places) != number for places in range(MOST_DECIMALS))
+            return count_of(too_few).cast("double")
         number = value.cast("double")
         return F.when(F.abs(number) < inf, number + 0.0)
 

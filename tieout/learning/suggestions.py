@@ -30,8 +30,12 @@ FAULT_WEIGHT = 10
 REWRITTEN_SHARE = 0.25
 REWRITTEN_FACTOR = 5
 
+# The kinds of difference.
 _PADDING, _CASE, _PADDING_AND_CASE = "padding", "case", "padding and case"
-_GAP, _OTHER, _SIZE, _PAIR = "gap", "other", "size", "pair"
+_TEXT, _GAP, _OTHER = "text", "gap", "other"
+# Counted beside the differences: the size of every number, and the pairs themselves.
+_SIZE, _PAIR = "size", "pair"
+_CELL = "struct<column: string, kind: string, number: double, left: string, right: string>"
 
 
 class Suggestion(NamedTuple):
@@ -99,32 +103,49 @@ def suggest_rules(comparison: Comparison) -> Advice:
 
 def _observe(comparison: Comparison) -> list[_Observed]:
     """At most a row per column, kind and power of ten, however large the tables are."""
-
-    def cell(column: str | None, kind: object, number: Column | None = None) -> Column:
-        decade = F.lit(None) if number is None else F.ceil(F.log10(number))
-        return record(column=F.lit(column).cast("string"), kind=kind, decade=decade.cast("int"))
-
-    cells = [cell(None, _PAIR)]
+    cells = [_cell(None, _PAIR)]
     for name in comparison.layout.compared:
-        values = (comparison.left(name), comparison.right(name), comparison.layout[name].data_type)
-        left, right, data_type = values
-        found = cell(name, _OTHER)
+        left, right = comparison.left(name), comparison.right(name)
+        data_type = comparison.layout[name].data_type
+        found = _cell(name, _OTHER)
         if isinstance(data_type, T.StringType):
-            kind = (
-                F.when(~values_differ(*values, Rules()), _PADDING)
-                .when(~values_differ(*values, replace(AS_STORED, case_sensitive=False)), _CASE)
-                .when(~values_differ(*values, Rules(case_sensitive=False)), _PADDING_AND_CASE)
-            )
-            found = cell(name, kind.otherwise(_OTHER))
+            found = _cell(name, _TEXT, left=left, right=right)
         elif isinstance(data_type, T.FractionalType) and getattr(data_type, "scale", 1):
             gap, size = (F.abs(n).cast("double") for n in (F.try_subtract(left, right), left))
-            found = F.when((gap > 0) & (gap < inf), cell(name, _GAP, gap)).otherwise(found)
-            cells.append(F.when((size > 0) & (size < inf), cell(name, _SIZE, size)))
-        cells.append(F.when(values_differ(*values, AS_STORED), found))
-    counts = unpivot(comparison.paired(), cells).groupBy("column", "kind", "decade").count()
+            found = _cell(name, _GAP, number=gap)
+            cells.append(F.when((size > 0) & (size < inf), _cell(name, _SIZE, number=size)))
+        cells.append(F.when(values_differ(left, right, data_type, AS_STORED), found))
+
+    kind, number = F.col("kind"), F.col("number")
+    decade = F.when((number > 0) & (number < inf), F.ceil(F.log10(number)))
+    exact_kind = (
+        F.when(kind == _TEXT, _text_kind(F.col("left"), F.col("right")))
+        .when((kind == _GAP) & decade.isNull(), _OTHER)
+        .otherwise(kind)
+    )
+    counts = unpivot(comparison.paired(), cells).groupBy("column", exact_kind, decade).count()
     return [_Observed(*row) for row in counts.collect()]
 
 
+def _cell(column: str | None, kind: str, **values: Column) -> Column:
+    fields = {name: values.get(name) for name in ("number", "left", "right")}
+    return record(column=column, kind=kind, **fields).cast(_CELL)
+
+
+def _text_kind(left: Column, right: Column) -> Column:
+    """The mildest text rules under which two unequal texts agree."""
+
+    def agree(rules: Rules) -> Column:
+        return ~values_differ(left, right, T.StringType(), rules)
+
+    return (
+        F.when(agree(Rules(trim_strings=True, case_sensitive=True)), _PADDING)
+        .when(agree(Rules(trim_strings=False, case_sensitive=False)), _CASE)
+        .when(agree(Rules(trim_strings=True, case_sensitive=False)), _PADDING_AND_CASE)
+        .otherwise(_OTHER)
+    )
+
+
 def _cells(observed: Iterable[_Observed], *kinds: str) -> int:
     return sum(each.cells for each in observed if not kinds or each.kind in kinds)
 

@@ -109,18 +109,17 @@ def odd_one_out(
     if len(copies) != 3:
         raise ValueError(f"a vote needs three copies, not {len(copies)}")
     key_columns = [named(name) for name in key]
-    values = F.struct(*map(named, columns))
+    types = {name: next(iter(copies.values())).schema[name].dataType for name in columns}
+    values = F.struct(*[canonical(named(n), kind, rules).alias(n) for n, kind in types.items()])
     frames = [
         with_plain_nulls(rows).select(*key_columns, values.alias(f"_tieout_{place}"))
         for place, rows in enumerate(copies.values())
     ]
-    schema = next(iter(copies.values())).schema
     cells = []
-    for name in columns:
+    for name, kind in types.items():
         a, b, c = (F.col(f"_tieout_{place}")[name] for place in range(3))
-        others_agree = [
-            ~values_differ(*pair, schema[name].dataType, rules) for pair in ((b, c), (a, c), (a, b))
-        ]
+        others = ((b, c), (a, c), (a, b))
+        others_agree = [~values_differ(*two, kind, rules.for_numbers_only()) for two in others]
         outvoted = F.coalesce(*map(F.when, others_agree, copies), F.lit("all"))
         cells.append(F.when(~all_of(others_agree), record(column_name=name, odd_source=outvoted)))
     joined = reduce(lambda so_far, rows: so_far.join(rows, list(key)), frames)

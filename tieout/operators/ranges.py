@@ -42,7 +42,7 @@ def disagreeing_ranges(
 
     start = floor_to(named(layout.key[0]).cast("bigint"), widths[-1]).alias("start")
     hashes = [
-        row_fingerprint(left.schema, layout.key + layout.compared, definition.rules, seed).alias(n)
+        row_fingerprint(left.schema, layout.key, layout.compared, definition.rules, seed).alias(n)
         for seed, n in enumerate(_CHECKSUMS)
     ]
     narrowest = (

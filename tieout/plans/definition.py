@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 from typing import Any
 
 import yaml
@@ -38,6 +38,10 @@ class Rules:
     case_sensitive: bool = True
     numeric_tolerance: float | None = None
 
+    def for_numbers_only(self) -> Rules:
+        """What is left of the rules for values whose text has been normalised already."""
+        return replace(self, trim_strings=False, case_sensitive=True)
+
 
 @dataclass(frozen=True)
 class ReportOptions:

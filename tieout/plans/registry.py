@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -48,11 +49,10 @@ class Registry:
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Registry:
         """Read a YAML file that holds the entries, by name, under ``comparisons``."""
-        document = yaml.safe_load(Location(spark, path).read_text())
-        entries = document.get("comparisons") if isinstance(document, dict) else None
-        if not isinstance(entries, dict):
-            raise InvalidDefinition({"comparisons": f"{path} has no mapping under 'comparisons'"})
-        rows = [(str(name), yaml.safe_dump(e, sort_keys=False)) for name, e in entries.items()]
+        try:
+            rows = _entries_as_text(Location(spark, path).read_text())
+        except (yaml.YAMLError, ValueError) as error:
+            raise InvalidDefinition({"comparisons": f"{path}: {error}"}) from error
         return cls(local_frame(spark, rows, "comparison_name string, entry_yaml string"))
 
     def load(self, name: str) -> ComparisonDefinition:
@@ -100,3 +100,20 @@ class Registry:
                 yield pa.RecordBatch.from_pylist(rows, arrow_schema)
 
         return self.table.mapInArrow(parse, schema)
+
+
+def _entries_as_text(registry_yaml: str) -> list[tuple[str, str]]:
+    """Each entry's name as it is written, and its own YAML.
+
+    No value is interpreted here, so that a bad one is a fault of its own entry only.
+    """
+    document = yaml.compose(registry_yaml, yaml.SafeLoader)
+    sections = document.value if isinstance(document, yaml.MappingNode) else []
+    entries = next((node for key, node in sections if key.value == "comparisons"), None)
+    if not isinstance(entries, yaml.MappingNode):
+        raise ValueError("there is no mapping under 'comparisons'")
+    rows = [(str(key.value), yaml.serialize(node)) for key, node in entries.value]
+    for name, times in Counter(name for name, _ in rows).items():
+        if times > 1:
+            raise ValueError(f"the registry defines {name!r} {times} times")
+    return rows

@@ -11,7 +11,7 @@ from tieout.plans.entry import NAME_CHARACTERS
 from tieout.plans.registry import Registry
 from tieout.runs.folders import NO_FOLDER_NAMES, run_folder_column
 from tieout.session import together
-from tieout.storage.scratch import TemporaryTable
+from tieout.storage.scratch import TemporaryTable, scratch_scope
 from tieout.storage.table import StoredTable
 
 ACCEPTED = "accepted"
@@ -61,7 +61,7 @@ def dispatch(requests: DataFrame, registry: Registry, folder: object) -> DataFra
     for one folder in order of time. Returns both tables' rows together.
     """
     spark = requests.sparkSession
-    with TemporaryTable(decide(requests, registry)) as decided:
+    with scratch_scope(), TemporaryTable(decide(requests, registry)) as decided:
         is_accepted = F.col("decision") == ACCEPTED
         target = run_folder_column(F.col("comparison_name"), F.col("run_id"))
         accepted = decided.where(is_accepted).drop("conf").withColumn("run_folder", target)

@@ -19,7 +19,7 @@ TUNING = {
     # Pair by hashing instead of sorting when every shuffled partition is measured to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # From about fifteen compared columns on, the generated method outgrows what the JVM will
-    # compile. Spark then does better to run the stage's operators one by one.
+    # compile. Running the stage's operators one by one then takes half the time.
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -15,21 +15,25 @@ from tieout.frames import join_on, local_frame
 from tieout.functions.columns import named
 from tieout.storage.files import Location, literal_path
 
-# Beyond this many folders of merged changes, they are folded into one.
-MAX_CHANGE_FOLDERS = 16
+# This many folders of appended or merged rows are folded into one.
+FOLDED_AT_ONCE = 16
 
 _VERSION, _DELETED, _NEWEST = "_tieout_version", "_tieout_deleted", "_tieout_newest"
 
 
 @dataclass(frozen=True)
 class _Version:
-    """The folders that make up the table, and the last numbered batch that they include."""
+    """The folders that make up the table, and the last numbered batch that they include.
+
+    ``additions`` counts the appends or merges since the whole content was last replaced.
+    """
 
     number: int = 0
     schema: dict | None = None
     key: list[str] = field(default_factory=list)
     rows: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    additions: int = 0
     batch: int = -1
 
 
@@ -61,11 +65,10 @@ class StoredTable:
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned frame."""
         version = self._existing()
-        schema = StructType.fromJson(version.schema)
-        rows = self._scan(version.rows, schema)
+        rows = self._rows(version.rows)
         if not version.changes:
             return rows
-        changes = self._newest_changes(version)
+        changes = self._newest_changes(version.changes)
         untouched = join_on(rows, changes, version.key, "left_anti")
         return untouched.union(changes.where(~F.col(_DELETED)).drop(_VERSION, _DELETED))
 
@@ -75,7 +78,8 @@ class StoredTable:
         """Make ``rows`` the table's whole content."""
         if self._is_new(batch):
             written = self._write(rows, partition_by)
-            self._commit(batch, schema=rows.schema.jsonValue(), rows=[written], changes=[])
+            schema = rows.schema.jsonValue()
+            self._commit(batch, schema=schema, rows=[written], changes=[], additions=0)
         return self
 
     def append(self, rows: DataFrame, *, batch: int | None = None) -> StoredTable:
@@ -83,7 +87,8 @@ class StoredTable:
         if self.create(rows.schema)._is_new(batch):
             if self._seen.key:
                 raise ValueError(f"{self.folder} has a key; merge into it instead")
-            self._commit(batch, rows=[*self._seen.rows, self._write(rows.select(self._columns()))])
+            folders = self._added(self._seen.rows, rows.select(self._columns()), self._rows)
+            self._commit(batch, rows=folders, additions=self._seen.additions + 1)
         return self
 
     def merge(
@@ -93,15 +98,13 @@ class StoredTable:
         if self.create(changes.schema)._is_new(batch):
             if not self._seen.key:
                 raise ValueError(f"{self.folder} has no key to merge by")
-            earlier = self._seen.changes
-            if len(earlier) >= MAX_CHANGE_FOLDERS:
-                earlier = [self._write(self._newest_changes(self._seen))]
             marked = changes.select(
                 *self._columns(),
                 F.lit(self._seen.number).cast("bigint").alias(_VERSION),
                 (F.lit(False) if delete is None else delete.eqNullSafe(True)).alias(_DELETED),
             )
-            self._commit(batch, changes=[*earlier, self._write(marked)])
+            folders = self._added(self._seen.changes, marked, self._newest_changes)
+            self._commit(batch, changes=folders, additions=self._seen.additions + 1)
         return self
 
     def compact(self) -> StoredTable:
@@ -161,18 +164,36 @@ class StoredTable:
         rows.write.parquet(str(self.folder / name), partitionBy=list(partition_by) or None)
         return name
 
+    def _added(
+        self, folders: list[str], rows: DataFrame, fold: Callable[[list[str]], DataFrame]
+    ) -> list[str]:
+        """The folders after ``rows`` were written to one more.
+
+        They are folded as a counter carries digits: sixteen writes into one folder, sixteen of
+        those into one, and so on. A long-running stream so leaves few folders to list, and no row
+        is rewritten more than a few times.
+        """
+        folders, count = [*folders, self._write(rows)], self._seen.additions + 1
+        while count % FOLDED_AT_ONCE == 0:
+            folders[-FOLDED_AT_ONCE:] = [self._write(fold(folders[-FOLDED_AT_ONCE:]))]
+            count //= FOLDED_AT_ONCE
+        return folders
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        return self._scan(folders, StructType.fromJson(self._seen.schema))
+
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return local_frame(self.spark, [], schema)
         paths = [literal_path(str(self.folder / name)) for name in folders]
         return self.spark.read.schema(schema).parquet(*paths).select(*map(named, schema.names))
 
-    def _newest_changes(self, version: _Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema).add(_VERSION, "long").add(_DELETED, "boolean")
-        changes = self._scan(version.changes, schema)
-        if len(version.changes) == 1:
+    def _newest_changes(self, folders: list[str]) -> DataFrame:
+        schema = StructType.fromJson(self._seen.schema)
+        changes = self._scan(folders, schema.add(_VERSION, "long").add(_DELETED, "boolean"))
+        if len(folders) == 1:
             return changes
         # A key has at most one row per folder, so these windows are small.
-        by_key = Window.partitionBy(*map(named, version.key)).orderBy(F.desc(_VERSION))
+        by_key = Window.partitionBy(*map(named, self._seen.key)).orderBy(F.desc(_VERSION))
         newest = changes.withColumn(_NEWEST, F.row_number().over(by_key))
         return newest.where(F.col(_NEWEST) == 1).drop(_NEWEST)
