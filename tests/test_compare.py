@@ -13,9 +13,10 @@ from tieout import compare, compare_despite_repeats, compare_screened
 from tieout.errors import DuplicateKeys, KeyMissing, NoKey, NotCompared, TypeMismatch
 from tieout.jobs.backoffice import LEDGER, BackOffice
 from tieout.jobs.evidence import numeric_column_differences
-from tieout.jobs.ledger import aligned_view_comparison
+from tieout.jobs.ledger import aligned_view_comparison, nullable_key_status
 from tieout.jobs.preparation import schema_alignment
 from tieout.operators.keys import take_census
+from tieout.storage.table import StoredTable
 
 PEOPLE = "id bigint, name string"
 
@@ -156,6 +157,15 @@ def test_repeated_keys_can_be_set_aside(spark):
     assert result.summary().first().state == "DIFFERENCES FOUND"
 
 
+def test_all_rows_of_an_ambiguous_key_are_quarantined_with_their_side(spark, odd, tmp_path):
+    statuses = nullable_key_status(spark, odd.folder, str(tmp_path))
+    for side in ("left", "right"):
+        quarantined = StoredTable(spark, tmp_path / f"quarantine_{side}").read()
+        ambiguous = statuses.where(f"key_status = 'ambiguous' AND {side}_rows > 0")
+        expected = ambiguous.select(F.lit(side), "book", "doc_no", f"{side}_rows").collect()
+        assert_rows(quarantined.groupBy("side", "book", "doc_no").count(), expected)
+
+
 def test_schema_alignment_gives_each_column_its_role(spark, small):
     rows = {row[:2]: row[2:] for row in schema_alignment(spark, small.folder).collect()}
     assert len(rows) == 16 + 10 + 13

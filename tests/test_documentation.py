@@ -9,10 +9,10 @@ from tieout.jobs import find_jobs
 ROOT = Path(__file__).parents[1]
 
 
-def test_the_readme_example_runs(spark):
-    (example,) = re.findall(r"```python\n(.*?)```", (ROOT / "README.md").read_text(), re.DOTALL)
+def test_the_readme_examples_run(spark):
     names = {}
-    exec(example, names)
+    for example in re.findall(r"```python\n(.*?)```", (ROOT / "README.md").read_text(), re.DOTALL):
+        exec(example, names)
     statuses = [(1, "matching"), (2, "different"), (3, "left_only"), (4, "right_only")]
     assert_rows(names["result"].key_status(), statuses)
     assert_rows(names["result"].column_differences("balance"), [(2, 5.0, 7.5)])

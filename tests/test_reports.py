@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, keyed
@@ -14,6 +15,7 @@ from tieout import Report, ReportOptions, Source, compare, export_csv, write_rep
 from tieout.jobs.evidence import changed_cells_export
 from tieout.reports.figures import dashboard_figures
 from tieout.reports.sheets import sheet_names
+from tieout.session import observed
 from tieout.storage.files import Location
 from tieout.storage.table import StoredTable
 
@@ -87,6 +89,21 @@ def test_the_page_says_what_was_not_compared(spark, tmp_path):
     assert "name (excluded), amount (left only)" in page and "<td>0.5</td>" in page
 
 
+def test_counts_that_never_arrive_are_taken_again(spark, tmp_path, monkeypatch):
+    def figures(session, name):
+        comparison = compare(session.range(5), session.range(3), keyed("id"))
+        return write_report(comparison, tmp_path / name).figures
+
+    deaf = spark.newSession()
+    expected = figures(deaf, "first")
+    deaf._jsparkSession.listenerManager().clear()
+    monkeypatch.setattr("tieout.session.METRICS_WAIT_SECONDS", 1)
+    lost = Observation()
+    deaf.range(1).observe(lost, F.count("*")).collect()
+    assert observed(lost) is None
+    assert figures(deaf, "second") == expected
+
+
 def test_a_published_report_is_never_replaced(spark, tmp_path):
     same = compare(frame(spark, ACCOUNTS), frame(spark, ACCOUNTS), keyed("id"))
     page = write_report(same, tmp_path).page.read_text()

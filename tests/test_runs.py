@@ -200,6 +200,22 @@ def test_dispatching_again_queues_each_request_once(spark, odd, tmp_path):
     assert {"conf", "decision"} <= set(refused.columns)
 
 
+def test_an_extract_run_stores_its_counts_and_what_it_set_aside(spark, odd, tmp_path):
+    statuses = jobs.run_extract_comparison(spark, odd.folder, str(tmp_path), run_id="1")
+
+    def stored(name):
+        return StoredTable(spark, tmp_path / "crm_extract/1" / name).read()
+
+    assert_rows(stored("status_counts"), statuses.groupBy("key_status").count().collect())
+    lines = f"WITH {sql.RECORDS} SELECT chunk_id, record_no FROM records"
+    set_aside = {
+        "quarantine": "WHERE reject_reason IS NOT NULL",
+        "quarantine_ambiguous": "QUALIFY count(customer_id) OVER (PARTITION BY customer_id) > 1",
+    }
+    for name, condition in set_aside.items():
+        odd.assert_states(f"{lines} {condition}", stored(name).select("chunk_id", "record_no"))
+
+
 def test_the_command_line(spark, small, tmp_path, capsys):
     def command(*arguments):
         status = main(list(map(str, arguments)))
@@ -238,4 +254,6 @@ def test_the_command_line(spark, small, tmp_path, capsys):
     places = ("--data", small.folder, "--output", tmp_path / "job")
     _, (stored,) = command("job", "left_only_rows", *places)
     assert spark.read.parquet(stored["result"]).count() > 0
+    _, (top,) = command("job", "most_affected_customers", *places, "--with", '{"limit": 3}')
+    assert spark.read.parquet(top["result"]).count() == 3
     assert main(["jobs"]) == 0 and "left_only_rows" in capsys.readouterr().out

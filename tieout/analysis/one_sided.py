@@ -18,8 +18,6 @@ from tieout.operators.status import LEFT_ONLY, RIGHT_ONLY
 from tieout.plans.definition import SIDES
 from tieout.storage.scratch import materialize
 
-ONE_SIDED = (LEFT_ONLY, RIGHT_ONLY)
-
 
 def one_sided_runs(comparison: Comparison) -> DataFrame:
     """The longest stretches of keys, in key order, that are all left-only or all right-only.
@@ -29,21 +27,31 @@ def one_sided_runs(comparison: Comparison) -> DataFrame:
     """
     key = [named(name) for name in comparison.layout.key]
     status = F.col("key_status")
-    keys = comparison.pairs.select(*comparison.key, _lone_status().alias("key_status"))
-    breaks = {f"_{name}": summed((~status.eqNullSafe(name)).cast("int")) for name in ONE_SIDED}
-    run = F.coalesce(*[F.when(status == name, F.col(f"_{name}_before")) for name in ONE_SIDED])
-    ends = {"first": F.min(F.struct(*key)), "last": F.max(F.struct(*key))}
-    return (
-        running(keys, [], key, **breaks)
-        .where(status.isNotNull())
-        .groupBy(status, run)
-        .agg(*[value.alias(end) for end, value in ends.items()], F.count("*").alias("key_count"))
-        .select(
-            *[F.col(end)[n].alias(f"{end}_{n}") for end in ends for n in comparison.layout.key],
-            status,
-            "key_count",
+    counted = running(
+        comparison.pairs.select(*comparison.key, _lone_status().alias("key_status")),
+        group=[],
+        order=key,
+        not_left_only=summed((~status.eqNullSafe(LEFT_ONLY)).cast("int")),
+        not_right_only=summed((~status.eqNullSafe(RIGHT_ONLY)).cast("int")),
+    )
+    others_before = F.when(status == LEFT_ONLY, F.col("not_left_only_before")).otherwise(
+        F.col("not_right_only_before")
+    )
+    runs = (
+        counted.where(status.isNotNull())
+        .groupBy(status, others_before)
+        .agg(
+            F.min(F.struct(*key)).alias("first"),
+            F.max(F.struct(*key)).alias("last"),
+            F.count("*").alias("key_count"),
         )
     )
+    ends = [
+        F.col(end)[name].alias(f"{end}_{name}")
+        for end in ("first", "last")
+        for name in comparison.layout.key
+    ]
+    return runs.select(*ends, status, "key_count")
 
 
 def find_renumbered(comparison: Comparison, identity: Sequence[str]) -> DataFrame:

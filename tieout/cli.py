@@ -81,6 +81,7 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=find_jobs(), metavar="NAME", help="one of those in 'jobs'")
     job.add_argument("--data", required=True, help="folder of the back-office tables")
     job.add_argument("--output", required=True, help="folder for the result and the job's tables")
+    job.add_argument("--with", dest="values", type=json.loads, default={}, help="arguments as JSON")
     return parser
 
 
@@ -130,7 +131,7 @@ def _run_job(options: argparse.Namespace) -> int:
     spark, job = start_session(), find_jobs()[options.name]
     if "output_dir" in inspect.signature(job).parameters:
         job = partial(job, output_dir=f"{options.output}/tables")
-    result = job(spark, options.data)
+    result = job(spark, options.data, **options.values)
     (folder,) = StoredTable(spark, f"{options.output}/result").replace(result).current_folders()
     print(json.dumps({"result": folder}))
     return SUCCESS

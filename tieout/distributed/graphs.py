@@ -85,28 +85,25 @@ def dependency_waves(edges: DataFrame) -> DataFrame:
     where the parent is null. A bound that still names a parent is open. A pass that closes no
     bound shows that only loops are left.
     """
-    passes = [TemporaryTable(edges)]
-    edges = passes[0].rows
-    edge_count = still_open = edges.count()
-    is_open = F.isnotnull("parent")
-    latest = edges.select("child", "parent", F.lit(1).cast("bigint").alias("waves"))
-    closed_before = []
+    stored = TemporaryTable(edges)
+    edge_count = stored.rows.count()
+    bounds = stored.rows.select("child", "parent", F.lit(1).cast("bigint").alias("waves"))
+    is_open, passes = F.isnotnull("parent"), []
     while True:
-        bounds = union_all([*closed_before, latest])
-        passes.append(TemporaryTable(_tightened(bounds, still_open, edge_count)))
-        closed_before.append(latest.where(~is_open))
-        latest = passes[-1].rows.drop("closed")
-        closed, still_open = passes[-1].rows.agg(F.count_if("closed"), F.count_if(is_open)).first()
-        if not closed or not still_open:
+        passes.append(TemporaryTable(_tightened(bounds, edge_count)))
+        if len(passes) > 1:
+            passes.pop(0).remove()
+        bounds = passes[-1].rows
+        newly_closed, still_open = bounds.agg(F.count_if("closed"), F.count_if(is_open)).first()
+        if not newly_closed or not still_open:
             break
     wave = F.when(~F.bool_or(is_open), F.max("waves")).cast("int").alias("wave")
-    waves = union_all([*closed_before, latest]).groupBy("child").agg(wave)
-    parents = edges.groupBy("child").agg(F.count("*").alias("parent_count"))
-    return _kept(parents.join(waves, "child"), passes)
+    parents = stored.rows.groupBy("child").agg(F.count("*").alias("parent_count"))
+    return _kept(parents.join(bounds.groupBy("child").agg(wave), "child"), [stored, *passes])
 
 
-def _tightened(bounds: DataFrame, open_count: int, edge_count: int) -> DataFrame:
-    """What follows from the open bounds. Where a parent has at most one, its own take its place.
+def _tightened(bounds: DataFrame, edge_count: int) -> DataFrame:
+    """Replace each bound whose parent has at most one open bound by the parent's own bounds.
 
     That settles at least one wave and halves every chain, while the open bounds never multiply:
     the rake and compress steps of Miller and Reif ("Parallel tree contraction", 1985).
@@ -118,7 +115,7 @@ def _tightened(bounds: DataFrame, open_count: int, edge_count: int) -> DataFrame
         F.max(F.when(is_open, F.struct("parent", "waves"))).alias("onward"),
     )
     asking = bounds.where(is_open).select("child", F.col("parent").alias("via"), waves)
-    met = lookup(asking, parents, ["via"], spread_by=["child"], row_count=open_count)
+    met = lookup(asking, parents, ["via"], spread_by=["child"], table_rows=edge_count)
 
     open_bounds = F.zeroifnull("open_bounds")
     known = waves + F.zeroifnull("known_waves")
@@ -128,10 +125,12 @@ def _tightened(bounds: DataFrame, open_count: int, edge_count: int) -> DataFrame
         F.when(open_bounds == 1, record(parent=F.col("onward.parent"), waves=onward, closed=False)),
         F.when(open_bounds > 1, record(parent=F.col("via"), waves=waves, closed=False)),
     ]
+    closed_before = bounds.where(~is_open).select("child", "parent", waves, F.lit(False))
     # No wave exceeds the number of edges. Around a loop, the sums would double without end.
     longest = F.least(F.max(waves), F.lit(edge_count))
     return (
         unpivot(met, successors, keep=["child"])
+        .union(closed_before)
         .groupBy("child", "parent")
         .agg(longest.alias("waves"), F.bool_or("closed").alias("closed"))
     )

@@ -14,6 +14,7 @@ from tieout.functions.columns import any_of, named
 from tieout.functions.values import values_differ
 from tieout.operators.status import ABSENT, EXCEPTIONS, STATUSES, match_rate
 from tieout.plans.definition import SIDES, Rules
+from tieout.storage.files import AnyPath
 from tieout.storage.scratch import scratch_scope
 from tieout.storage.table import StoredTable
 
@@ -92,7 +93,7 @@ def daily_results(source: ReplicatedTable, feed: DataFrame) -> DataFrame:
 
 
 def backfill(
-    source: ReplicatedTable, feed: DataFrame, folder: object, days: Sequence[date] | None = None
+    source: ReplicatedTable, feed: DataFrame, folder: AnyPath, days: Sequence[date] | None = None
 ) -> DataFrame:
     """Store the results of all days of the feed, or of the given ``days``, in a history table.
 

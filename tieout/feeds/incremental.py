@@ -13,6 +13,7 @@ from tieout.frames import unpivot
 from tieout.functions.columns import all_of, named, record
 from tieout.operators.status import ABSENT, EXCEPTIONS
 from tieout.plans.definition import SIDES
+from tieout.storage.files import AnyPath
 from tieout.storage.scratch import TemporaryTable
 from tieout.storage.table import StoredTable
 
@@ -24,7 +25,7 @@ class StagedCopies:
     late, older change is known to be outdated.
     """
 
-    def __init__(self, source: ReplicatedTable, folder: object):
+    def __init__(self, source: ReplicatedTable, folder: AnyPath):
         self.source = source
         self.key = ["side", *source.key]
         self.table = StoredTable(source.left.sparkSession, folder, self.key)

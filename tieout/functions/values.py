@@ -63,7 +63,7 @@ def values_differ(left: Column, right: Column, data_type: T.DataType, rules: Rul
     def alike(under: Rules) -> Column:
         return canonical(left, data_type, under).eqNullSafe(canonical(right, data_type, under))
 
-    if isinstance(data_type, T.StringType) and rules != rules.for_numbers_only():
+    if isinstance(data_type, T.StringType) and (rules.trim_strings or not rules.case_sensitive):
         return ~(alike(AS_STORED) | alike(rules))
     return ~alike(rules)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,14 +87,16 @@ def missing_key_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return one_sided_runs(BackOffice(spark, data_dir).compare(LINES))
 
 
-def narrow_mismatch_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def narrow_mismatch_ranges(
+    spark: SparkSession, data_dir: str, widths: Sequence[int] = (65536, 4096, 256, 16)
+) -> DataFrame:
     """The ranges of order ids that disagree, from wide to narrow, found without a join.
 
     One row per ``range_width`` and ``range_start`` that holds an exception, with each side's rows
     in it. Only these ranges need to be extracted again.
     """
     sides = BackOffice(spark, data_dir).sides(LINES)
-    return disagreeing_ranges(*sides, LINES, widths=(65536, 4096, 256, 16))
+    return disagreeing_ranges(*sides, LINES, widths)
 
 
 def renumbered_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +146,9 @@ def hierarchy_root_differences(spark: SparkSession, data_dir: str) -> DataFrame:
     return root_differences(*BackOffice(spark, data_dir).sides(CRM), "customer_id", "parent_id")
 
 
-def linked_exception_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_exception_groups(
+    spark: SparkSession, data_dir: str, placeholder_above: int = 20
+) -> DataFrame:
     """Group one-sided customers with those they share contacts with, to show merges and splits.
 
     One row per one-sided customer, with the ``group_id``, ``group_size`` and ``paired_members`` of
@@ -150,4 +156,4 @@ def linked_exception_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     customers have is taken for a placeholder.
     """
     comparison = BackOffice(spark, data_dir).compare(CRM)
-    return linked_groups(comparison, ("email", "phone"), placeholder_above=20)
+    return linked_groups(comparison, ("email", "phone"), placeholder_above)

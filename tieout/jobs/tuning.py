@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,17 +40,18 @@ def text_rule_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_rule_counts(BackOffice(spark, data_dir).compare(CRM), columns)
 
 
-def tolerance_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def tolerance_sweep(
+    spark: SparkSession,
+    data_dir: str,
+    tolerances: Sequence[float | None] = (None, 0, 0.0001, 0.01, 1, 100),
+) -> DataFrame:
     """Each numeric customer column's differences at a range of tolerances.
 
     One row per column and ``tolerance_label``. The point at which the ``difference_count`` stops
     falling separates rounding from real faults.
     """
-    return tolerance_counts(
-        BackOffice(spark, data_dir).compare(CRM),
-        columns=("credit_limit", "balance", "risk_score"),
-        tolerances=(None, 0, 0.0001, 0.01, 1, 100),
-    )
+    columns = ("credit_limit", "balance", "risk_score")
+    return tolerance_counts(BackOffice(spark, data_dir).compare(CRM), columns, tolerances)
 
 
 def exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:

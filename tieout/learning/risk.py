@@ -15,7 +15,7 @@ from tieout.functions.columns import named
 from tieout.learning.features import Feature, fit_features, level_names, with_levels
 from tieout.operators.comparison import Comparison
 from tieout.operators.status import MATCHING
-from tieout.storage.files import Location
+from tieout.storage.files import AnyPath, Location
 
 # No leaf may hold less than this share of the rows, or fewer different ones than this number,
 # which keeps its rate a fair estimate.
@@ -70,13 +70,13 @@ class RiskModel:
         return cls(features, learner.fit(_with_vector(cells.union(prior), features)))
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: object) -> RiskModel:
+    def load(cls, spark: SparkSession, folder: AnyPath) -> RiskModel:
         """Read a model that ``save`` stored."""
         root = Location(spark, folder)
         features = [Feature(**each) for each in json.loads((root / "features.json").read_text())]
         return cls(features, DecisionTreeRegressionModel.load(str(root / "tree")))
 
-    def save(self, spark: SparkSession, folder: object) -> RiskModel:
+    def save(self, spark: SparkSession, folder: AnyPath) -> RiskModel:
         """Store the model in a new folder, so that later rows can be scored."""
         root = Location(spark, folder)
         self.tree.save(str(root / "tree"))

@@ -11,7 +11,7 @@ from tieout.functions.values import as_text
 from tieout.reports.manifest import Report, Sheet
 from tieout.reports.sheets import CHANGED_COLUMNS, SUMMARY
 from tieout.session import in_parallel
-from tieout.storage.files import Location
+from tieout.storage.files import AnyPath, Location
 
 # The rows that fit on a worksheet beneath its header.
 ROWS_PER_FILE = 1_048_575
@@ -29,7 +29,7 @@ _DIALECT = {
 }
 
 
-def export_csv(report: Report, folder: object) -> dict[str, str]:
+def export_csv(report: Report, folder: AnyPath) -> dict[str, str]:
     """Write each sheet to a new folder of CSV files in key order. Returns the folders by sheet.
 
     Null is an empty field and empty text is ``""``. No file is too long for a worksheet.

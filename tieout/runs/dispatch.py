@@ -11,6 +11,7 @@ from tieout.plans.entry import NAME_CHARACTERS
 from tieout.plans.registry import Registry
 from tieout.runs.folders import NO_FOLDER_NAMES, run_folder_column
 from tieout.session import together
+from tieout.storage.files import AnyPath
 from tieout.storage.scratch import TemporaryTable, scratch_scope
 from tieout.storage.table import StoredTable
 
@@ -53,7 +54,7 @@ def decide(requests: DataFrame, registry: Registry) -> DataFrame:
     return found.withColumn("decision", decision).drop("known")
 
 
-def dispatch(requests: DataFrame, registry: Registry, folder: object) -> DataFrame:
+def dispatch(requests: DataFrame, registry: Registry, folder: AnyPath) -> DataFrame:
     """Store the accepted requests as ``folder/queue`` and the others as ``folder/quarantine``.
 
     ``requests`` is the whole log of triggers, and both tables are replaced, so a rerun queues

@@ -6,10 +6,12 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
-from typing import TypeVar
+from queue import Empty, SimpleQueue
+from threading import Thread
+from typing import Any, TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -23,6 +25,8 @@ TUNING = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+METRICS_WAIT_SECONDS = 30
+
 
 def start_session(
     app_name: str = "tieout", settings: Mapping[str, str] | None = None
@@ -60,6 +64,20 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def observed(observation: Observation) -> dict[str, Any] | None:
+    """The metrics of an action that has finished, or None if they do not arrive.
+
+    They travel on Spark's listener bus, which may drop events under load. ``Observation.get``
+    would then wait for ever.
+    """
+    arrived = SimpleQueue()
+    Thread(target=lambda: arrived.put(observation.get), daemon=True).start()
+    try:
+        return arrived.get(timeout=METRICS_WAIT_SECONDS) or None
+    except Empty:
+        return None
+
+
 def in_parallel(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

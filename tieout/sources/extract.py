@@ -14,7 +14,7 @@ from tieout.functions.columns import named
 from tieout.functions.text import null_if_empty
 from tieout.functions.times import read_date
 from tieout.session import together
-from tieout.storage.files import Location
+from tieout.storage.files import AnyPath, Location
 from tieout.storage.scratch import TemporaryTable
 from tieout.storage.table import StoredTable
 
@@ -101,7 +101,7 @@ def delivered_once(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE, "record_text").dropDuplicates(LINE)
 
 
-def stage_extract(lines: DataFrame, form: RecordFormat, folder: object) -> StagedExtract:
+def stage_extract(lines: DataFrame, form: RecordFormat, folder: AnyPath) -> StagedExtract:
     """Store an extract's records as ``folder/staged`` and its rejects as ``folder/quarantine``,
     replacing what these tables held."""
     spark = lines.sparkSession

@@ -11,6 +11,7 @@ from tieout.frames import union_all
 from tieout.functions.columns import named
 from tieout.functions.text import null_if_empty
 from tieout.functions.values import FLOATING, MAX_DIGITS, null_if_nan
+from tieout.storage.files import AnyPath
 from tieout.storage.table import StoredTable
 
 # The decimal digits that hold any value of each integer type.
@@ -45,7 +46,7 @@ def append_by_position(batches: Iterable[DataFrame]) -> DataFrame:
     return union_all([batch.toDF(*schema.names).select(typed) for batch in batches])
 
 
-def stage_batches(batches: Iterable[DataFrame], folder: object) -> DataFrame:
+def stage_batches(batches: Iterable[DataFrame], folder: AnyPath) -> DataFrame:
     """Store a source's batches as one table, with NaN as null, replacing what ``folder`` held."""
     rows = with_plain_nulls(append_by_position(batches))
     return StoredTable(rows.sparkSession, folder).replace(rows).read()

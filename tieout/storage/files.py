@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from functools import cached_property
+from pathlib import PurePath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,7 +23,7 @@ class Location:
     an argument, a setting or the data never is.
     """
 
-    def __init__(self, spark: SparkSession, path: object):
+    def __init__(self, spark: SparkSession, path: AnyPath):
         self.spark = spark
         self.path = str(path).rstrip("/")
 
@@ -35,6 +36,10 @@ class Location:
     def exists(self) -> bool:
         return self._file_system.exists(self._hadoop_path)
 
+    def url(self) -> str:
+        """The absolute path, with its file system."""
+        return self._file_system.makeQualified(self._hadoop_path).toString()
+
     def names(self) -> list[str]:
         """The names inside this folder, sorted; none if it does not exist."""
         if not self.exists():
@@ -83,6 +88,10 @@ class Location:
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+# What the library accepts wherever it takes a file or folder. Text may also be a URL.
+AnyPath = str | PurePath | Location
+
+
 class UniqueFolder(Location):
     """A new folder with a random name, which is therefore nobody else's."""
 

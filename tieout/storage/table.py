@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tieout.frames import join_on, local_frame
 from tieout.functions.columns import named
-from tieout.storage.files import Location, literal_path
+from tieout.storage.files import AnyPath, Location, literal_path
 
 # This many folders of appended or merged rows are folded into one.
 FOLDED_AT_ONCE = 16
@@ -46,7 +46,7 @@ class StoredTable:
     stored is skipped, which makes a stream's replayed batch harmless. One writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: object, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: AnyPath, key: Sequence[str] = ()):
         self.spark = spark
         self.folder = Location(spark, path)
         self.key = list(key)

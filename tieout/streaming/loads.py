@@ -15,6 +15,7 @@ from tieout.operators.status import DIFFERENT, RIGHT_ONLY
 from tieout.plans.definition import ComparisonDefinition
 from tieout.session import in_parallel
 from tieout.sources.extract import LINE, RecordFormat, delivered_once, is_record
+from tieout.storage.files import AnyPath
 from tieout.storage.table import StoredTable
 from tieout.streaming.monitor import Monitor, without_nearby_copies
 
@@ -26,7 +27,7 @@ class ChunkStager(Monitor):
     it is resent. The findings have one row per chunk, with the lines that it still lacks.
     """
 
-    def __init__(self, spark: SparkSession, folder: object, form: RecordFormat):
+    def __init__(self, spark: SparkSession, folder: AnyPath, form: RecordFormat):
         super().__init__(spark, folder)
         self.form = form
         self.staged = self.table("staged")
@@ -83,7 +84,7 @@ class LoadCheck(Monitor):
 
     stateful = False
 
-    def __init__(self, live: DataFrame, folder: object, definition: ComparisonDefinition):
+    def __init__(self, live: DataFrame, folder: AnyPath, definition: ComparisonDefinition):
         super().__init__(live.sparkSession, folder)
         self.live = live
         self.definition = definition
@@ -128,7 +129,7 @@ class RepeatedKeyWatch(Monitor):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: object, key: Sequence[str], time: str):
+    def __init__(self, spark: SparkSession, folder: AnyPath, key: Sequence[str], time: str):
         super().__init__(spark, folder)
         self.key = key
         self.time = time

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.session import default_settings
-from tieout.storage.files import Location, literal_path
+from tieout.storage.files import AnyPath, Location, literal_path
 from tieout.storage.scratch import TemporaryTable
 from tieout.storage.table import StoredTable
 
@@ -26,7 +26,7 @@ _STATE_SETTINGS = {
 
 
 def arriving_files(
-    spark: SparkSession, path: object, schema: str, files_per_batch: int = 1000
+    spark: SparkSession, path: AnyPath, schema: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """A stream of the Parquet files that land in a folder, or of a single file."""
     parent, slash, name = literal_path(str(path).rstrip("/")).rpartition("/")
@@ -67,7 +67,7 @@ class Monitor(ABC):
     # Whether ``prepare`` adds steps that keep state.
     stateful = True
 
-    def __init__(self, spark: SparkSession, folder: object):
+    def __init__(self, spark: SparkSession, folder: AnyPath):
         self.spark = spark
         self.folder = Location(spark, folder)
 

@@ -15,6 +15,7 @@ from tieout.functions.times import SECOND, epoch_micros, floor_to, start_of_hour
 from tieout.operators.status import ABSENT
 from tieout.plans.definition import SIDES
 from tieout.session import together
+from tieout.storage.files import AnyPath
 from tieout.storage.scratch import TemporaryTable
 from tieout.streaming.monitor import Monitor, without_nearby_copies
 
@@ -28,7 +29,7 @@ class StatusTracker(Monitor):
 
     output_mode = "update"
 
-    def __init__(self, source: ReplicatedTable, folder: object):
+    def __init__(self, source: ReplicatedTable, folder: AnyPath):
         super().__init__(source.left.sparkSession, folder)
         self.source = source
         self.statuses = self.table("statuses", source.key)
@@ -53,7 +54,7 @@ class HourlyBalance(Monitor):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: object):
+    def __init__(self, spark: SparkSession, folder: AnyPath):
         super().__init__(spark, folder)
         self.hours = self.table("hours", ["hour_start", "op"])
 
@@ -91,7 +92,9 @@ class ReplayAlerts(Monitor):
 
     stateful = False
 
-    def __init__(self, spark: SparkSession, folder: object, signature: Sequence[str], seconds: int):
+    def __init__(
+        self, spark: SparkSession, folder: AnyPath, signature: Sequence[str], seconds: int
+    ):
         super().__init__(spark, folder)
         self.signature = list(signature)
         self.allowed = seconds * SECOND
