@@ -16,6 +16,7 @@ from tieout.operators.pairing import compare
 from tieout.operators.status import MATCHING
 from tieout.plans.definition import SIDES, ComparisonDefinition
 from tieout.sources.staging import with_plain_nulls
+from tieout.storage.scratch import materialize
 
 # Theta sketches of 2^16 hashes: about half a megabyte, with a standard error of 0.4%.
 THETA_BITS = 16
@@ -149,7 +150,7 @@ def estimate_gap_quantiles(
     """
     group = [named(each) for each in by]
     left, right = comparison.left(name), comparison.right(name)
-    gaps = (
+    gaps = materialize(
         comparison.paired()
         .where(left != right)
         .select(*[comparison.left(n).alias(n) for n in by], F.abs(left - right).alias("gap"))

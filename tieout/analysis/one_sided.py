@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 from tieout.distributed.graphs import connected_groups
 from tieout.distributed.joins import lookup
 from tieout.distributed.ordering import running, summed
+from tieout.frames import join_on
 from tieout.functions.columns import all_of, named, record
 from tieout.functions.text import search_form
 from tieout.operators.comparison import Comparison
@@ -91,27 +92,27 @@ def find_renumbered(comparison: Comparison, identity: Sequence[str]) -> DataFram
 
 
 def trace_missing_rows(
-    rows: Comparison, document: Sequence[str], owner: str, owners: Comparison
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    document: Sequence[str],
+    owner: str,
+    owners: Comparison,
 ) -> DataFrame:
-    """Each left-only row's key and ``owner`` column, with what else the copy has or lacks.
+    """Each left-only row's unique ``key`` and ``owner`` column, with what else the copy has.
 
-    ``document_arrived``: the right has another row with the same ``document`` key columns.
+    ``document_arrived``: the right has another row with the same ``document`` columns.
     ``owner_in_left``, ``owner_in_right``: the sides of ``owners`` that hold the row's owner.
     """
-    key = [named(name) for name in rows.layout.key]
-    missing = materialize(rows.left_only().select(*key, named(owner)))
-    arrived = (
-        rows.pairs.where(F.col("in_right"))
-        .select(*[rows.right(name).alias(name) for name in document])
-        .distinct()
-        .withColumn("document_arrived", F.lit(True))
-    )
+    key_columns = [named(name) for name in key]
+    missing = materialize(join_on(left, right, key, "left_anti").select(*key_columns, named(owner)))
+    arrived = right.select(*map(named, document), F.lit(True).alias("document_arrived")).distinct()
     (owner_key,) = owners.key
     sides = [F.col(f"in_{side}").alias(f"owner_in_{side}") for side in SIDES]
     presence = owners.pairs.select(owner_key.alias(owner), *sides).where(named(owner).isNotNull())
-    traced = materialize(lookup(missing, arrived, document, spread_by=key))
+    traced = materialize(lookup(missing, arrived, document, spread_by=key_columns))
     flags = ["document_arrived", "owner_in_left", "owner_in_right"]
-    return lookup(traced, presence, [owner], spread_by=key).fillna(False, flags)
+    return lookup(traced, presence, [owner], spread_by=key_columns).fillna(False, flags)
 
 
 def linked_groups(

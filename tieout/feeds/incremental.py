@@ -14,9 +14,12 @@ from tieout.functions.columns import all_of, named, record
 from tieout.operators.status import ABSENT, EXCEPTIONS
 from tieout.plans.definition import SIDES
 from tieout.storage.files import AnyPath
-from tieout.storage.scratch import TemporaryTable
+from tieout.storage.scratch import TemporaryTable, materialize
 from tieout.storage.table import StoredTable
 
+# What became of an exception between two comparisons.
+NEW, OPEN, RESOLVED = "new", "open", "resolved"
+
 
 class StagedCopies:
     """Both sides' rows in one stored table, keyed by ``side`` and the table's key.
@@ -98,8 +101,13 @@ def recompare(source: ReplicatedTable, feed: DataFrame, statuses: StoredTable) -
         statuses.replace(source.starting_statuses())
     before = statuses.read()
     with TemporaryTable(source.newest(feed)) as changed:
-        statuses.merge(source.statuses_after(changed), delete=F.col("key_status") == ABSENT)
-    return turnover(before, statuses.read(), source.key)
+        updates = materialize(source.statuses_after(changed))
+    key, status = list(source.key), F.col("key_status")
+    statuses.merge(updates, delete=status == ABSENT)
+
+    moved = turnover(before.join(updates, key, "left_semi"), updates, key)
+    untouched = before.where(status.isin(*EXCEPTIONS)).join(updates, key, "left_anti")
+    return moved.union(untouched.select(*source.key_columns, status, status, F.lit(OPEN)))
 
 
 def turnover(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -110,7 +118,7 @@ def turnover(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFra
     new = after.select(whole_key, F.col("key_status").alias("new_status"))
     statuses = ["old_status", "new_status"]
     was_open, is_open = (F.col(name).isin(*EXCEPTIONS) for name in statuses)
-    movement = F.when(~was_open, "new").when(is_open, "open").otherwise("resolved")
+    movement = F.when(~was_open, NEW).when(is_open, OPEN).otherwise(RESOLVED)
     return (
         old.join(new, "key", "full_outer")
         .fillna(ABSENT, statuses)

@@ -116,14 +116,19 @@ def missing_lines_by_parent(spark: SparkSession, data_dir: str) -> DataFrame:
     otherwise order_missing.
     """
     office = BackOffice(spark, data_dir)
-    lines, customers = office.compare(LINES), office.compare(CRM)
+    traced = trace_missing_rows(
+        *office.sides(LINES),
+        key=LINES.primary_key,
+        document=["order_id"],
+        owner="customer_id",
+        owners=office.compare(CRM),
+    )
     cause = (
         F.when(F.col("document_arrived"), "order_incomplete")
         .when(~F.col("owner_in_left"), "customer_unknown")
         .when(~F.col("owner_in_right"), "customer_missing")
         .otherwise("order_missing")
     )
-    traced = trace_missing_rows(lines, ["order_id"], "customer_id", customers)
     return traced.select(*LINES.primary_key, "customer_id", cause.alias("cause"))
 
 
@@ -131,7 +136,7 @@ def orphaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers that order lines name although their own side's master lacks them.
 
     One row per customer id, with the orphaned lines on each side. Where ``broken_on`` is right,
-    copying broke the reference; where it is both, the fault lies in the live system.
+    copying broke the link; where it is both, the fault lies in the live system.
     """
     office = BackOffice(spark, data_dir)
     return count_orphans(office.sides(LINES), office.sides(CRM), CRM.primary_key)
