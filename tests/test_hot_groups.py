@@ -19,6 +19,7 @@ from tieout.distributed.ordering import (
     summed,
 )
 from tieout.frames import join_on
+from tieout.session import shuffle_width
 
 
 @pytest.fixture(autouse=True)
@@ -81,6 +82,11 @@ def test_a_single_group_is_spread_over_the_tasks(spark):
         assert largest_task_share(lookup(one_group, table, ["g"], spread_by=["id"])) < 0.2
 
 
+def test_every_task_gets_one_slice(spark):
+    ranked = numbered(spark.range(80_000, numPartitions=4), [], ["id"])
+    assert largest_task_share(ranked) < 1.5 / shuffle_width(spark)
+
+
 def test_identical_rows_of_a_heavy_key_are_selected_where_they_lie(spark):
     copies = spark.range(8000, numPartitions=8).selectExpr("if(id % 10 = 0, id, NULL) AS k")
     keys = copies.groupBy("k").count().where("k IS NULL OR k < 4000")

@@ -117,10 +117,12 @@ def test_database_addresses():
 
 
 def test_the_example_connections_take_secrets_from_the_environment(spark, monkeypatch):
-    for name in ("ERP_PASSWORD", "STANDBY_USER", "STANDBY_PASSWORD"):
-        monkeypatch.setenv(name, PASSWORD)
+    monkeypatch.setenv("ERP_PASSWORD", PASSWORD)
+    monkeypatch.delenv("STANDBY_PASSWORD", raising=False)
     catalog = Catalog.from_file(spark, str(Path(__file__).parents[1] / "examples/connections.yaml"))
-    assert catalog.connections["erp"].properties == {"user": "reader", "password": PASSWORD}
+    assert catalog.connections["erp"].all_properties() == {"user": "reader", "password": PASSWORD}
+    with pytest.raises(LookupError, match="STANDBY_PASSWORD"):
+        catalog.connections["standby"].all_properties()
     assert catalog.connections["standby"].max_ranges == 64 and catalog.lower_case_names
     with pytest.raises(UnknownSource, match="db"):
         catalog.read_pair(between("T", "T"))

@@ -81,7 +81,9 @@ def running(
         results[f"{name}_before"] = merge(earlier, before)
         results[f"{name}_total"] = merge(earlier, whole, later)
     carries = F.broadcast(_carries(sliced, group, measures))
-    joined = join_on(sliced, carries, [_SLICE, *group], "left")
+    # Hashing the slice numbers would give some tasks several slices, and others none.
+    one_per_task = sliced.repartitionById(shuffle_width(rows.sparkSession), _SLICE)
+    joined = join_on(one_per_task, carries, [_SLICE, *group], "left")
     return joined.withColumns(results).drop(_SLICE, _EARLIER, _LATER)
 
 

@@ -45,7 +45,8 @@ def oracle_url(
 @dataclass(frozen=True)
 class JdbcConnection:
     """A database. Its URL and ``properties`` (user, password, Spark's JDBC options) are never
-    shown or written anywhere.
+    shown or written anywhere. ``from_env`` names the environment variables that hold further
+    properties, which keeps secrets out of settings files.
 
     A table is cut into key ranges of ``chunk_rows`` rows that executors read side by side, over
     at most ``max_connections`` at a time. Beyond ``max_ranges`` the ranges grow instead, and each
@@ -54,26 +55,23 @@ class JdbcConnection:
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
+    from_env: Mapping[str, str] = field(default_factory=dict)
     chunk_rows: int = CHUNK_ROWS
     max_ranges: int = 10_000
     max_connections: int = 32
 
     @classmethod
-    def from_settings(
-        cls,
-        url: str | None = None,
-        properties: Mapping[str, str] | None = None,
-        from_env: Mapping[str, str] | None = None,
-        **settings: Any,
-    ) -> JdbcConnection:
-        """A connection as a settings file describes it, by ``url`` or as for ``oracle_url``.
-
-        ``from_env`` maps properties to the environment variables that hold them, which keeps
-        secrets out of the file.
-        """
+    def from_settings(cls, url: str | None = None, **settings: Any) -> JdbcConnection:
+        """A connection as a settings file describes it, by ``url`` or as for ``oracle_url``."""
         address = {part: settings.pop(part, None) for part in _ADDRESS_PARTS}
-        secrets = {name: os.environ[variable] for name, variable in (from_env or {}).items()}
-        return cls(url or oracle_url(**address), {**(properties or {}), **secrets}, **settings)
+        return cls(url or oracle_url(**address), **settings)
+
+    def all_properties(self) -> dict[str, str]:
+        """The properties with their secrets, which a run needs only if it uses this connection."""
+        if unset := [name for name in self.from_env.values() if name not in os.environ]:
+            raise LookupError(f"set the environment variable {', '.join(unset)}")
+        secrets = {name: os.environ[variable] for name, variable in self.from_env.items()}
+        return {name: str(value) for name, value in self.properties.items()} | secrets
 
     def read(self, spark: SparkSession, source: Source, key: Sequence[str] = ()) -> DataFrame:
         """The whole table with its types. An empty one still has its columns."""
@@ -92,8 +90,8 @@ class JdbcConnection:
         self._select(spark, _qualified(source))
         java = spark._jvm.java
         properties = java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, str(value))
+        for name, value in self.all_properties().items():
+            properties.setProperty(name, value)
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             found = connection.getMetaData().getPrimaryKeys(None, source.schema, source.table)
@@ -109,7 +107,7 @@ class JdbcConnection:
         self, spark: SparkSession, relation: str, ranges: list[str] | None = None
     ) -> DataFrame:
         options = {"fetchsize": str(self.chunk_rows), "preferTimestampNTZ": "true"}
-        options |= {name: str(value) for name, value in self.properties.items()}
+        options |= self.all_properties()
         return spark.read.jdbc(self.url, relation, predicates=ranges, properties=options)
 
     def _range_starts(self, spark: SparkSession, table: str, columns: list[str]) -> list[tuple]:
