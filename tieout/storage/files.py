@@ -49,21 +49,29 @@ class Location:
 
     def read_text(self) -> str:
         """The content of this small UTF-8 file."""
+        return self.read_bytes().decode("utf-8")
+
+    def read_bytes(self) -> bytes:
+        """The content of this small file."""
         if not self.exists():
             raise FileNotFoundError(self.path)
         stream = self._file_system.open(self._hadoop_path)
         try:
-            return bytes(stream.readAllBytes()).decode("utf-8")
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        """``create_bytes`` for UTF-8 text."""
+        self.create_bytes(text.encode("utf-8"))
+
+    def create_bytes(self, content: bytes) -> None:
         """Create this file, which appears whole or not at all. An existing file is kept."""
         parent, _, name = self.path.rpartition("/")
         pending = Location(self.spark, f"{parent}/.{name}.{uuid.uuid4().hex}")._hadoop_path
         stream = self._file_system.create(pending, False)
         try:
-            stream.write(text.encode("utf-8"))
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._file_system.rename(pending, self._hadoop_path):

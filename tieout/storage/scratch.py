@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
@@ -17,15 +16,13 @@ _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def scratch_root(spark: SparkSession) -> Location:
     """The library's folder within the shared one that ``spark.checkpoint.dir`` names.
 
-    Only a session that runs on one machine may leave the setting out.
+    Without that setting it lies in the warehouse, which all executors share as well.
     """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tieout-"))
-        shared = context.getCheckpointDir()
+    shared = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or Location(spark, spark.conf.get("spark.sql.warehouse.dir")) / "tieout-scratch"
+    )
     return Location(spark, shared) / "tieout"
 
 
