@@ -4,7 +4,7 @@ The operators take a table of documents with the columns ``doc_id`` and ``text``
 ``source``. They treat odd rows alike, and each says in its docstring what that means for it:
 
 - A null text counts as empty, and an empty table gives an empty result.
-- Ids may be null or repeated. Rows are told apart by id and text, as ``documents.key`` describes.
+- Ids may be null or repeated. Every row is a document of its own.
 - Other columns are carried along or ignored. A result column replaces a column of the same name.
 
 Nothing else in the library depends on this package.

@@ -7,6 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import lru_cache
 from importlib.resources import files
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,19 @@ def text_blocks(batches: Batches, block_bytes: int) -> Batches:
             first = stop
 
 
+def as_rows(batches: Batches, at_once: int) -> Iterator[tuple]:
+    """The rows as tuples, of which only ``at_once`` are made at a time."""
+    for batch in batches:
+        for first in range(0, len(batch), at_once):
+            yield from zip(*batch.slice(first, at_once).to_pydict().values())
+
+
+def as_batches(rows: Iterator[tuple], at_once: int) -> Iterator[Columns]:
+    """The reverse of ``as_rows``."""
+    while some := list(islice(rows, at_once)):
+        yield list(zip(*some))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Text or binary values without nulls as one array of bytes, and the bounds between them."""
     if not len(values):

@@ -8,14 +8,13 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.distributed.ordering import numbered
+from tieout.functions.columns import free_name
 from tieout.session import default_settings
+from tieout.storage.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
-# The columns that ``key`` makes.
-KEY = ["id", "variant"]
-NULL_ID = 2**63 - 1
-
 _LEAN_DISK = {
     # Otherwise shuffle files stay until the JVM that planned them collects its garbage.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -33,16 +32,19 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def key() -> list[Column]:
-    """Two columns without nulls that identify and order documents.
+def with_row_ids(docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with one more column, whose name is returned: unique ids in the order of theirs.
 
-    ``id`` is the document's id, a null counting as the largest. ``variant``, the CRC-32 of the
-    text, separates different texts under one id. Rows that agree in both are the same document.
+    That is ``doc_id`` itself if it is never null or repeated. Otherwise the rows are numbered and
+    stored, null ids last and the rows of one id in the order of their texts' SHA-256.
     """
-    return [
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(NULL_ID)).alias("id"),
-        F.crc32(text_or_empty().cast("binary")).alias("variant"),
-    ]
+    name = free_name("row_id", docs.columns)
+    rows, ids = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    if rows == ids:
+        return docs.withColumn(name, F.col("doc_id").cast("bigint")), name
+    order = [F.col("doc_id").asc_nulls_last(), F.sha2(text_or_empty(), 256)]
+    total = free_name("row_count", docs.columns)
+    return materialize(numbered(docs, [], order, name, total).drop(total)), name
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -14,18 +14,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tieout.distributed.ordering import numbered
-from tieout.llm.documents import text_or_empty
+from tieout.llm.documents import labelled_sample, text_or_empty
+from tieout.llm.jaccard import Similarity, near_duplicate_groups
 from tieout.llm.mixing import plan_mix
 from tieout.llm.packing import pack_documents
+from tieout.llm.quality import VERDICTS, QualityModel, fit_quality
+from tieout.llm.repeats import find_repeats, remaining_bytes, removed_bytes
 from tieout.llm.sharding import shuffle_into_shards
+from tieout.llm.token_counts import count_tokens
 from tieout.llm.token_files import stored_pieces, write_token_matrices
 from tieout.llm.tokens import TokenFormat
+from tieout.llm.toxicity import train_toxicity
 from tieout.storage.files import AnyPath, Location
 from tieout.storage.scratch import fresh_folder
 
 SHARDS = 24
 ID_BYTES = 8
 END_ID = 2
+FOLDS = 5
+# The most documents labelled as good that stand for trusted text.
+MAX_TRUSTED = 50_000
 
 
 def read_documents(spark: SparkSession, data_dir: AnyPath) -> DataFrame:
@@ -33,6 +41,18 @@ def read_documents(spark: SparkSession, data_dir: AnyPath) -> DataFrame:
     return (Location(spark, data_dir) / "documents.parquet").read_rows()
 
 
+def read_labels(spark: SparkSession, data_dir: AnyPath) -> DataFrame:
+    """The judgements on some of the documents."""
+    return (Location(spark, data_dir) / "labels.parquet").read_rows()
+
+
+def quality_model(docs: DataFrame, data_dir: AnyPath, max_trusted: int = MAX_TRUSTED) -> QualityModel:
+    """Contrast all ``docs`` with at most ``max_trusted`` of them that are labelled as good."""
+    labels = read_labels(docs.sparkSession, data_dir)
+    good = labels.where(F.col("quality") == 1).select("doc_id").distinct()
+    return fit_quality(docs, labelled_sample(docs, good, max_trusted))
+
+
 def cyclic_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, ... for the sources in the order of their names, null last."""
     sources = numbered(docs.select("source").distinct(), [], [F.col("source").asc_nulls_last()])
@@ -44,6 +64,46 @@ def training_format(tokenizer_dir: str | None = None, dtype: str = "<u4") -> Tok
     return TokenFormat(_tokenizer_file(tokenizer_dir, "byte_bpe_50k.json"), END_ID, 1024, dtype)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: AnyPath) -> DataFrame:
+    """Score every document for toxicity, with a fifth of the labels held out for evaluation."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == 0
+    docs = read_documents(spark, data_dir)
+    model = train_toxicity(docs, read_labels(spark, data_dir).where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def quality_verdicts(spark: SparkSession, data_dir: AnyPath) -> DataFrame:
+    """Measure every document, and say whether it is good enough to train on."""
+    docs = read_documents(spark, data_dir)
+    return quality_model(docs, data_dir).judge(docs).select("doc_id", *VERDICTS)
+
+
+def near_duplicates(spark: SparkSession, data_dir: AnyPath) -> DataFrame:
+    """Group the documents that share nine tenths of their three-word shingles."""
+    return near_duplicate_groups(read_documents(spark, data_dir), Similarity(3, 0.9))
+
+
+def repeated_passages(spark: SparkSession, data_dir: AnyPath) -> DataFrame:
+    """Tell how much of each document repeats earlier text, with a checksum of what remains."""
+    text, spans = text_or_empty(), F.col("spans")
+    return find_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(text).cast("bigint").alias("n_bytes"),
+        removed_bytes(spans).alias("n_removed"),
+        F.size(spans).cast("bigint").alias("n_spans"),
+        F.sha2(remaining_bytes(text, spans), 256).alias("kept_sha256"),
+    )
+
+
+def token_counts(
+    spark: SparkSession, data_dir: AnyPath, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Count each document's tokens in the best-scoring split by a vocabulary of 32,000 pieces."""
+    model_file = _tokenizer_file(tokenizer_dir, "piece_bpe_32k.model")
+    return count_tokens(read_documents(spark, data_dir), model_file)
+
+
 def shuffled_shards(spark: SparkSession, data_dir: AnyPath, shards: int = SHARDS) -> DataFrame:
     """Shuffle the corpus into shards with equal numbers of rows, and list where each one went."""
     content = text_or_empty().cast("binary")
