@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import lru_cache
 from math import ceil
 
 import numpy as np
@@ -21,6 +21,9 @@ from tieout.llm.batches import Batches, Columns, bounds_of, extended, map_batche
 from tieout.session import shuffle_width
 from tieout.storage.scratch import materialize
 
+# Spark numbers a row by its partition, followed by this many bits for its rank there.
+RANK_BITS = 33
+
 
 def shuffle_into_shards(
     rows: DataFrame, shards: int, seed: int = 0, *, stable_partitions: bool = False
@@ -39,11 +42,10 @@ def shuffle_into_shards(
     names = rows.drop("shard", "slot").columns
     carried = [f"c{place}" for place in range(len(names))]
     rows = rows.drop("shard", "slot").toDF(*carried)
-    rows = (rows if stable_partitions else materialize(rows)).withColumn(
-        "sender", F.spark_partition_id()
-    )
+    rows = rows.withColumn("origin", F.monotonically_increasing_id())
+    rows = rows if stable_partitions else materialize(rows)
 
-    counted = dict(rows.groupBy("sender").count().collect())
+    counted = dict(rows.groupBy(F.shiftright("origin", RANK_BITS)).count().collect())
     sender_sizes = [counted.get(sender, 0) for sender in range(max(counted, default=0) + 1)]
     # A shard is cut into parts, so that the number of tasks follows the data and not the shards.
     parts = ceil(max(shuffle_width(rows.sparkSession), len(sender_sizes)) / shards)
@@ -86,23 +88,23 @@ class CommunicationMatrix:
         return places
 
     def deal(self, batches: Batches) -> Iterator[Columns]:
-        """Give the rows of one partition their parts in random order, and a draw to sort by."""
-        batches = filter(len, batches)
-        if (first := next(batches, None)) is None:
-            return
-        sender = first["sender"][0].as_py()
-        random = self._random(sender, sender + 1)
-        owed = random.permutation(np.repeat(np.arange(self.part_sizes.size), self.line(sender)))
+        """Give each row its part, and a draw by which that part will be sorted."""
+        permuted = lru_cache(maxsize=1)(self._permuted)
         first_slots = (self.part_sizes.cumsum(axis=1) - self.part_sizes).ravel()
-        seen = 0
-        for batch in chain([first], batches):
-            part, seen = owed[seen : seen + len(batch)], seen + len(batch)
-            if seen > len(owed):
-                break
-            shard, draw = part // self.part_sizes.shape[1], random.integers(2**63, size=len(part))
-            yield [*batch.columns, part, shard, first_slots[part], draw]
-        if seen != len(owed):
-            raise RuntimeError("the partitions changed between two reads; they are not stable")
+        for batch in batches:
+            senders, ranks = np.divmod(batch["origin"].to_numpy(), 1 << RANK_BITS)
+            for sender in dict.fromkeys(senders.tolist()):
+                own = senders == sender
+                if ranks[own].max() >= np.diff(self.sender_bounds[sender : sender + 2]).sum():
+                    raise RuntimeError("the partitions changed between two reads")
+                part, draw = (column[ranks[own]] for column in permuted(sender))
+                shard = part // self.part_sizes.shape[1]
+                yield [*batch.filter(own).columns, part, shard, first_slots[part], draw]
+
+    def _permuted(self, sender: int) -> tuple[np.ndarray, np.ndarray]:
+        random = self._random(sender, sender + 1)
+        parts = random.permutation(np.repeat(np.arange(self.part_sizes.size), self.line(sender)))
+        return parts, random.integers(2**63, size=len(parts))
 
     def _random(self, low: int, high: int) -> np.random.Generator:
         return np.random.default_rng([self.seed, low, high])
