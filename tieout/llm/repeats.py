@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import itemgetter
 from zlib import crc32
 
@@ -103,11 +103,12 @@ def _with_spans(docs: DataFrame, name: str, sampling: Sampling, batches: int) ->
 
 def _id_ranges(texts: DataFrame, batches: int) -> Iterator[DataFrame]:
     """Batches of like size that hold every row once. A scan skips the files outside its range."""
-    shares = [number / batches for number in range(1, batches)]
-    cuts = sorted({int(cut) for cut in texts.approxQuantile("id", shares, 0.01) if cut < 2**63})
-    for number in range(len(cuts) + 1):
-        above = [F.col("id") > cut for cut in cuts[:number][-1:]]
-        yield texts.where(all_of(above + [F.col("id") <= cut for cut in cuts[number:][:1]]))
+    shares = [number / batches for number in range(1, batches + 1)]
+    (ends,) = texts.agg(F.percentile_approx("id", shares)).first()
+    for after, until in pairwise([None, *sorted(set(ends or []))[:-1], None]):
+        bounds = [] if after is None else [F.col("id") > after]
+        bounds += [] if until is None else [F.col("id") <= until]
+        yield texts.where(all_of(bounds))
 
 
 def repeated_spans(texts: DataFrame, index: SuffixIndex) -> DataFrame:
