@@ -89,9 +89,9 @@ class QualityModel:
 def fit_quality(
     corpus: DataFrame,
     trusted: DataFrame,
-    threshold: float = -0.5,
-    buckets: int = 1 << 16,
-    smoothing: float = 1.0,
+    threshold: float = -0.2,
+    buckets: int = 1 << 18,
+    smoothing: float = 5.0,
 ) -> QualityModel:
     """Count the n-grams of every text in the ``corpus`` and in the ``trusted`` table.
 

@@ -65,8 +65,8 @@ def train_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 40_000,
-    min_evidence: float = 12.0,
-    penalty: float = 4.0,
+    min_evidence: float = 8.0,
+    penalty: float = 1.0,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the documents that ``labels`` (doc_id, toxic) judges.
 
