@@ -6,11 +6,12 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import keyed
+from tests.support import assert_rows, keyed, settings
 from tieout import Rules, compare
 from tieout.jobs import learned
 from tieout.jobs.backoffice import BackOffice
 from tieout.jobs.backoffice_sql import LINES
+from tieout.learning.linkage import RecordLinker
 from tieout.learning.risk import RiskModel
 from tieout.learning.root_causes import learn_root_causes
 from tieout.learning.suggestions import suggest_rules
@@ -133,6 +134,52 @@ def test_planted_root_causes_are_found_and_noise_is_not(spark):
     assert causes[1].covered_keys == left.count() - right.count()
 
 
+@pytest.fixture
+def coded(spark):
+    """Sixty codes, each rarer than the one before, and five hundred products."""
+    return spark.range(40_000).selectExpr(
+        "id",
+        "concat('C', int(61 - sqrt(pmod(hash(id, 1), 3600) + 1))) AS code",
+        "pmod(hash(id, 2), 500) AS product",
+        "pmod(hash(id, 3), 100) AS size",
+        "pmod(hash(id, 4), 10) AS quantity",
+        "0 AS amount",
+    )
+
+
+def test_uncommon_codes_one_product_and_a_sixth_cause_are_all_named(coded):
+    faults = [*(f"code = 'C{n}'" for n in (35, 40, 45, 50, 55)), "product = '77'"]
+    right = coded.withColumn("amount", F.expr(f"int({' OR '.join(faults)})"))
+    comparison, columns = compare(coded, right, keyed("id")), ["code", "product", "size"]
+    causes = learn_root_causes(comparison, columns, categories=["product"]).collect()
+    assert [row.conditions for row in causes] == faults and causes[-1].explained_share == 1
+    assert learn_root_causes(comparison, columns, 2, ["product"]).collect() == causes[:2]
+
+
+def test_risk_singles_out_an_uncommon_code_and_one_product(coded):
+    rows = coded.withColumn("is_exception", F.expr("code = 'C45' OR product = 77"))
+    model = RiskModel.fit(rows, ["code", "product", "size", "quantity"], categories=["product"])
+    assert model.score(rows).where("(risk > 0.5) != is_exception").count() <= 5
+
+
+def test_namesakes_are_linked_by_their_other_values(spark):
+    # Half of all rows share one name, and no other column alone tells those apart.
+    name = "if(id < 400, 'Kim', md5(string(id DIV 2))) AS name"
+    others = ("id % 20 AS branch", "id DIV 20 AS balance", "id % 37 AS code")
+    left = spark.range(800).selectExpr("id", name, *others)
+    linker = RecordLinker(left, left, "id", ["name", "branch", "balance", "code"])
+    links = linker.link(linker.fit(F.lit(True)), ["name"])
+    assert_rows(links.select("id", "linked_id"), [(n, n) for n in range(800)])
+
+
+def test_links_do_not_depend_on_the_number_of_partitions(spark, medium):
+    found = []
+    for width in ("4", "13"):
+        with settings(spark, {"spark.sql.shuffle.partitions": width}):
+            found.append(set(learned.learned_record_linkage(spark, medium.folder).collect()))
+    assert found[0] == found[1]
+
+
 def test_a_few_root_causes_explain_most_line_exceptions(spark, medium):
     causes = learned.learned_root_causes(spark, medium.folder).collect()
     assert len(causes) <= 12 and causes[-1].explained_share > 0.6

@@ -15,8 +15,9 @@ from tieout.learning.root_causes import learn_root_causes
 from tieout.learning.suggestions import suggest_rules
 from tieout.storage.scratch import materialize
 
-# What describes an order line, as opposed to naming it.
-LINE_TRAITS = ("channel", "currency", "line_status", "quantity", "amount", "ordered_at")
+# All that an order line holds beside its key. The ids among them name things and measure nothing.
+LINE_IDS = ("sku", "customer_id")
+LINE_TRAITS = ("channel", "currency", "line_status", "quantity", "amount", "ordered_at", *LINE_IDS)
 # What can pick out a customer, and what further tells two customers apart.
 CUSTOMER_IDENTITY = ("full_name", "email", "phone", "opened_on")
 CUSTOMER_TRAITS = (
@@ -27,6 +28,7 @@ CUSTOMER_TRAITS = (
     "risk_score",
     "marketing_ok",
     "last_updated_at",
+    "notes",
 )
 
 
@@ -44,11 +46,11 @@ def learned_mismatch_risk(
 ) -> DataFrame:
     """Score every live order line by the risk that its copy is missing or wrong.
 
-    The model is stored in ``output_dir/model``. It does not learn from the ``held_out`` orders,
-    whose scores therefore show how well it does on new lines.
+    Each model is stored beneath ``output_dir/model``. It does not learn from the ``held_out``
+    orders, whose scores therefore show how well it does on new lines.
     """
     lines = materialize(labelled_rows(BackOffice(spark, data_dir).compare(LINES)))
-    model = RiskModel.fit(lines.where(~_held_out("order_id")), LINE_TRAITS)
+    model = RiskModel.fit(lines.where(~_held_out("order_id")), LINE_TRAITS, categories=LINE_IDS)
     model.save(spark, f"{output_folder(spark, output_dir)}/model")
     shown = (*LINES.primary_key, _held_out("order_id"), "is_exception", "risk")
     return model.score(lines).select(*shown)
@@ -67,14 +69,15 @@ def learned_record_linkage(spark: SparkSession, data_dir: str) -> DataFrame:
     return links.select("customer_id", _held_out("customer_id"), "linked_customer_id", "confidence")
 
 
-def learned_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+def learned_root_causes(spark: SparkSession, data_dir: str, limit: int | None = 12) -> DataFrame:
     """A short list of readable conditions that explain most order-line exceptions.
 
     Each row says that lines which meet its ``conditions`` show a ``symptom``, such as a differing
     amount, far more often than others. ``explained_share`` adds up how much the list explains so
-    far.
+    far. All causes are sought, and the ``limit`` that add most are listed.
     """
-    return learn_root_causes(BackOffice(spark, data_dir).compare(LINES), LINE_TRAITS)
+    comparison = BackOffice(spark, data_dir).compare(LINES)
+    return learn_root_causes(comparison, LINE_TRAITS, limit, categories=LINE_IDS)
 
 
 def learned_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reduce columns of any type to a few numbered levels, for models that work on counts.
+"""Reduce numbers and times to a few numbered levels, for models that work on counts.
 
 Levels are fitted from exact counts, not from samples, so the same rows give the same model
 however they are ordered or partitioned.
@@ -6,7 +6,7 @@ however they are ordered or partitioned.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date, timedelta
 from math import inf
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tieout.distributed.ordering import first_rows
+from tieout.frames import unpivot
 from tieout.functions.columns import count_of, named, record
 from tieout.functions.values import TIMESTAMPS
 
@@ -33,8 +33,8 @@ _EPOCH = date(1970, 1, 1)
 class Feature:
     """One aspect of a column: its ``category``, its ``size``, its ``decimals`` or its ``date``.
 
-    Level 0 is null. A category's ``steps`` are its commonest values, at levels 2 and up, and level
-    1 is any other. For the ordered kinds, each step is where the next level after 1 begins.
+    A category keeps all its values, however many there are. The other kinds have levels: 0 is null,
+    and each of the ``steps`` is where the next level after 1 begins.
     """
 
     column: str
@@ -59,15 +59,15 @@ class Feature:
         number = value.cast("double")
         return F.when(F.abs(number) < inf, number + 0.0)
 
-    def describe(self, first: int, last: int) -> str:
-        """The levels from ``first`` to ``last`` as a condition that a person can read."""
+    def describe(self, first: int | str | None, last: int | None) -> str:
+        """The levels from ``first`` to ``last``, or the category ``first``, in words."""
         subject = self.column
         if self.kind in (DECIMALS, SECOND_DECIMALS):
             subject = f"{self.kind} of {self.column}"
-        if first == NULL_LEVEL:
+        if first in (None, NULL_LEVEL):
             return f"{self.column} is null"
         if self.kind == CATEGORY:
-            return f"{subject} = {self.steps[first - 2]!r}" if first > 1 else f"{subject} is rare"
+            return f"{subject} = {first!r}"
         bounds = [f"{subject} >= {self._shown(first - 2)}"] if first > 1 else []
         bounds += [f"{subject} < {self._shown(last - 1)}"] if last <= len(self.steps) else []
         return " and ".join(bounds) or f"{self.column} is not null"
@@ -78,53 +78,48 @@ class Feature:
 
 
 def fit_features(
-    rows: DataFrame, columns: Sequence[str], steps: int = 30, date_steps: int = 30
+    rows: DataFrame,
+    columns: Sequence[str],
+    steps: int = 30,
+    date_steps: int = 30,
+    categories: Collection[str] = (),
 ) -> list[Feature]:
-    """The features of the columns, each with about as many ``steps`` of like weight. One pass."""
-    features = [Feature(n, kind) for n in columns for kind in _kinds(rows.schema[n].dataType)]
-    names = level_names(features)
-    cells = []
-    for place, (name, feature) in enumerate(zip(names, features)):
-        text, number = F.lit(None).cast("string"), F.lit(None).cast("double")
-        if feature.kind == CATEGORY:
-            text = F.col(name)
-        else:
-            number = _two_digits(F.col(name)) if feature.kind == SIZE else F.col(name)
-        cells.append(record(place=place, text=text, number=number))
-    counts = (
-        _measured(rows, features)
-        .select(F.inline(F.array(*cells)))
-        .where(F.isnotnull("text") | F.isnotnull("number"))
-        .groupBy("place", "text", "number")
-        .agg(F.count("*").alias("weight"))
-    )
-    # Numbers are on a coarse grid, of days or of two significant digits, so all their counts can
-    # be fetched. Each is a group of its own here; only categories are cut to their commonest.
-    order = [-F.col("weight"), "text"]
-    found = first_rows(counts, ["place", "number"], order, steps, place="rank").collect()
+    """The features of the columns, each with about as many ``steps`` of like weight. One pass.
 
+    Text and the columns named in ``categories`` are categories.
+    """
+    features = [
+        Feature(name, kind)
+        for name in columns
+        for kind in ((CATEGORY,) if name in categories else _kinds(rows.schema[name].dataType))
+    ]
+    # Numbers are put on a grid, of days or of two significant digits, which bounds what is fetched.
+    cells = [
+        record(place=place, number=_two_digits(F.col(name)) if each.kind == SIZE else F.col(name))
+        for place, (name, each) in enumerate(zip(level_names(features), features))
+        if each.kind != CATEGORY
+    ]
+    if not cells:
+        return features
+    found = unpivot(_measured(rows, features), cells).dropna().groupBy("place", "number").count()
+    counts = sorted(found.collect())
     fitted = []
     for place, feature in enumerate(features):
-        own = [row for row in found if row.place == place]
-        if feature.kind == CATEGORY:
-            chosen = sorted(row.text for row in own)
-        else:
-            weights = sorted((row.number, row.weight) for row in own)
-            chosen = _even_steps(weights, date_steps if feature.kind == DATE else steps)
+        weights = [(number, weight) for own, number, weight in counts if own == place]
+        chosen = _even_steps(weights, date_steps if feature.kind == DATE else steps)
         fitted.append(replace(feature, steps=chosen))
     return fitted
 
 
 def with_levels(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """Add the columns that ``level_names`` lists."""
+    """Add the columns that ``level_names`` lists. That of a category holds its value as text."""
     levels, splits = {}, {}
     for name, feature in zip(level_names(features), features):
-        found = F.lit(0)
-        if feature.kind == CATEGORY:
-            found = F.array_position(F.lit(feature.steps).cast("array<string>"), F.col(name))
-        elif feature.steps:
-            found, splits[name] = F.col(f"{name}_bucket"), [-inf, *feature.steps, inf]
-        levels[name] = F.when(F.isnull(name), NULL_LEVEL).otherwise(found + 1).cast("int")
+        if feature.kind != CATEGORY:
+            found = F.lit(0)
+            if feature.steps:
+                found, splits[name] = F.col(f"{name}_bucket"), [-inf, *feature.steps, inf]
+            levels[name] = F.when(F.isnull(name), NULL_LEVEL).otherwise(found + 1).cast("int")
     measured, buckets = _measured(rows, features), [f"{name}_bucket" for name in splits]
     if splits:
         cutter = Bucketizer(splitsArray=[*splits.values()], inputCols=[*splits], outputCols=buckets)
@@ -132,6 +127,13 @@ def with_levels(rows: DataFrame, features: Sequence[Feature]) -> DataFrame:
     return measured.withColumns(levels).drop(*buckets)
 
 
+def rate_evidence(keys: Column, hits: Column, base_rate: Column) -> Column:
+    """The log-likelihood ratio of some keys' own rate of hits against the base rate."""
+    outcomes = ((hits, base_rate), (keys - hits, 1 - base_rate))
+    terms = (count * F.log(F.try_divide(count, keys * chance)) for count, chance in outcomes)
+    return sum(map(F.zeroifnull, terms))
+
+
 def level_names(features: Sequence[Feature]) -> list[str]:
     """The helper columns that hold the features' levels, in the features' order."""
     return [f"_tieout_level_{place}" for place in range(len(features))]

@@ -11,13 +11,13 @@ from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations
-from math import log
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tieout.distributed.joins import SALT, lookup, salted
+from tieout.distributed.joins import lookup
 from tieout.frames import unpivot
 from tieout.functions.columns import all_of, named, record
 from tieout.functions.text import fold_case, null_if_empty, without_white_space
@@ -30,10 +30,14 @@ MISSING, EQUAL, CLOSE, APART = range(4)
 # Text is close within this many edits, and numbers within this part of their size.
 CLOSE_EDITS = 2
 CLOSE_RATIO = 1e-3
+# Counting edits takes quadratic time, so longer texts are either equal or apart.
+LONGEST_EDITED = 1_000
 # The least chance of being the same record that makes a link.
 CONVINCING = 0.9
 # Keeps odds within the range of a double.
 _MOST_EVIDENCE = 600.0
+# Strangers are drawn within lots of about this many rows, whatever the size of the cluster.
+_ROWS_PER_LOT = 10_000
 
 
 @dataclass(frozen=True)
@@ -70,12 +74,14 @@ class RecordLinker:
         """Learn from the rows that kept a key which meets the ``training`` condition."""
         chosen = self.right.toDF(self.key, "right").where(training).toDF("left_id", "right")
         # Each row's neighbour in an order of hashes is a stranger drawn at random.
-        shuffled = Window.partitionBy(SALT).orderBy(F.xxhash64("left_id", "left"), "left_id")
+        left_rows = max(self.left.count(), 1)
+        lot = F.pmod(F.xxhash64("left_id"), F.lit(ceil(left_rows / _ROWS_PER_LOT)))
+        shuffled = Window.partitionBy(lot).orderBy(F.xxhash64("left_id", "left"), "left_id")
         examples = F.array(
             record(same=True, right=F.col("right")), record(same=False, right=F.col("stranger"))
         )
         found = (
-            salted(self.left.join(chosen, "left_id"), ["left_id"])
+            self.left.join(chosen, "left_id")
             .withColumn("stranger", F.lag("right").over(shuffled))
             .select("left", F.inline(examples))
             .select("same", F.posexplode(F.array(*self._levels())).alias("place", "level"))
@@ -93,48 +99,44 @@ class RecordLinker:
             for n in range(len(self.types))
         ]
         # Before any evidence, a right row is as likely new as not, and any left row may be it.
-        return LinkageModel(-log(max(self.left.count(), 1)), weights)
+        return LinkageModel(-log(left_rows), weights)
 
-    def candidates(self, identifying: Sequence[str]) -> DataFrame:
-        """Pair each right row with the left rows that some of its ``identifying`` values pick out.
+    def link(self, model: LinkageModel, identifying: Sequence[str]) -> DataFrame:
+        """Each right key with the left key that is convincingly the same record, under
+        ``linked_<key>``, and the ``confidence`` of that; both null if there is none.
 
-        Every combination of these few columns is tried. A value that many left rows share, such as
-        a dummy address, picks out none by itself, but may together with others. So a left row
-        is found unless another agrees with the right row in all the same columns, and no group of
-        like rows is ever paired all with all.
+        A right row is weighed against each left row that some combination of its ``identifying``
+        values picks out. A value that many left rows share picks out none by itself. For the right
+        rows that are then still without a link, such blocks are split by the remaining columns. No
+        block is ever paired all with all, and none is too large to be split.
         """
         left = _signatures(self.left, "left", identifying)
-        right = _signatures(self.right, "right", identifying)
-        # A signature that one row of each side has names its pair right away, without a join.
-        picked_out = materialize(
-            left.unionByName(right, allowMissingColumns=True)
-            .groupBy("signature")
-            .agg(
-                *[F.min(f"{side}_id").alias(f"{side}_id") for side in SIDES],
-                *[F.count(f"{side}_id").alias(f"{side}_rows") for side in SIDES],
-            )
-            .where((F.col("left_rows") == 1) & (F.col("right_rows") > 0))
-            .withColumn("signature", F.when(F.col("right_rows") > 1, F.col("signature")))
-            .select("right_id", "left_id", "signature")
-            .distinct()
+        candidates = materialize(_picked_out(left, _signatures(self.right, "right", identifying)))
+        links = materialize(self._best(model, self.right, candidates))
+        is_linked = F.isnotnull("confidence")
+        open_ids = links.where(~is_linked).select(named(self.key).alias("right_id"))
+        unlinked = materialize(self.right.join(open_ids, "right_id", "left_semi"))
+
+        right = _signatures(unlinked, "right", identifying)
+        blocks = materialize(right.select("signature").distinct())
+        size = blocks.count()
+        left = lookup(
+            left, blocks, ["signature"], spread_by=["left_id"], how="inner", table_rows=size
         )
-        shared = picked_out.where(F.isnotnull("signature")).drop("right_id")
-        others = lookup(
-            right, shared, ["signature"], spread_by=["right_id"], table_rows=shared.count()
-        ).where(F.isnotnull("left_id"))
-        return picked_out.unionByName(others).select("right_id", "left_id").distinct()
+        remaining = [name for name in self.types if name not in identifying]
+        split = _picked_out(_split(left, "left", remaining), _split(right, "right", remaining))
+        rivals = candidates.join(open_ids, "right_id", "left_semi")
+        retried = self._best(model, unlinked, materialize(split.union(rivals).distinct()))
+        return links.where(is_linked).union(retried)
 
-    def link(self, model: LinkageModel, identifying: Sequence[str]) -> DataFrame:
-        """Each right key with the left key that is convincingly the same record, under
-        ``linked_<key>``, and the ``confidence`` of that; both null if there is none."""
-        candidates = materialize(self.candidates(identifying))
+    def _best(self, model: LinkageModel, right: DataFrame, candidates: DataFrame) -> DataFrame:
         pairs = lookup(candidates, self.left, ["left_id"], spread_by=["right_id"], how="inner")
         odds = F.exp(F.least(model.log_odds(self._levels()), F.lit(_MOST_EVIDENCE)))
         # The candidates compete with each other, and with the chance that the row is new.
         confidence = F.round(F.max("odds") / (1 + F.sum("odds")), 9)
         convincing = confidence >= CONVINCING
         return (
-            self.right.join(pairs, "right_id", "left")
+            right.join(pairs, "right_id", "left")
             .withColumn("odds", F.when(F.isnotnull("left_id"), odds))
             .groupBy(F.col("right_id").alias(self.key))
             .agg(
@@ -148,18 +150,48 @@ class RecordLinker:
         return [_agreement(left[name], right[name], kind) for name, kind in self.types.items()]
 
 
+def _picked_out(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Pair each right row with the left rows that alone have one of its signatures."""
+    left, right = (rows.select(f"{s}_id", "signature") for s, rows in zip(SIDES, (left, right)))
+    # A signature that one row of each side has names its pair right away, without a join.
+    picked_out = materialize(
+        left.unionByName(right, allowMissingColumns=True)
+        .groupBy("signature")
+        .agg(
+            *[F.min(f"{side}_id").alias(f"{side}_id") for side in SIDES],
+            *[F.count(f"{side}_id").alias(f"{side}_rows") for side in SIDES],
+        )
+        .where((F.col("left_rows") == 1) & (F.col("right_rows") > 0))
+        .withColumn("signature", F.when(F.col("right_rows") > 1, F.col("signature")))
+        .select("right_id", "left_id", "signature")
+        .distinct()
+    )
+    shared = picked_out.where(F.isnotnull("signature")).drop("right_id")
+    others = lookup(right, shared, ["signature"], spread_by=["right_id"], table_rows=shared.count())
+    found = picked_out.unionByName(others.where(F.isnotnull("left_id")))
+    return found.select("right_id", "left_id").distinct()
+
+
+def _split(signed: DataFrame, side: str, columns: Sequence[str]) -> DataFrame:
+    """Refine each signature by every one of the ``columns``, by all, and by all but any one."""
+    names = [f"value_{place}" for place in range(len(columns))]
+    hashes = {name: F.xxhash64(F.col(side)[column]) for name, column in zip(names, columns)}
+    sizes = sorted({1, max(len(names) - 1, 0), len(names)})
+    choices = [chosen for size in sizes for chosen in combinations(names, size)]
+    finer = [record(signature=F.xxhash64("signature", F.lit(n), *c)) for n, c in enumerate(choices)]
+    return unpivot(signed.withColumns(hashes), finer, keep=[f"{side}_id"])
+
+
 def _signatures(rows: DataFrame, side: str, identifying: Sequence[str]) -> DataFrame:
-    """Each row's id with a hash of every combination of its filled ``identifying`` values."""
+    """Each row with a hash of every combination of its filled ``identifying`` values."""
     values = {f"value_{place}": F.col(side)[name] for place, name in enumerate(identifying)}
-    hashed = rows.select(
-        f"{side}_id", *[F.when(v.isNotNull(), F.xxhash64(v)).alias(n) for n, v in values.items()]
-    )
+    hashed = rows.withColumns({n: F.when(v.isNotNull(), F.xxhash64(v)) for n, v in values.items()})
     signatures = []
     for size in range(1, len(values) + 1):
         for chosen in combinations(values, size):
             signature = F.xxhash64(F.lit(len(signatures)), *chosen)
             signatures.append(F.when(all_of(map(F.isnotnull, chosen)), record(signature=signature)))
-    return unpivot(hashed, signatures, keep=[f"{side}_id"])
+    return unpivot(hashed, signatures, keep=[f"{side}_id", side])
 
 
 def _plain(value: Column, data_type: T.DataType) -> Column:
@@ -170,7 +202,8 @@ def _plain(value: Column, data_type: T.DataType) -> Column:
 def _agreement(left: Column, right: Column, data_type: T.DataType) -> Column:
     level = F.when(left.isNull() | right.isNull(), MISSING).when(left == right, EQUAL)
     if isinstance(data_type, T.StringType):
-        level = level.when(F.levenshtein(left, right, CLOSE_EDITS) >= 0, CLOSE)
+        is_short = F.length(left) <= LONGEST_EDITED
+        level = level.when(is_short & (F.levenshtein(left, right, CLOSE_EDITS) >= 0), CLOSE)
     elif isinstance(data_type, T.FractionalType):
         left, right = left.cast("double"), right.cast("double")
         smaller = F.least(F.abs(left), F.abs(right))

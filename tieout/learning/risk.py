@@ -3,25 +3,37 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import named
-from tieout.learning.features import Feature, fit_features, level_names, with_levels
+from tieout.distributed.joins import lookup
+from tieout.frames import local_frame, unpivot
+from tieout.functions.columns import named, record
+from tieout.learning.features import (
+    CATEGORY,
+    Feature,
+    fit_features,
+    level_names,
+    rate_evidence,
+    with_levels,
+)
 from tieout.operators.comparison import Comparison
 from tieout.operators.status import MATCHING
 from tieout.storage.files import AnyPath, Location
+from tieout.storage.scratch import TemporaryTable, materialize
 
-# No leaf may hold less than this share of the rows, or fewer different ones than this number,
-# which keeps its rate a fair estimate.
-SMALLEST_LEAF_SHARE = 0.002
+# No leaf may hold fewer different rows than this, which keeps its rate a fair estimate.
 SMALLEST_LEAF_CELLS = 40
 DEPTH = 9
+# A category's values are graded by their rate of exceptions. Grade 0 is "nothing unusual".
+GRADES = 32
+
+_GRADED = "place int, value string, grade int"
 
 
 def labelled_rows(comparison: Comparison) -> DataFrame:
@@ -37,21 +49,32 @@ class RiskModel:
     from some date on, which a tree finds; a leaf's share of exceptions is its rows' risk."""
 
     features: list[Feature]
+    grades: DataFrame
     tree: DecisionTreeRegressionModel
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], label: str = "is_exception") -> RiskModel:
-        """Learn from all ``rows``. Rows with the same levels are counted together first."""
-        features = fit_features(rows, columns)
+    def fit(
+        cls,
+        rows: DataFrame,
+        columns: Sequence[str],
+        label: str = "is_exception",
+        categories: Collection[str] = (),
+    ) -> RiskModel:
+        """Learn from all ``rows``. Rows with the same levels are counted together first.
+
+        Numbers that only name something, such as ids, should be listed among the ``categories``.
+        """
+        features = fit_features(rows, columns, categories=categories)
+        grades = _grade_values(rows, features, named(label))
         levels = level_names(features)
         cells = (
-            with_levels(rows, features)
+            _levelled(rows, features, grades)
             .groupBy(*levels, named(label).cast("double").alias("label"))
             .agg(F.count("*").cast("double").alias("weight"))
         )
         # Spark needs more examples than levels. These, of both labels and almost no weight, make
         # sure of that, and give a risk of one half where there is nothing to learn from.
-        most_levels = max(feature.level_count for feature in features)
+        most_levels = max(map(_level_count, features))
         prior = rows.sparkSession.range(2 * most_levels, numPartitions=1).select(
             *[F.lit(0)] * len(levels), (F.col("id") < most_levels).cast("double"), F.lit(2.0**-8)
         )
@@ -64,34 +87,82 @@ class RiskModel:
             maxDepth=DEPTH,
             maxBins=most_levels,
             minInstancesPerNode=SMALLEST_LEAF_CELLS,
-            minWeightFractionPerNode=SMALLEST_LEAF_SHARE,
             seed=0,
         )
-        return cls(features, learner.fit(_with_vector(cells.union(prior), features)))
+        return cls(features, grades, learner.fit(_with_vector(cells.union(prior), features)))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: AnyPath) -> RiskModel:
-        """Read a model that ``save`` stored."""
+        """Read the newest model that ``save`` finished storing in a folder."""
         root = Location(spark, folder)
-        features = [Feature(**each) for each in json.loads((root / "features.json").read_text())]
-        return cls(features, DecisionTreeRegressionModel.load(str(root / "tree")))
+        finished = [name for name in root.names() if (root / name / "features.json").exists()]
+        if not finished:
+            raise FileNotFoundError(f"no model has been stored at {root}")
+        newest = root / finished[-1]
+        features = [Feature(**each) for each in json.loads((newest / "features.json").read_text())]
+        tree = DecisionTreeRegressionModel.load(str(newest / "tree"))
+        return cls(features, (newest / "grades").read_rows(), tree)
 
     def save(self, spark: SparkSession, folder: AnyPath) -> RiskModel:
-        """Store the model in a new folder, so that later rows can be scored."""
+        """Store the model beneath a folder, numbered after the earlier ones, which stay."""
         root = Location(spark, folder)
-        self.tree.save(str(root / "tree"))
-        (root / "features.json").create_text(json.dumps([asdict(each) for each in self.features]))
+        number = max((int(name) for name in root.names() if name.isdigit()), default=0) + 1
+        target = root / f"{number:06d}"
+        self.tree.save(str(target / "tree"))
+        (target / "grades").create_rows(self.grades)
+        (target / "features.json").create_text(json.dumps([asdict(each) for each in self.features]))
         return self
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``risk``, from 0 to 1, to rows that have the columns the model was fitted on."""
-        scored = self.tree.transform(_with_vector(with_levels(rows, self.features), self.features))
-        return scored.select(*map(named, rows.columns), "risk")
+        vectors = _with_vector(_levelled(rows, self.features, self.grades), self.features)
+        return self.tree.transform(vectors).select(*map(named, rows.columns), "risk")
+
+
+def _grade_values(rows: DataFrame, features: Sequence[Feature], label: Column) -> DataFrame:
+    """The ``grade`` of every value of a category whose rate of exceptions is not down to chance.
+
+    The more values a category has, the more evidence each needs.
+    """
+    values = [
+        record(place=place, value=each.measure())
+        for place, each in enumerate(features)
+        if each.kind == CATEGORY
+    ]
+    if not values:
+        return local_frame(rows.sparkSession, [], _GRADED)
+    keys, hits = F.col("keys"), F.col("hits")
+    counted = unpivot(rows, values, keep=[label.alias("label")]).groupBy("place", "value")
+    with TemporaryTable(counted.agg(F.count("*"), F.count_if("label"))) as stored:
+        counts = stored.toDF("place", "value", "keys", "hits")
+        totals = counts.groupBy("place").agg(F.sum(hits) / F.sum(keys), 2 * F.log(F.count("*")))
+        # The root spreads the low rates, which are the common ones, over more grades.
+        grade = 1 + F.round(F.sqrt(hits / keys) * (GRADES - 2)).cast("int")
+        return materialize(
+            counts.join(F.broadcast(totals.toDF("place", "base_rate", "needed")), "place")
+            .where(rate_evidence(keys, hits, F.col("base_rate")) > F.col("needed"))
+            .select("place", "value", grade.alias("grade"))
+        )
+
+
+def _levelled(rows: DataFrame, features: Sequence[Feature], grades: DataFrame) -> DataFrame:
+    levels, graded_values = level_names(features), grades.count()
+    levelled = with_levels(rows, features)
+    for place, name in enumerate(levels):
+        if features[place].kind == CATEGORY:
+            own = grades.where(F.col("place") == place).drop("place").toDF(name, "_tieout_grade")
+            found = lookup(levelled, own, [name], spread_by=levels, table_rows=graded_values)
+            levelled = found.withColumn(name, F.zeroifnull("_tieout_grade")).drop("_tieout_grade")
+    return levelled
+
+
+def _level_count(feature: Feature) -> int:
+    return GRADES if feature.kind == CATEGORY else feature.level_count
 
 
 def _with_vector(levelled: DataFrame, features: Sequence[Feature]) -> DataFrame:
     # As categories, the levels are all tried; for numbers, Spark would pick splits from a sample.
-    nominal = [{"idx": n, "num_vals": each.level_count} for n, each in enumerate(features)]
+    nominal = [{"idx": n, "num_vals": _level_count(each)} for n, each in enumerate(features)]
     described = {"ml_attr": {"attrs": {"nominal": nominal}, "num_attrs": len(features)}}
     vector = array_to_vector(F.array(*level_names(features)))
     return levelled.select("*", vector.alias("_tieout_features", metadata=described))

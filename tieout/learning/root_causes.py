@@ -3,53 +3,66 @@
 Each *symptom* (left-only, right-only, or one column differing) is explained by itself, since
 different faults have different causes. Rules are learned by sequential covering: add the condition
 that best concentrates the symptom until none helps, set the covered keys aside, and start over.
-One pass over the counted cells takes every symptom a step further. Only counts per feature level
-come back from it.
+
+One pass over the counted cells takes every symptom a step further. All keys are counted once; after
+that a pass counts only the cells that some rule concerns. Every value of a category is weighed on
+the cluster, and only the best comes back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import accumulate, combinations
 from math import log
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from tieout.frames import local_frame
-from tieout.functions.columns import any_of
-from tieout.learning.features import CATEGORY, Feature, fit_features, level_names, with_levels
+from tieout.frames import local_frame, unpivot
+from tieout.functions.columns import all_of, any_of, record
+from tieout.learning.features import (
+    CATEGORY,
+    Feature,
+    fit_features,
+    level_names,
+    rate_evidence,
+    with_levels,
+)
 from tieout.operators.comparison import Comparison
 from tieout.operators.status import LEFT_ONLY, RIGHT_ONLY
 from tieout.storage.scratch import TemporaryTable
 
-MAX_CONDITIONS = 3
-MAX_RULES_PER_SYMPTOM = 4
 # A further condition must raise a rule's log-likelihood ratio by this much, and by this share.
-# Chance alone stays well below it, even among the thousands of ranges that are tried.
+# Chance alone stays well below it, even among the millions of conditions that are tried.
 MIN_EVIDENCE = 20.0
 MIN_GAIN = 0.05
-# A rule must make its symptom this many times likelier than it is among the unexplained keys.
+# A rule must make its symptom this many times likelier than it is among the unexplained keys, and
+# explain this share of it. Otherwise every single lost order would count as a cause.
 MIN_LIFT = 2.0
+MIN_SHARE = 0.02
 # Dates are told apart by the day for up to about a year.
 DATE_STEPS = 400
 
 _CAUSES = """place int, symptom string, conditions string, covered_keys bigint,
     symptom_keys bigint, symptom_rate double, overall_rate double, newly_explained bigint,
     explained_share double"""
-
-# The keys and the hits among them, by feature and level.
-LevelCounts = list[list[tuple[int, int]]]
+_LEVEL = ["place", "level", "value"]
 
 
 class Condition(NamedTuple):
-    """The feature at ``place`` has a level from ``first`` to ``last``."""
+    """The feature at ``place`` has a level from ``first`` to ``last``, or the value ``first``."""
 
     place: int
-    first: int
-    last: int
+    first: int | str | None
+    last: int | None = None
+
+    def holds(self, levels: Sequence[str]) -> Column:
+        """Whether a counted cell, which has these columns of ``levels``, meets the condition."""
+        level = F.col(levels[self.place])
+        return level.eqNullSafe(self.first) if self.last is None else level.between(*self[1:])
 
 
 class Rule(NamedTuple):
@@ -60,144 +73,190 @@ class Rule(NamedTuple):
     hits: int = 0
     evidence: float = 0.0
 
-    def holds(self) -> Column:
+    def holds(self, levels: Sequence[str]) -> Column:
         """Whether a counted cell meets all the conditions."""
-        tests = [f"levels[{c.place}] BETWEEN {c.first} AND {c.last}" for c in self.conditions]
-        return F.expr(" AND ".join(tests) or "true")
+        return all_of(condition.holds(levels) for condition in self.conditions)
 
 
 @dataclass
 class _Search:
-    """The rules found for one symptom so far, and the one being grown."""
+    """For one symptom: all ``keys`` and ``hits``, the rules so far, and the one being grown."""
 
     symptom: str
-    flag: str
+    number: int
+    keys: int
+    hits: int
     rules: list[Rule] = field(default_factory=list)
     growing: Rule = Rule()
-    base_rate: float = 0.0
     finished: bool = False
 
-    def scope(self) -> Column:
-        """The cells that no finished rule covers, but the growing one does."""
-        return ~any_of(rule.holds() for rule in self.rules) & self.growing.holds()
-
-    def advance(self, features: Sequence[Feature], counts: LevelCounts) -> None:
-        """Take one step, given the counts within ``scope``."""
-        if not self.growing.conditions:
-            keys, hits = map(sum, zip(*counts[0]))
-            self.base_rate = hits / keys if keys else 0.0
+    @property
+    def base_rate(self) -> float:
+        """The symptom's rate among the keys that no rule covers."""
+        keys = self.keys - sum(rule.keys for rule in self.rules)
+        return (self.hits - sum(rule.hits for rule in self.rules)) / keys if keys else 0.0
+
+    def recount(self, levels: Sequence[str]) -> Column:
+        """What a cell adds to the counts for the next step, or null.
+
+        A rule that is growing counts its own uncovered cells. A new one starts from the counts of
+        all keys, from which the covered cells are taken away.
+        """
+        covered, sign = any_of(rule.holds(levels) for rule in self.rules), -1
+        if self.growing.conditions:
+            covered, sign = ~covered & self.growing.holds(levels), 1
+        return F.when(covered, self.share(sign))
+
+    def share(self, sign: int = 1) -> Column:
+        """This search's part of a row with ``keys`` and each symptom's ``hits``."""
+        hits = F.col("hits")[self.number]
+        return record(search=self.number, keys=sign * F.col("keys"), hits=sign * hits)
+
+    def advance(self, features: Sequence[Feature], counts: dict[int, list[Row]]) -> None:
+        """Take one step, given each feature's counts."""
         best = max(self._extensions(features, counts), key=lambda r: r.evidence, default=Rule())
         gain = best.evidence - self.growing.evidence
         if gain >= max(MIN_EVIDENCE, MIN_GAIN * self.growing.evidence):
             self.growing = best
-            if len(best.conditions) < MAX_CONDITIONS and best.hits < best.keys:
+            if best.hits < best.keys:
                 return
         rule, self.growing = self.growing, Rule()
-        accepted = rule.conditions and rule.hits >= MIN_LIFT * self.base_rate * rule.keys
-        self.rules += [rule] if accepted else []
-        self.finished = not accepted or len(self.rules) == MAX_RULES_PER_SYMPTOM
-
-    def _extensions(self, features: Sequence[Feature], counts: LevelCounts) -> Iterator[Rule]:
-        used = {condition.place for condition in self.growing.conditions}
-        for place, (feature, levels) in enumerate(zip(features, counts)):
-            if place in used:
-                continue
-            keys_below, hits_below = ([0, *accumulate(part)] for part in zip(*levels))
-            # The best range begins and ends at levels where the symptom is more common than usual.
-            ends = [n for n, (keys, hits) in enumerate(levels) if hits > self.base_rate * keys]
-            spans = [(level, level) for level in ends]
-            if feature.kind != CATEGORY:
-                spans += combinations([level for level in ends if level], 2)
-            for first, last in spans:
-                keys = keys_below[last + 1] - keys_below[first]
-                hits = hits_below[last + 1] - hits_below[first]
-                if hits > self.base_rate * keys:
-                    conditions = (*self.growing.conditions, Condition(place, first, last))
-                    yield Rule(conditions, keys, hits, _evidence(keys, hits, self.base_rate))
-
-
-def learn_root_causes(comparison: Comparison, columns: Sequence[str], limit: int = 12) -> DataFrame:
-    """The ``limit`` rules over ``columns`` that explain the most exceptions, by ``place``.
+        least = max(MIN_LIFT * self.base_rate * rule.keys, MIN_SHARE * self.hits)
+        self.finished = not rule.conditions or rule.hits < least
+        self.rules += [] if self.finished else [rule]
+
+    def _extensions(
+        self, features: Sequence[Feature], counts: dict[int, list[Row]]
+    ) -> Iterator[Rule]:
+        used, base_rate = {condition.place for condition in self.growing.conditions}, self.base_rate
+        for place in sorted(counts.keys() - used):
+            if features[place].kind == CATEGORY:
+                options = [(Condition(place, r.value), r.keys, r.hits) for r in counts[place]]
+            else:
+                options = _ranges(place, counts[place], base_rate)
+            for condition, keys, hits in options:
+                if hits > base_rate * keys:
+                    conditions = (*self.growing.conditions, condition)
+                    yield Rule(conditions, keys, hits, _evidence(keys, hits, base_rate))
+
+
+def learn_root_causes(
+    comparison: Comparison,
+    columns: Sequence[str],
+    limit: int | None = None,
+    categories: Collection[str] = (),
+) -> DataFrame:
+    """The rules over ``columns`` that explain exceptions, by ``place``, up to any ``limit``.
 
     A rule says that keys which meet its ``conditions`` show its ``symptom`` at ``symptom_rate``,
     against ``overall_rate`` among all keys. ``newly_explained`` counts the exceptions that no
-    earlier rule explains, and ``explained_share`` is the part of all exceptions explained so far.
+    earlier rule explains, and each place goes to the rule with the most of them.
+    ``explained_share`` is the part of all exceptions explained so far. Numbers that only name
+    something, such as ids, should be listed among the ``categories``.
     """
     symptoms = {status: comparison.status == status for status in (LEFT_ONLY, RIGHT_ONLY)}
     symptoms |= {f"{name} differs": comparison.differs(name) for name in comparison.layout.compared}
-    searches = [_Search(name, f"_tieout_symptom_{n}") for n, name in enumerate(symptoms)]
-    flags = [search.flag for search in searches]
     described = comparison.pairs.select(
         *[comparison.normalized(name, comparison.prevailing(name)).alias(name) for name in columns],
-        *[symptoms[search.symptom].alias(search.flag) for search in searches],
+        F.array(*[holds.cast("int") for holds in symptoms.values()]).alias("_tieout_symptoms"),
     )
     with TemporaryTable(described) as keys:
-        features = fit_features(keys, columns, date_steps=DATE_STEPS)
-        levels = level_names(features)
-        counted = with_levels(keys, features).groupBy(*levels, *flags).count()
-        table = TemporaryTable(counted.select(F.array(*levels).alias("levels"), *flags, "count"))
-    with table as cells:
-        while active := [search for search in searches if not search.finished]:
-            for search, counts in zip(active, _count_levels(cells, features, active)):
-                search.advance(features, counts)
-        found = [(search, rule) for search in searches for rule in search.rules]
-        found.sort(key=lambda each: -each[1].hits)
-        return _scored(cells, features, found[:limit], flags)
+        features = fit_features(keys, columns, date_steps=DATE_STEPS, categories=categories)
+        levels, numbers = level_names(features), range(len(symptoms))
+        counted = with_levels(keys, features).groupBy(*levels, "_tieout_symptoms").count()
+        hits = F.array(*[F.col("_tieout_symptoms")[n] * F.col("count") for n in numbers])
+        table = TemporaryTable(counted.select(*levels, "count", hits).toDF(*levels, "keys", "hits"))
+    sums = F.sum("keys"), F.array(*[F.zeroifnull(F.sum(F.col("hits")[n])) for n in numbers])
+    everyone = _by_level(table.rows, features).groupBy(*_LEVEL).agg(*sums)
+    with table as cells, TemporaryTable(everyone.toDF(*_LEVEL, "keys", "hits")) as population:
+        all_keys, all_hits = cells.agg(*sums).first()
+        searches = [_Search(name, n, all_keys or 0, all_hits[n]) for n, name in enumerate(symptoms)]
+        while active := [s for s in searches if not s.finished and 0 < s.base_rate < 1]:
+            counts = _count_step(cells, population, features, active)
+            for search in active:
+                search.advance(features, counts[search.number])
+        return _ranked(cells, features, [(s, rule) for s in searches for rule in s.rules], limit)
 
 
 def _evidence(keys: int, hits: int, base_rate: float) -> float:
-    """The log-likelihood ratio of the keys' own rate of hits against the base rate."""
+    """``rate_evidence`` for counts that are at hand."""
     outcomes = ((hits, base_rate), (keys - hits, 1 - base_rate))
     return sum(count * log(count / (keys * chance)) for count, chance in outcomes if count)
 
 
-def _keys_where(condition: Column) -> Column:
-    return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
-
-def _count_levels(
-    cells: DataFrame, features: Sequence[Feature], searches: list[_Search]
-) -> list[LevelCounts]:
-    """For each search, the keys and hits in its scope."""
-    scopes = {f"scope_{n}": search.scope() for n, search in enumerate(searches)}
-    pairs = [
-        F.array(_keys_where(F.col(scope)), _keys_where(F.col(scope) & F.col(search.flag)))
-        for scope, search in zip(scopes, searches)
-    ]
+def _ranges(
+    place: int, counts: list[Row], base_rate: float
+) -> Iterator[tuple[Condition, int, int]]:
+    """The ranges of levels that begin and end where the symptom is more common than usual."""
+    counts = sorted(counts, key=lambda row: row.level)
+    keys, hits = ([0, *accumulate(row[name] for row in counts)] for name in ("keys", "hits"))
+    levels = [row.level for row in counts]
+    ends = [n for n, row in enumerate(counts) if row.hits > base_rate * row.keys]
+    for first, last in [*zip(ends, ends), *combinations([n for n in ends if levels[n]], 2)]:
+        condition = Condition(place, levels[first], levels[last])
+        yield condition, keys[last + 1] - keys[first], hits[last + 1] - hits[first]
+
+
+def _by_level(cells: DataFrame, features: Sequence[Feature]) -> DataFrame:
+    """Each cell once per feature, with its ``level`` or, for a category, its ``value``."""
+    nothing = {"level": F.lit(None).cast("int"), "value": F.lit(None).cast("string")}
+    entries = []
+    for place, (feature, name) in enumerate(zip(features, level_names(features))):
+        filled = {"value" if feature.kind == CATEGORY else "level": F.col(name)}
+        entries.append(record(place=place, **nothing | filled))
+    return cells.select("*", F.inline(F.array(*entries))).drop(*level_names(features))
+
+
+def _count_step(
+    cells: DataFrame, population: DataFrame, features: Sequence[Feature], searches: list[_Search]
+) -> dict[int, dict[int, list[Row]]]:
+    """By search and feature: the keys and hits at every level, or at a category's best value."""
+    levels = level_names(features)
+    parts = _by_level(unpivot(cells, [s.recount(levels) for s in searches], keep=levels), features)
+    if starting := [search.share() for search in searches if not search.growing.conditions]:
+        parts = parts.unionByName(unpivot(population, starting, keep=_LEVEL))
+    keys, hits = F.col("keys"), F.col("hits")
+    base_rate = F.coalesce(*[F.when(F.col("search") == s.number, s.base_rate) for s in searches])
+    merit = F.when(hits > base_rate * keys, rate_evidence(keys, hits, base_rate))
     found = (
-        cells.withColumns(scopes)
-        .where(any_of(map(F.col, scopes)))
-        .select("*", F.posexplode("levels").alias("place", "level"))
-        .groupBy("place", "level")
-        .agg(F.array(*pairs).alias("counts"))
-        .collect()
+        parts.groupBy("search", *_LEVEL)
+        .agg(F.sum(keys).alias("keys"), F.sum(hits).alias("hits"))
+        .where((hits > 0) | (F.isnotnull("level") & (keys > 0)))
+        .groupBy("search", "place", "level")
+        .agg(F.max(F.struct(merit, "value", "level", keys, hits)).alias("best"))
     )
-    counts = [[[(0, 0)] * each.level_count for each in features] for _ in searches]
-    for row in found:
-        for own, pair in zip(counts, row.counts):
-            own[row.place][row.level] = tuple(pair)
+    counts = defaultdict(lambda: defaultdict(list))
+    for row in found.collect():
+        counts[row.search][row.place].append(row.best)
     return counts
 
 
-def _scored(
+def _ranked(
     cells: DataFrame,
     features: Sequence[Feature],
     found: list[tuple[_Search, Rule]],
-    flags: list[str],
+    limit: int | None,
 ) -> DataFrame:
-    """Measure the rules on all keys. An exception counts for the first rule that explains it."""
-    explains = [rule.holds() & F.col(search.flag) for search, rule in found]
-    first_rule = F.coalesce(*[F.when(holds, n) for n, holds in enumerate(explains)], F.lit(-1))
-    measures = [F.sum("count"), _keys_where(any_of(map(F.col, flags)))]
-    for n, (search, rule) in enumerate(found):
-        counted = (rule.holds(), explains[n], F.col(search.flag), F.col("first_rule") == n)
-        measures.append(F.array(*map(_keys_where, counted)))
-    keys, exceptions, *measured = cells.withColumn("first_rule", first_rule).agg(*measures).first()
-
-    rows, explained = [], 0
-    for (search, rule), (covered, hits, overall, new) in zip(found, measured):
-        explained += new
+    """Measure the rules on all keys, and order them by what each adds to those before it."""
+    levels, hits = level_names(features), F.col("hits")
+    outcomes = [F.when(rule.holds(levels), hits[search.number] > 0) for search, rule in found]
+    # One row per way in which rules overlap. A rule is null where it does not hold.
+    patterns = cells.groupBy(F.array_max(hits) > 0, F.array(*outcomes)).sum("keys").collect()
+    unexplained = [(explains, keys) for is_exception, explains, keys in patterns if is_exception]
+    exceptions = sum(keys for _, keys in unexplained)
+
+    rows, waiting, explained = [], list(range(len(found))), 0
+    while waiting and len(rows) != limit:
+        news = {n: sum(keys for explains, keys in unexplained if explains[n]) for n in waiting}
+        best = max(news, key=news.get)
+        waiting.remove(best)
+        unexplained = [(explains, keys) for explains, keys in unexplained if not explains[best]]
+        explained += news[best]
+        search, rule = found[best]
+        covered = sum(keys for _, explains, keys in patterns if explains[best] is not None)
+        showing = sum(keys for _, explains, keys in patterns if explains[best])
         text = " and ".join(features[c.place].describe(c.first, c.last) for c in rule.conditions)
-        figures = (covered, hits, hits / covered, overall / keys, new, explained / exceptions)
+        rates = (showing / covered, search.hits / search.keys)
+        figures = (covered, showing, *rates, news[best], explained / exceptions)
         rows.append((len(rows) + 1, search.symptom, text, *figures))
     return local_frame(cells.sparkSession, rows, _CAUSES)
