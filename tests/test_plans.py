@@ -1,11 +1,13 @@
 """The plans are those that large tables need."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import AS_IF_LARGE, final_plan, keyed, settings
 from tieout import compare
+from tieout.analysis import one_sided
 from tieout.jobs import find_jobs
 
 JOBS = find_jobs()
@@ -55,6 +57,20 @@ def test_evidence_for_a_column_needs_no_outer_join(plan_of):
     assert "Outer" not in plan_of("text_column_differences")
 
 
+@pytest.mark.parametrize("name", ["capped_evidence", "evidence_sample"])
+def test_limited_evidence_is_cut_before_it_is_shuffled(plan_of, name):
+    assert re.search("WindowGroupLimit.*Partial", plan_of(name))
+
+
+def test_missing_key_runs_shuffle_each_key_once(plan_of, monkeypatch):
+    monkeypatch.setattr(one_sided, "materialize", stored := Mock(wraps=one_sided.materialize))
+    plan_of("missing_key_runs")
+    plan = final_plan(*stored.call_args.args)
+    assert "Join" not in plan and plan.count("Exchange rangepartitioning") == 1
+    # The other exchange carries the one-sided keys, and one row per slice.
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["slice"]
+
+
 def test_bucketed_tables_are_paired_without_a_shuffle(spark):
     for name in ("bucketed_left", "bucketed_right"):
         spark.range(100).selectExpr("id", "id AS value").write.bucketBy(4, "id").saveAsTable(name)

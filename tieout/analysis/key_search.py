@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.frames import local_frame
@@ -13,8 +13,12 @@ from tieout.operators.keys import on_side, stacked
 from tieout.plans.definition import SIDES
 from tieout.storage.scratch import TemporaryTable
 
-# Sets of columns are bit masks. This bounds how many of them a pass can report.
-MAX_CANDIDATE_COLUMNS = 16
+# A pass copies each row once per set that it tries. Further sets wait for the next pass.
+SETS_PER_PASS = 32
+# How many of a set's repeated values are looked into, to rule out other sets along with it.
+WITNESSES_PER_SET = 256
+
+ColumnSet = frozenset[str]
 
 
 def minimal_unique_sets(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -25,62 +29,80 @@ def minimal_unique_sets(left: DataFrame, right: DataFrame, columns: Sequence[str
 
     Trying all subsets would shuffle the table once for each. Instead, a pass tries only the
     smallest sets not yet ruled out. Where one fails, two rows that prove it usually agree in
-    more columns than that, and rule out every set within those. A few passes suffice.
+    more columns than that, and rule out every set within those.
     """
-    if not 0 < len(columns) <= MAX_CANDIDATE_COLUMNS:
-        raise ValueError(f"give 1 to {MAX_CANDIDATE_COLUMNS} candidate columns")
-    bits = {f"c{place}": 1 << place for place in range(len(columns))}
+    if not columns:
+        raise ValueError("give at least one candidate column")
+    slots = [f"c{place}" for place in range(len(columns))]
     combinations = (
-        stacked(left, right, [named(name).alias(slot) for name, slot in zip(columns, bits)])
-        .groupBy(*bits)
+        stacked(left, right, [named(name).alias(slot) for name, slot in zip(columns, slots)])
+        .groupBy(*slots)
         .agg(*[F.bool_or(on_side(side)).alias(f"in_{side}") for side in SIDES])
     )
-    candidates, shared_keys = set(bits.values()), {}
+    candidates, shared_keys = {frozenset([slot]) for slot in slots}, {}
     with TemporaryTable(combinations) as rows:
         while untried := candidates - shared_keys.keys():
-            verdicts = _try_sets(rows, sorted(untried), bits)
-            shared_keys |= {verdict.mask: verdict.shared for verdict in verdicts}
-            for agreeing in {mask for verdict in verdicts for mask in verdict.agreeing}:
-                candidates = _rule_out(candidates, agreeing, bits.values())
+            wave = sorted(untried, key=lambda each: (len(each), sorted(each)))[:SETS_PER_PASS]
+            tried = _per_set(rows, wave, slots)
+            shared, repeats = _count_values(tried)
+            shared_keys |= {each: shared.get(number, 0) for number, each in enumerate(wave)}
+            for agreeing in _agreeing_columns(tried, repeats, slots) if repeats else ():
+                candidates = _rule_out(candidates, agreeing, slots)
 
     found = []
-    for mask in sorted(candidates):
-        names = [name for name, bit in zip(columns, bits.values()) if mask & bit]
-        found.append((",".join(names), len(names), shared_keys[mask]))
+    for each in candidates:
+        names = [name for name, slot in zip(columns, slots) if slot in each]
+        found.append((",".join(names), len(names), shared_keys[each]))
     schema = "key_columns string, column_count int, shared_keys bigint"
-    return local_frame(left.sparkSession, found, schema)
+    return local_frame(left.sparkSession, sorted(found), schema)
 
 
-def _try_sets(rows: DataFrame, masks: list[int], bits: dict[str, int]) -> list[Row]:
-    """Per set: its values on both sides, and the column sets in which its repeats agree."""
-    mask = F.col("mask")
-    values = [F.when(mask.bitwiseAND(bit) != 0, F.col(slot)) for slot, bit in bits.items()]
-    witnesses = []
-    for side in SIDES:
-        row = F.when(F.col(f"in_{side}"), F.struct(*bits))
-        witnesses += [F.min(row).alias(f"{side}_first"), F.max(row).alias(f"{side}_last")]
+def _per_set(rows: DataFrame, wave: list[ColumnSet], slots: list[str]) -> DataFrame:
+    """Each row once per set, with the set's ``number`` and the row's ``value`` in that set."""
+    number, parts = F.col("number"), []
+    for slot in slots:
+        holding = [place for place, each in enumerate(wave) if slot in each]
+        parts.append(F.when(number.isin(holding), F.col(slot)).alias(slot))
+    numbered = rows.withColumn("number", F.explode(F.lit(list(range(len(wave))))))
+    return numbered.withColumn("value", F.struct(*parts))
 
-    def agreeing(side: str) -> Column:
-        first, last = F.col(f"{side}_first"), F.col(f"{side}_last")
-        same = [F.when(first[s].eqNullSafe(last[s]), bit).otherwise(0) for s, bit in bits.items()]
-        return F.collect_set(F.when(first != last, sum(same)))
 
+def _digest() -> Column:
+    return F.xxhash64("number", "value")
+
+
+def _count_values(tried: DataFrame) -> tuple[dict[int, int], list[int]]:
+    """Per set, how many values both sides have; and digests of some values that repeat."""
+    rows = [F.col(f"{side}_rows") for side in SIDES]
     verdicts = (
-        rows.withColumn("mask", F.explode(F.lit(masks)))
-        .groupBy(mask, *values)
-        .agg(*witnesses)
-        .groupBy(mask)
-        .agg(
-            F.count_if(F.isnotnull("left_first") & F.isnotnull("right_first")).alias("shared"),
-            F.array_union(*map(agreeing, SIDES)).alias("agreeing"),
-        )
+        tried.groupBy("number", "value")
+        .agg(*[F.count_if(f"in_{side}").alias(f"{side}_rows") for side in SIDES])
+        .groupBy("number", F.pmod(_digest(), F.lit(WITNESSES_PER_SET)))
+        .agg(F.count_if(F.least(*rows) > 0), F.min(F.when(F.greatest(*rows) > 1, _digest())))
     )
-    # Every set is unique in two empty tables.
-    return verdicts.collect() or [Row(mask=each, shared=0, agreeing=[]) for each in masks]
+    shared, repeats = {}, []
+    for number, _, on_both_sides, repeat in verdicts.collect():
+        shared[number] = shared.get(number, 0) + on_both_sides
+        repeats += [] if repeat is None else [repeat]
+    return shared, repeats
+
+
+def _agreeing_columns(tried: DataFrame, repeats: list[int], slots: list[str]) -> set[ColumnSet]:
+    """For each repeated value, the columns in which two rows of one side that have it agree."""
+
+    def agreeing(side: str) -> Column:
+        row = F.when(F.col(f"in_{side}"), F.struct(*slots))
+        first, last = F.min(row), F.max(row)
+        same = [F.when(first[slot].eqNullSafe(last[slot]), slot) for slot in slots]
+        return F.when(first != last, F.array_compact(F.array(*same)))
+
+    repeated = tried.where(_digest().isin(repeats)).groupBy("number", "value")
+    witnesses = repeated.agg(*map(agreeing, SIDES)).drop("number", "value").collect()
+    return {frozenset(columns) for row in witnesses for columns in row if columns}
 
 
-def _rule_out(candidates: set[int], agreeing: int, bits: Iterable[int]) -> set[int]:
+def _rule_out(candidates: set[ColumnSet], agreeing: ColumnSet, slots: Iterable[str]) -> set:
     """Replace each candidate within ``agreeing`` by its smallest extensions that reach outside."""
-    kept = {mask for mask in candidates if mask & ~agreeing}
-    grown = {mask | bit for bit in bits if not bit & agreeing for mask in candidates - kept}
-    return kept | {mask for mask in grown if not any(mask & other == other for other in kept)}
+    kept = {each for each in candidates if not each <= agreeing}
+    grown = {each | {slot} for slot in slots if slot not in agreeing for each in candidates - kept}
+    return kept | {each for each in grown if not any(other <= each for other in kept)}

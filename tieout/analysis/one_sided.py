@@ -10,48 +10,63 @@ from pyspark.sql.types import StringType
 
 from tieout.distributed.graphs import connected_groups
 from tieout.distributed.joins import lookup
-from tieout.distributed.ordering import running, summed
-from tieout.frames import join_on
+from tieout.distributed.ordering import numbered
+from tieout.frames import join_on, local_frame
 from tieout.functions.columns import all_of, named, record
 from tieout.functions.text import search_form
 from tieout.operators.comparison import Comparison
+from tieout.operators.keys import on_side, stacked
 from tieout.operators.status import LEFT_ONLY, RIGHT_ONLY
 from tieout.plans.definition import SIDES
 from tieout.storage.scratch import materialize
 
 
-def one_sided_runs(comparison: Comparison) -> DataFrame:
+def one_sided_runs(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
     """The longest stretches of keys, in key order, that are all left-only or all right-only.
 
-    One row per stretch with its ``first_`` and ``last_`` key and ``key_count``. Keys of one status
-    are neighbours exactly if the same number of other keys comes before them.
+    One row per stretch with its ``first_`` and ``last_`` key and ``key_count``. The keys of both
+    sides are shuffled once, into sorted slices. Only the one-sided keys go on from there, each with
+    its place among all keys.
     """
-    key = [named(name) for name in comparison.layout.key]
-    status = F.col("key_status")
-    counted = running(
-        comparison.pairs.select(*comparison.key, _lone_status().alias("key_status")),
-        group=[],
-        order=key,
-        not_left_only=summed((~status.eqNullSafe(LEFT_ONLY)).cast("int")),
-        not_right_only=summed((~status.eqNullSafe(RIGHT_ONLY)).cast("int")),
+    columns, status = [named(name) for name in key], F.col("key_status")
+    sides = [F.when(F.bool_or(on_side(side)), True).alias(f"in_{side}") for side in SIDES]
+    keys = (
+        stacked(left, right, columns)
+        .repartitionByRange(*columns)
+        .groupBy(*columns)
+        .agg(*sides)
+        .sortWithinPartitions(*columns)
+        .select(
+            F.struct(*columns).alias("key"),
+            _lone_status().alias("key_status"),
+            F.spark_partition_id().alias("slice"),
+            F.monotonically_increasing_id().alias("place"),
+        )
     )
-    others_before = F.when(status == LEFT_ONLY, F.col("not_left_only_before")).otherwise(
-        F.col("not_right_only_before")
+    # The paired keys of a slice shrink to one row, which counts them.
+    lone_key = F.when(status.isNotNull(), F.col("key")).alias("key")
+    found = materialize(
+        keys.groupBy("slice", status, lone_key).agg(
+            F.min("place").alias("place"), F.count("*").alias("keys")
+        )
     )
+    slices = found.groupBy("slice").agg(F.min("place"), F.sum("keys")).collect()
+    shifts, before = [], 0
+    for number, first_place, size in sorted(slices):
+        shifts.append((number, before - first_place))
+        before += size
+    shift = F.broadcast(local_frame(left.sparkSession, shifts, "slice int, shift bigint"))
+    lone = found.where(status.isNotNull()).join(shift, "slice")
+    placed = lone.select("key", status, (F.col("place") + F.col("shift")).alias("position"))
+    # Keys of one status are neighbours exactly if the same number of other keys comes before them.
     runs = (
-        counted.where(status.isNotNull())
-        .groupBy(status, others_before)
+        numbered(placed, ["key_status"], ["position"])
+        .groupBy(status, F.col("position") - F.col("place"))
         .agg(
-            F.min(F.struct(*key)).alias("first"),
-            F.max(F.struct(*key)).alias("last"),
-            F.count("*").alias("key_count"),
+            F.min("key").alias("first"), F.max("key").alias("last"), F.count("*").alias("key_count")
         )
     )
-    ends = [
-        F.col(end)[name].alias(f"{end}_{name}")
-        for end in ("first", "last")
-        for name in comparison.layout.key
-    ]
+    ends = [F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "last") for name in key]
     return runs.select(*ends, status, "key_count")
 
 

@@ -134,28 +134,22 @@ def first_rows(
 ) -> DataFrame:
     """The ``limit`` lowest rows of each group, with their ``place`` and the group's full ``size``.
 
-    For a small limit, each salted part of a group names its own lowest rows and only this
-    shortlist meets in one task. For a large one, all rows are numbered.
+    For a small limit, each task or salted part of a group names its own lowest rows, and only this
+    shortlist meets in one task; sizes are counted apart. For a large one, all rows are numbered.
     """
     if not _shortlist_fits(rows, limit):
         return numbered(rows, group, order, place, size).where(named(place) <= limit)
     grouping = [named(name) for name in group]
-    part = Window.partitionBy(*grouping, SALT).orderBy(*order)
-    shortlist = (
-        salted(rows, order)
-        .withColumns(
-            {place: F.row_number().over(part), size: F.count("*").over(part.rowsBetween(*_WHOLE))}
-        )
-        .where(named(place) <= limit)
-    )
-    together = Window.partitionBy(*grouping).orderBy(*order)
-    part_sizes = F.sum(F.when(named(place) == 1, named(size)))
-    return (
-        shortlist.withColumn(size, part_sizes.over(together.rowsBetween(*_WHOLE)))
-        .withColumn(place, F.row_number().over(together).cast("bigint"))
-        .where(named(place) <= limit)
-        .drop(SALT)
-    )
+
+    def lowest_within(candidates: DataFrame, *parts: str) -> DataFrame:
+        rank = F.row_number().over(Window.partitionBy(*grouping, *parts).orderBy(*order))
+        return candidates.withColumn(place, rank).where(named(place) <= limit).drop(*parts)
+
+    # Up to this limit, Spark itself cuts each task's part of a group before the shuffle.
+    cut_by_spark = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    shortlist = rows if limit <= cut_by_spark else lowest_within(salted(rows, order), SALT)
+    ranked = lowest_within(shortlist).withColumn(place, named(place).cast("bigint"))
+    return join_on(ranked, rows.groupBy(*grouping).agg(F.count("*").alias(size)), group)
 
 
 def lowest_rows(rows: DataFrame, order: Sequence[Column | str], limit: int) -> DataFrame:

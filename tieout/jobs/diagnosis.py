@@ -84,7 +84,7 @@ def missing_key_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per stretch, with its first and last key, its ``key_status`` and its ``key_count``.
     """
-    return one_sided_runs(BackOffice(spark, data_dir).compare(LINES))
+    return one_sided_runs(*BackOffice(spark, data_dir).sides(LINES), LINES.primary_key)
 
 
 def narrow_mismatch_ranges(
