@@ -17,7 +17,7 @@ from tieout.errors import KeyMismatch, NoKey, UnknownSource
 from tieout.jobs.backoffice import EXTRACT
 from tieout.sources.catalog import WarehouseConnection
 from tieout.sources.extract import CHUNK_SCHEMA, stage_extract
-from tieout.sources.jdbc import JdbcConnection, oracle_url
+from tieout.sources.jdbc import JdbcConnection, key_ranges, oracle_url
 from tieout.sources.staging import append_by_position, stage_batches, widen_types
 
 # A credential that is made up for these tests.
@@ -91,6 +91,36 @@ def test_a_table_is_read_whole_in_even_chunks_however_its_keys_lie(spark, databa
     assert (len(gentle), sum(gentle)) == (3, len(keys))
 
 
+@pytest.mark.parametrize(
+    ("kind", "spelt"),
+    [
+        ("DATE", "DATE('2025-03-{:02}')"),
+        ("TIMESTAMP", "TIMESTAMP('2025-03-29 02:30:00.0000{:02}')"),
+        ("VARCHAR(2) FOR BIT DATA", "X'f0{:02}'"),
+        ("DOUBLE", "0.{:02}E0"),
+        ("BOOLEAN", "{} > 15"),
+    ],
+)
+def test_keys_of_every_type_are_read_in_ranges(spark, database, kind, spelt):
+    values = ", ".join(f"({spelt.format(n // 2 + 1)}, {n})" for n in range(60))
+    insert = f"INSERT INTO T VALUES {values}, (NULL, 60)"
+    db = database(f"CREATE TABLE T (K {kind}, ID INT)", insert)
+    rows = replace(db, chunk_rows=15).read(spark, Source("db", "APP", "T"), ["K", "ID"])
+    assert_rows(rows.select("ID"), [(n,) for n in range(61)])
+    assert sorted(chunk_sizes(rows)) == [1, 15, 15, 15, 15]
+
+
+def test_binary_keys_are_spelt_as_each_database_needs():
+    first, *_ = key_ranges(["K"], [(b"\x00\xff",)], oracle_url(dsn="alias"))
+    assert first.endswith("< HEXTORAW('00ff')")
+
+
+def test_a_table_and_its_key_are_found_in_any_letter_case(spark, database):
+    db = database("CREATE TABLE T (ID INT PRIMARY KEY)", "INSERT INTO T VALUES (1)")
+    source = Source("db", "app", "t")
+    assert db.declared_key(spark, source) == ("ID",) and db.read(spark, source, ["id"]).count() == 1
+
+
 def test_an_empty_table_still_has_its_columns(spark, database):
     db = database("CREATE TABLE T (ID BIGINT PRIMARY KEY, AT_ TIMESTAMP)")
     rows = db.read(spark, Source("db", "APP", "T"), ["ID"])

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import date, datetime
 from itertools import pairwise
 from math import ceil
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tieout.functions.columns import named
+from tieout.functions.values import TIMESTAMPS
 from tieout.plans.definition import Source
 
 CHUNK_ROWS = 100_000
@@ -20,8 +25,17 @@ CHUNK_ROWS = 100_000
 LISTENER_PORT = 1521
 
 _ADDRESS_PARTS = ("dsn", "host", "port", "service_name")
-# Key types whose values can be written as SQL literals that every database reads back exactly.
-_CUTTABLE = (T.IntegralType, T.DecimalType, T.StringType)
+# Key types whose values can be written as SQL literals. One that a database reads back a little
+# differently only moves a cut, since neighbouring ranges use the very same literal.
+_CUTTABLE = (T.NumericType, T.StringType, T.BinaryType, T.BooleanType, T.DateType, *TIMESTAMPS)
+# How the databases that lack the standard X'...' spell a binary value, by the start of their URL.
+_BINARY_LITERALS = {
+    "jdbc:oracle:": "HEXTORAW('{}')",
+    "jdbc:postgresql:": "decode('{}', 'hex')",
+    "jdbc:sqlserver:": "0x{}",
+}
+
+log = logging.getLogger(__name__)
 
 
 def quote(identifier: str) -> str:
@@ -49,15 +63,16 @@ class JdbcConnection:
     properties, which keeps secrets out of settings files.
 
     A table is cut into key ranges of ``chunk_rows`` rows that executors read side by side, over
-    at most ``max_connections`` at a time. Beyond ``max_ranges`` the ranges grow instead, and each
-    is still fetched ``chunk_rows`` at a time. Schema and table names are used exactly as written.
+    at most ``max_connections`` at a time. If ``max_ranges`` is set, the ranges grow beyond it, and
+    each is still fetched ``chunk_rows`` at a time. Schema and table names are used as written or,
+    if the database has no such table, in upper or lower case.
     """
 
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     from_env: Mapping[str, str] = field(default_factory=dict)
     chunk_rows: int = CHUNK_ROWS
-    max_ranges: int = 10_000
+    max_ranges: int | None = None
     max_connections: int = 32
 
     @classmethod
@@ -75,19 +90,20 @@ class JdbcConnection:
 
     def read(self, spark: SparkSession, source: Source, key: Sequence[str] = ()) -> DataFrame:
         """The whole table with its types. An empty one still has its columns."""
-        table = _qualified(source)
-        whole = self._select(spark, table)
-        columns = _range_columns(whole.schema, key)
-        starts = self._range_starts(spark, table, columns) if columns else []
-        if not starts:
+        source, whole = self._find(spark, source)
+        table, columns = _qualified(source), _range_columns(whole.schema, key)
+        if not columns:
+            log.warning("%s has no key to be cut by, so one task reads all of it", source)
+            return whole
+        if not (starts := self._range_starts(spark, table, columns)):
             return whole
-        ranges = key_ranges(columns, starts)
+        ranges = key_ranges(columns, starts, self.url)
         return self._select(spark, table, ranges).coalesce(self.max_connections)
 
     def declared_key(self, spark: SparkSession, source: Source) -> tuple[str, ...]:
         """The table's primary key in order, from the database's own metadata."""
-        # Spark registers the database's JDBC classes when it first resolves a table.
-        self._select(spark, _qualified(source))
+        # Spark also registers the database's JDBC classes when it first resolves a table.
+        source, _ = self._find(spark, source)
         java = spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.all_properties().items():
@@ -103,6 +119,17 @@ class JdbcConnection:
             connection.close()
         return tuple(by_place[place] for place in sorted(by_place))
 
+    def _find(self, spark: SparkSession, source: Source) -> tuple[Source, DataFrame]:
+        """The source as the database spells it, and its rows. Fails as the name as written did."""
+        failures = []
+        for spell in (str, str.upper, str.lower):
+            spelt = Source(source.connection, spell(source.schema), spell(source.table))
+            try:
+                return spelt, self._select(spark, _qualified(spelt))
+            except (Py4JJavaError, PySparkException) as failure:
+                failures.append(failure)
+        raise failures[0]
+
     def _select(
         self, spark: SparkSession, relation: str, ranges: list[str] | None = None
     ) -> DataFrame:
@@ -111,7 +138,7 @@ class JdbcConnection:
         return spark.read.jdbc(self.url, relation, predicates=ranges, properties=options)
 
     def _range_starts(self, spark: SparkSession, table: str, columns: list[str]) -> list[tuple]:
-        """Every n-th key in the database's own order, at most ``max_ranges`` of them.
+        """Every n-th key in the database's own order.
 
         Spark's built-in split cuts the span from lowest to highest key evenly, which leaves most
         rows in one task when keys are clustered. Counting rows off does not.
@@ -119,7 +146,7 @@ class JdbcConnection:
         keyed = f"{table} WHERE {_all_filled(columns)}"
         counted = self._select(spark, f"(SELECT COUNT(*) AS n FROM {keyed}) counted")
         rows = int(counted.first()[0])
-        step = max(self.chunk_rows, ceil(rows / self.max_ranges))
+        step = max(self.chunk_rows, ceil(rows / self.max_ranges) if self.max_ranges else 0)
         if rows <= step:
             return []
         key = ", ".join(map(quote, columns))
@@ -136,10 +163,10 @@ class JdbcConnection:
         return list(dict.fromkeys(tuple(row[1:]) for row in sorted(found)))
 
 
-def key_ranges(columns: Sequence[str], starts: Sequence[tuple]) -> list[str]:
-    """SQL conditions that cut a table at ascending keys. Every row meets exactly one."""
+def key_ranges(columns: Sequence[str], starts: Sequence[tuple], url: str = "") -> list[str]:
+    """Conditions that cut a table of the database ``url`` at ascending keys. Each row meets one."""
     filled = _all_filled(columns)
-    cuts = [None, *starts, None]
+    cuts = [None, *([_literal(value, url) for value in start] for start in starts), None]
     ranges = []
     for start, end in pairwise(cuts):
         bounds = [_beyond(columns, start, ">", ">=")] if start else []
@@ -160,18 +187,28 @@ def _range_columns(schema: T.StructType, key: Sequence[str]) -> list[str]:
     return columns
 
 
-def _beyond(columns: Sequence[str], key: tuple, strictly: str, finally_: str) -> str:
+def _beyond(columns: Sequence[str], key: Sequence[str], strictly: str, finally_: str) -> str:
     """A lexicographic comparison, with its first column spelled out for the database's index."""
-    column, value = quote(columns[0]), _literal(key[0])
+    column, value = quote(columns[0]), key[0]
     if len(key) == 1:
         return f"{column} {finally_} {value}"
     rest = _beyond(columns[1:], key[1:], strictly, finally_)
     return f"{column} {strictly}= {value} AND ({column} {strictly} {value} OR {rest})"
 
 
-def _literal(value: object) -> str:
+def _literal(value: object, url: str) -> str:
+    """Dates and times are written as JDBC escapes, which each database's classes translate."""
     if isinstance(value, str):
         return "'{}'".format(value.replace("'", "''"))
+    if isinstance(value, (bytes, bytearray)):
+        forms = (form for start, form in _BINARY_LITERALS.items() if url.startswith(start))
+        return next(forms, "X'{}'").format(value.hex())
+    if isinstance(value, datetime):
+        return f"{{ts '{value.isoformat(' ')}'}}"
+    if isinstance(value, date):
+        return f"{{d '{value.isoformat()}'}}"
+    if isinstance(value, float):
+        return f"{value:.17e}"
     return str(value) if isinstance(value, int) else f"{value:f}"
 
 
