@@ -16,7 +16,6 @@ from tieout.jobs.evidence import numeric_column_differences
 from tieout.jobs.ledger import aligned_view_comparison, nullable_key_status
 from tieout.jobs.preparation import schema_alignment
 from tieout.operators.keys import take_census
-from tieout.storage.table import StoredTable
 
 PEOPLE = "id bigint, name string"
 
@@ -160,7 +159,7 @@ def test_repeated_keys_can_be_set_aside(spark):
 def test_all_rows_of_an_ambiguous_key_are_quarantined_with_their_side(spark, odd, tmp_path):
     statuses = nullable_key_status(spark, odd.folder, str(tmp_path))
     for side in ("left", "right"):
-        quarantined = StoredTable(spark, tmp_path / f"quarantine_{side}").read()
+        quarantined = spark.read.parquet(f"{tmp_path}/quarantine_{side}")
         ambiguous = statuses.where(f"key_status = 'ambiguous' AND {side}_rows > 0")
         expected = ambiguous.select(F.lit(side), "book", "doc_no", f"{side}_rows").collect()
         assert_rows(quarantined.groupBy("side", "book", "doc_no").count(), expected)

@@ -2,9 +2,11 @@
 
 from importlib import import_module
 from importlib.util import find_spec
+from inspect import signature
 
 import pytest
 
+from tests.support import assert_rows
 from tieout.jobs import find_jobs
 
 JOBS = find_jobs()
@@ -30,3 +32,12 @@ def test_job_returns_what_its_statement_says(spark, tables, name):
 @pytest.mark.parametrize("name", [name for name in JOBS if name not in STATED])
 def test_other_jobs_run_on_empty_tables(spark, empty, name):
     JOBS[name](spark, empty.folder).collect()
+
+
+STORING = [name for name, job in JOBS.items() if "output_dir" in signature(job).parameters]
+
+
+@pytest.mark.parametrize("name", STORING)
+def test_a_job_that_stores_results_can_be_run_again(spark, small, tmp_path, name):
+    first = JOBS[name](spark, small.folder, output_dir=str(tmp_path)).collect()
+    assert_rows(JOBS[name](spark, small.folder, output_dir=str(tmp_path)), first)

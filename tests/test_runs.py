@@ -2,19 +2,21 @@
 
 import json
 from dataclasses import dataclass, field, replace
+from unittest.mock import Mock
 
 import pytest
 import yaml
 
 from tests.support import assert_rows, frame, keyed
-from tieout import Catalog, ComparisonRun, Registry, RunSettings, run_registry
+from tieout import Catalog, ComparisonRun, Registry, Report, RunSettings, run_registry
 from tieout.cli import main
 from tieout.errors import DuplicateKeys, InvalidDefinition, UnknownComparison
 from tieout.jobs import backoffice_sql as sql
 from tieout.jobs import runs as jobs
+from tieout.operators import keys
+from tieout.operators.screening import compare_screened
 from tieout.runs.folders import run_folder
 from tieout.storage.files import Location, OwnedFolder
-from tieout.storage.table import StoredTable
 
 ROWS = "id int, name string"
 STATUSES = [(1, "matching"), (2, "different"), (3, "left_only"), (4, "right_only")]
@@ -70,7 +72,7 @@ class Stop(Exception):
         (Location, "create_text", "checked.yaml", 2),
         (Location, "create_text", "comparison.html", 1),
         (Location, "create_text", "manifest.json", 1),
-        (OwnedFolder, "remove", "workspace", 1),
+        (OwnedFolder, "remove", "workspace", 2),
     ],
 )
 def test_a_run_can_be_restarted_wherever_it_stopped(
@@ -91,14 +93,47 @@ def test_a_run_can_be_restarted_wherever_it_stopped(
         run.execute()
     assert run.workspace.exists() and run.is_published() == (step == "remove")
 
-    for _ in range(2):
+    for repeats in range(2):
         report = ComparisonRun(keyed("id"), "this", settings).execute()
         assert_rows(report.key_table(), STATUSES)
         assert_rows(report.read("name"), [(2, "b", "x")])
-    assert frames.reads.count("left") == extractions and not run.workspace.exists()
+        assert frames.reads.count("left") == extractions + repeats and not run.workspace.exists()
     assert files_in(tmp_path / "out/comparison/other") == other_run
 
 
+def test_no_trigger_returns_or_leaves_an_earlier_verdict(settings, frames):
+    def trigger(run_id, definition=keyed("id")):
+        return Report.find(ComparisonRun(definition, run_id, settings).execute().folder)
+
+    assert trigger("a b").figures["changed_rows"] == 1
+    narrowed = trigger("a b", keyed("id", exclude=("name",)))
+    assert narrowed.definition.exclude_columns == ("name",) and not narrowed.figures["changed_rows"]
+    assert "name" not in narrowed.sheet_folder("").names()
+    frames.tables["right"] = frames.tables["left"]
+    colliding = trigger("a:b")
+    assert (colliding.run_id, colliding.figures["state"]) == ("a:b", "MATCH")
+    assert str(colliding.folder) == str(narrowed.folder)
+    frames.tables["right"] = frames.tables["left"].union(frames.tables["left"])
+    with pytest.raises(DuplicateKeys):
+        trigger("a:b")
+    assert Report.find(colliding.folder) is None and not colliding.page.exists()
+
+
+def test_sources_staged_under_another_run_id_are_not_taken_over(settings, frames):
+    ComparisonRun(keyed("id"), "a b", settings).draft()
+    frames.tables["right"] = frames.tables["left"]
+    assert ComparisonRun(keyed("id"), "a:b", settings).execute().figures["state"] == "MATCH"
+
+
+def test_entries_on_the_same_sources_share_one_check_of_the_key(spark, settings, monkeypatch):
+    monkeypatch.setattr(keys, "_count_keys", count_keys := Mock(wraps=keys._count_keys))
+    rows = [(name, keyed("id").to_yaml()) for name in "abc"]
+    registry = Registry(frame(spark, "comparison_name string, entry_yaml string", *rows))
+    overview = run_registry(registry, "1", replace(settings, stage_sources=False))
+    assert_rows(overview.select("different"), [(1,)] * 3)
+    assert count_keys.call_count == 2
+
+
 def test_a_refused_run_keeps_its_sources_and_reads_them_anew_next_time(settings, frames, tmp_path):
     sound = frames.tables["right"]
     frames.tables["right"] = sound.union(sound)
@@ -194,7 +229,7 @@ def test_the_whole_registry_is_run_under_each_entrys_rules(spark, tables, tmp_pa
 def test_dispatching_again_queues_each_request_once(spark, odd, tmp_path):
     for _ in range(2):
         decided = jobs.run_request_dispatch(spark, odd.folder, str(tmp_path))
-    queue, refused = (StoredTable(spark, tmp_path / n).read() for n in ("queue", "quarantine"))
+    queue, refused = (spark.read.parquet(f"{tmp_path}/{n}") for n in ("queue", "quarantine"))
     assert queue.count() == decided.where("decision = 'accepted'").count() > 0
     assert queue.count() + refused.count() == len(odd.query("SELECT DISTINCT * FROM run_requests"))
     assert {"conf", "decision"} <= set(refused.columns)
@@ -204,7 +239,7 @@ def test_an_extract_run_stores_its_counts_and_what_it_set_aside(spark, odd, tmp_
     statuses = jobs.run_extract_comparison(spark, odd.folder, str(tmp_path), run_id="1")
 
     def stored(name):
-        return StoredTable(spark, tmp_path / "crm_extract/1" / name).read()
+        return spark.read.parquet(f"{tmp_path}/crm_extract/1/{name}")
 
     assert_rows(stored("status_counts"), statuses.groupBy("key_status").count().collect())
     lines = f"WITH {sql.RECORDS} SELECT chunk_id, record_no FROM records"
@@ -216,7 +251,9 @@ def test_an_extract_run_stores_its_counts_and_what_it_set_aside(spark, odd, tmp_
         odd.assert_states(f"{lines} {condition}", stored(name).select("chunk_id", "record_no"))
 
 
-def test_the_command_line(spark, small, tmp_path, capsys):
+def test_the_command_line(spark, small, medium, tmp_path, capsys, monkeypatch):
+    monkeypatch.setattr("tieout.runs.run.compare_screened", screen := Mock(wraps=compare_screened))
+
     def command(*arguments):
         status = main(list(map(str, arguments)))
         return status, [json.loads(line) for line in capsys.readouterr().out.splitlines()]
@@ -241,7 +278,7 @@ def test_the_command_line(spark, small, tmp_path, capsys):
     assert command("run", "crm", *options, "--fail-on-difference") == (1, [result])
     assert command("run", "absent", *options) == (2, [])
     _, (screened,) = command("run", "crm", *options, "--run-id", "second run", "--screen")
-    assert screened | {"paths": None} == result | {"paths": None}
+    assert screened | {"paths": None} == result | {"paths": None} and screen.call_count == 1
     export = ("--output", tmp_path / "csv")
     _, (folders,) = command("export", tmp_path / "out/crm/first_run", *export)
     assert folders.keys() == result["paths"]["sheets"].keys()
@@ -256,4 +293,10 @@ def test_the_command_line(spark, small, tmp_path, capsys):
     assert spark.read.parquet(stored["result"]).count() > 0
     _, (top,) = command("job", "most_affected_customers", *places, "--with", '{"limit": 3}')
     assert spark.read.parquet(top["result"]).count() == 3
+    for tables in (small, medium):
+        nightly = ("--data", tables.folder, "--output", tmp_path / "job", "--run-id", "night")
+        _, (stored,) = command("job", "run_named_comparison", *nightly)
+        row = spark.read.parquet(stored["result"]).first()
+        assert row.left_total == len(tables.query("SELECT 1 AS one FROM crm_left"))
+        assert row.run_folder == "crm_nightly/night"
     assert main(["jobs"]) == 0 and "left_only_rows" in capsys.readouterr().out

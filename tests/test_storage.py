@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame
 from tieout.session import in_parallel
+from tieout.storage.exports import GrowingExport, export
 from tieout.storage.files import Location, OwnedFolder
 from tieout.storage.scratch import TemporaryTable, materialize, scratch_root, scratch_scope
-from tieout.storage.table import FOLDED_AT_ONCE, StoredTable
+from tieout.storage.table import StoredTable
 
 ROWS = "id int, value string"
 
@@ -18,11 +19,11 @@ def test_a_merge_upserts_and_deletes_also_null_keys(spark, tmp_path):
     table = StoredTable(spark, tmp_path / "odd [name]*", ["id"])
     before = table.replace(frame(spark, ROWS, (1, "a"), (2, "b"), (None, "c"))).read()
     changes = frame(spark, ROWS, (2, "gone"), (3, "new"), (None, "d"), (4, None))
-    for _ in range(2):
-        table.merge(changes, delete=F.col("value") == "gone")
-        reopened = StoredTable(spark, table.folder)
-        assert_rows(reopened.read(), [(1, "a"), (3, "new"), (None, "d"), (4, None)])
+    merged = [(1, "a"), (3, "new"), (None, "d"), (4, None)]
+    table.merge(changes, delete=F.col("value") == "gone")
+    assert_rows(StoredTable(spark, table.folder).read(), merged)
     assert_rows(before, [(1, "a"), (2, "b"), (None, "c")])
+    assert_rows(table.merge(changes, delete=F.col("value") == "gone").read(), merged)
 
 
 def test_a_failed_write_changes_nothing(spark, tmp_path):
@@ -35,30 +36,46 @@ def test_a_failed_write_changes_nothing(spark, tmp_path):
 
 
 def test_a_replayed_batch_is_stored_once(spark, tmp_path):
-    for batch in (0, 1, 1, 0):
-        StoredTable(spark, tmp_path).append(frame(spark, ROWS, (batch, "a")), batch=batch)
-    assert_rows(StoredTable(spark, tmp_path).read(), [(0, "a"), (1, "a")])
-
-
-def test_many_merges_are_folded_and_can_be_compacted(spark, tmp_path):
-    table = StoredTable(spark, tmp_path, ["id"]).replace(frame(spark, ROWS, (7, "a"), (8, "b")))
-    table.merge(frame(spark, ROWS, (7, None)), delete=F.lit(True))
-    for step in range(FOLDED_AT_ONCE + 2):
-        table.merge(frame(spark, ROWS, (step % 2, str(step))))
-    expected = [(8, "b"), (0, str(FOLDED_AT_ONCE)), (1, str(FOLDED_AT_ONCE + 1))]
-    assert_rows(table.read(), expected)
-    assert len(table.current_folders()) == 5
-    (folder,) = table.compact().current_folders()
-    assert_rows(spark.read.parquet(folder), expected)
-    assert table.superseded_folders() and folder not in table.superseded_folders()
-
-
-def test_folded_folders_are_folded_again(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("tieout.storage.table.FOLDED_AT_ONCE", 2)
-    table = StoredTable(spark, tmp_path).replace(frame(spark, ROWS, (0, "a")))
-    counts = [len(table.append(frame(spark, ROWS, (n, "a"))).current_folders()) for n in range(5)]
-    assert counts == [2, 2, 3, 2, 3]
-    assert_rows(table.read(), [(n, "a") for n in (0, *range(5))])
+    for step, batch in enumerate((0, 1, 1, 0)):
+        GrowingExport(spark, tmp_path, "log").append(frame(spark, ROWS, (batch, "a")), batch=batch)
+        table = StoredTable(spark, tmp_path / "table", ["id"])
+        table.merge(frame(spark, ROWS, (batch, str(step))), batch=batch)
+    assert_rows(spark.read.parquet(f"{tmp_path}/log"), [(0, "a"), (1, "a")])
+    assert_rows(table.read(), [(0, "0"), (1, "1")])
+
+
+def test_a_merge_reads_and_rewrites_only_the_parts_that_it_touches(spark, tmp_path):
+    table = StoredTable(spark, tmp_path, ["id"])
+    table.replace(spark.range(1000).withColumn("value", F.lit("a")))
+    before = set(table.read().inputFiles())
+    change = frame(spark, ROWS, (7, "b"))
+    assert table.read_near(change).count() < 200
+    after = table.merge(change).read()
+    assert len(before) == 8 and len(before & set(after.inputFiles())) == 7
+    assert_rows(after, [(n, "b" if n == 7 else "a") for n in range(1000)])
+
+
+def test_fifty_batches_leave_few_folders(spark, tmp_path):
+    table = StoredTable(spark, tmp_path / "table", ["id"], part=F.col("id") % 2)
+    log = GrowingExport(spark, tmp_path, "log")
+    for batch in range(50):
+        rows = frame(spark, ROWS, (batch % 3, str(batch)))
+        table.merge(rows, batch=batch)
+        log.append(rows, batch=batch)
+    assert_rows(table.read(), [(2, "47"), (0, "48"), (1, "49")])
+    assert log.read().count() == 50
+    assert sum(path.is_dir() for path in tmp_path.rglob("*")) <= 9
+
+
+def test_an_export_is_plain_parquet_and_replaces_only_itself(spark, tmp_path):
+    for rows in ([(1, "old"), (2, "kept")], [(3, "kept")]):
+        assert_rows(export(frame(spark, ROWS, *rows), tmp_path, "cells", ["value"]), rows)
+        assert_rows(spark.read.parquet(f"{tmp_path}/cells"), rows)
+    assert export(frame(spark, ROWS), tmp_path, "cells", ["value"]).isEmpty()
+    frame(spark, ROWS, (9, "theirs")).write.parquet(f"{tmp_path}/foreign")
+    with pytest.raises(FileExistsError):
+        export(frame(spark, ROWS), tmp_path, "foreign")
+    assert spark.read.parquet(f"{tmp_path}/foreign").count() == 1
 
 
 def test_a_table_must_exist_to_be_read_and_have_a_key_to_be_merged(spark, tmp_path):
@@ -96,10 +113,10 @@ def test_temporary_tables_live_in_the_shared_checkpoint_folder(spark):
     assert not any(path.exists() for path in files)
 
 
-def test_a_cluster_must_name_its_checkpoint_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_root(SimpleNamespace(sparkContext=context, conf={}))
+def test_without_a_checkpoint_folder_the_warehouse_is_used():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    bare = SimpleNamespace(sparkContext=context, conf={"spark.sql.warehouse.dir": "hdfs:///tables"})
+    assert str(scratch_root(bare)) == "hdfs:///tables/tieout-scratch/tieout"
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"})
     assert str(scratch_root(named)) == "hdfs:///shared/tieout"
 

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_rows, final_plan, frame
 from tieout.jobs import preparation_sql, streams, streams_sql
+from tieout.storage.exports import GrowingExport
 from tieout.storage.table import StoredTable
 from tieout.streaming.loads import RepeatedKeyWatch
 from tieout.streaming.monitor import Monitor, arriving_files, without_nearby_copies
@@ -66,7 +67,9 @@ def test_stops_neither_lose_nor_double_output(spark, odd, tmp_path, monkeypatch,
     landing.deliver()
     run()
     # Stop once after a batch's first table is stored, and once just before Spark logs the batch.
-    for kind, method in ((StoredTable, "_commit"), (Monitor, "_on_batch")):
+    only_grows = name in ("stream_extract_chunks", "stream_load_check")
+    first_table = (GrowingExport, "append") if only_grows else (StoredTable, "_commit")
+    for kind, method in (first_table, (Monitor, "_on_batch")):
         landing.deliver()
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
             stop_after(patch, kind, method, calls=1)
@@ -76,12 +79,12 @@ def test_stops_neither_lose_nor_double_output(spark, odd, tmp_path, monkeypatch,
 
     if name == "stream_extract_chunks":
         records = f"({preparation_sql.STAGE_EXTRACT_CHUNKS})"
-        staged = StoredTable(spark, tmp_path / "out/staged")
-        rejected = StoredTable(spark, tmp_path / "out/quarantine")
+        staged = spark.read.parquet(f"{tmp_path}/out/staged")
+        rejected = spark.read.parquet(f"{tmp_path}/out/quarantine")
         good = f"SELECT * EXCLUDE (reject_reason) FROM {records} WHERE reject_reason IS NULL"
-        odd.assert_states(good, staged.read())
+        odd.assert_states(good, staged)
         bad = odd.query(f"FROM {records} WHERE customer_id IS NULL")
-        assert rejected.read().count() == len(bad)
+        assert rejected.count() == len(bad)
 
 
 @pytest.fixture
@@ -117,7 +120,7 @@ def test_an_alert_waits_for_its_time_and_yields_to_a_late_replay(spark, inbox, t
     assert alerts(change(1, "left", 1, 0)) == [2]
 
 
-@pytest.mark.parametrize("tables_stored", [2, 3])
+@pytest.mark.parametrize("tables_stored", [1, 2, 3])
 def test_a_waiting_change_survives_a_stop_between_tables(
     spark, inbox, tmp_path, monkeypatch, tables_stored
 ):
@@ -133,6 +136,41 @@ def test_a_waiting_change_survives_a_stop_between_tables(
     assert_rows(found.select("change_id"), [(1,), (2,)])
 
 
+@pytest.fixture
+def parts_read(monkeypatch):
+    """The table and the number of its parts, for each time that parts are read."""
+    original, reads = StoredTable._scan, []
+
+    def counting(table, current, parts):
+        reads.append((Path(table.folder.path).name, len(set(parts) & current.parts.keys())))
+        return original(table, current, parts)
+
+    monkeypatch.setattr(StoredTable, "_scan", counting)
+    return reads
+
+
+def test_a_small_batch_reads_one_part_of_the_statuses(spark, medium, tmp_path, parts_read):
+    landing = Landing(medium, "crm_feed", tmp_path / "data", files=1)
+    (feed,) = landing.pending
+    landing.pending = [feed[:1], feed[1:]]
+    for _ in range(2):
+        landing.deliver()
+        parts_read.clear()
+        found = streams.stream_key_status(spark, landing.folder, str(tmp_path / "out"))
+    # The last read is that of the findings.
+    assert parts_read[:-1] == [("started", 1), ("statuses", 1)]
+    medium.assert_states(streams_sql.STREAM_KEY_STATUS, found)
+
+
+def test_a_batch_reads_only_the_alerts_of_its_own_days(spark, inbox, tmp_path, parts_read):
+    monitor = ReplayAlerts(spark, tmp_path / "out", ["id"], seconds=900)
+    noons = [change(day, "left", day, 86_400 * day + 43_200) for day in range(10)]
+    assert monitor.catch_up(inbox(CHANGES, *noons)).count() == 9
+    parts_read.clear()
+    assert monitor.catch_up(inbox(CHANGES, (99, "right", *noons[8][2:]))).count() == 8
+    assert {parts for table, parts in parts_read[:-1] if table == "alerts"} == {1}
+
+
 def test_a_row_that_is_resent_without_end_is_thinned_out_before_the_shuffle(spark):
     rows = spark.range(60_000, numPartitions=2).selectExpr("if(id % 3 = 0, NULL, id) AS id")
     thinned = without_nearby_copies(rows)

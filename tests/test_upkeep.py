@@ -15,7 +15,7 @@ from tieout.storage.table import StoredTable
 
 def test_a_change_set_has_one_row_per_exception_and_can_be_applied_again(spark, odd, tmp_path):
     upkeep.repair_merge(spark, odd.folder, str(tmp_path))
-    changes = StoredTable(spark, tmp_path / "change_set").read()
+    changes = spark.read.parquet(f"{tmp_path}/change_sets/1")
     (found,) = odd.query(COMPARISON_SUMMARY)
     assert dict(changes.groupBy("repair_action").count().collect()) == {
         "inserted": found.left_only,
@@ -28,14 +28,15 @@ def test_a_change_set_has_one_row_per_exception_and_can_be_applied_again(spark,
 
     repaired_again = upkeep.repair_merge(spark, odd.folder, str(tmp_path))
     odd.assert_states(upkeep_sql.REPAIR_MERGE, repaired_again)
-    assert StoredTable(spark, tmp_path / "change_set").read().count() == 0
+    assert spark.read.parquet(f"{tmp_path}/change_sets/3").isEmpty()
+    assert changes.count() == found.left_only + found.changed_rows + found.right_only
 
 
 def test_a_repair_keeps_the_copys_own_columns_and_must_end_in_a_match(spark, tmp_path, monkeypatch):
     live = frame(spark, "id int, name string", (None, "a"), (2, None))
     copy = StoredTable(spark, tmp_path / "copy", ["id"])
     copy.replace(frame(spark, "batch int, name string, id int", (7, "b", 2), (7, "c", 3)))
-    arguments = (live, copy, keyed("id"), StoredTable(spark, tmp_path / "changes"))
+    arguments = (live, copy, keyed("id"), tmp_path / "changes")
     with monkeypatch.context() as patch, pytest.raises(RepairFailed):
         patch.setattr(repair, "apply_change_set", lambda table, _: table)
         repair.repair(*arguments)
@@ -52,12 +53,14 @@ def test_feed_batches_may_come_in_any_order_and_twice(spark, odd, tmp_path):
     odd.assert_states(upkeep_sql.APPLY_CHANGE_FEED, copies.rows())
 
 
-def test_recomparing_again_finds_every_exception_still_open(spark, odd, tmp_path):
-    first = upkeep.incremental_recompare(spark, odd.folder, str(tmp_path))
-    remaining = first.where("turnover != 'resolved'")
+def test_a_retry_gives_the_same_turnover_and_the_next_run_finds_all_open(spark, odd, tmp_path):
+    upkeep.incremental_recompare(spark, odd.folder, str(tmp_path), "first")
+    retried = upkeep.incremental_recompare(spark, odd.folder, str(tmp_path), "first")
+    odd.assert_states(upkeep_sql.INCREMENTAL_RECOMPARE, retried)
+    remaining = retried.where("turnover != 'resolved'")
     expected = remaining.select("customer_id", "new_status", "new_status", F.lit("open")).collect()
-    assert_rows(upkeep.incremental_recompare(spark, odd.folder, str(tmp_path)), expected)
-    assert StoredTable(spark, tmp_path).read().where("key_status = 'absent'").count() == 0
+    assert_rows(upkeep.incremental_recompare(spark, odd.folder, str(tmp_path), "next"), expected)
+    assert StoredTable(spark, tmp_path / "statuses").read().where("key_status = 'absent'").isEmpty()
 
 
 def test_rerunning_a_day_replaces_only_its_row(spark, small, medium, tmp_path):

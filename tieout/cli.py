@@ -12,6 +12,7 @@ import json
 import sys
 import traceback
 from collections.abc import Sequence
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -26,9 +27,9 @@ from tieout.runs.overview import COMPARED, run_registry
 from tieout.runs.run import RunSettings, run_comparison
 from tieout.session import start_session
 from tieout.sources.catalog import Catalog
+from tieout.storage.exports import export
 from tieout.storage.files import Location
 from tieout.storage.scratch import scratch_scope
-from tieout.storage.table import StoredTable
 
 SUCCESS, DIFFERENT, REFUSED = 0, 1, 2
 
@@ -53,7 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     registry.add_argument("--registry", required=True, help="YAML file of named comparisons")
     running = argparse.ArgumentParser(add_help=False, parents=[registry])
     running.add_argument("--connections", required=True, help="YAML file of connections by id")
-    running.add_argument("--run-id", required=True, help="names the run; reuse it to restart")
+    running.add_argument("--run-id", required=True, help="names the run; reuse it to repeat")
     running.add_argument("--output", required=True, help="root folder of the reports")
     running.add_argument("--workspace", help="shared root folder for staged sources")
     running.add_argument("--no-staging", action="store_true", help="read unchanging files in place")
@@ -73,14 +74,15 @@ def _parser() -> argparse.ArgumentParser:
     add("run", _run, running).add_argument("name", help="the comparison's name in the registry")
     add("run-all", _run_all, running)
     add("validate", _validate, registry)
-    export = add("export", _export)
-    export.add_argument("report", help="a run's folder, which holds its manifest.json")
-    export.add_argument("--output", required=True, help="new folder for the CSV files")
+    as_csv = add("export", _export)
+    as_csv.add_argument("report", help="a run's folder, which holds its manifest.json")
+    as_csv.add_argument("--output", required=True, help="new folder for the CSV files")
     add("jobs", _list_jobs)
     job = add("job", _run_job)
     job.add_argument("name", choices=find_jobs(), metavar="NAME", help="one of those in 'jobs'")
     job.add_argument("--data", required=True, help="folder of the back-office tables")
     job.add_argument("--output", required=True, help="folder for the result and the job's tables")
+    job.add_argument("--run-id", help="names the run of a job that has runs; by default the time")
     job.add_argument("--with", dest="values", type=json.loads, default={}, help="arguments as JSON")
     return parser
 
@@ -129,11 +131,14 @@ def _list_jobs(_: argparse.Namespace) -> int:
 def _run_job(options: argparse.Namespace) -> int:
     """run a ready-made job and store its result"""
     spark, job = start_session(), find_jobs()[options.name]
-    if "output_dir" in inspect.signature(job).parameters:
+    parameters = inspect.signature(job).parameters
+    if "output_dir" in parameters:
         job = partial(job, output_dir=f"{options.output}/tables")
-    result = job(spark, options.data, **options.values)
-    (folder,) = StoredTable(spark, f"{options.output}/result").replace(result).current_folders()
-    print(json.dumps({"result": folder}))
+    if "run_id" in parameters:
+        started = datetime.now(timezone.utc)
+        job = partial(job, run_id=options.run_id or f"{started:%Y-%m-%dT%H%M%S.%fZ}")
+    export(job(spark, options.data, **options.values), options.output, "result")
+    print(json.dumps({"result": f"{options.output}/result"}))
     return SUCCESS
 
 
@@ -144,6 +149,7 @@ def _settings(spark: SparkSession, options: argparse.Namespace) -> RunSettings:
         options.workspace,
         stage_sources=not options.no_staging,
         key_table=options.key_table,
+        screen=options.screen,
     )
 
 

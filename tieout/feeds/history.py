@@ -15,7 +15,7 @@ from tieout.functions.values import values_differ
 from tieout.operators.status import ABSENT, EXCEPTIONS, STATUSES, match_rate
 from tieout.plans.definition import SIDES, Rules
 from tieout.storage.files import AnyPath
-from tieout.storage.scratch import scratch_scope
+from tieout.storage.scratch import materialize, scratch_scope
 from tieout.storage.table import StoredTable
 
 
@@ -103,7 +103,8 @@ def backfill(
         results = daily_results(source, feed)
         if days is not None:
             results = results.where(F.col("run_day").isin(*days))
-        return StoredTable(feed.sparkSession, folder, ["run_day"]).merge(results).read()
+        history = StoredTable(feed.sparkSession, folder, ["run_day"], part=F.year("run_day"))
+        return history.merge(materialize(results)).read()
 
 
 def first_replays(

@@ -69,7 +69,8 @@ class StagedCopies:
         changed_before = self.table.read().where(F.isnotnull("last_change_id"))
         held = changed_before.select(*key, age.alias("_tieout_held"))
         is_newer = F.coalesce(age > F.col("_tieout_held"), F.lit(True))
-        self.table.merge(offered.join(held, self.key, "left").where(is_newer))
+        with TemporaryTable(offered.join(held, self.key, "left").where(is_newer)) as newer:
+            self.table.merge(newer)
         return self
 
     def rows(self) -> DataFrame:
@@ -90,24 +91,32 @@ def capture_batches(feed: DataFrame, count: int) -> Iterator[DataFrame]:
         yield feed.where(all_of(bounds))
 
 
-def recompare(source: ReplicatedTable, feed: DataFrame, statuses: StoredTable) -> DataFrame:
+def recompare(
+    source: ReplicatedTable, feed: DataFrame, statuses: StoredTable, replaced: StoredTable
+) -> DataFrame:
     """Bring a stored status table up to the end of the feed, and return the ``turnover``.
 
     The first call stores a full comparison of the starting tables. After that, only keys that the
     feed touches are compared and merged; those that left both sides are deleted. ``feed`` holds
     all changes since the starting tables.
+
+    ``replaced`` is this run's own table. It gets each old status before the merge overwrites that,
+    so a run that is tried again reports the same turnover.
     """
     if not statuses.exists():
         statuses.replace(source.starting_statuses())
-    before = statuses.read()
     with TemporaryTable(source.newest(feed)) as changed:
         updates = materialize(source.statuses_after(changed))
     key, status = list(source.key), F.col("key_status")
-    statuses.merge(updates, delete=status == ABSENT)
-
-    moved = turnover(before.join(updates, key, "left_semi"), updates, key)
-    untouched = before.where(status.isin(*EXCEPTIONS)).join(updates, key, "left_anti")
-    return moved.union(untouched.select(*source.key_columns, status, status, F.lit(OPEN)))
+    noted = replaced.create(statuses.read().schema).read()
+    first_touched = updates.select(*source.key_columns).join(noted, key, "left_anti")
+    old = first_touched.join(statuses.read_near(updates), key, "left").fillna(ABSENT, "key_status")
+    before = replaced.replace(noted.union(old)).read()
+    current = statuses.merge(updates, delete=status == ABSENT).read()
+
+    untouched = current.where(status.isin(*EXCEPTIONS)).join(updates, key, "left_anti")
+    still_open = untouched.select(*source.key_columns, status, status, F.lit(OPEN))
+    return turnover(before, updates, key).union(still_open)
 
 
 def turnover(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -99,18 +99,21 @@ class ReplicatedTable:
         )
         return classify(left["present"], right["present"], differs)
 
-    def starting_statuses(self) -> DataFrame:
-        """Every key's ``key_status`` before the feed."""
+    def starting_statuses(self, started: DataFrame | None = None) -> DataFrame:
+        """Every key's ``key_status`` before the feed, from ``start`` or a stored result of it."""
+        started = self.start() if started is None else started
         status = self.status(*map(F.col, VERSIONS))
-        return self.start().select(*self.key_columns, status.alias("key_status"))
+        return started.select(*self.key_columns, status.alias("key_status"))
 
-    def statuses_after(self, changed: DataFrame) -> DataFrame:
+    def statuses_after(self, changed: DataFrame, started: DataFrame | None = None) -> DataFrame:
         """``key_status`` and ``last_changed_at`` of the keys in a stored result of ``newest``.
 
         Only these keys' starting rows are joined. When they are few, Spark broadcasts them, and
-        the two tables are scanned but not shuffled.
+        the two tables are scanned but not shuffled. Rows of ``start`` that are at hand as
+        ``started`` spare that scan.
         """
-        started = self.start(changed.select(*self.key_columns))
+        if started is None:
+            started = self.start(changed.select(*self.key_columns))
         started = started.withColumnsRenamed({name: f"first_{name}" for name in VERSIONS})
         left, right = (F.coalesce(name, f"first_{name}") for name in VERSIONS)
         return changed.join(started, list(self.key), "left").select(

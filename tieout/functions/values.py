@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from decimal import ROUND_FLOOR, Context, Decimal
 
 from pyspark.sql import Column
@@ -18,6 +18,8 @@ FLOATING = (T.FloatType, T.DoubleType)
 TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 NESTED = (T.ArrayType, T.MapType, T.StructType)
 MAX_DIGITS = 38
+# The decimal digits that hold any value of each integer type.
+_INTEGER_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
 
 # The rules under which only identical values agree.
 AS_STORED = Rules(trim_strings=False)
@@ -68,6 +70,41 @@ def values_differ(left: Column, right: Column, data_type: T.DataType, rules: Rul
     return ~alike(rules)
 
 
+def numbers_differ(
+    left: Column, right: Column, types: Sequence[T.DataType], rules: Rules
+) -> Column:
+    """``values_differ`` for numbers of two unlike ``types``.
+
+    If one is floating, both count as their nearest doubles. Otherwise the gap is exact, and a
+    number that is too large to be written with the other's decimal places differs from it.
+    """
+    if any(isinstance(each, FLOATING) for each in types):
+        common = T.DoubleType()
+    else:
+        scale = max(getattr(each, "scale", 0) for each in types)
+        common = lossless_type(*types) or T.DecimalType(MAX_DIGITS, scale)
+    ours, theirs = left.try_cast(common), right.try_cast(common)
+    too_large = (ours.isNull() != left.isNull()) | (theirs.isNull() != right.isNull())
+    return too_large | values_differ(ours, theirs, common, rules)
+
+
+def lossless_type(*types: T.DataType) -> T.DataType | None:
+    """A type that holds every value of all the given ones, if there is one."""
+    kinds = set(map(type, types))
+    if kinds <= set(FLOATING):
+        return T.DoubleType()
+    if kinds == {T.DateType, T.TimestampNTZType}:
+        return T.TimestampNTZType()
+    if kinds <= _INTEGER_DIGITS.keys():
+        return T.LongType()
+    if kinds <= {*_INTEGER_DIGITS, T.DecimalType}:
+        scale = max(getattr(each, "scale", 0) for each in types)
+        whole = max(_INTEGER_DIGITS.get(type(t)) or t.precision - t.scale for t in types)
+        if whole + scale <= MAX_DIGITS:
+            return T.DecimalType(whole + scale, scale)
+    return None
+
+
 def fingerprint(values: Iterable[tuple[Column, T.DataType]], seed: int = 0) -> Column:
     """A 64-bit hash of typed values in which the place of every null counts.
 

@@ -14,7 +14,7 @@ from tieout.analysis.estimates import (
 from tieout.jobs.backoffice import LINES, BackOffice, output_folder
 from tieout.plans.definition import SIDES
 from tieout.session import in_parallel
-from tieout.storage.table import StoredTable
+from tieout.storage.exports import export
 
 
 def approx_overlap(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -27,7 +27,7 @@ def approx_overlap(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     def stored_sketch(side: str) -> DataFrame:
         sketch = sketch_table(office.table(f"lines_{side}"), LINES)
-        return StoredTable(spark, f"{folder}/{side}").replace(sketch).read()
+        return export(sketch, folder, side)
 
     return estimate_overlap(*in_parallel(spark, stored_sketch, SIDES))
 

@@ -14,7 +14,7 @@ from tieout.reports.figures import dashboard_figures
 from tieout.reports.selection import lowest_keys_per_sheet, sample_exceptions
 from tieout.reports.writer import write_report
 from tieout.runs.folders import run_folder
-from tieout.storage.table import StoredTable
+from tieout.storage.exports import export
 
 
 def comparison_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,19 +61,19 @@ def keys_only_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 def left_only_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export in full the order lines that the copy lacks.
 
-    The rows are stored with the source's columns and types, without a limit, ready to be reloaded.
+    They go to ``output_dir/left_only`` with the source's columns and types, ready to be reloaded.
     """
     rows = BackOffice(spark, data_dir).compare(LINES).left_only()
-    return StoredTable(spark, output_folder(spark, output_dir)).replace(rows).read()
+    return export(rows, output_folder(spark, output_dir), "left_only")
 
 
 def right_only_rows(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export in full the customers that only the copy has, uncompared columns included.
 
-    The rows are stored with the copy's columns and types, without a limit. NaN is stored as null.
+    They go to ``output_dir/right_only`` with the copy's columns and types. NaN is stored as null.
     """
     rows = BackOffice(spark, data_dir).compare(CRM).right_only()
-    return StoredTable(spark, output_folder(spark, output_dir)).replace(rows).read()
+    return export(rows, output_folder(spark, output_dir), "right_only")
 
 
 def numeric_column_differences(
@@ -104,11 +104,10 @@ def changed_cells_export(
     """Export every differing cell of the order lines as text, in one folder per column.
 
     One row per line and ``column_name``, with ``left_value`` and ``right_value``. This is the full
-    detail behind a report's limited evidence. A new export replaces the whole earlier one.
+    detail behind a report's limited evidence. Each export replaces ``output_dir/changed_cells``.
     """
     cells = BackOffice(spark, data_dir).compare(LINES).changed_cells()
-    export = StoredTable(spark, output_folder(spark, output_dir))
-    return export.replace(cells, partition_by=["column_name"]).read()
+    return export(cells, output_folder(spark, output_dir), "changed_cells", ["column_name"])
 
 
 def capped_evidence(spark: SparkSession, data_dir: str, detail_row_limit: int = 1000) -> DataFrame:

@@ -22,7 +22,7 @@ from tieout.operators.repeats import (
 )
 from tieout.plans.definition import SIDES, Rules
 from tieout.session import in_parallel
-from tieout.storage.table import StoredTable
+from tieout.storage.exports import export
 
 KEY = LEDGER.primary_key
 # What tells one posting of a key from another.
@@ -54,12 +54,11 @@ def nullable_key_status(
     definition = replace(LEDGER, exclude_columns=("value_date",))
     counts = {f"{side}_rows": F.col(f"{side}_rows") for side in SIDES}
     judged = compare_despite_repeats(*sides.values(), definition).key_status(**counts)
-    statuses = StoredTable(spark, f"{folder}/statuses").replace(judged).read()
+    statuses = export(judged, folder, "statuses")
 
     def quarantine(side: str) -> None:
         rows = ambiguous_rows(sides[side], statuses, KEY, count=f"{side}_rows")
-        table = StoredTable(spark, f"{folder}/quarantine_{side}")
-        table.replace(rows.withColumn("side", F.lit(side)))
+        export(rows.withColumn("side", F.lit(side)), folder, f"quarantine_{side}")
 
     in_parallel(spark, quarantine, SIDES)
     return statuses.select(*KEY, *counts, "key_status")

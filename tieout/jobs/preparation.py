@@ -19,7 +19,7 @@ from tieout.plans.layout import Layout
 from tieout.reports.figures import header_fields
 from tieout.sources.extract import read_chunks, stage_extract
 from tieout.sources.staging import with_plain_nulls
-from tieout.storage.table import StoredTable
+from tieout.storage.exports import export
 
 
 def registry_definitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,4 +116,4 @@ def stage_null_cleanup(
     rows and types are kept. The staged table replaces an earlier one and is returned.
     """
     cleaned = with_plain_nulls(BackOffice(spark, data_dir).table("ledger_left"), empty_text=True)
-    return StoredTable(spark, output_folder(spark, output_dir)).replace(cleaned).read()
+    return export(cleaned, output_folder(spark, output_dir), "staged")

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tieout.analysis.migration import CutToSeconds, Recoded, Renumbered, Rounded, accept_migration
+from tieout.analysis.one_sided import find_renumbered
 from tieout.errors import DuplicateKeys
 from tieout.frames import local_frame
-from tieout.jobs.backoffice import CRM, DEFAULT_RUN_ID, EXTRACT, BackOffice, output_folder
+from tieout.jobs.backoffice import CRM, DEFAULT_RUN_ID, EXTRACT, LINES, BackOffice, output_folder
 from tieout.operators.pairing import compare_despite_repeats
 from tieout.operators.repeats import ambiguous_rows
 from tieout.plans.definition import ComparisonDefinition
@@ -19,7 +21,8 @@ from tieout.runs.run import ComparisonRun, RunSettings, run_comparison
 from tieout.session import together
 from tieout.sources.extract import read_chunks, stage_extract
 from tieout.sources.staging import with_plain_nulls
-from tieout.storage.table import StoredTable
+from tieout.storage.exports import export
+from tieout.storage.scratch import materialize
 
 
 def run_named_comparison(
@@ -159,12 +162,36 @@ def run_extract_comparison(
     judged = comparison.key_status(
         extract_records=F.col("right_rows"), changed_columns=comparison.changed_names()
     )
-    statuses = StoredTable(spark, f"{folder}/statuses").replace(judged).read()
+    statuses = export(judged, folder, "statuses")
     counts = statuses.groupBy("key_status").count()
     repeated = ambiguous_rows(records, statuses, key, count="extract_records")
     together(
         spark,
-        lambda: StoredTable(spark, f"{folder}/status_counts").replace(counts),
-        lambda: StoredTable(spark, f"{folder}/quarantine_ambiguous").replace(repeated),
+        lambda: export(counts, folder, "status_counts"),
+        lambda: export(repeated, folder, "quarantine_ambiguous"),
     )
     return statuses.select(*key, "extract_records", "key_status", "changed_columns")
+
+
+def run_migration_acceptance(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = DEFAULT_RUN_ID
+) -> DataFrame:
+    """Sign off the order lines' migration: what the agreed conversions explain, and what remains.
+
+    Customers were renumbered, CANCELLED became VOID, amounts were rounded to cents and times cut to
+    the second. One row per exception, with its ``explained_columns`` and ``open_columns``; its
+    ``key_status`` is explained if none is open. The run's folder gets the table of old and new ids,
+    the evidence that remains, and a summary per column.
+    """
+    office = BackOffice(spark, data_dir)
+    twins = find_renumbered(office.compare(CRM), ("full_name", "opened_on"))
+    ids = materialize(twins.select("customer_id", "new_customer_id").dropna())
+    conversions = {
+        "customer_id": Renumbered(ids),
+        "line_status": Recoded({"CANCELLED": "VOID"}),
+        "amount": Rounded(places=2),
+        "ordered_at": CutToSeconds(),
+    }
+    acceptance = accept_migration(office.compare(LINES), conversions)
+    acceptance.write(f"{output_folder(spark, output_dir)}/{run_folder('lines_migration', run_id)}")
+    return acceptance.key_status()

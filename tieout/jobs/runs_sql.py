@@ -9,6 +9,7 @@ from tieout.jobs.backoffice_sql import (
     paired,
     unequal,
 )
+from tieout.jobs.diagnosis_sql import RENUMBERED_CUSTOMERS
 
 RUN_NAMED_COMPARISON = f"""
     WITH {CUSTOMERS}
@@ -36,6 +37,7 @@ RUN_REQUEST_DISPATCH = """
     decided AS (
         SELECT *, CASE
             WHEN comparison_name IS NULL THEN 'no_name'
+            WHEN comparison_name IN ('.', '..') THEN 'bad_name'
             WHEN NOT regexp_full_match(comparison_name, '[A-Za-z0-9_.-]+') THEN 'bad_name'
             WHEN known.comparison_name IS NULL THEN 'unknown_name'
             WHEN coalesce(run_id, '') IN ('', '.', '..') THEN 'bad_run_id'
@@ -65,3 +67,20 @@ RUN_EXTRACT_COMPARISON = f"""
         CASE WHEN r.n = 1 AND len(changed) > 0 THEN array_to_string(changed, ',') END
             AS changed_columns
     FROM ({paired("delivery", ["customer_id"], _EXTRACT_DIFFERENCES)}) p"""
+
+RUN_MIGRATION_ACCEPTANCE = f"""
+    WITH {LINES},
+    judged AS (
+        SELECT lines.*, [c FOR c IN changed IF CASE c
+            WHEN 'customer_id' THEN new_customer_id = r.customer_id
+            WHEN 'line_status'
+                THEN trim(l.line_status) = 'CANCELLED' AND trim(r.line_status) = 'VOID'
+            WHEN 'amount' THEN r.amount % 0.01 = 0 AND abs(l.amount - r.amount) <= 0.005
+            WHEN 'ordered_at' THEN date_trunc('second', l.ordered_at) = r.ordered_at END] AS agreed
+        FROM lines LEFT JOIN ({RENUMBERED_CUSTOMERS}) ids ON ids.customer_id = l.customer_id
+        WHERE key_status <> 'matching')
+    SELECT order_id, line_number, if(agreed = changed, 'explained', key_status) AS key_status,
+        nullif(array_to_string(agreed, ','), '') AS explained_columns,
+        nullif(array_to_string([c FOR c IN changed IF NOT list_contains(agreed, c)], ','), '')
+            AS open_columns
+    FROM judged"""

@@ -10,15 +10,23 @@ from pyspark.sql import functions as F
 
 from tieout.feeds.history import backfill, exception_ages, first_replays
 from tieout.feeds.incremental import StagedCopies, capture_batches, recompare
-from tieout.jobs.backoffice import CRM, LINES, REPLAY_SIGNATURE, BackOffice, output_folder
+from tieout.jobs.backoffice import (
+    CRM,
+    DEFAULT_RUN_ID,
+    LINES,
+    REPLAY_SIGNATURE,
+    BackOffice,
+    output_folder,
+)
 from tieout.operators.repair import ACTION, KEPT, repair
+from tieout.runs.folders import run_folder
 from tieout.storage.table import StoredTable
 
 
 def repair_merge(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Repair a stored copy of the order lines until it matches the live table, and return it.
 
-    The inserts, updates and deletes are stored as ``change_set`` and merged into ``copy`` in one
+    The inserts, updates and deletes are stored in ``change_sets`` and merged into ``copy`` in one
     step. Each returned line has its ``repair_action``: inserted, updated or kept. The job fails
     unless a second comparison finds a MATCH.
     """
@@ -27,7 +35,7 @@ def repair_merge(spark: SparkSession, data_dir: str, output_dir: str | None = No
     copy = StoredTable(spark, f"{folder}/copy", LINES.primary_key)
     if not copy.exists():
         copy.replace(delivered.withColumn(ACTION, F.lit(KEPT)))
-    return repair(live, copy, LINES, StoredTable(spark, f"{folder}/change_set"), enforced_key=True)
+    return repair(live, copy, LINES, f"{folder}/change_sets", enforced_key=True)
 
 
 def apply_change_feed(
@@ -46,17 +54,20 @@ def apply_change_feed(
 
 
 def incremental_recompare(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_id: str = DEFAULT_RUN_ID
 ) -> DataFrame:
     """Update the stored customer statuses, and list the exceptions as new, resolved or open.
 
     The first call stores a full comparison; from then on only the customers in the feed are
     compared. One row per customer that is or was an exception, with ``old_status``, ``new_status``
-    and ``turnover``.
+    and ``turnover``. Old is how things stood when ``run_id`` was first started, so a retry gives
+    the same rows and a new run id gives the turnover since the last run.
     """
     office = BackOffice(spark, data_dir)
-    statuses = StoredTable(spark, output_folder(spark, output_dir), CRM.primary_key)
-    return recompare(office.replicated_customers(), office.table("crm_feed"), statuses)
+    folder, key = output_folder(spark, output_dir), CRM.primary_key
+    statuses = StoredTable(spark, f"{folder}/statuses", key)
+    replaced = StoredTable(spark, f"{folder}/{run_folder('replaced', run_id)}", key)
+    return recompare(office.replicated_customers(), office.table("crm_feed"), statuses, replaced)
 
 
 def scheduled_run_history(

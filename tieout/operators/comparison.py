@@ -176,7 +176,10 @@ class Comparison:
 
     def _one_sided(self, side: str, other: str) -> DataFrame:
         alone = self.pairs.where(F.col(f"in_{side}") & F.isnull(f"in_{other}"))
-        return alone.select([self.value(side, n).alias(n) for n in self.layout.names[side]])
+        rows = alone.select([self.value(side, n).alias(n) for n in self.layout.names[side]])
+        # Keys of unlike types were paired in one that holds both.
+        widened = [self.layout[name] for name in self.layout.key if self.layout[name].is_retyped]
+        return rows.withColumns({p.name: named(p.name).cast(p.type_on(side)) for p in widened})
 
 
 @dataclass(frozen=True)

@@ -3,7 +3,8 @@ a large part of a table costs no more than any other."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Hashable, Sequence
+from threading import Lock
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -45,14 +46,33 @@ class KeyCensus(NamedTuple):
         return self
 
 
+class SharedCensuses:
+    """Counts the key of an unchanging source once, however many runs at a time ask for it."""
+
+    def __init__(self) -> None:
+        self._turns: dict[Hashable, Lock] = {}
+        self._taken: dict[Hashable, SideCensus] = {}
+
+    def of(self, source: Hashable, rows: DataFrame, key: Sequence[str]) -> SideCensus:
+        """The census of the ``rows`` that ``source`` names."""
+        asked = source, frozenset(key)
+        with self._turns.setdefault(asked, Lock()):
+            if asked not in self._taken:
+                (self._taken[asked],) = _count_keys([rows], key)
+        return self._taken[asked]
+
+
 def take_census(left: DataFrame, right: DataFrame, key: Sequence[str]) -> KeyCensus:
-    """Count both sides' rows and repeated keys, reading only the key columns.
+    """Count both sides' rows and repeated keys, reading only the key columns."""
+    return KeyCensus(*_count_keys([left, right], key))
+
 
-    Most keys end in a sequence number. Up to 64 neighbouring keys then share one word of a bitmap
-    before the shuffle, and are unique if the word has as many bits as rows. Only if some word does
-    not are the keys counted again, one by one.
+def _count_keys(tables: Sequence[DataFrame], key: Sequence[str]) -> list[SideCensus]:
+    """Most keys end in a sequence number. Up to 64 neighbouring keys then share one word of a
+    bitmap before the shuffle, and are unique if the word has as many bits as rows. Only if some
+    word does not are the keys counted again, one by one.
     """
-    sides = [rows.select(*map(named, key)) for rows in (left, right)]
+    sides = [rows.select(*map(named, key)) for rows in tables]
     if all(isinstance(keys.schema[-1].dataType, IntegralType) for keys in sides):
         census = _census(sides, in_words=True)
         if not any(side.repeated_keys for side in census):
@@ -60,8 +80,8 @@ def take_census(left: DataFrame, right: DataFrame, key: Sequence[str]) -> KeyCen
     return _census(sides, in_words=False)
 
 
-def _census(sides: Sequence[DataFrame], in_words: bool) -> KeyCensus:
-    def count(side: str, keys: DataFrame) -> DataFrame:
+def _census(sides: Sequence[DataFrame], in_words: bool) -> list[SideCensus]:
+    def count(place: int, keys: DataFrame) -> DataFrame:
         *leading, last = columns = [named(name) for name in keys.columns]
         word, bit = bitmap_place(last) if in_words else (last, F.lit(1))
         groups = keys.groupBy(*leading, word).agg(
@@ -70,14 +90,14 @@ def _census(sides: Sequence[DataFrame], in_words: bool) -> KeyCensus:
             F.bool_or(any_of(column.isNull() for column in columns)).alias("_tieout_nulls"),
         )
         return groups.agg(
-            F.lit(side),
+            F.lit(place),
             F.zeroifnull(F.sum("_tieout_rows")),
             F.count_if(F.col("_tieout_rows") > F.col("_tieout_keys")),
             F.count_if("_tieout_nulls") > 0,
         )
 
-    counted = union_all([count(side, keys) for side, keys in zip(SIDES, sides)]).collect()
-    return KeyCensus(**{side: SideCensus(*counts) for side, *counts in counted})
+    counted = union_all([count(*each) for each in enumerate(sides)]).collect()
+    return [SideCensus(*counts) for _, *counts in sorted(counted)]
 
 
 def stacked(left: DataFrame, right: DataFrame, columns: Sequence[Column]) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.functions.columns import all_of, any_of
-from tieout.functions.values import values_differ
+from tieout.functions.values import numbers_differ, values_differ
 from tieout.operators.comparison import Comparison, slot_name
-from tieout.operators.keys import IS_LEFT, row_counts, take_census
+from tieout.operators.keys import IS_LEFT, KeyCensus, row_counts, take_census
 from tieout.operators.status import AMBIGUOUS, classify
 from tieout.plans.definition import SIDES, ComparisonDefinition
 from tieout.plans.layout import Layout
@@ -22,6 +22,8 @@ def compare(
     *,
     enforced_key: bool = False,
     nan_as_null: bool = True,
+    numbers_by_value: bool = False,
+    census: KeyCensus | None = None,
 ) -> Comparison:
     """Compare any two tables under a definition.
 
@@ -30,21 +32,28 @@ def compare(
     on the left or on the right, and columns of unlike types.
 
     The check for repeats is the only job that runs here. Pass ``enforced_key`` to skip it when
-    both sources guarantee that the key is unique and never null.
+    both sources guarantee that the key is unique and never null, or a ``census`` that was taken
+    before. ``numbers_by_value`` accepts numbers of unlike types, as ``numbers_differ`` describes;
+    the evidence keeps each side's own types.
     """
-    layout = Layout(left.schema, right.schema, definition)
+    layout = Layout(left.schema, right.schema, definition, numbers_by_value)
     left, right = (with_plain_nulls(rows, nan=nan_as_null) for rows in (left, right))
     nulls_can_pair = False
     if not enforced_key:
-        nulls_can_pair = take_census(left, right, layout.key).require_unique().nulls_can_pair
-    return pair_unique_keys(left, right, definition, nulls_can_pair=nulls_can_pair)
+        census = census or take_census(left, right, layout.key)
+        nulls_can_pair = census.require_unique().nulls_can_pair
+    return pair_unique_keys(left, right, layout, definition, nulls_can_pair=nulls_can_pair)
 
 
 def pair_unique_keys(
-    left: DataFrame, right: DataFrame, definition: ComparisonDefinition, *, nulls_can_pair: bool
+    left: DataFrame,
+    right: DataFrame,
+    layout: Layout,
+    definition: ComparisonDefinition,
+    *,
+    nulls_can_pair: bool,
 ) -> Comparison:
     """The full outer join behind ``compare``, for tables whose key is known to be unique."""
-    layout = Layout(left.schema, right.schema, definition)
     layout.require_like_types()
     key = [slot_name(layout, "left", name) for name in layout.key]
     twin = {slot: f"right_{slot}" for slot in key}
@@ -105,7 +114,11 @@ def _judged(
     flags = {}
     for name in layout.compared:
         left, right = (F.col(slot_name(layout, side, name)) for side in SIDES)
-        differ = values_differ(left, right, layout[name].data_type, definition.rules)
+        if (pair := layout[name]).is_retyped:
+            types = pair.left_type, pair.right_type
+            differ = numbers_differ(left, right, types, definition.rules)
+        else:
+            differ = values_differ(left, right, pair.data_type, definition.rules)
         flags[slot_name(layout, "differ", name)] = paired & differ
     status = classify(in_left, in_right, any_of(map(F.col, flags)))
     if ambiguous is not None:

@@ -10,6 +10,8 @@ from tieout.operators.comparison import Comparison
 from tieout.operators.pairing import compare
 from tieout.operators.status import DIFFERENT, LEFT_ONLY, MATCH
 from tieout.plans.definition import ComparisonDefinition
+from tieout.storage.exports import export
+from tieout.storage.files import AnyPath
 from tieout.storage.table import StoredTable
 
 ACTION = "repair_action"
@@ -41,17 +43,19 @@ def repair(
     live: DataFrame,
     copy: StoredTable,
     definition: ComparisonDefinition,
-    changes: StoredTable,
+    change_sets: AnyPath,
     *,
     enforced_key: bool = False,
 ) -> DataFrame:
-    """Store the change set in ``changes``, merge it into the copy and return the repaired copy.
+    """Store the change set, merge it into the copy and return the repaired copy.
 
-    Agreeing rows are not rewritten. If the copy has a ``repair_action`` column, it records what
+    Each change set is kept beneath ``change_sets``, under the number of the commit that it repairs.
+    Agreeing rows stay as they are. If the copy has a ``repair_action`` column, it records what
     was done. The result is compared with the live table again, and must be a MATCH.
     """
     found = compare(live, copy.read(), definition, enforced_key=enforced_key)
-    repaired = apply_change_set(copy, changes.replace(change_set(found)).read()).read()
+    changes = export(change_set(found), change_sets, str(copy.commit_number()))
+    repaired = apply_change_set(copy, changes).read()
     proof = compare(live, repaired, definition, enforced_key=enforced_key).summary().first()
     if proof.state != MATCH:
         raise RepairFailed(f"{copy.folder} still disagrees after its repair: {proof.asDict()}")

@@ -47,12 +47,17 @@ def _is_number(value: Any, lowest: float, highest: float) -> bool:
     return type(value) in (int, float) and lowest <= value <= highest
 
 
+def _is_tolerance(value: Any) -> bool:
+    # YAML 1.1 takes a number such as 1e-5 for text, since it has no point.
+    if isinstance(value, str) and re.fullmatch(r"[0-9]+(\.[0-9]*)?[eE][-+]?[0-9]+", value):
+        value = float(value)
+    return _is_number(value, 0, sys.float_info.max)
+
+
 _NAME = Field("non-blank text", _is_name, required=True)
 _NAMES = Field("a list of non-blank text", _is_name_list, ())
 _SWITCH = Field("true or false", lambda value: isinstance(value, bool), True)
-_TOLERANCE = Field(
-    "a finite number, 0 or more", lambda n: _is_number(n, 0, sys.float_info.max), convert=float
-)
+_TOLERANCE = Field("a finite number, 0 or more", _is_tolerance, convert=float)
 _ROW_LIMIT = Field(
     "a whole number, 1 or more",
     lambda n: _is_number(n, 1, 2**63 - 1) and n == int(n),

@@ -5,10 +5,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, NumericType, StructType
 
 from tieout.errors import KeyMissing, NoKey, NotCompared, TypeMismatch
 from tieout.frames import local_frame
+from tieout.functions.values import lossless_type
 from tieout.plans.definition import SIDES, ComparisonDefinition
 
 
@@ -28,11 +29,15 @@ class ColumnPair:
     right_type: DataType | None
     in_key: bool
     excluded: bool
+    numbers_by_value: bool = False
 
     @property
     def data_type(self) -> DataType:
         return self.right_type if self.left_type is None else self.left_type
 
+    def type_on(self, side: str) -> DataType | None:
+        return self.left_type if side == "left" else self.right_type
+
     @property
     def type_names(self) -> tuple[str | None, ...]:
         """Both types as text, which leaves out whether nested parts may be null."""
@@ -43,6 +48,15 @@ class ColumnPair:
     def types_agree(self) -> bool:
         return len(set(self.type_names)) == 1
 
+    @property
+    def is_retyped(self) -> bool:
+        """Whether numbers of unlike types meet here by value. A key's must do so exactly."""
+        types = self.left_type, self.right_type
+        are_numbers = all(isinstance(each, NumericType) for each in types)
+        if not self.numbers_by_value or self.types_agree or not are_numbers:
+            return False
+        return not self.in_key or lossless_type(*types) is not None
+
     @property
     def role(self) -> str:
         """Key, left_only, right_only, excluded, type_mismatch or compared: the first that fits."""
@@ -54,16 +68,23 @@ class ColumnPair:
             return "right_only"
         if self.excluded:
             return "excluded"
-        return "compared" if self.types_agree else "type_mismatch"
+        return "compared" if self.types_agree or self.is_retyped else "type_mismatch"
 
 
 class Layout:
     """The columns of two schemas, matched by exact name, the left's in order first.
 
-    Refuses an empty key and a key column that a side lacks.
+    Refuses an empty key and a key column that a side lacks. With ``numbers_by_value``, numbers of
+    unlike types can be paired on and compared.
     """
 
-    def __init__(self, left: StructType, right: StructType, definition: ComparisonDefinition):
+    def __init__(
+        self,
+        left: StructType,
+        right: StructType,
+        definition: ComparisonDefinition,
+        numbers_by_value: bool = False,
+    ):
         require_key(left, right, definition)
         self.key = list(dict.fromkeys(definition.primary_key))
         self.names = {"left": left.names, "right": right.names}
@@ -81,6 +102,7 @@ class Layout:
                 right_type,
                 in_key=name in self.key,
                 excluded=name in definition.exclude_columns,
+                numbers_by_value=numbers_by_value,
             )
         self.compared = [name for name, pair in self._columns.items() if pair.role == "compared"]
 
@@ -107,7 +129,7 @@ class Layout:
         unlike = [
             f"{pair.name} ({' against '.join(pair.type_names)})"
             for pair in self._columns.values()
-            if pair.role in ("key", "type_mismatch") and not pair.types_agree
+            if pair.role in ("key", "type_mismatch") and not (pair.types_agree or pair.is_retyped)
         ]
         if unlike:
             raise TypeMismatch(f"align or exclude the columns of unlike types: {', '.join(unlike)}")

@@ -11,9 +11,9 @@ from tieout.plans.entry import NAME_CHARACTERS
 from tieout.plans.registry import Registry
 from tieout.runs.folders import NO_FOLDER_NAMES, run_folder_column
 from tieout.session import together
+from tieout.storage.exports import export
 from tieout.storage.files import AnyPath
 from tieout.storage.scratch import TemporaryTable, scratch_scope
-from tieout.storage.table import StoredTable
 
 ACCEPTED = "accepted"
 
@@ -43,7 +43,7 @@ def decide(requests: DataFrame, registry: Registry) -> DataFrame:
     name, run_id = F.col("comparison_name"), F.col("run_id")
     decision = (
         F.when(name.isNull(), "no_name")
-        .when(~name.rlike(rf"\A[{NAME_CHARACTERS}]+\z"), "bad_name")
+        .when(name.isin(*NO_FOLDER_NAMES) | ~name.rlike(rf"\A[{NAME_CHARACTERS}]+\z"), "bad_name")
         .when(F.isnull("known"), "unknown_name")
         .when(run_id.isNull() | run_id.isin(*NO_FOLDER_NAMES), "bad_run_id")
         .otherwise(ACCEPTED)
@@ -70,7 +70,7 @@ def dispatch(requests: DataFrame, registry: Registry, folder: AnyPath) -> DataFr
         attempts = numbered(accepted, ["run_folder"], order, "attempt").drop("group_size")
         queue, refused = together(
             spark,
-            lambda: StoredTable(spark, f"{folder}/queue").replace(attempts),
-            lambda: StoredTable(spark, f"{folder}/quarantine").replace(decided.where(~is_accepted)),
+            lambda: export(attempts, folder, "queue"),
+            lambda: export(decided.where(~is_accepted), folder, "quarantine"),
         )
-    return queue.read().unionByName(refused.read(), allowMissingColumns=True)
+    return queue.unionByName(refused, allowMissingColumns=True)

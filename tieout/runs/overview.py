@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tieout.errors import Refusal
 from tieout.frames import local_frame
+from tieout.operators.keys import SharedCensuses
 from tieout.plans.definition import ComparisonDefinition
+from tieout.plans.entry import parse_entry
 from tieout.plans.registry import Registry
 from tieout.runs.folders import run_folder
 from tieout.runs.run import ComparisonRun, RunSettings
 from tieout.session import in_parallel
-from tieout.storage.table import StoredTable
+from tieout.storage.exports import export
 
 log = logging.getLogger(__name__)
 
@@ -44,16 +48,20 @@ def run_registry(
     """Run all entries, ``at_once`` at a time, and store and return one overview row for each.
 
     ``outcome`` is ``compared``, the code of a refusal, or ``failed`` after any other error. No
-    entry stops another. Each publishes to its own folder, so starting the same run id again
-    repeats only those that did not finish.
+    entry stops another, and each publishes to its own folder. The dictionary is read once for all
+    entries, and so is the key of each source that is not staged.
     """
-    spark = settings.catalog.spark
+    spark, entries = settings.catalog.spark, list(registry.entries())
     # No comparison's name holds a plus sign, so this folder cannot be a run's.
-    table = StoredTable(spark, f"{settings.output_root}/+{run_folder('overview', run_id)}")
-    outcomes = in_parallel(
-        spark, lambda entry: _attempt(*entry, run_id, settings), registry.entries(), at_once
+    folder = f"{settings.output_root}/+{run_folder('overview', run_id)}"
+    valid = [entry for entry in entries if not parse_entry(*entry).faults]
+    shared = replace(
+        settings,
+        catalog=settings.catalog.with_keys_of(starmap(ComparisonDefinition.from_yaml, valid)),
+        censuses=None if settings.stage_sources else SharedCensuses(),
     )
-    return table.replace(local_frame(spark, outcomes, _OVERVIEW)).read()
+    outcomes = in_parallel(spark, lambda entry: _attempt(*entry, run_id, shared), entries, at_once)
+    return export(local_frame(spark, outcomes, _OVERVIEW), folder, "outcomes")
 
 
 def _attempt(name: str, entry_yaml: str | None, run_id: str, settings: RunSettings) -> Outcome:

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from itertools import chain
 from typing import Any, Protocol
 
 import yaml
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tieout.errors import KeyMismatch, NoKey, UnknownSource
 from tieout.plans.definition import ComparisonDefinition, Source
 from tieout.session import in_parallel
-from tieout.sources.dictionary import Dictionary
+from tieout.sources.dictionary import Dictionary, KnownKeys
 from tieout.sources.jdbc import JdbcConnection
 from tieout.sources.staging import widen_types, with_plain_nulls
 from tieout.storage.files import Location
@@ -73,6 +74,7 @@ class Catalog:
     ``lower_case_names`` lower-cases the column names of sources and definitions alike, for a
     database with upper-case names against a copy with lower-case ones. ``empty_as_null`` treats
     empty text as null. ``widen_types`` lets columns of unlike types meet where nothing is lost.
+    ``numbers_by_value`` compares numbers of any unlike types, such as integers with doubles.
     A ``dictionary`` supplies the declared keys that the connections themselves do not know.
     """
 
@@ -81,7 +83,8 @@ class Catalog:
     lower_case_names: bool = False
     empty_as_null: bool = False
     widen_types: bool = False
-    dictionary: Dictionary | None = None
+    numbers_by_value: bool = False
+    dictionary: Dictionary | KnownKeys | None = None
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> Catalog:
@@ -102,6 +105,13 @@ class Catalog:
         own = connection.declared_key(self.spark, source) if connection else ()
         return own or self.dictionary.declared_key(source)
 
+    def with_keys_of(self, definitions: Iterable[ComparisonDefinition]) -> Catalog:
+        """A catalog for these definitions, which has looked up their keys in a single pass."""
+        if not isinstance(self.dictionary, Dictionary):
+            return self
+        keyless = [(each.left, each.right) for each in definitions if not each.primary_key]
+        return replace(self, dictionary=self.dictionary.look_up(chain(*keyless)))
+
     def resolve_key(self, definition: ComparisonDefinition) -> ComparisonDefinition:
         """Fill in the key. A configured one wins; else both sources must declare the same."""
         if definition.primary_key:

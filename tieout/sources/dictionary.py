@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,10 @@ from pyspark.sql import functions as F
 
 from tieout.distributed.graphs import dependency_waves
 from tieout.distributed.joins import lookup
+from tieout.frames import union_all
+from tieout.functions.columns import all_of
 from tieout.plans.definition import SIDES, Source
+from tieout.storage.scratch import materialize
 
 TABLE = ["connection_id", "owner_name", "table_name"]
 CONSTRAINT = ["connection_id", "owner_name", "constraint_name"]
@@ -18,6 +22,22 @@ CONSTRAINT = ["connection_id", "owner_name", "constraint_name"]
 PRIMARY_KEY, FOREIGN_KEY = "P", "R"
 
 
+def _as_listed(source: Source) -> tuple[str, str, str]:
+    """A source's values of ``TABLE``. Dictionaries hold names in upper case."""
+    return source.connection, source.schema.upper(), source.table.upper()
+
+
+@dataclass(frozen=True)
+class KnownKeys:
+    """The keys of some tables, as ``Dictionary.look_up`` found them."""
+
+    keys: dict[tuple[str, str, str], tuple[str, ...]]
+
+    def declared_key(self, source: Source) -> tuple[str, ...]:
+        """One source's key, empty if it declares none."""
+        return self.keys.get(_as_listed(source), ())
+
+
 @dataclass(frozen=True)
 class Dictionary:
     """The constraints of any number of databases, and the columns of those constraints.
@@ -46,13 +66,18 @@ class Dictionary:
         )
 
     def declared_key(self, source: Source) -> tuple[str, ...]:
-        """One source's key, empty if it declares none. Dictionaries hold names in upper case."""
-        owned = (F.col("connection_id") == source.connection) & (
-            F.col("owner_name") == source.schema.upper()
-        )
-        table = self.constraints.where(owned & (F.col("table_name") == source.table.upper()))
-        found = Dictionary(table, self.columns.where(owned)).declared_keys().collect()
-        return tuple(found[0].key_columns) if found else ()
+        """One source's key, empty if it declares none."""
+        return self.look_up([source]).declared_key(source)
+
+    def look_up(self, sources: Iterable[Source]) -> KnownKeys:
+        """The keys of a few sources. The filters reach the scans of both dictionary tables."""
+        wanted = [F.col(n).isin(*set(v)) for n, v in zip(TABLE, zip(*map(_as_listed, sources)))]
+        if not wanted:
+            return KnownKeys({})
+        # A column belongs to its constraint whatever table it names.
+        columns = self.columns.where(all_of(wanted[:-1]))
+        found = Dictionary(self.constraints.where(all_of(wanted)), columns).declared_keys()
+        return KnownKeys({row[: len(TABLE)]: tuple(row.key_columns) for row in found.collect()})
 
     def key_agreement(self, left_connection: str, right_connection: str) -> DataFrame:
         """For every table of two databases, whether both declare the same ordered key."""
@@ -84,7 +109,13 @@ class Dictionary:
     def resolve_keys(self, definitions: DataFrame) -> DataFrame:
         """The registry's definitions whose key is configured or declared alike by both sources,
         with ``primary_key`` filled in."""
-        keys = self.declared_keys()
+        keyless = definitions.where(F.size("primary_key") == 0)
+        listed = [
+            keyless.select(f"{s}_connection", F.upper(f"{s}_schema"), F.upper(f"{s}_table"))
+            for s in SIDES
+        ]
+        needed = self.constraints.join(union_all(listed).toDF(*TABLE), TABLE, "left_semi")
+        keys = materialize(Dictionary(needed, self.columns).declared_keys())
         resolved = definitions
         for side in SIDES:
             source = [

@@ -14,9 +14,9 @@ from tieout.functions.columns import named
 from tieout.functions.text import null_if_empty
 from tieout.functions.times import read_date
 from tieout.session import together
-from tieout.storage.files import AnyPath, Location
+from tieout.storage.exports import export
+from tieout.storage.files import AnyPath
 from tieout.storage.scratch import TemporaryTable
-from tieout.storage.table import StoredTable
 
 CHUNK_SCHEMA = "chunk_id bigint, record_no bigint, record_text string, spooled_at timestamp_ntz"
 LINE = ["chunk_id", "record_no"]
@@ -104,15 +104,13 @@ def delivered_once(lines: DataFrame) -> DataFrame:
 def stage_extract(lines: DataFrame, form: RecordFormat, folder: AnyPath) -> StagedExtract:
     """Store an extract's records as ``folder/staged`` and its rejects as ``folder/quarantine``,
     replacing what these tables held."""
-    spark = lines.sparkSession
-    root = Location(spark, folder)
     with TemporaryTable(form.parse(delivered_once(lines))) as parsed:
         staged, quarantine = together(
-            spark,
-            lambda: StoredTable(spark, root / "staged").replace(form.accepted(parsed)),
-            lambda: StoredTable(spark, root / "quarantine").replace(form.rejected(parsed)),
+            lines.sparkSession,
+            lambda: export(form.accepted(parsed), folder, "staged"),
+            lambda: export(form.rejected(parsed), folder, "quarantine"),
         )
-    return StagedExtract(staged.read(), quarantine.read())
+    return StagedExtract(staged, quarantine)
 
 
 def _typed(text: Column, data_type: T.DataType) -> Column:

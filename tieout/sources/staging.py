@@ -10,12 +10,9 @@ from pyspark.sql import types as T
 from tieout.frames import union_all
 from tieout.functions.columns import named
 from tieout.functions.text import null_if_empty
-from tieout.functions.values import FLOATING, MAX_DIGITS, null_if_nan
+from tieout.functions.values import FLOATING, lossless_type, null_if_nan
+from tieout.storage.exports import export
 from tieout.storage.files import AnyPath
-from tieout.storage.table import StoredTable
-
-# The decimal digits that hold any value of each integer type.
-_INTEGER_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
 
 
 def with_plain_nulls(rows: DataFrame, *, nan: bool = True, empty_text: bool = False) -> DataFrame:
@@ -47,9 +44,8 @@ def append_by_position(batches: Iterable[DataFrame]) -> DataFrame:
 
 
 def stage_batches(batches: Iterable[DataFrame], folder: AnyPath) -> DataFrame:
-    """Store a source's batches as one table, with NaN as null, replacing what ``folder`` held."""
-    rows = with_plain_nulls(append_by_position(batches))
-    return StoredTable(rows.sparkSession, folder).replace(rows).read()
+    """Make a source's batches, with NaN as null, the content of ``folder/staged``."""
+    return export(with_plain_nulls(append_by_position(batches)), folder, "staged")
 
 
 def widen_types(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -62,22 +58,6 @@ def widen_types(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame
     casts = {}
     for field in left.schema:
         other = right_types.get(field.name, field.dataType)
-        if other != field.dataType and (common := _lossless_type(field.dataType, other)):
+        if other != field.dataType and (common := lossless_type(field.dataType, other)):
             casts[field.name] = named(field.name).cast(common)
     return left.withColumns(casts), right.withColumns(casts)
-
-
-def _lossless_type(*types: T.DataType) -> T.DataType | None:
-    kinds = set(map(type, types))
-    if kinds <= set(FLOATING):
-        return T.DoubleType()
-    if kinds == {T.DateType, T.TimestampNTZType}:
-        return T.TimestampNTZType()
-    if kinds <= _INTEGER_DIGITS.keys():
-        return T.LongType()
-    if kinds <= {*_INTEGER_DIGITS, T.DecimalType}:
-        scale = max(getattr(each, "scale", 0) for each in types)
-        whole = max(_INTEGER_DIGITS.get(type(t)) or t.precision - t.scale for t in types)
-        if whole + scale <= MAX_DIGITS:
-            return T.DecimalType(whole + scale, scale)
-    return None

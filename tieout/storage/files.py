@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 from functools import cached_property
-from pathlib import PurePath
+from pathlib import PurePath, PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -47,6 +47,11 @@ class Location:
         found = self._file_system.listStatus(self._hadoop_path)
         return sorted(status.getPath().getName() for status in found)
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names inside this folder that fit a glob pattern."""
+        wanted = Location(self.spark, f"{literal_path(self.path)}/{pattern}")._hadoop_path
+        return [status.getPath().getName() for status in self._file_system.globStatus(wanted) or []]
+
     def read_text(self) -> str:
         """The content of this small UTF-8 file."""
         return self.read_bytes().decode("utf-8")
@@ -112,17 +117,19 @@ class UniqueFolder(Location):
 
 
 class OwnedFolder(Location):
-    """A working folder that the library makes for one run, and finds again after a restart.
+    """A folder that the library makes for one run or result, and finds again when that is repeated.
 
     Making it leaves a marker with the owner's name inside. A folder without that very marker
-    was made by somebody else, and is neither used nor removed.
+    was made by somebody else, and is neither used nor removed. ``seal`` names a file beside the
+    folder that declares it finished, and therefore goes before any of its content does.
     """
 
     MARKER = "_OWNER"
 
-    def __init__(self, parent: Location, name: str, owner: str):
+    def __init__(self, parent: Location, name: str, owner: str, seal: str | None = None):
         super().__init__(parent.spark, parent / name)
         self.owner = owner
+        self._seal = parent / seal if seal else None
 
     def claim(self) -> OwnedFolder:
         """Make the folder, or take it up again if the same owner made it before a stop."""
@@ -139,12 +146,33 @@ class OwnedFolder(Location):
 
     def remove(self) -> None:
         """Remove the folder if it is ours. The marker goes last, so a stop leaves it ours."""
-        if not self._is_owned():
-            return
-        for name in self.names():
-            if name != self.MARKER:
-                self._file_system.delete((self / name)._hadoop_path, True)
-        self._file_system.delete(self._hadoop_path, True)
+        if self._is_owned():
+            if self._seal is not None:
+                self._file_system.delete(self._seal._hadoop_path, False)
+            self.keep_only(set())
+            self._file_system.delete(self._hadoop_path, True)
+
+    def discard(self, name: str) -> None:
+        """Remove one thing that was written into the folder."""
+        self._file_system.delete((self.claim() / name)._hadoop_path, True)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Give something that was written into the folder its final name there."""
+        source, target = ((self.claim() / each)._hadoop_path for each in (name, new_name))
+        if not self._file_system.rename(source, target):
+            raise OSError(f"{self / name} could not be renamed to {new_name}")
+
+    def keep_only(self, paths: set[str]) -> None:
+        """Remove all that was written into the folder but these relative ``paths``."""
+        kept = {*paths, self.claim().MARKER}
+        on_the_way = {str(parent) for path in kept for parent in PurePosixPath(path).parents}
+        pending = self.names()
+        while pending:
+            path = pending.pop()
+            if path in on_the_way:
+                pending += [f"{path}/{name}" for name in (self / path).names()]
+            elif path not in kept:
+                self._file_system.delete((self / path)._hadoop_path, True)
 
     def _is_owned(self) -> bool:
         marker = self / self.MARKER

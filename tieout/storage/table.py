@@ -1,199 +1,154 @@
-"""A Parquet table that changes wholly or not at all."""
+"""Merging rows by key into a partitioned Parquet table, wholly or not at all."""
 
 from __future__ import annotations
 
 import json
-import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from math import inf
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tieout.frames import join_on, local_frame
 from tieout.functions.columns import named
-from tieout.storage.files import AnyPath, Location, literal_path
+from tieout.session import shuffle_width
+from tieout.storage.files import AnyPath, Location, OwnedFolder, literal_path
 
-# This many folders of appended or merged rows are folded into one.
-FOLDED_AT_ONCE = 16
-
-_VERSION, _DELETED, _NEWEST = "_tieout_version", "_tieout_deleted", "_tieout_newest"
+_PART = "tieout_part"
 
 
 @dataclass(frozen=True)
-class _Version:
-    """The folders that make up the table, and the last numbered batch that they include.
-
-    ``additions`` counts the appends or merges since the whole content was last replaced.
-    """
+class _Commit:
+    """The folder of each part, and the last numbered batch that they include."""
 
     number: int = 0
     schema: dict | None = None
-    key: list[str] = field(default_factory=list)
-    rows: list[str] = field(default_factory=list)
-    changes: list[str] = field(default_factory=list)
-    additions: int = 0
+    hash_parts: int = 0
+    parts: dict[str, str] = field(default_factory=dict)
     batch: int = -1
 
 
 class StoredTable:
-    """Parquet folders, and a small version file that lists the current ones.
+    """Parts that each hold some of the keys, and a small commit file that names their folders.
+
+    A merge rewrites only the parts that it touches, and they become visible together. What a commit
+    replaced is removed by the next, so a frame stays valid across one write. A write that names a
+    ``batch`` at or below the last one stored is skipped, which makes a stream's replayed batch
+    harmless. One writer at a time.
 
-    Every write goes to a new folder and becomes visible with the next version file. Readers so
-    never see half a write, a frame that was read earlier stays valid, and a merge costs as much
-    as its changes, not as the table. A write that names a ``batch`` at or below the last one
-    stored is skipped, which makes a stream's replayed batch harmless. One writer at a time.
+    Keys are dealt to as many parts as a shuffle has when the table is made, unless ``part`` says
+    where a row belongs. That must be a whole number which never changes for a key, such as its day.
     """
 
-    def __init__(self, spark: SparkSession, path: AnyPath, key: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: AnyPath,
+        key: Sequence[str] = (),
+        part: Column | None = None,
+    ):
         self.spark = spark
         self.folder = Location(spark, path)
         self.key = list(key)
-        self._seen = _Version()
+        self._part = part
+        self._files = OwnedFolder(self.folder, "parts", owner="a stored table")
 
     def exists(self) -> bool:
-        return self._current().number > 0
+        return self.commit_number() > 0
+
+    def commit_number(self) -> int:
+        """How many writes the table has had."""
+        return self._current().number
 
     def create(self, schema: StructType | str) -> StoredTable:
         """Start as an empty table with these columns, unless the table exists."""
         if not self.exists():
             struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-            self._commit(schema=struct.jsonValue())
+            self._commit(self._current(), None, schema=struct.jsonValue())
         return self
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned frame."""
-        version = self._existing()
-        rows = self._rows(version.rows)
-        if not version.changes:
-            return rows
-        changes = self._newest_changes(version.changes)
-        untouched = join_on(rows, changes, version.key, "left_anti")
-        return untouched.union(changes.where(~F.col(_DELETED)).drop(_VERSION, _DELETED))
-
-    def replace(
-        self, rows: DataFrame, *, partition_by: Sequence[str] = (), batch: int | None = None
-    ) -> StoredTable:
-        """Make ``rows`` the table's whole content."""
-        if self._is_new(batch):
-            written = self._write(rows, partition_by)
-            schema = rows.schema.jsonValue()
-            self._commit(batch, schema=schema, rows=[written], changes=[], additions=0)
-        return self
+    def read(self, from_part: float = -inf) -> DataFrame:
+        """The table as it is now; on request only the parts from some number on."""
+        current = self._existing()
+        return self._scan(current, [part for part in current.parts if int(part) >= from_part])
 
-    def append(self, rows: DataFrame, *, batch: int | None = None) -> StoredTable:
-        """Add rows to a table that has no key."""
-        if self.create(rows.schema)._is_new(batch):
-            if self._seen.key:
-                raise ValueError(f"{self.folder} has a key; merge into it instead")
-            folders = self._added(self._seen.rows, rows.select(self._columns()), self._rows)
-            self._commit(batch, rows=folders, additions=self._seen.additions + 1)
+    def read_near(self, rows: DataFrame) -> DataFrame:
+        """The parts in which the keys of ``rows`` lie."""
+        current = self._existing()
+        return self._scan(current, self._parts_of(rows, current))
+
+    def replace(self, rows: DataFrame, *, batch: int | None = None) -> StoredTable:
+        """Make ``rows`` the table's whole content."""
+        current = self._current()
+        if batch is None or batch > current.batch:
+            parts = self._write(rows, current)
+            self._commit(current, batch, schema=rows.schema.jsonValue(), parts=parts)
         return self
 
     def merge(
         self, changes: DataFrame, *, delete: Column | None = None, batch: int | None = None
     ) -> StoredTable:
-        """Upsert rows by key, or delete their keys where ``delete`` holds. One row per key."""
-        if self.create(changes.schema)._is_new(batch):
-            if not self._seen.key:
-                raise ValueError(f"{self.folder} has no key to merge by")
-            marked = changes.select(
-                *self._columns(),
-                F.lit(self._seen.number).cast("bigint").alias(_VERSION),
-                (F.lit(False) if delete is None else delete.eqNullSafe(True)).alias(_DELETED),
-            )
-            folders = self._added(self._seen.changes, marked, self._newest_changes)
-            self._commit(batch, changes=folders, additions=self._seen.additions + 1)
-        return self
+        """Upsert rows by key, or delete their keys where ``delete`` holds. One row per key.
 
-    def compact(self) -> StoredTable:
-        """Rewrite the table as one folder, which makes reading it a plain scan again."""
-        return self.replace(self.read())
-
-    def current_folders(self) -> list[str]:
-        """The Parquet folders in use. After ``replace`` or ``compact`` there is exactly one."""
-        version = self._existing()
-        return [str(self.folder / name) for name in version.rows + version.changes]
-
-    def superseded_folders(self) -> list[str]:
-        """The folders no longer in use. They are left for the owner's retention policy."""
-        written = {str(self.folder / n) for n in self.folder.names() if n.startswith("data-")}
-        return sorted(written - set(self.current_folders()))
-
-    def _version_file(self, number: int) -> Location:
-        return self.folder / f"_versions/{number:012d}.json"
-
-    def _current(self) -> _Version:
-        number = self._seen.number
-        if not number:
-            names = (self.folder / "_versions").names()
-            number = max((int(n.split(".")[0]) for n in names if n[0].isdigit()), default=0)
-        while self._version_file(number + 1).exists():
-            number += 1
-        if number != self._seen.number:
-            self._seen = _Version(**json.loads(self._version_file(number).read_text()))
-        return self._seen
-
-    def _existing(self) -> _Version:
-        if not self.exists():
-            raise FileNotFoundError(f"no table has been stored at {self.folder}")
-        return self._seen
-
-    def _is_new(self, batch: int | None) -> bool:
-        last = self._current().batch
-        return batch is None or batch > last
-
-    def _commit(self, batch: int | None = None, **changed: object) -> None:
-        version = replace(
-            self._seen,
-            number=self._seen.number + 1,
-            key=self.key or self._seen.key,
-            batch=self._seen.batch if batch is None else batch,
-            **changed,
-        )
-        self._version_file(version.number).create_text(json.dumps(asdict(version)))
-        self._seen = version
-
-    def _columns(self) -> list[Column]:
-        schema = StructType.fromJson(self._seen.schema).toNullable()
-        return [named(each.name).cast(each.dataType) for each in schema]
-
-    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
-        name = f"data-{uuid.uuid4().hex}"
-        rows.write.parquet(str(self.folder / name), partitionBy=list(partition_by) or None)
-        return name
-
-    def _added(
-        self, folders: list[str], rows: DataFrame, fold: Callable[[list[str]], DataFrame]
-    ) -> list[str]:
-        """The folders after ``rows`` were written to one more.
-
-        They are folded as a counter carries digits: sixteen writes into one folder, sixteen of
-        those into one, and so on. A long-running stream so leaves few folders to list, and no row
-        is rewritten more than a few times.
+        The changes are read more than once, so costly ones should be stored first.
         """
-        folders, count = [*folders, self._write(rows)], self._seen.additions + 1
-        while count % FOLDED_AT_ONCE == 0:
-            folders[-FOLDED_AT_ONCE:] = [self._write(fold(folders[-FOLDED_AT_ONCE:]))]
-            count //= FOLDED_AT_ONCE
-        return folders
-
-    def _rows(self, folders: list[str]) -> DataFrame:
-        return self._scan(folders, StructType.fromJson(self._seen.schema))
+        if not self.key:
+            raise ValueError(f"{self.folder} has no key to merge by")
+        current = self.create(changes.schema)._current()
+        if batch is None or batch > current.batch:
+            touched = self._parts_of(changes, current)
+            kept = join_on(self._scan(current, touched), changes, self.key, "left_anti")
+            upserts = changes if delete is None else changes.where(~delete.eqNullSafe(True))
+            typed = [named(each.name).cast(each.dataType) for each in kept.schema.toNullable()]
+            parts = {part: path for part, path in current.parts.items() if part not in touched}
+            parts |= self._write(kept.union(upserts.select(typed)), current) if touched else {}
+            self._commit(current, batch, parts=parts)
+        return self
 
-    def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
+    def _part_of_row(self, current: _Commit) -> Column:
+        if self._part is not None:
+            return F.zeroifnull(self._part.cast("bigint"))
+        return F.pmod(F.xxhash64(F.lit(0), *map(named, self.key)), F.lit(current.hash_parts))
+
+    def _parts_of(self, rows: DataFrame, current: _Commit) -> set[str]:
+        # A hash depends on the type, so keys are first given the stored one.
+        schema = StructType.fromJson(current.schema).toNullable()
+        typed = rows.withColumns({n: named(n).cast(schema[n].dataType) for n in self.key})
+        parts = typed.select(self._part_of_row(current)).distinct()
+        return {str(part) for (part,) in parts.collect()}
+
+    def _scan(self, current: _Commit, parts: Iterable[str]) -> DataFrame:
+        schema = StructType.fromJson(current.schema)
+        folders = [self._files / current.parts[part] for part in parts if part in current.parts]
         if not folders:
             return local_frame(self.spark, [], schema)
-        paths = [literal_path(str(self.folder / name)) for name in folders]
-        return self.spark.read.schema(schema).parquet(*paths).select(*map(named, schema.names))
-
-    def _newest_changes(self, folders: list[str]) -> DataFrame:
-        schema = StructType.fromJson(self._seen.schema)
-        changes = self._scan(folders, schema.add(_VERSION, "long").add(_DELETED, "boolean"))
-        if len(folders) == 1:
-            return changes
-        # A key has at most one row per folder, so these windows are small.
-        by_key = Window.partitionBy(*map(named, self._seen.key)).orderBy(F.desc(_VERSION))
-        newest = changes.withColumn(_NEWEST, F.row_number().over(by_key))
-        return newest.where(F.col(_NEWEST) == 1).drop(_NEWEST)
+        return self.spark.read.schema(schema).parquet(*[literal_path(f.path) for f in folders])
+
+    def _write(self, rows: DataFrame, current: _Commit) -> dict[str, str]:
+        """Write the parts of the next commit, in place of any that a stopped write left."""
+        name = str(current.number + 1)
+        self._files.claim().discard(name)
+        dealt = rows.withColumn(_PART, self._part_of_row(current)).hint("rebalance", _PART)
+        dealt.write.partitionBy(_PART).parquet((self._files / name).path)
+        written = [folder.partition("=") for folder in (self._files / name).names()]
+        return {part: f"{name}/{_PART}={part}" for column, _, part in written if column == _PART}
+
+    def _current(self) -> _Commit:
+        if commits := [name for name in self._files.names() if name.startswith("commit-")]:
+            return _Commit(**json.loads((self._files / commits[-1]).read_text()))
+        return _Commit(hash_parts=shuffle_width(self.spark))
+
+    def _existing(self) -> _Commit:
+        current = self._current()
+        if not current.number:
+            raise FileNotFoundError(f"no table has been stored at {self.folder}")
+        return current
+
+    def _commit(self, previous: _Commit, batch: int | None, **changed: object) -> None:
+        last_batch = previous.batch if batch is None else batch
+        commit = replace(previous, number=previous.number + 1, batch=last_batch, **changed)
+        old, new = (f"commit-{each.number:012d}.json" for each in (previous, commit))
+        (self._files.claim() / new).create_text(json.dumps(asdict(commit)))
+        self._files.keep_only({old, new, *previous.parts.values(), *commit.parts.values()})

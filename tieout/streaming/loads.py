@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tieout.frames import local_frame
+from tieout.distributed.joins import BROADCAST_ROWS
+from tieout.frames import join_on, local_frame
 from tieout.functions.columns import named
 from tieout.operators.pairing import compare
 from tieout.operators.status import DIFFERENT, RIGHT_ONLY
 from tieout.plans.definition import ComparisonDefinition
 from tieout.session import in_parallel
 from tieout.sources.extract import LINE, RecordFormat, delivered_once, is_record
+from tieout.storage.exports import GrowingExport
 from tieout.storage.files import AnyPath
-from tieout.storage.table import StoredTable
 from tieout.streaming.monitor import Monitor, without_nearby_copies
 
 
@@ -30,9 +32,9 @@ class ChunkStager(Monitor):
     def __init__(self, spark: SparkSession, folder: AnyPath, form: RecordFormat):
         super().__init__(spark, folder)
         self.form = form
-        self.staged = self.table("staged")
-        self.quarantine = self.table("quarantine")
-        self.receipts = self.table("receipts")
+        self.staged = self.export("staged")
+        self.quarantine = self.export("quarantine")
+        self.receipts = self.export("receipts")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         lines = without_nearby_copies(stream.select(*LINE, "record_text"))
@@ -60,7 +62,7 @@ class ChunkStager(Monitor):
             )
         )
 
-    def _split(self, parsed: DataFrame) -> dict[StoredTable, DataFrame]:
+    def _split(self, parsed: DataFrame) -> dict[GrowingExport, DataFrame]:
         receipts = parsed.groupBy("chunk_id").agg(
             F.bool_or(~is_record()).alias("header"),
             F.count_if(is_record()).alias("records"),
@@ -88,12 +90,11 @@ class LoadCheck(Monitor):
         super().__init__(live.sparkSession, folder)
         self.live = live
         self.definition = definition
-        self.exceptions = self.table("exceptions")
+        self.exceptions = self.export("exceptions")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        if not self.exceptions.exists():
-            nothing = local_frame(self.spark, [], stream.schema)
-            self.exceptions.create(self._check(self.live, nothing).schema)
+        nothing = local_frame(self.spark, [], stream.schema)
+        self.exceptions.create(self._check(self.live, nothing).schema)
         return stream
 
     def store(self, rows: DataFrame, batch: int) -> None:
@@ -103,20 +104,24 @@ class LoadCheck(Monitor):
         return self.exceptions.read()
 
     def _live_rows_near(self, loaded: DataFrame) -> DataFrame:
-        """The live rows within a batch's span of whole-number keys.
+        """The live rows that a batch can concern.
 
-        Loads mostly go in key order, so this filter spares each batch most of the live files.
+        Loads mostly go in key order, so the span of a whole-number key spares each batch most of
+        the live files. The keys of a small batch are broadcast, and only their rows are shuffled.
         """
-        leading = self.definition.primary_key[0]
-        if not isinstance(loaded.schema[leading].dataType, IntegralType):
-            return self.live
-        first, last = loaded.agg(F.min(named(leading)), F.max(named(leading))).first()
-        return self.live.where(named(leading).between(first, last))
+        key, live = list(self.definition.primary_key), self.live
+        leading = named(key[0])
+        size, first, last = loaded.agg(F.count("*"), F.min(leading), F.max(leading)).first()
+        if isinstance(loaded.schema[key[0]].dataType, IntegralType):
+            live = live.where(leading.between(first, last))
+        if size > BROADCAST_ROWS:
+            return live
+        return join_on(live, F.broadcast(loaded.select(*map(named, key))), key, "left_semi")
 
     def _check(self, live: DataFrame, loaded: DataFrame) -> DataFrame:
-        # Spark broadcasts the keys of a small batch, and the live table is then not shuffled.
-        counterparts = live.join(loaded, list(self.definition.primary_key), "left_semi")
-        comparison = compare(counterparts, loaded, self.definition, enforced_key=True)
+        comparison = compare(live, loaded, self.definition, enforced_key=True)
+        # Asking for the loaded rows alone makes the join one-sided.
+        comparison = replace(comparison, pairs=comparison.pairs.where("in_right"))
         changed = comparison.changed_names()
         return comparison.key_status(RIGHT_ONLY, DIFFERENT, changed_columns=changed)
 

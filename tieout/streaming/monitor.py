@@ -7,10 +7,11 @@ from collections.abc import Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tieout.session import default_settings
+from tieout.storage.exports import GrowingExport
 from tieout.storage.files import AnyPath, Location, literal_path
 from tieout.storage.scratch import TemporaryTable
 from tieout.storage.table import StoredTable
@@ -101,13 +102,21 @@ class Monitor(ABC):
         self.start(stream, availableNow=True).awaitTermination()
         return self.findings()
 
-    def table(self, name: str, key: Sequence[str] = ()) -> StoredTable:
-        """One of the monitor's tables."""
-        return StoredTable(self.spark, self.folder / name, key)
+    def table(self, name: str, key: Sequence[str] = (), part: Column | None = None) -> StoredTable:
+        """One of the monitor's tables whose rows change."""
+        return StoredTable(self.spark, self.folder / name, key, part)
+
+    def export(self, name: str) -> GrowingExport:
+        """One of the monitor's tables that only grow."""
+        return GrowingExport(self.spark, self.folder, name)
 
     def _on_batch(self, rows: DataFrame, batch: int) -> None:
         if not self.stateful:
-            self.store(rows, batch)
+            # The files of the batch are read once, however many steps need its rows.
+            try:
+                self.store(rows.persist(), batch)
+            finally:
+                rows.unpersist()
             return
         # Writing the batch runs its stateful steps exactly once, even if every table then skips
         # it. It also gives the batch a known size, by which Spark chooses how to join it.

@@ -11,7 +11,7 @@ from tieout.distributed.joins import lookup
 from tieout.feeds.versions import ReplicatedTable
 from tieout.frames import local_frame, unpivot
 from tieout.functions.columns import named, record
-from tieout.functions.times import SECOND, epoch_micros, floor_to, start_of_hour
+from tieout.functions.times import DAY, SECOND, epoch_micros, floor_to, start_of_hour
 from tieout.operators.status import ABSENT
 from tieout.plans.definition import SIDES
 from tieout.session import together
@@ -23,8 +23,8 @@ from tieout.streaming.monitor import Monitor, without_nearby_copies
 class StatusTracker(Monitor):
     """Keeps every key's ``key_status`` and ``last_changed_at`` current.
 
-    The state is the newest change per key and side. Each batch compares and merges only the keys
-    that it touches.
+    The state is the newest change per key and side. The starting rows and the statuses are stored
+    by key, so a batch reads and rewrites only the parts in which its own keys lie.
     """
 
     output_mode = "update"
@@ -32,17 +32,23 @@ class StatusTracker(Monitor):
     def __init__(self, source: ReplicatedTable, folder: AnyPath):
         super().__init__(source.left.sparkSession, folder)
         self.source = source
+        self.started = self.table("started", source.key)
         self.statuses = self.table("statuses", source.key)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        newest = self.source.newest(stream)
         if not self.statuses.exists():
             never = F.lit(None).cast(stream.schema["changed_at"].dataType).alias("last_changed_at")
-            self.statuses.replace(self.source.starting_statuses().select("*", never))
-        return self.source.newest(stream)
+            typed = self.source.start().to(newest.schema.toNullable())
+            started = self.started.replace(typed).read()
+            self.statuses.replace(self.source.starting_statuses(started).select("*", never))
+        return newest
 
     def store(self, rows: DataFrame, batch: int) -> None:
         gone = F.col("key_status") == ABSENT
-        self.statuses.merge(self.source.statuses_after(rows), delete=gone, batch=batch)
+        current = self.source.statuses_after(rows, self.started.read_near(rows))
+        with TemporaryTable(current) as updates:
+            self.statuses.merge(updates, delete=gone, batch=batch)
 
     def findings(self) -> DataFrame:
         return self.statuses.read()
@@ -56,7 +62,7 @@ class HourlyBalance(Monitor):
 
     def __init__(self, spark: SparkSession, folder: AnyPath):
         super().__init__(spark, folder)
-        self.hours = self.table("hours", ["hour_start", "op"])
+        self.hours = self.table("hours", ["hour_start", "op"], part=F.year("hour_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         hours = (
@@ -98,9 +104,9 @@ class ReplayAlerts(Monitor):
         super().__init__(spark, folder)
         self.signature = list(signature)
         self.allowed = seconds * SECOND
-        self.alerts = self.table("alerts", ["change_id"])
+        self.alerts = self.table("alerts", ["change_id"], part=floor_to(F.col("micros"), DAY))
         self.waiting = self.table("waiting")
-        self.replays = self.table("replays")
+        self.replays = self.export("replays")
         self.clock = self.table("clock")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -121,19 +127,22 @@ class ReplayAlerts(Monitor):
         if oldest is None:
             return
         clock = local_frame(self.spark, [(now,)], "micros bigint")
+        replays = rows.where(F.col("side") == "right").select(*map(named, self.signature), micros)
         together(
             self.spark,
             lambda: self.clock.replace(clock, batch=batch),
-            lambda: self.replays.append(rows.where(F.col("side") == "right"), batch=batch),
+            lambda: self.replays.append(replays, batch=batch),
         )
 
-        # The batch cannot affect anything older than this, and Parquet statistics skip it.
-        recent = micros >= oldest - self.allowed
+        # The batch cannot affect anything older than this. Earlier days of alerts are not even
+        # listed, and Parquet statistics skip the earlier replays.
+        since = oldest - self.allowed
+        recent = micros >= since
         undecided = rows.where(F.col("side") == "left").drop("side").union(self.waiting.read())
-        alerted = self.alerts.read().where(recent).withColumn("alerted", F.lit(True))
+        alerted = self.alerts.read(from_part=since - since % DAY).where(recent)
         changes = (
             undecided.withColumn("alerted", F.lit(False))
-            .union(alerted)
+            .union(alerted.withColumn("alerted", F.lit(True)))
             .groupBy(*map(named, undecided.columns))
             .agg(F.bool_or("alerted").alias("alerted"))
         )
