@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import lru_cache
 from importlib.resources import files
 from itertools import islice
+from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
@@ -22,17 +23,32 @@ Batches = Iterable[pa.RecordBatch]
 # The columns of one batch in the order of its schema: Arrow arrays, NumPy arrays or lists.
 Columns = Sequence
 
+# Each task holds several copies of a batch outside the JVM's heap.
+BATCH_BYTES = 8 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+_SHIPPED_TO: WeakSet[SparkContext] = WeakSet()
+
 
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterator[Columns]], schema: StructType | str
 ) -> DataFrame:
-    """Pass each partition through ``work``, which may use any part of the library."""
-    _ship_library(rows.sparkSession.sparkContext)
+    """Pass each partition through ``work``, which may use any part of the library.
+
+    Unless the session limits the size of Arrow batches itself, that is set to ``BATCH_BYTES``.
+    """
+    spark = rows.sparkSession
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
     def run(batches: Batches) -> Batches:
-        return (pa.record_batch(list(columns), schema=arrow_schema) for columns in work(batches))
+        for columns in work(batches):
+            yield pa.record_batch(list(columns), schema=arrow_schema)
+        # The worker lives on, and would keep all that its largest task ever needed.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, struct)
 
@@ -95,9 +111,10 @@ def unrolled(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return stretch, np.arange(len(stretch)) - bounds_of(lengths)[stretch]
 
 
-@lru_cache(maxsize=1)
-def _ship_library(context: SparkContext) -> None:
+def _ship_library(spark: SparkSession) -> None:
     """Send this library to the executors, so that it need be installed only where jobs start."""
+    if spark.sparkContext in _SHIPPED_TO:
+        return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         pending = [("tieout", files("tieout"))]
@@ -107,6 +124,7 @@ def _ship_library(context: SparkContext) -> None:
                 pending += [(f"{name}/{child.name}", child) for child in entry.iterdir()]
             elif name.endswith(".py"):
                 archive.writestr(name, entry.read_bytes())
-    target = fresh_folder(SparkSession.active(), "library") / "tieout-library.zip"
+    target = fresh_folder(spark, "library") / f"tieout-{uuid.uuid4().hex}.zip"
     target.create_bytes(content.getvalue())
-    context.addPyFile(target.url())
+    spark.sparkContext.addPyFile(target.url())
+    _SHIPPED_TO.add(spark.sparkContext)

@@ -33,7 +33,7 @@ def words(text: Column) -> Column:
 
 
 def with_row_ids(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The documents with one more column, whose name is returned: unique ids in the order of theirs.
+    """The documents with a further column of unique, ordered ids, and the name of that column.
 
     That is ``doc_id`` itself if it is never null or repeated. Otherwise the rows are numbered and
     stored, null ids last and the rows of one id in the order of their texts' SHA-256.
@@ -56,7 +56,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def fields_of(record: Column) -> Column:
-    """The fields of a costly struct as columns, computed once whatever later reads or filters them."""
+    """The fields of a costly struct as columns, computed once whatever reads or filters them."""
     return F.inline(F.array(record))
 
 
@@ -66,7 +66,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, at_most: int) -> DataFra
     ``labels`` has one row per ``doc_id``. The ids are chosen by hash, and the bound is what allows
     them to be broadcast, so that no text is shuffled.
     """
-    chosen = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(at_most)
+    # Thinning first keeps the rows that are ranked in one task near the bound.
+    draw, share = F.xxhash64("doc_id") / 2.0**64 + 0.5, 2 * at_most / max(labels.count(), 1)
+    chosen = labels.where(draw <= share).orderBy(draw, "doc_id").limit(at_most)
     return docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
 
 

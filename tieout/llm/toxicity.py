@@ -14,9 +14,10 @@ from math import ceil, log
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.linalg import SparseVector, VectorUDT
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tieout.llm.batches import Batches, Columns, extended, map_batches, text_blocks
 from tieout.llm.documents import labelled_sample, text_or_empty
@@ -25,8 +26,10 @@ from tieout.storage.scratch import TemporaryTable
 
 GRAM_LENGTHS = (4, 5, 6)
 BUCKET_BITS = 22
+# The penalty leaves n-grams with a ratio near 0 no weight, yet they would fill most of each vector.
+MIN_LOG_RATIO = 0.7
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 1 << 20
 _STRETCH_CHARACTERS = 1 << 20
 _EXAMPLES_PER_TASK = 5_000
 _MULTIPLIER = np.uint32(0x9E3779B1)
@@ -85,8 +88,8 @@ def train_toxicity(
             return ToxicityModel(buckets, ratios, log((positive + 1) / (total - positive + 2)))
         features = _features(examples, buckets, ratios)
         tasks = min(ceil(total / _EXAMPLES_PER_TASK), shuffle_width(docs.sparkSession))
+        learner = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=60)
         with TemporaryTable(features) as stored:
-            learner = LogisticRegression(regParam=penalty / total, standardization=False, maxIter=60)
             fitted = learner.fit(stored.coalesce(tasks))
     return ToxicityModel(buckets, fitted.coefficients.toArray() * ratios, fitted.intercept)
 
@@ -116,7 +119,7 @@ def _telling_grams(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The buckets that go with the label, in order, and their log-count ratios."""
     counted = map_batches(examples, _count_grams, "bucket bigint, clean bigint, toxic bigint")
-    counts = counted.groupBy("bucket").agg(*(F.sum(name).alias(name) for name in ("clean", "toxic")))
+    counts = counted.groupBy("bucket").sum("clean", "toxic").toDF(*counted.columns)
     clean, toxic, total = F.col("clean"), F.col("toxic"), positive + negative
     cells = [(toxic, positive, clean + toxic), (clean, negative, clean + toxic)]
     cells += [(size - seen, size, total - holding) for seen, size, holding in cells]
@@ -126,8 +129,9 @@ def _telling_grams(
     )
     # Both classes get pseudo-counts in proportion to their sizes, so no evidence means ratio 0.
     share = (positive + 1) / (total + 2)
-    ratio = F.log((toxic / share + 1) / (clean / (1 - share) + 1)).alias("ratio")
-    table = counts.where(evidence >= min_evidence).select("bucket", ratio).toArrow().sort_by("bucket")
+    ratio = F.log((toxic / share + 1) / (clean / (1 - share) + 1))
+    telling = counts.where((evidence >= min_evidence) & (F.abs(ratio) >= MIN_LOG_RATIO))
+    table = telling.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
     return table["bucket"].to_numpy(), table["ratio"].to_numpy()
 
 
@@ -151,8 +155,8 @@ def _features(examples: DataFrame, buckets: np.ndarray, ratios: np.ndarray) -> D
         wanted[telling] = True
         for block in text_blocks(batches, _BLOCK_BYTES):
             held = [telling.searchsorted(grams(text, wanted)) for text in block["text"].to_pylist()]
-            yield block["toxic"], held, [ratio_of[places] for places in held]
+            # The stored form of a sparse vector: its kind, size, places and values.
+            yield block["toxic"], [(0, size, places, ratio_of[places]) for places in held]
 
-    vector = F.udf(lambda places, values: SparseVector(size, places, values), VectorUDT())
-    rows = map_batches(examples, extract, "label int, places array<bigint>, ratios array<double>")
-    return rows.select("label", vector("places", "ratios").alias("features"))
+    schema = StructType().add("label", "integer").add("features", VectorUDT())
+    return map_batches(examples, extract, schema)
