@@ -14,14 +14,7 @@ from pyspark.sql import functions as F
 from tieout.distributed.joins import lookup
 from tieout.frames import local_frame, unpivot
 from tieout.functions.columns import named, record
-from tieout.learning.features import (
-    CATEGORY,
-    Feature,
-    fit_features,
-    level_names,
-    rate_evidence,
-    with_levels,
-)
+from tieout.learning.features import CATEGORY, Feature, fit_features, level_names, with_levels
 from tieout.operators.comparison import Comparison
 from tieout.operators.status import MATCHING
 from tieout.storage.files import AnyPath, Location
@@ -140,11 +133,18 @@ def _grade_values(rows: DataFrame, features: Sequence[Feature], label: Column) -
         grade = 1 + F.round(F.sqrt(hits / keys) * (GRADES - 2)).cast("int")
         return materialize(
             counts.join(F.broadcast(totals.toDF("place", "base_rate", "needed")), "place")
-            .where(rate_evidence(keys, hits, F.col("base_rate")) > F.col("needed"))
+            .where(_evidence(keys, hits, F.col("base_rate")) > F.col("needed"))
             .select("place", "value", grade.alias("grade"))
         )
 
 
+def _evidence(keys: Column, hits: Column, base_rate: Column) -> Column:
+    """The log-likelihood ratio of some keys' own rate of hits against the base rate."""
+    outcomes = ((hits, base_rate), (keys - hits, 1 - base_rate))
+    terms = (count * F.log(F.try_divide(count, keys * chance)) for count, chance in outcomes)
+    return sum(map(F.zeroifnull, terms))
+
+
 def _levelled(rows: DataFrame, features: Sequence[Feature], grades: DataFrame) -> DataFrame:
     levels, graded_values = level_names(features), grades.count()
     levelled = with_levels(rows, features)

@@ -4,31 +4,31 @@ Each *symptom* (left-only, right-only, or one column differing) is explained by
 different faults have different causes. Rules are learned by sequential covering: add the condition
 that best concentrates the symptom until none helps, set the covered keys aside, and start over.
 
-One pass over the counted cells takes every symptom a step further. All keys are counted once; after
-that a pass counts only the cells that some rule concerns. Every value of a category is weighed on
-the cluster, and only the best comes back.
+All keys are counted once. After that, one pass takes every symptom a step further, and counts only
+the cells within the rules that are growing. Only counts per feature level come back from it.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Collection, Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import accumulate, combinations
 from math import log
+from operator import sub
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tieout.frames import local_frame, unpivot
-from tieout.functions.columns import all_of, any_of, record
+from tieout.functions.columns import any_of, record
 from tieout.learning.features import (
     CATEGORY,
+    NULL_LEVEL,
     Feature,
     fit_features,
     level_names,
-    rate_evidence,
     with_levels,
 )
 from tieout.operators.comparison import Comparison
@@ -49,20 +49,26 @@ DATE_STEPS = 400
 _CAUSES = """place int, symptom string, conditions string, covered_keys bigint,
     symptom_keys bigint, symptom_rate double, overall_rate double, newly_explained bigint,
     explained_share double"""
-_LEVEL = ["place", "level", "value"]
+_SHOWN = "_tieout_shown"
+# The level of a category's values that have too few exceptions to be part of any rule.
+_HARMLESS = 1
+
+# The keys, and the hits among them, by feature and level.
+Counts = dict[int, dict[int, tuple[int, int]]]
 
 
 class Condition(NamedTuple):
-    """The feature at ``place`` has a level from ``first`` to ``last``, or the value ``first``."""
+    """The feature at ``place`` has a level from ``first`` to ``last``."""
 
     place: int
-    first: int | str | None
-    last: int | None = None
+    first: int
+    last: int
 
-    def holds(self, levels: Sequence[str]) -> Column:
-        """Whether a counted cell, which has these columns of ``levels``, meets the condition."""
-        level = F.col(levels[self.place])
-        return level.eqNullSafe(self.first) if self.last is None else level.between(*self[1:])
+    def describe(self, features: Sequence[Feature]) -> str:
+        feature = features[self.place]
+        if feature.kind == CATEGORY and self.first != NULL_LEVEL:
+            return f"{feature.column} = {feature.steps[self.first - _HARMLESS - 1]!r}"
+        return feature.describe(self.first, self.last)
 
 
 class Rule(NamedTuple):
@@ -73,22 +79,25 @@ class Rule(NamedTuple):
     hits: int = 0
     evidence: float = 0.0
 
-    def holds(self, levels: Sequence[str]) -> Column:
+    def holds(self) -> Column:
         """Whether a counted cell meets all the conditions."""
-        return all_of(condition.holds(levels) for condition in self.conditions)
+        tests = [f"levels[{c.place}] BETWEEN {c.first} AND {c.last}" for c in self.conditions]
+        return F.expr(" AND ".join(tests) or "true")
 
 
 @dataclass
 class _Search:
-    """For one symptom: all ``keys`` and ``hits``, the rules so far, and the one being grown."""
+    """For one symptom: all its ``keys`` and ``hits``, the counts of the keys that are still
+    ``uncovered``, the rules so far, and the one that is ``growing``. That is None in the end."""
 
     symptom: str
     number: int
     keys: int
     hits: int
+    features: Sequence[Feature]
+    uncovered: Counts = field(default_factory=dict)
     rules: list[Rule] = field(default_factory=list)
-    growing: Rule = Rule()
-    finished: bool = False
+    growing: Rule | None = Rule()
 
     @property
     def base_rate(self) -> float:
@@ -96,48 +105,33 @@ class _Search:
         keys = self.keys - sum(rule.keys for rule in self.rules)
         return (self.hits - sum(rule.hits for rule in self.rules)) / keys if keys else 0.0
 
-    def recount(self, levels: Sequence[str]) -> Column:
-        """What a cell adds to the counts for the next step, or null.
-
-        A rule that is growing counts its own uncovered cells. A new one starts from the counts of
-        all keys, from which the covered cells are taken away.
-        """
-        covered, sign = any_of(rule.holds(levels) for rule in self.rules), -1
-        if self.growing.conditions:
-            covered, sign = ~covered & self.growing.holds(levels), 1
-        return F.when(covered, self.share(sign))
-
-    def share(self, sign: int = 1) -> Column:
-        """This search's part of a row with ``keys`` and each symptom's ``hits``."""
-        hits = F.col("hits")[self.number]
-        return record(search=self.number, keys=sign * F.col("keys"), hits=sign * hits)
-
-    def advance(self, features: Sequence[Feature], counts: dict[int, list[Row]]) -> None:
-        """Take one step, given each feature's counts."""
-        best = max(self._extensions(features, counts), key=lambda r: r.evidence, default=Rule())
-        gain = best.evidence - self.growing.evidence
-        if gain >= max(MIN_EVIDENCE, MIN_GAIN * self.growing.evidence):
-            self.growing = best
-            if best.hits < best.keys:
-                return
-        rule, self.growing = self.growing, Rule()
-        least = max(MIN_LIFT * self.base_rate * rule.keys, MIN_SHARE * self.hits)
-        self.finished = not rule.conditions or rule.hits < least
-        self.rules += [] if self.finished else [rule]
-
-    def _extensions(
-        self, features: Sequence[Feature], counts: dict[int, list[Row]]
-    ) -> Iterator[Rule]:
-        used, base_rate = {condition.place for condition in self.growing.conditions}, self.base_rate
-        for place in sorted(counts.keys() - used):
-            if features[place].kind == CATEGORY:
-                options = [(Condition(place, r.value), r.keys, r.hits) for r in counts[place]]
-            else:
-                options = _ranges(place, counts[place], base_rate)
-            for condition, keys, hits in options:
-                if hits > base_rate * keys:
-                    conditions = (*self.growing.conditions, condition)
-                    yield Rule(conditions, keys, hits, _evidence(keys, hits, base_rate))
+    def scope(self) -> Column:
+        """The cells that no finished rule covers, but the growing one does."""
+        return self.growing.holds() & ~any_of(rule.holds() for rule in self.rules)
+
+    def advance(self, counts: Counts) -> None:
+        """Take one step, given the counts within ``scope``."""
+        rule, self.uncovered = self.growing, self.uncovered or counts
+        self.growing = self._extended(rule, counts)
+        if not self.growing and rule.hits >= max(MIN_LIFT * self.base_rate * rule.keys, 1):
+            self.rules.append(rule)
+            for place, levels in counts.items():
+                for level, covered in levels.items():
+                    left = self.uncovered[place]
+                    left[level] = tuple(map(sub, left[level], covered))
+            self.growing = self._extended(Rule(), self.uncovered)
+
+    def _extended(self, rule: Rule, counts: Counts) -> Rule | None:
+        """The rule with its best further condition, if any is good enough."""
+        base_rate, best = self.base_rate, Rule()
+        for place in sorted(counts.keys() - {condition.place for condition in rule.conditions}):
+            for first, last, keys, hits in _spans(self.features[place], counts[place], base_rate):
+                if hits > base_rate * keys and hits >= MIN_SHARE * self.hits:
+                    if (evidence := _evidence(keys, hits, base_rate)) > best.evidence:
+                        conditions = (*rule.conditions, Condition(place, first, last))
+                        best = Rule(conditions, keys, hits, evidence)
+        needed = max(MIN_EVIDENCE, MIN_GAIN * rule.evidence)
+        return best if best.evidence - rule.evidence >= needed else None
 
 
 def learn_root_causes(
@@ -158,90 +152,96 @@ def learn_root_causes(
     symptoms |= {f"{name} differs": comparison.differs(name) for name in comparison.layout.compared}
     described = comparison.pairs.select(
         *[comparison.normalized(name, comparison.prevailing(name)).alias(name) for name in columns],
-        F.array(*[holds.cast("int") for holds in symptoms.values()]).alias("_tieout_symptoms"),
+        F.array(*symptoms.values()).alias(_SHOWN),
     )
+    hits = F.array(*[F.count_if(F.col(_SHOWN)[n]) for n in range(len(symptoms))])
     with TemporaryTable(described) as keys:
+        all_keys, all_hits = keys.agg(F.count("*"), hits).first()
         features = fit_features(keys, columns, date_steps=DATE_STEPS, categories=categories)
-        levels, numbers = level_names(features), range(len(symptoms))
-        counted = with_levels(keys, features).groupBy(*levels, "_tieout_symptoms").count()
-        hits = F.array(*[F.col("_tieout_symptoms")[n] * F.col("count") for n in numbers])
-        table = TemporaryTable(counted.select(*levels, "count", hits).toDF(*levels, "keys", "hits"))
-    sums = F.sum("keys"), F.array(*[F.zeroifnull(F.sum(F.col("hits")[n])) for n in numbers])
-    everyone = _by_level(table.rows, features).groupBy(*_LEVEL).agg(*sums)
-    with table as cells, TemporaryTable(everyone.toDF(*_LEVEL, "keys", "hits")) as population:
-        all_keys, all_hits = cells.agg(*sums).first()
-        searches = [_Search(name, n, all_keys or 0, all_hits[n]) for n, name in enumerate(symptoms)]
-        while active := [s for s in searches if not s.finished and 0 < s.base_rate < 1]:
-            counts = _count_step(cells, population, features, active)
-            for search in active:
-                search.advance(features, counts[search.number])
-        return _ranked(cells, features, [(s, rule) for s in searches for rule in s.rules], limit)
+        features = _with_suspect_values(keys, features, hits, all_hits)
+        levels = F.array(*map(_level, features, level_names(features))).alias("levels")
+        table = TemporaryTable(with_levels(keys, features).groupBy(levels, _SHOWN).count())
+    searches = [_Search(s, n, all_keys, all_hits[n], features) for n, s in enumerate(symptoms)]
+    with table as cells:
+        while active := [search for search in searches if search.hits and search.growing]:
+            for search, counts in zip(active, _count_levels(cells, active)):
+                search.advance(counts)
+        return _ranked(cells, [(s, rule) for s in searches for rule in s.rules], limit)
+
+
+def _with_suspect_values(
+    keys: DataFrame, features: Sequence[Feature], hits: Column, all_hits: list[int]
+) -> list[Feature]:
+    """Give each category, as its ``steps``, every value that can be part of a rule.
+
+    All values are counted, however rare. Those with ``MIN_SHARE`` of some symptom are few by that
+    very fact, and no rule that names another could be accepted.
+    """
+    found = {place: [] for place, each in enumerate(features) if each.kind == CATEGORY}
+    if values := [record(place=place, value=features[place].measure()) for place in found]:
+        exceptions = unpivot(keys.where(F.array_max(_SHOWN)), values, keep=[_SHOWN]).dropna()
+        enough = any_of(hits[n] >= max(MIN_SHARE * total, 1) for n, total in enumerate(all_hits))
+        counted = exceptions.groupBy("place", "value").agg(enough.alias("enough"))
+        for place, value, _ in sorted(counted.where("enough").collect()):
+            found[place].append(value)
+    return [replace(each, steps=found.get(n, each.steps)) for n, each in enumerate(features)]
+
+
+def _level(feature: Feature, name: str) -> Column:
+    if feature.kind != CATEGORY:
+        return F.col(name)
+    place = F.array_position(F.lit(feature.steps).cast("array<string>"), F.col(name))
+    return F.coalesce(place + _HARMLESS, F.lit(NULL_LEVEL)).cast("int")
 
 
 def _evidence(keys: int, hits: int, base_rate: float) -> float:
-    """``rate_evidence`` for counts that are at hand."""
+    """The log-likelihood ratio of the keys' own rate of hits against the base rate."""
     outcomes = ((hits, base_rate), (keys - hits, 1 - base_rate))
     return sum(count * log(count / (keys * chance)) for count, chance in outcomes if count)
 
 
-def _ranges(
-    place: int, counts: list[Row], base_rate: float
-) -> Iterator[tuple[Condition, int, int]]:
-    """The ranges of levels that begin and end where the symptom is more common than usual."""
-    counts = sorted(counts, key=lambda row: row.level)
-    keys, hits = ([0, *accumulate(row[name] for row in counts)] for name in ("keys", "hits"))
-    levels = [row.level for row in counts]
-    ends = [n for n, row in enumerate(counts) if row.hits > base_rate * row.keys]
-    for first, last in [*zip(ends, ends), *combinations([n for n in ends if levels[n]], 2)]:
-        condition = Condition(place, levels[first], levels[last])
-        yield condition, keys[last + 1] - keys[first], hits[last + 1] - hits[first]
-
-
-def _by_level(cells: DataFrame, features: Sequence[Feature]) -> DataFrame:
-    """Each cell once per feature, with its ``level`` or, for a category, its ``value``."""
-    nothing = {"level": F.lit(None).cast("int"), "value": F.lit(None).cast("string")}
-    entries = []
-    for place, (feature, name) in enumerate(zip(features, level_names(features))):
-        filled = {"value" if feature.kind == CATEGORY else "level": F.col(name)}
-        entries.append(record(place=place, **nothing | filled))
-    return cells.select("*", F.inline(F.array(*entries))).drop(*level_names(features))
-
-
-def _count_step(
-    cells: DataFrame, population: DataFrame, features: Sequence[Feature], searches: list[_Search]
-) -> dict[int, dict[int, list[Row]]]:
-    """By search and feature: the keys and hits at every level, or at a category's best value."""
-    levels = level_names(features)
-    parts = _by_level(unpivot(cells, [s.recount(levels) for s in searches], keep=levels), features)
-    if starting := [search.share() for search in searches if not search.growing.conditions]:
-        parts = parts.unionByName(unpivot(population, starting, keep=_LEVEL))
-    keys, hits = F.col("keys"), F.col("hits")
-    base_rate = F.coalesce(*[F.when(F.col("search") == s.number, s.base_rate) for s in searches])
-    merit = F.when(hits > base_rate * keys, rate_evidence(keys, hits, base_rate))
+def _spans(feature: Feature, counts: dict[int, tuple], base_rate: float) -> Iterator[tuple]:
+    """The first and last level, keys and hits of each condition on a feature that is worth trying.
+
+    The best range begins and ends at levels where the symptom is more common than usual.
+    """
+    levels = sorted(counts)
+    keys, hits = ([0, *accumulate(part)] for part in zip(*map(counts.get, levels)))
+    ends = [n for n, level in enumerate(levels) if counts[level][1] > base_rate * counts[level][0]]
+    if feature.kind == CATEGORY:
+        spans = [(n, n) for n in ends if levels[n] != _HARMLESS]
+    else:
+        spans = [*zip(ends, ends), *combinations([n for n in ends if levels[n] != NULL_LEVEL], 2)]
+    for a, b in spans:
+        yield levels[a], levels[b], keys[b + 1] - keys[a], hits[b + 1] - hits[a]
+
+
+def _count_levels(cells: DataFrame, searches: list[_Search]) -> list[Counts]:
+    """For each search, the keys and hits in its scope."""
+    scopes = {f"scope_{search.number}": search.scope() for search in searches}
+    pairs = []
+    for scope, search in zip(map(F.col, scopes), searches):
+        counted = scope, scope & F.col(_SHOWN)[search.number]
+        pairs.append(F.array(*[F.sum(F.when(c, F.col("count")).otherwise(0)) for c in counted]))
     found = (
-        parts.groupBy("search", *_LEVEL)
-        .agg(F.sum(keys).alias("keys"), F.sum(hits).alias("hits"))
-        .where((hits > 0) | (F.isnotnull("level") & (keys > 0)))
-        .groupBy("search", "place", "level")
-        .agg(F.max(F.struct(merit, "value", "level", keys, hits)).alias("best"))
+        cells.withColumns(scopes)
+        .where(any_of(map(F.col, scopes)))
+        .select("*", F.posexplode("levels").alias("place", "level"))
+        .groupBy("place", "level")
+        .agg(F.array(*pairs))
     )
-    counts = defaultdict(lambda: defaultdict(list))
-    for row in found.collect():
-        counts[row.search][row.place].append(row.best)
+    counts = [defaultdict(dict) for _ in searches]
+    for place, level, per_search in found.collect():
+        for own, pair in zip(counts, per_search):
+            own[place][level] = tuple(pair)
     return counts
 
 
-def _ranked(
-    cells: DataFrame,
-    features: Sequence[Feature],
-    found: list[tuple[_Search, Rule]],
-    limit: int | None,
-) -> DataFrame:
+def _ranked(cells: DataFrame, found: list[tuple[_Search, Rule]], limit: int | None) -> DataFrame:
     """Measure the rules on all keys, and order them by what each adds to those before it."""
-    levels, hits = level_names(features), F.col("hits")
-    outcomes = [F.when(rule.holds(levels), hits[search.number] > 0) for search, rule in found]
+    outcomes = [F.when(rule.holds(), F.col(_SHOWN)[search.number]) for search, rule in found]
     # One row per way in which rules overlap. A rule is null where it does not hold.
-    patterns = cells.groupBy(F.array_max(hits) > 0, F.array(*outcomes)).sum("keys").collect()
+    patterns = cells.groupBy(F.array_max(_SHOWN), F.array(*outcomes)).sum("count").collect()
     unexplained = [(explains, keys) for is_exception, explains, keys in patterns if is_exception]
     exceptions = sum(keys for _, keys in unexplained)
 
@@ -255,7 +255,7 @@ def _ranked(
         search, rule = found[best]
         covered = sum(keys for _, explains, keys in patterns if explains[best] is not None)
         showing = sum(keys for _, explains, keys in patterns if explains[best])
-        text = " and ".join(features[c.place].describe(c.first, c.last) for c in rule.conditions)
+        text = " and ".join(condition.describe(search.features) for condition in rule.conditions)
         rates = (showing / covered, search.hits / search.keys)
         figures = (covered, showing, *rates, news[best], explained / exceptions)
         rows.append((len(rows) + 1, search.symptom, text, *figures))
