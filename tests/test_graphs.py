@@ -58,7 +58,9 @@ def test_a_long_chain_of_dependencies_takes_few_passes(spark, monkeypatch):
     assert tighten.call_count <= 10
 
 
-def test_groups_of_long_chains_stars_and_random_links(spark):
+@pytest.mark.parametrize("one_task_edges", [0, 200, graphs.ONE_TASK_EDGES])
+def test_groups_of_long_chains_stars_and_random_links(spark, monkeypatch, one_task_edges):
+    monkeypatch.setattr(graphs, "ONE_TASK_EDGES", one_task_edges)
     draw = Random(0)
     edges = [(n, n + 1) for n in range(400)] + [(1000, n) for n in range(1001, 1200)]
     edges += [tuple(draw.sample(range(2000, 2300), 2)) for _ in range(150)]

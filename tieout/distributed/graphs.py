@@ -7,8 +7,11 @@ is a ``lookup``, so a node that most others point to does not end up in one task
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import count
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from tieout.frames import union_all, unpivot
 from tieout.functions.columns import record
 from tieout.storage.scratch import TemporaryTable, materialize
 
+ONE_TASK_EDGES = 1_000_000
+
 
 def find_roots(links: DataFrame) -> DataFrame:
     """Add the ``root`` and ``depth`` to one row per ``node`` with its ``parent``.
@@ -145,7 +150,8 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     Each pass merges every node into the neighbour with the lowest hash, or leaves it in place if
     its own is lowest, and then keeps the edges between different merged nodes. With a new hash
     per pass the graph shrinks by a constant factor whatever its shape (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020).
+    "In-database connected component analysis", 2020). Once a count shows that at most
+    ``ONE_TASK_EDGES`` are left, one task finishes what would take several more passes.
     """
     node, neighbour = F.col("node"), F.col("neighbour")
     both_ways = F.array(
@@ -157,7 +163,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
         tables.append(TemporaryTable(proper))
         edges = tables[-1].rows
         size = edges.count()
-        if not size:
+        if size <= ONE_TASK_EDGES:
             break
         ends = [record(rank=F.xxhash64(F.lit(seed), end), id=end) for end in (node, neighbour)]
         chosen = edges.groupBy("node").agg(F.min(F.least(*ends))["id"].alias("group"))
@@ -170,7 +176,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
             edges = edges.distinct()
 
     # Undo the merges from the last and smallest one back, handing each its final label.
-    labels = edges.toDF("node", "group")
+    labels = _groups_in_one_task(edges)
     for merge, size in reversed(merges):
         final = labels.toDF("group", "final")
         handed = lookup(merge, final, ["group"], spread_by=[node], table_rows=size)
@@ -180,6 +186,34 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     return _kept(labels, tables)
 
 
+def _groups_in_one_task(edges: DataFrame) -> DataFrame:
+    """Union-find with path halving."""
+
+    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = [end for batch in batches for end in batch.columns]
+        if not ends:
+            return
+        coded = pa.concat_arrays(ends[::2] + ends[1::2]).dictionary_encode()
+        parent = list(range(len(coded.dictionary)))
+
+        def root(node: int) -> int:
+            while parent[node] != node:
+                parent[node] = parent[parent[node]]
+                node = parent[node]
+            return node
+
+        for one, other in coded.indices.to_numpy().reshape(2, -1).T.tolist():
+            parent[root(one)] = root(other)
+        # The lowest node names a group, so a task that is run again gives the same labels.
+        lowest: dict[int, int] = {}
+        order = pc.sort_indices(coded.dictionary).to_pylist()
+        groups = [lowest.setdefault(root(node), node) for node in order]
+        yield pa.record_batch(list(map(coded.dictionary.take, (order, groups))), ["node", "group"])
+
+    one_way = edges.where(F.col("node") < F.col("neighbour")).toDF("node", "group")
+    return one_way.coalesce(1).mapInArrow(label, one_way.schema)
+
+
 def _kept(result: DataFrame, passes: list[TemporaryTable]) -> DataFrame:
     """Store the result, and remove the passes that led to it."""
     result = materialize(result)
