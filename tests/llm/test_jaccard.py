@@ -56,7 +56,8 @@ def test_groups_equal_brute_force(spark, monkeypatch, similarity):
     # Makes these few rows take the ways of hot shingles and long lists.
     monkeypatch.setattr(shingles, "COMMON_FROM", 100)
     monkeypatch.setattr(jaccard, "TILE_ENTRIES", 16)
-    monkeypatch.setattr(jaccard, "MEETINGS_PER_ENTRY", 4)
+    monkeypatch.setattr(jaccard, "REACH_GROWTH", 12)
+    monkeypatch.setattr(jaccard, "TRIAL_SHARE", 0.5)
     texts = families()
     found = near_duplicate_groups(documents(spark, texts), similarity)
     assert_rows(found, brute_force(texts, similarity))

@@ -1,12 +1,12 @@
 """An exact Jaccard self-join over word shingles, and the groups of near copies that it gives.
 
-Equal sets are collapsed first. The others meet in the lists of their prefix shingles, and those that
-meet often enough are compared in full.
+Equal sets are collapsed first. The others meet in the lists of their prefix shingles, and those
+that meet often enough are compared in full.
 
-A large family of near copies has a number of links that is quadratic in its size, yet few are needed
-to know the group. So every set is first tried against the most typical member of its lists, which
-joins most of a family at one comparison each. Only sets that are then still apart meet one another.
-No link that could change a group is missed.
+The links in a family of near copies grow with the square of its size, yet few are needed to know
+the group. So the members of a long list are first tried against its most typical one, which joins
+most of a family at one comparison each, and then against ever larger parts of it. In the end all
+sets that are still apart meet one another, so no link that could change a group is missed.
 """
 
 from __future__ import annotations
@@ -15,8 +15,6 @@ from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import count
-from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,13 +29,15 @@ from tieout.storage.scratch import TemporaryTable, materialize
 
 # A list is cut into tiles of about this many entries, which different tasks scan.
 TILE_ENTRIES = 256
-# Hubs are tried while more meetings than this are open per list entry, and trying halves them.
-MEETINGS_PER_ENTRY = 32
+# Each trial reaches this many times further into a list than the one before, and is made where it
+# costs under this share of meeting the whole list.
+REACH_GROWTH = 64
+TRIAL_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts link if their sets of ``words`` consecutive words share ``threshold`` of the union."""
+    """Texts link if their sets of ``words`` consecutive words share ``threshold`` of the union."""
 
     words: int = 5
     threshold: float = 0.8
@@ -71,8 +71,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     Documents with equal sets are each linked to the first of them, which alone links to other sets.
     """
     with _open_join(*with_row_ids(docs), similarity) as join:
-        entries = postings(join.sets.withColumn("label", F.col("id")))
-        links = join.verified(join.all_meetings(entries, join.open_lists(entries)))
+        links = join.verified(join.meetings(join.in_open_lists(postings(join.sets))))
         for end, other, name in (("low", "high", "doc_id"), ("high", "low", "other_id")):
             names = join.classes.select("id", "doc_id").toDF(end, name)
             links = lookup(links, names, [end], spread_by=[other])
@@ -137,63 +136,63 @@ class _Join:
             links.append(self.keep(self.verified(meetings).select("low", "high")))
             return connected_groups(union_all(links).toDF("node", "neighbour")).toDF("id", "label")
 
-        entries, open_before = postings(self.sets.withColumn("label", F.col("id"))), inf
-        for attempt in count():
-            lists = self.open_lists(entries, attempt)
-            totals = F.sum("entries"), F.sum(F.col("entries") * F.col("outsiders").cast("double"))
-            listed, still_open = lists.agg(*map(F.zeroifnull, totals)).first()
-            if not MEETINGS_PER_ENTRY * listed < still_open < open_before / 2:
-                break
-            labelled = self.sets.join(connect(self._hub_meetings(entries, lists)), "id", "left")
-            entries = self.keep(postings(labelled.withColumn("label", F.coalesce("label", "id"))))
-            open_before = still_open
-        return connect(self.all_meetings(entries, lists))
-
-    def open_lists(self, entries: DataFrame, attempt: int = 0) -> DataFrame:
-        """The shingles whose ``entries`` have several labels: the ``main`` one, the number of
-        ``outsiders``, and a ``hub``. That is the most typical set first, and others later."""
+        listed, reach = self.in_open_lists(postings(self.sets)), 1
+        while (long := listed.where(F.col("entries") * TRIAL_SHARE > reach)).count():
+            labels = connect(self._hub_meetings(long) if reach == 1 else self.meetings(long, reach))
+            entry = F.col("entry")
+            relabelled = entry.withField("label", F.coalesce("label", entry["id"])).alias("entry")
+            entries = listed.join(labels, entry["id"] == F.col("id"), "left")
+            listed = self.in_open_lists(self.keep(entries.select("shingle", relabelled)))
+            reach *= REACH_GROWTH
+        return connect(self.meetings(listed))
+
+    def in_open_lists(self, entries: DataFrame) -> DataFrame:
+        """The entries that may match one with another label, each with what its list is like:
+        the number of ``entries``, the ``main`` label, and the most typical entry as ``hub``."""
         entry = F.col("entry")
-        priority = F.xxhash64(entry["id"], F.lit(attempt)) if attempt else entry["typical"]
         by_label = entries.groupBy("shingle", entry["label"].alias("label")).agg(
-            F.count("*").alias("members"), F.max(F.struct(priority, entry)).alias("best")
+            F.count("*").alias("entries"),
+            F.max(entry).alias("hub"),
+            F.min(entry["size"]).alias("smallest"),
         )
         lists = by_label.groupBy("shingle").agg(
-            F.sum("members").alias("entries"),
-            (F.sum("members") - F.max("members")).alias("outsiders"),
-            F.max(F.struct("members", "label"))["label"].alias("main"),
-            F.max("best")["entry"].alias("hub"),
+            F.count("*").alias("labels"),
+            F.sum("entries").alias("entries"),
+            F.max(F.struct("entries", "label"))["label"].alias("main"),
+            F.max("hub").alias("hub"),
+            F.min("smallest").alias("smallest"),
         )
-        return self.keep(lists.where(F.col("outsiders") > 0))
+        lists = lists.where(F.col("labels") > 1).drop("labels")
+        listed = lookup(entries, lists, ["shingle"], spread_by=["entry.id"], how="inner")
+        return self.keep(listed.where(self._scheme.may_match_any(entry, F.col("smallest"))))
 
-    def _hub_meetings(self, entries: DataFrame, lists: DataFrame) -> DataFrame:
+    def _hub_meetings(self, listed: DataFrame) -> DataFrame:
         """Each entry meets the hub of its list."""
-        hubs = lists.select("shingle", "hub")
-        met = lookup(entries, hubs, ["shingle"], spread_by=["entry.id"], how="inner")
         a, b = F.col("entry"), F.col("hub")
         possible = (a["label"] != b["label"]) & self._scheme.may_match(a, b)
-        return met.where(possible).select(a.alias("a"), b.alias("b"))
+        return listed.where(possible).select(a.alias("a"), b.alias("b"))
 
-    def all_meetings(self, entries: DataFrame, lists: DataFrame) -> DataFrame:
-        """Each outsider of a list meets, once, the entries with another label that it may match."""
-        tiles = F.ceil(F.col("entries") / TILE_ENTRIES).alias("tiles")
-        lists = lists.select("shingle", "main", tiles)
-        listed = lookup(entries, lists, ["shingle"], spread_by=["entry.id"], how="inner")
-        listed = self.keep(listed)
+    def meetings(self, listed: DataFrame, reach: int | None = None) -> DataFrame:
+        """Each entry outside a list's main label meets, once, those of other labels that it may
+        match. For a trial, it meets only about ``reach`` of them, the same ones in like lists."""
         entry, a, b = F.col("entry"), F.col("a"), F.col("b")
-        every_tile = F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile")
-        outsiders = listed.where(entry["label"] != F.col("main"))
-        own_tile = F.pmod(F.xxhash64(entry["id"]), "tiles").alias("tile")
-        hosts = listed.select("shingle", own_tile, entry.alias("b"), "main")
+        hosts, reached = listed, F.least("entries", F.lit(reach))
+        if reach is not None:
+            hosts = listed.where(F.hash(entry["id"]) / 2**32 + 0.5 < reach / F.col("entries"))
+        tiles = F.ceil(reached / TILE_ENTRIES)
+        own_tile = F.pmod(F.xxhash64(entry["id"]), tiles).alias("tile")
+        every_tile = F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile")
         once = (b["label"] == F.col("main")) | (a["label"] < b["label"])
         return (
-            outsiders.select("shingle", every_tile, entry.alias("a"))
-            .join(hosts, ["shingle", "tile"])
+            listed.where(entry["label"] != F.col("main"))
+            .select("shingle", every_tile, entry.alias("a"))
+            .join(hosts.select("shingle", own_tile, entry.alias("b"), "main"), ["shingle", "tile"])
             .where(once & self._scheme.may_match(a, b))
             .select("a", "b")
         )
 
     def verified(self, meetings: DataFrame) -> DataFrame:
-        """The candidates (``low``, ``high``) whose whole sets are similar, with their ``jaccard``."""
+        """The candidates (``low``, ``high``) that prove similar, with their ``jaccard``."""
         pairs = self.keep(candidates(meetings))
         for end, other in (("low", "high"), ("high", "low")):
             sets = self.sets.select("id", F.struct("size", "shared")).toDF(end, f"{end}_set")

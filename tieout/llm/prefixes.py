@@ -1,9 +1,9 @@
 """Adaptive prefixes: which pairs of sets can be similar enough to be worth comparing.
 
-If two sets in one order share at least t of their union, their prefixes of size - ceil(t * size) + m
-shingles share at least m. A longer prefix costs more list entries to scan, but asks for more matches
-and so leaves fewer candidates. Each set picks its own m by estimated cost, and a pair must show the
-smaller of the two (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
+If two sets in one order share at least t of their union, their first size - ceil(t * size) + m
+shingles share at least m. A longer prefix costs more list entries to scan, but asks for more
+matches and so leaves fewer candidates. Each set picks its own m by estimated cost, and a pair must
+show the smaller of the two (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
 """
 
 from __future__ import annotations
@@ -68,10 +68,14 @@ class PrefixScheme:
         return len(counts) - needed + matches, matches, typical
 
     def is_enough(self, overlap: Column, sizes: Column) -> Column:
-        """Are two sets with this overlap and these summed sizes similar? Exact, in whole numbers."""
+        """Are two sets with this overlap and these summed sizes similar? Nothing is rounded."""
         above, below = self.threshold.as_integer_ratio()
         return overlap.cast("bigint") * (above + below) >= sizes.cast("bigint") * above
 
+    def may_match_any(self, entry: Column, smallest: Column) -> Column:
+        """Can ``may_match`` hold for this entry and any set of at least the ``smallest`` size?"""
+        return self.is_enough(entry["rest"] + entry["matches"] - 1, entry["size"] + smallest)
+
     def may_match(self, a: Column, b: Column) -> Column:
         """Can the shingle of two ``postings`` be among the first matches of a similar pair?
 
@@ -87,10 +91,11 @@ class PrefixScheme:
 
 
 def postings(sets: DataFrame) -> DataFrame:
-    """One row per ``shingle`` of each prefix. ``sets`` also has a ``label``, which is passed on."""
+    """One row per ``shingle`` of each prefix, with an ``entry`` that is labelled by its id."""
     shared, parity = F.size("shared"), F.col("parity")
     entry = F.struct(
-        *("typical", "id", "label", "size", "matches"),
+        *("typical", "id", "size", "matches"),
+        F.col("id").alias("label"),
         (F.col("size") - shared).alias("own"),
         (shared - F.col("place")).alias("rest"),
         *(parity[word].alias(f"parity{word}") for word in range(_PARITY_WORDS)),
@@ -100,7 +105,7 @@ def postings(sets: DataFrame) -> DataFrame:
 
 
 def candidates(meetings: DataFrame) -> DataFrame:
-    """The pairs (``low``, ``high``) whose entries ``a`` and ``b`` met in as many lists as they must."""
+    """The pairs (``low``, ``high``) whose entries ``a`` and ``b`` met as often as they must."""
     a, b = F.col("a"), F.col("b")
     ids = a["id"], b["id"]
     return (
