@@ -135,7 +135,9 @@ def test_the_matrix_job_is_lossless_and_tight(spark, medium, tokenizer, form):
     pieces = expected_pieces(tokenizer, replace(form, dtype="<u2"), stored_texts(medium).items())
     expected = [(n, start, length, zlib.crc32(ids)) for n, _, start, length, ids in pieces]
     assert_rows(listed.select("doc_id", "start", "length", "ids_crc32"), expected)
-    lengths = sequence_lengths([((r.matrix_id, r.row), r.offset, r.length) for r in listed.collect()])
+    rows = listed.collect()
+    places = [((piece.matrix_id, piece.row), piece.offset, piece.length) for piece in rows]
+    lengths = sequence_lengths(places)
     assert sum(lengths) >= 0.99 * 1024 * len(lengths)
 
 

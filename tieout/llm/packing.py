@@ -1,8 +1,8 @@
 """Packing documents into as few training sequences as possible.
 
-The pieces are dealt by hash into groups of like size, so that each group has the corpus's own mix of
-lengths. Spark sorts each group, longest first, and one pass places its pieces. A group wastes less
-than a sequence by being packed apart from the others.
+The pieces are dealt by hash into groups of like size. Each group thus has the corpus's own mix of
+lengths, and loses next to nothing by being packed apart from the others. Spark sorts each group,
+longest first, and one pass places its pieces.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from tieout.llm.batches import Batches, Columns, extended, map_batches
 from tieout.llm.tokens import TokenFormat, estimate_pieces, token_pieces
 
-PIECES_PER_GROUP = 20_000
+# Larger groups fill their sequences no better, and would have tasks buffer tens of megabytes.
+PIECES_PER_GROUP = 8_000
 
 
 class Bins(ABC):
@@ -78,10 +79,7 @@ class SumOfSquares(Bins):
 
 
 def pack_documents(
-    docs: DataFrame,
-    form: TokenFormat,
-    rule: type[Bins] = SumOfSquares,
-    pieces_per_group: int = PIECES_PER_GROUP,
+    docs: DataFrame, form: TokenFormat, pieces_per_group: int = PIECES_PER_GROUP
 ) -> DataFrame:
     """The ``token_pieces`` of the documents, each with its ``sequence_id`` and ``offset`` there.
 
@@ -89,20 +87,29 @@ def pack_documents(
     id; a null or empty text takes one id. Of equally good gaps the smallest is chosen. The result
     does not depend on the partitioning, and the pieces of a sequence share a partition.
     """
+
+    def place(batches: Batches) -> Iterator[Columns]:
+        bins = SumOfSquares(form.sequence_length)
+        for batch in filter(len, batches):
+            sequence, offset = np.array(list(map(bins.place, batch["length"].to_pylist()))).T
+            yield [*batch.columns, first_id_of_group() + sequence, offset]
+
+    pieces = grouped_pieces(docs, form, pieces_per_group)
+    return map_batches(pieces, place, extended(pieces.schema, "sequence_id bigint, offset bigint"))
+
+
+def grouped_pieces(docs: DataFrame, form: TokenFormat, pieces_per_group: int) -> DataFrame:
+    """The ``token_pieces`` with one group in each partition, longest first."""
     groups = max(1, ceil(estimate_pieces(docs, form) / pieces_per_group))
-    draw = F.xxhash64("doc_id", "piece", "ids")
-    ordered = (
+    return (
         token_pieces(docs, form)
-        .withColumn("draw", draw)
+        .withColumn("draw", F.xxhash64("doc_id", "piece", "ids"))
         .repartitionById(groups, F.pmod("draw", F.lit(groups)).cast("int"))
         .sortWithinPartitions(F.desc("length"), "draw")
         .drop("draw")
     )
 
-    def place(batches: Batches) -> Iterator[Columns]:
-        bins, first_id = rule(form.sequence_length), TaskContext.get().partitionId() << 32
-        for batch in filter(len, batches):
-            sequence, offset = np.array(list(map(bins.place, batch["length"].to_pylist()))).T
-            yield [*batch.columns, first_id + sequence, offset]
 
-    return map_batches(ordered, place, extended(ordered.schema, "sequence_id bigint, offset bigint"))
+def first_id_of_group() -> int:
+    """In the task that packs a group: where the numbers begin that no other group uses."""
+    return TaskContext.get().partitionId() << 32

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tieout.functions.columns import record
+from tieout.frames import union_all
+from tieout.functions.columns import ratio, record
 from tieout.llm.documents import WORD, fields_of, let, text_or_empty, words
 
 SYMBOL = r"[#*$%&|<>]"
@@ -99,19 +99,32 @@ def fit_quality(
     expect there, both raised by ``smoothing``. Where evidence is thin the ratio is thus near 1,
     and without trusted texts only the base rules reject anything.
     """
-    raw, target = _bucket_counts(corpus, buckets), _bucket_counts(trusted, buckets)
-    expected = raw * (target.sum() / max(raw.sum(), 1))
-    log_ratios = np.log((target + smoothing) / (expected + smoothing))
-    return QualityModel(tuple(np.rint(log_ratios * _UNIT).astype(int).tolist()), threshold)
+    parts = [
+        _occurrences(corpus, buckets).withColumn("trusted", F.lit(False)),
+        _occurrences(trusted, buckets).withColumn("trusted", F.lit(True)),
+        corpus.sparkSession.range(buckets, numPartitions=1).selectExpr("int(id)", "NULL"),
+    ]
+    # Each task sends at most one row per bucket, however much it reads.
+    sides = F.count_if(~F.col("trusted")).alias("raw"), F.count_if("trusted").alias("target")
+    counts = union_all(parts).groupBy("bucket").agg(*sides)
+
+    def log_ratio(cell: Column) -> Column:
+        odds = (cell["target"] + smoothing) / (cell["raw"] * F.col("share") + smoothing)
+        return F.round(F.log(odds) * _UNIT).cast("int")
+
+    table = counts.agg(
+        F.sort_array(F.collect_list(F.struct("bucket", "raw", "target"))).alias("cells"),
+        ratio(F.sum("target"), F.sum("raw"), if_empty=0).alias("share"),
+    )
+    return QualityModel(tuple(table.select(F.transform("cells", log_ratio)).first()[0]), threshold)
 
 
-def _bucket_counts(docs: DataFrame, buckets: int) -> np.ndarray:
-    """Each task sends at most one count per bucket, however much it reads."""
+def _occurrences(docs: DataFrame, buckets: int) -> DataFrame:
+    """The ``bucket`` of every n-gram of every text."""
     found = let(_hashed(words(text_or_empty())), lambda hashes: _buckets(hashes, buckets))
     # An inner explode would make Spark compute the array once more, to test it for being empty.
     single = docs.select(found.alias("found")).select(F.explode_outer("found").alias("bucket"))
-    counts = dict(single.groupBy("bucket").count().collect())
-    return np.array([counts.get(bucket, 0) for bucket in range(buckets)], np.float64)
+    return single.where(F.isnotnull("bucket"))
 
 
 def _hashed(split: Column) -> Column:

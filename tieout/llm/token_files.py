@@ -15,19 +15,21 @@ Spark's writer commits the files, so a lost executor leaves neither a torn nor a
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from functools import partial
-from itertools import groupby
+from itertools import chain, count, islice
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import Batches, Columns, bounds_of, map_batches, unrolled
-from tieout.llm.packing import PIECES_PER_GROUP, Bins, pack_documents
+from tieout.llm.batches import Batches, Columns, as_rows, bounds_of, map_batches, unrolled
+from tieout.llm.packing import PIECES_PER_GROUP, Bins, first_id_of_group, grouped_pieces
 from tieout.llm.tokens import TokenFormat
 from tieout.storage.files import AnyPath, Location
 
+_PIECES_AT_ONCE = 1000
 _SCHEMA = (
     "matrix_id bigint, n_rows int, n_columns int, dtype string, input_ids binary,"
     " position_ids binary, cu_seqlens array<int>, doc_ids array<bigint>, starts array<bigint>"
@@ -79,9 +81,8 @@ def write_token_matrices(
     """
     if form.sequence_length - 1 > np.iinfo(form.dtype).max:
         raise ValueError(f"the positions of a sequence do not fit the type {form.dtype}")
-    placed = pack_documents(docs, form, BestFit, pieces_per_group)
-    ordered = placed.sortWithinPartitions("sequence_id", "offset")
-    matrices = map_batches(ordered, partial(_matrices, form, rows_per_matrix), _SCHEMA)
+    pieces = grouped_pieces(docs, form, pieces_per_group).drop("piece")
+    matrices = map_batches(pieces, partial(_matrices, form, rows_per_matrix), _SCHEMA)
     target = Location(docs.sparkSession, folder)
     matrices.write.parquet(target.path, compression="zstd")
     return target.read_rows(matrices.schema)
@@ -117,18 +118,24 @@ def stored_pieces(matrices: DataFrame) -> DataFrame:
     )
 
 
+def _sequences(form: TokenFormat, batches: Batches) -> Iterator[list[tuple]]:
+    """The segments of each sequence of a group. A full one is passed on at once."""
+    bins, unfinished = BestFit(form.sequence_length), defaultdict(list)
+    for doc_id, start, length, ids in as_rows(batches, _PIECES_AT_ONCE):
+        sequence, offset = bins.place(length)
+        unfinished[sequence].append((doc_id, start, length, ids))
+        if offset + length == form.sequence_length:
+            yield unfinished.pop(sequence)
+    for segments in unfinished.values():
+        gap = form.sequence_length - sum(length for _, _, length, _ in segments)
+        yield [*segments, (None, None, gap, np.full(gap, form.end_id, form.dtype).tobytes())]
+
+
 def _matrices(form: TokenFormat, rows_per_matrix: int, batches: Batches) -> Iterator[Columns]:
-    """Lay out pieces that arrive in the order of their sequences and offsets."""
-    pieces = (piece for batch in batches for piece in batch.to_pylist())
-    padding = np.array(form.end_id, form.dtype).tobytes()
-    for matrix_id, of_matrix in groupby(pieces, lambda p: p["sequence_id"] // rows_per_matrix):
-        segments = []
-        for _, of_row in groupby(of_matrix, lambda p: p["sequence_id"]):
-            row = [(p["doc_id"], p["start"], p["length"], p["ids"]) for p in of_row]
-            gap = form.sequence_length - sum(length for _, _, length, _ in row)
-            segments += [*row, (None, None, gap, padding * gap)] if gap else row
-        doc_ids, starts, lengths, ids = zip(*segments)
+    sequences, numbers = _sequences(form, batches), count(first_id_of_group())
+    while rows := list(islice(sequences, rows_per_matrix)):
+        doc_ids, starts, lengths, ids = zip(*chain.from_iterable(rows))
         positions = unrolled(np.array(lengths))[1].astype(form.dtype).tobytes()
-        shape = sum(lengths) // form.sequence_length, form.sequence_length
-        matrix = matrix_id, *shape, form.dtype, b"".join(ids), positions
-        yield [[value] for value in (*matrix, bounds_of(lengths).tolist(), doc_ids, starts)]
+        header = next(numbers), len(rows), form.sequence_length, form.dtype
+        content = b"".join(ids), positions, bounds_of(lengths).tolist(), doc_ids, starts
+        yield [[value] for value in (*header, *content)]

@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -27,8 +26,10 @@ from tieout.llm.batches import (
 from tieout.llm.documents import text_or_empty
 from tieout.storage.files import Location
 
-_BLOCK_BYTES = 4 << 20
-_REMEMBERED_WORDS = 600_000
+_BLOCK_BYTES = 2 << 20
+# What an encoder may spend on remembering words, and what Python adds to the bytes of each.
+_MEMORY_BYTES = 80 << 20
+_ENTRY_BYTES = 130
 _WORDS_PER_CALL = 256
 _BYTES_PER_TOKEN = 4
 _SPACE = 0x20
@@ -60,7 +61,8 @@ def token_pieces(docs: DataFrame, form: TokenFormat) -> DataFrame:
 
     Only a document longer than a sequence is cut. Its first piece takes the remainder and all
     others are full, so nothing is lost. A null or empty text is the end id alone. Every input row
-    is a document of its own, whatever its id.
+    is a document of its own, whatever its id. As in the tokenizer itself, the spelling of a special
+    token within a text gives that token.
     """
     spark = docs.sparkSession
     definition = Location(spark, form.tokenizer_file).read_text()
@@ -70,8 +72,9 @@ def token_pieces(docs: DataFrame, form: TokenFormat) -> DataFrame:
     shared = spark.sparkContext.broadcast(definition)
 
     def tokenize(batches: Batches) -> Iterator[Columns]:
-        encoder = _encoder(shared.value)
+        encoder = None
         for block in text_blocks(batches, _BLOCK_BYTES):
+            encoder = encoder or Encoder(shared.value)
             ids, bounds = encoder.encode(block["text"])
             ids = np.insert(ids.astype(form.dtype), bounds[1:], form.end_id)
             sizes = np.diff(bounds) + 1
@@ -106,6 +109,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._by_word = _splits_at_spaces(json.loads(definition))
         self._known: dict[bytes, bytes] = {}
+        self._known_bytes = 0
         vocabulary = self._tokenizer.get_vocab()
         # A byte-level token is spelt with one character per byte.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -125,13 +129,15 @@ class Encoder:
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         """The ids of each word, as a binary value."""
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
+        if self._known_bytes > _MEMORY_BYTES:
+            self._known, self._known_bytes = {}, 0
         words = distinct.to_numpy(zero_copy_only=False)
         found = pa.array(list(map(self._known.get, words)), pa.large_binary())
         is_new = found.is_null().to_numpy(zero_copy_only=False)
-        learnt = self._encode_words(distinct.filter(is_new))
+        new = distinct.filter(is_new)
+        learnt = self._encode_words(new)
         self._known.update(zip(words[is_new], learnt.to_numpy(zero_copy_only=False)))
+        self._known_bytes += new.nbytes + learnt.nbytes + _ENTRY_BYTES * len(new)
         place = np.where(is_new, len(found) + np.cumsum(is_new) - 1, np.arange(len(found)))
         return pa.concat_arrays([found, learnt]).take(place)
 
@@ -151,12 +157,6 @@ class Encoder:
         return np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of(list(map(len, lists)))
 
 
-@lru_cache(maxsize=1)
-def _encoder(definition: str) -> Encoder:
-    """One encoder per Python worker, so that what it remembers serves many tasks."""
-    return Encoder(definition)
-
-
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """For each byte, and for the end: is it a space before something that is surely none?"""
     starts = np.zeros(len(data) + 1, bool)
