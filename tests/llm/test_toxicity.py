@@ -40,7 +40,8 @@ def test_held_out_labels_and_other_columns_change_no_score(spark, medium, tmp_pa
 
 def test_inflected_insults_are_caught_and_odd_rows_are_not(spark):
     texts = [prose(n, 30) + f" {INSULT}" * (n % 4 == 0) for n in range(120)] + [None]
-    judged = labels(spark, *[(n, int(n % 4 == 0)) for n in range(120)], (0, 0), (1, None), (None, 1))
+    odd_labels = [(0, 0), (1, None), (None, 1)]
+    judged = labels(spark, *[(n, int(n % 4 == 0)) for n in range(120)], *odd_labels)
     model = train_toxicity(documents(spark, texts, clashing=True), judged)
     new = [f"You {INSULT.upper()}S!", f"{'plain ' * 400_000}{INSULT}", *ODD_TEXTS, "x"]
     ids = [-1, -2, None, *range(1, len(ODD_TEXTS)), 3]
@@ -50,7 +51,9 @@ def test_inflected_insults_are_caught_and_odd_rows_are_not(spark):
     assert model.score(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("rows, score", [([], 1 / 3), ([(0, 0), (1, 0)], 0.2), ([(0, 1), (1, 1)], 0.6)])
+@pytest.mark.parametrize(
+    ("rows", "score"), [([], 1 / 3), ([(0, 0), (1, 0)], 0.2), ([(0, 1), (1, 1)], 0.6)]
+)
 def test_without_both_labels_every_text_scores_the_same(spark, rows, score):
     docs = documents(spark, ["one text", "another", None])
     scored = train_toxicity(docs, labels(spark, *rows)).score(docs)

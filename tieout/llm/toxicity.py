@@ -24,10 +24,12 @@ from tieout.llm.documents import labelled_sample, text_or_empty
 from tieout.session import shuffle_width
 from tieout.storage.scratch import TemporaryTable
 
-GRAM_LENGTHS = (4, 5, 6)
+GRAM_LENGTHS = (4, 5, 6, 7)
 BUCKET_BITS = 22
-# The penalty leaves n-grams with a ratio near 0 no weight, yet they would fill most of each vector.
-MIN_LOG_RATIO = 0.7
+# Every n-gram is taken to occur in this many more texts, split between the labels as all texts are.
+PSEUDO_TEXTS = 30
+# Only n-grams that speak for toxicity are used, so that harmless text cannot dilute an insult.
+MIN_LOG_RATIO = 0.5
 
 _BLOCK_BYTES = 1 << 20
 _STRETCH_CHARACTERS = 1 << 20
@@ -69,7 +71,7 @@ def train_toxicity(
     labels: DataFrame,
     max_examples: int = 40_000,
     min_evidence: float = 8.0,
-    penalty: float = 1.0,
+    penalty: float = 0.3,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` of the documents that ``labels`` (doc_id, toxic) judges.
 
@@ -127,10 +129,9 @@ def _telling_grams(
         F.when(seen > 0, seen * F.log(seen * total / (size * holding))).otherwise(0)
         for seen, size, holding in cells
     )
-    # Both classes get pseudo-counts in proportion to their sizes, so no evidence means ratio 0.
     share = (positive + 1) / (total + 2)
-    ratio = F.log((toxic / share + 1) / (clean / (1 - share) + 1))
-    telling = counts.where((evidence >= min_evidence) & (F.abs(ratio) >= MIN_LOG_RATIO))
+    ratio = F.log((toxic / share + PSEUDO_TEXTS) / (clean / (1 - share) + PSEUDO_TEXTS))
+    telling = counts.where((evidence >= min_evidence) & (ratio >= MIN_LOG_RATIO))
     table = telling.select("bucket", ratio.alias("ratio")).toArrow().sort_by("bucket")
     return table["bucket"].to_numpy(), table["ratio"].to_numpy()
 
