@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose, stored_texts
-from tests.support import assert_rows
+from tests.support import AS_IF_LARGE, assert_rows, final_plan, settings
 from tieout.llm import jobs, repeats
-from tieout.llm.repeats import find_repeats, remove_repeats
+from tieout.llm.repeats import find_repeats, remove_repeats, repeated_spans
 from tieout.llm.suffix_index import Sampling, SuffixIndex
 from tieout.storage.scratch import scratch_root
 
@@ -89,6 +89,27 @@ def test_an_empty_table(spark):
     assert find_repeats(documents(spark, [])).count() == 0
 
 
+def test_each_batch_can_be_cleaned_as_it_arrives(spark):
+    docs = documents(spark, planted()).selectExpr("doc_id AS id", "binary(text) AS text")
+    expected = [(number, spans) for number, spans in enumerate(brute_force(planted())) if spans]
+    with SuffixIndex(spark) as index:
+        for day in range(2):
+            batch = docs.where(f"id DIV 40 = {day}")
+            index.add(batch)
+            found = repeated_spans(docs, index, batch)
+            assert_rows(found, [row for row in expected if row[0] // 40 == day])
+
+
+def test_levels_are_scanned_without_a_shuffle(spark):
+    texts = documents(spark, [prose(1, 99)] * 2).selectExpr("doc_id AS id", "binary(text) AS text")
+    with settings(spark, AS_IF_LARGE), SuffixIndex(spark) as index:
+        for number in range(2):
+            index.add(texts.where(F.col("id") == number))
+        older, newer = index._levels
+        plan = final_plan(older.side_by_side(newer, "full"))
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+
+
 def test_levels_merge_like_a_binary_counter_and_are_removed(spark):
     before = scratch_root(spark).names()
     docs = documents(spark, [prose(n, 500) for n in range(7)])

@@ -16,12 +16,13 @@ from zlib import crc32
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tieout.distributed.joins import lookup
 from tieout.functions.columns import all_of, free_name, named
 from tieout.llm.batches import Batches, Columns, as_batches, as_rows, map_batches
 from tieout.llm.documents import lean_disk, let, text_or_empty, with_row_ids
 from tieout.llm.suffix_index import Sampling, SuffixIndex
 from tieout.session import shuffle_width
-from tieout.storage.scratch import materialize
+from tieout.storage.scratch import TemporaryTable, materialize
 
 # A head with more stretches than an average task gets, within these bounds, is split by window.
 HOT_STRETCHES = (500, 20_000)
@@ -96,7 +97,7 @@ def _with_spans(docs: DataFrame, name: str, sampling: Sampling, batches: int) ->
         for batch in _id_ranges(texts, batches):
             index.add(batch)
         index.drop_levels()
-        spans = materialize(repeated_spans(texts, index)).toDF(row_id, name)
+        spans = repeated_spans(texts, index).toDF(row_id, name)
     found = F.coalesce(name, F.array()).alias(name)
     return docs.join(spans, row_id, "left").select(*map(named, columns), found)
 
@@ -111,17 +112,32 @@ def _id_ranges(texts: DataFrame, batches: int) -> Iterator[DataFrame]:
         yield texts.where(all_of(bounds))
 
 
-def repeated_spans(texts: DataFrame, index: SuffixIndex) -> DataFrame:
-    """The ``id`` and ``spans`` of the texts that repeat something. ``texts`` are all those indexed."""
+def repeated_spans(
+    texts: DataFrame, index: SuffixIndex, batch: DataFrame | None = None
+) -> DataFrame:
+    """The ``id`` and ``spans`` of those that repeat something, among all indexed ``texts``.
+
+    To clean just one ``batch`` as it arrives, name it. Only its own matches are then compared.
+    """
     matches = index.matches()
-    check = _WindowCheck(index.sampling.min_length, _hot_heads(matches))
+    if batch is None:
+        return _compared(texts, matches, index.sampling)
+    heads = matches.join(batch, "id", "left_semi").select("head").distinct()
+    with TemporaryTable(lookup(matches, heads, ["head"], spread_by=["id"], how="inner")) as own:
+        return _compared(texts, own, index.sampling).join(batch, "id", "left_semi")
+
+
+def _compared(texts: DataFrame, matches: DataFrame, sampling: Sampling) -> DataFrame:
+    check = _WindowCheck(sampling.min_length, _hot_heads(matches))
     stretch = F.struct("start", (F.col("start") + F.col("length")).alias("stop"), "head")
     wanted = matches.groupBy("id").agg(F.sort_array(F.collect_set(stretch)).alias("wanted"))
     asked = texts.join(wanted, "id").sortWithinPartitions("id")
     asked = asked.select("id", "text", "wanted.start", "wanted.stop", "wanted.head")
-    fetched = map_batches(asked, check.fetch, _STRETCHES)
-    together = fetched.repartition("head").sortWithinPartitions("head", "id", "start")
-    return _maximal_runs(map_batches(together, check.compare, "id bigint, start int, stop int"))
+    # Storing the stretches releases the shuffled texts before the stretches are shuffled in turn.
+    with TemporaryTable(map_batches(asked, check.fetch, _STRETCHES)) as fetched:
+        together = fetched.repartition("head").sortWithinPartitions("head", "id", "start")
+        repeats = map_batches(together, check.compare, "id bigint, start int, stop int")
+        return materialize(_maximal_runs(repeats))
 
 
 def _hot_heads(matches: DataFrame) -> frozenset[int]:
@@ -173,11 +189,17 @@ class _WindowCheck:
             met.add(content)
             return len(met) > before
 
+        def note_repeat(start: int, stop: int) -> None:
+            if repeats and start <= repeats[-1][1]:
+                start = repeats.pop()[0]
+            repeats.append((start, stop))
+
         for row_id, text, starts, stops, heads in rows:
+            repeats: list[tuple[int, int]] = []
             for start, stop, head in zip(starts, stops, heads):
                 content = text[start:stop]
                 if not is_new(content):
-                    yield row_id, row_id, start, stop, None
+                    note_repeat(start, stop)
                 elif head not in self.hot_heads:
                     yield head, row_id, start, stop, content
                 else:
@@ -185,7 +207,8 @@ class _WindowCheck:
                         if window == content or is_new(window):
                             yield crc32(window), row_id, at, at + len(window), window
                         else:
-                            yield row_id, row_id, at, at + len(window), None
+                            note_repeat(at, at + len(window))
+            yield from ((row_id, row_id, start, stop, None) for start, stop in repeats)
 
     def _repeats(self, group: Iterable[tuple]) -> Iterator[tuple]:
         contents: set[bytes] = set()

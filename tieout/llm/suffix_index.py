@@ -112,18 +112,19 @@ class _Level:
         self.size = self.rows.count()
 
     def side_by_side(self, newer: _Level, how: str) -> DataFrame:
-        """Walk both arrays in order, with this one's entries as ``old`` and the other's as ``new``."""
+        """Walk both arrays in order, with their entries as ``old`` and ``new``."""
         entry = F.struct("matched", "id", "start", "length")
         old = self.suffixes.select(*_SORT_KEY, entry.alias("old")).hint("merge")
         return old.join(newer.suffixes.select(*_SORT_KEY, entry.alias("new")), _SORT_KEY, how)
 
 
 class SuffixIndex:
-    """The levels, in the shared checkpoint folder. As a context manager it removes them at the end."""
+    """The levels, in the shared checkpoint folder. As a context manager it cleans up."""
 
     def __init__(self, spark: SparkSession, sampling: Sampling = Sampling()):
         self.sampling = sampling
-        self._spark, self._buckets = spark, shuffle_width(spark)
+        most_buckets = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        self._spark, self._buckets = spark, min(shuffle_width(spark), most_buckets)
         self._levels: list[_Level] = []
         self._matches: list[TemporaryTable] = []
 
@@ -134,7 +135,7 @@ class SuffixIndex:
             self._merge_like_levels()
             array = _Level(self._suffix_array(batch), self._buckets)
             found = [array.rows.where("matched")]
-            newly_matched = [F.when(~F.col(side)["matched"], F.col(side)) for side in ("old", "new")]
+            newly_matched = [F.when(~side["matched"], side) for side in map(F.col, ("old", "new"))]
             for level in self._levels:
                 found.append(unpivot(level.side_by_side(array, "inner"), newly_matched, ["head"]))
             self._levels.append(array)
@@ -169,7 +170,7 @@ class SuffixIndex:
     def _suffix_array(self, batch: DataFrame) -> DataFrame:
         """Merge the sorted runs of all tasks. Neighbours with equal heads match."""
         schema = "head binary, tie int, matched boolean, id bigint, start int, length int"
-        runs = map_batches(batch.select("id", "text"), self.sampling.sorted_runs, schema)
+        runs = map_batches(batch.select("id", "text").dropna(), self.sampling.sorted_runs, schema)
         equals = Window.partitionBy(*_SORT_KEY).orderBy("id", "start")
         follows, precedes = (F.isnotnull(look("id").over(equals)) for look in (F.lag, F.lead))
         return runs.repartition(self._buckets, *_SORT_KEY).withColumns(
