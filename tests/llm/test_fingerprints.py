@@ -20,7 +20,8 @@ from tieout.llm.fingerprints import (
 def test_anchors_equal_brute_force(spark, syncmers):
     k, s = syncmers.k, syncmers.s
     docs = documents(spark, [*ODD_TEXTS[1:], prose(1, 1500), "exactly twenty-four long"])
-    ranks = f"transform(sequence(0, octet_length(text)), n -> hash(substr(binary(text), n + 1, {s})))"
+    rank = f"hash(substr(binary(text), n + 1, {s}))"
+    ranks = f"transform(sequence(0, octet_length(text)), n -> {rank})"
     found = docs.select("text", F.expr(ranks), syncmers.anchors(F.col("text"))["position"])
     for text, ranks, positions in found.collect():
         inner = [ranks[at : at + k - s + 1] for at in range(len(text.encode()) - k + 1)]

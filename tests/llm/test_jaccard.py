@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose, stored_texts, words_of
 from tests.support import assert_rows
-from tieout.llm import jaccard, jobs, shingles
+from tieout.llm import jaccard, jobs, parcels, shingles
 from tieout.llm.jaccard import (
     Similarity,
     drop_near_duplicates,
@@ -53,8 +53,10 @@ def families():
 
 @pytest.mark.parametrize("similarity", [Similarity(3, 0.9), Similarity(5, 0.8), Similarity(2, 0.5)])
 def test_groups_equal_brute_force(spark, monkeypatch, similarity):
-    # Makes these few rows take the ways of hot shingles and long lists.
+    # Makes these few rows take the ways of hot shingles, large clusters and long lists.
     monkeypatch.setattr(shingles, "COMMON_FROM", 100)
+    monkeypatch.setattr(shingles, "MAX_COMMON_SHINGLES", 50)
+    monkeypatch.setattr(parcels, "FAN_OUT", similarity.words)
     monkeypatch.setattr(jaccard, "TILE_ENTRIES", 16)
     monkeypatch.setattr(jaccard, "REACH_GROWTH", 12)
     monkeypatch.setattr(jaccard, "TRIAL_SHARE", 0.5)

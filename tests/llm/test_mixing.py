@@ -47,7 +47,8 @@ def test_every_beginning_of_the_stream_has_the_target_shares(spark):
 
 def test_the_job_comes_near_its_targets_and_reruns_agree(spark, medium):
     mixed = jobs.source_mix(spark, medium.folder)
-    medium.assert_states(jobs_sql.MIX_TARGETS, mixed.select("doc_id", "size", "source_size", "target"))
+    targets = mixed.select("doc_id", "size", "source_size", "target")
+    medium.assert_states(jobs_sql.MIX_TARGETS, targets)
     found = mixed.toPandas()
     sources = found.groupby("source").agg({"taken": "sum", "target": "max"})
     assert ((sources.taken - sources.target).abs() <= found["size"].max()).all()

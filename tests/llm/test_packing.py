@@ -107,17 +107,17 @@ def test_the_packing_job_is_lossless_and_tight(spark, medium, tokenizer, form):
 
 def test_odd_rows_are_packed_alike_however_they_are_partitioned(spark, tokenizer, form):
     form, docs = replace(form, sequence_length=16), documents(spark, TEXTS, IDS, clashing=True)
-    packed = pack_documents(docs, form, pieces_per_group=200)
+    packed = pack_documents(docs, form, pieces_per_group=30)
     expected = expected_pieces(tokenizer, form, zip(IDS, TEXTS))
     assert_rows(packed.drop("sequence_id", "offset"), expected)
     assert max(sequence_lengths(packed.select("sequence_id", "offset", "length").collect())) == 16
-    assert_rows(pack_documents(docs.repartition(5), form, pieces_per_group=200), packed.collect())
+    assert_rows(pack_documents(docs.repartition(5), form, pieces_per_group=30), packed.collect())
 
 
 def test_matrices_read_without_spark_give_back_every_document(spark, tokenizer, form, tmp_path):
     form = replace(form, sequence_length=16, dtype="<u2")
     docs = documents(spark, TEXTS, IDS, clashing=True)
-    matrices = write_token_matrices(docs, form, tmp_path / "ids", 8, pieces_per_group=200)
+    matrices = write_token_matrices(docs, form, tmp_path / "ids", 8, pieces_per_group=30)
     found = []
     for stored in pq.read_table(tmp_path / "ids").to_pylist():
         ids, positions, bounds = load_matrix(stored).values()

@@ -35,7 +35,8 @@ def tiny_model(scores: dict[str, float]) -> bytes:
         fields = b"\n%c%s\x15%s" % (len(piece.encode()), piece.encode(), struct.pack("<f", score))
         return b"\n%c%s" % (len(fields + more), fields + more)
 
-    return entry("<unk>", 0, AS_UNKNOWN) + b"".join(map(entry, scores, scores.values())) + AS_UNIGRAM
+    pieces = b"".join(map(entry, scores, scores.values()))
+    return entry("<unk>", 0, AS_UNKNOWN) + pieces + AS_UNIGRAM
 
 
 def test_the_job_equals_the_encoder(spark, medium, encoder):
@@ -54,7 +55,9 @@ def test_odd_rows_and_a_very_long_text(spark, model_file, encoder):
 @settings(deadline=None, max_examples=300, database=None)
 @given(
     st.dictionaries(
-        st.text("abé▁", min_size=1, max_size=4), st.sampled_from([-1, -2, -3, -0.1, -7e4]), min_size=1
+        st.text("abé▁", min_size=1, max_size=4),
+        st.sampled_from([-1, -2, -3, -0.1, -7e4]),
+        min_size=1,
     ),
     st.lists(st.text("abé ?", max_size=40), max_size=5),
 )

@@ -105,6 +105,13 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
+def run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, and where the last one ends."""
+    is_bound = np.ones(len(values) + 1, bool)
+    is_bound[1:-1] = values[1:] != values[:-1]
+    return np.flatnonzero(is_bound)
+
+
 def unrolled(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each element of stretches of these lengths: its stretch, and its place within that."""
     stretch = np.repeat(np.arange(len(lengths)), lengths)

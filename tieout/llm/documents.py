@@ -8,7 +8,7 @@ from contextlib import AbstractContextManager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tieout.distributed.ordering import numbered
+from tieout.distributed.ordering import lowest_rows, numbered
 from tieout.functions.columns import free_name
 from tieout.session import default_settings
 from tieout.storage.scratch import materialize
@@ -72,6 +72,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, at_most: int) -> DataFra
     return docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(chosen), "doc_id")
 
 
+def heaviest(counted: DataFrame, at_most: int) -> dict:
+    """A table of values and their ``count`` as a mapping, cut to the ``at_most`` highest."""
+    found = counted.take(at_most + 1)
+    if len(found) > at_most:
+        found = lowest_rows(counted, [-F.col("count"), counted.columns[0]], at_most).collect()
+    return dict(found)
+
+
 def lean_disk(spark: SparkSession) -> AbstractContextManager[None]:
     """Within the block, tables are compressed well and each step releases its shuffle files."""
     return default_settings(spark, _LEAN_DISK)

@@ -46,7 +46,9 @@ def read_labels(spark: SparkSession, data_dir: AnyPath) -> DataFrame:
     return (Location(spark, data_dir) / "labels.parquet").read_rows()
 
 
-def quality_model(docs: DataFrame, data_dir: AnyPath, max_trusted: int = MAX_TRUSTED) -> QualityModel:
+def quality_model(
+    docs: DataFrame, data_dir: AnyPath, max_trusted: int = MAX_TRUSTED
+) -> QualityModel:
     """Contrast all ``docs`` with at most ``max_trusted`` of them that are labelled as good."""
     labels = read_labels(docs.sparkSession, data_dir)
     good = labels.where(F.col("quality") == 1).select("doc_id").distinct()

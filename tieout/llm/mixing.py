@@ -1,10 +1,10 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 Each source is a queue of its shuffled documents, repeated for a limited number of epochs. A
-document *finishes* when its source has sent all words up to its end, at a rate equal to the source's
-target weight (Demers, Keshav and Shenker, "Analysis and simulation of a fair queueing algorithm",
-1989). Sorted by that time, any beginning of the stream holds the sources in their target shares,
-so the mix is the beginning that fits the budget.
+document *finishes* when its source has sent all words up to its end, at a rate equal to its target
+weight (Demers, Keshav and Shenker, "Analysis and simulation of a fair queueing algorithm", 1989).
+Sorted by that time, any beginning of the stream holds the sources in their target shares, so the
+mix is the beginning that fits the budget.
 
 Only sizes and hashes are sorted. The texts stay where they are.
 """
@@ -41,7 +41,7 @@ class Mix:
         return self._sources.select("source", "source_size", "target", "taken")
 
     def shares(self) -> DataFrame:
-        """Per input row: its ``size``, its source's figures, its ``copies`` and the words ``taken``."""
+        """Per input row: its ``size``, its source's figures, its ``copies`` and words ``taken``."""
         sources = self._sources.drop("taken")
         copies = _copies(F.col("draw"), F.col("last"))
         return self._by_source(self._sizes, sources, F.col("draw")).select(

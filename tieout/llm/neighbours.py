@@ -13,7 +13,7 @@ from tieout.session import shuffle_width
 
 
 def with_next(docs: DataFrame, **derived: Column) -> DataFrame:
-    """``doc_id``, ``text`` and the ``derived`` columns, and as ``next_<name>`` those of the next row.
+    """``doc_id``, ``text`` and the ``derived`` columns, and the next row's as ``next_<name>``.
 
     Rows follow each other in the order of ``with_row_ids``, and the first follows the last. They
     are cut into ranges of ids, and the first row of each range also visits the range before it.

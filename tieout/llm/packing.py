@@ -9,18 +9,21 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
+from functools import lru_cache
 from math import ceil
 
 import numpy as np
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.batches import Batches, Columns, extended, map_batches
 from tieout.llm.tokens import TokenFormat, estimate_pieces, token_pieces
+from tieout.session import shuffle_width
 
-# Larger groups fill their sequences no better, and would have tasks buffer tens of megabytes.
+# Larger groups fill their sequences hardly any better.
 PIECES_PER_GROUP = 8_000
+# Each group numbers its sequences within a range of its own.
+IDS_PER_GROUP = 1 << 32
 
 
 class Bins(ABC):
@@ -89,27 +92,27 @@ def pack_documents(
     """
 
     def place(batches: Batches) -> Iterator[Columns]:
-        bins = SumOfSquares(form.sequence_length)
+        bins_of = lru_cache(maxsize=1)(lambda _: SumOfSquares(form.sequence_length))
         for batch in filter(len, batches):
-            sequence, offset = np.array(list(map(bins.place, batch["length"].to_pylist()))).T
-            yield [*batch.columns, first_id_of_group() + sequence, offset]
+            groups, lengths = (batch[name].to_pylist() for name in ("group", "length"))
+            places = [bins_of(group).place(length) for group, length in zip(groups, lengths)]
+            sequence, offset = np.array(places).T
+            yield [*batch.columns, np.array(groups) * IDS_PER_GROUP + sequence, offset]
 
     pieces = grouped_pieces(docs, form, pieces_per_group)
-    return map_batches(pieces, place, extended(pieces.schema, "sequence_id bigint, offset bigint"))
+    schema = extended(pieces.schema, "sequence_id bigint, offset bigint")
+    return map_batches(pieces, place, schema).drop("group")
 
 
 def grouped_pieces(docs: DataFrame, form: TokenFormat, pieces_per_group: int) -> DataFrame:
-    """The ``token_pieces`` with one group in each partition, longest first."""
+    """The ``token_pieces`` with their ``group``. Each group lies together, longest first."""
     groups = max(1, ceil(estimate_pieces(docs, form) / pieces_per_group))
+    groups_per_task = max(1, groups // shuffle_width(docs.sparkSession))
     return (
         token_pieces(docs, form)
         .withColumn("draw", F.xxhash64("doc_id", "piece", "ids"))
-        .repartitionById(groups, F.pmod("draw", F.lit(groups)).cast("int"))
-        .sortWithinPartitions(F.desc("length"), "draw")
+        .withColumn("group", F.pmod("draw", F.lit(groups)).cast("int"))
+        .repartitionById(ceil(groups / groups_per_task), "group")
+        .sortWithinPartitions("group", F.desc("length"), "draw")
         .drop("draw")
     )
-
-
-def first_id_of_group() -> int:
-    """In the task that packs a group: where the numbers begin that no other group uses."""
-    return TaskContext.get().partitionId() << 32

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tieout.distributed.joins import lookup
 from tieout.functions.columns import all_of, free_name, named
 from tieout.llm.batches import Batches, Columns, as_batches, as_rows, map_batches
-from tieout.llm.documents import lean_disk, let, text_or_empty, with_row_ids
+from tieout.llm.documents import heaviest, lean_disk, let, text_or_empty, with_row_ids
 from tieout.llm.suffix_index import Sampling, SuffixIndex
 from tieout.session import shuffle_width
 from tieout.storage.scratch import TemporaryTable, materialize
@@ -144,7 +144,7 @@ def _hot_heads(matches: DataFrame) -> frozenset[int]:
     least, most = HOT_STRETCHES
     limit = min(max(matches.count() // shuffle_width(matches.sparkSession), least), most)
     hot = matches.groupBy("head").count().where(F.col("count") > limit)
-    return frozenset(head for head, _ in hot.orderBy(F.desc("count")).take(MAX_HOT_HEADS))
+    return frozenset(heaviest(hot, MAX_HOT_HEADS))
 
 
 def _maximal_runs(repeats: DataFrame) -> DataFrame:

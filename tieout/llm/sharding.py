@@ -114,13 +114,14 @@ def hypergeometric(random: np.random.Generator, counts: np.ndarray, wanted: int)
     """How many of each kind there are among ``wanted`` items drawn without replacement.
 
     NumPy's own sampler stops at a billion items. Here every item is taken with the same chance,
-    and the surplus or shortfall is corrected in the same way until none is left. No step tells
-    items apart, so every subset of the wanted size is equally likely.
+    and the small surplus or shortfall is then corrected by items picked at random. Neither step
+    tells items apart, so every subset of the wanted size is equally likely.
     """
-    taken = np.zeros_like(counts)
-    while missing := int(wanted - taken.sum()):
-        pool = counts - taken if missing > 0 else taken
-        taken += np.sign(missing) * random.binomial(pool, abs(missing) / pool.sum())
+    taken = random.binomial(counts, wanted / max(counts.sum(), 1))
+    missing = wanted - taken.sum()
+    ends = np.cumsum(counts - taken if missing > 0 else taken)
+    picked = random.choice(ends[-1], abs(missing), replace=False)
+    np.add.at(taken, ends.searchsorted(picked, side="right"), np.sign(missing))
     return taken
 
 

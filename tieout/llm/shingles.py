@@ -2,14 +2,12 @@
 
 Shingles are 64-bit hashes. Their frequencies are counted over all documents: each shingle travels
 to the task that counts it, and returns to its document only if some other document holds it too.
-Both ways they travel in parcels, at about eight bytes each instead of a row each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 from math import ceil
@@ -22,7 +20,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from tieout.frames import union_all
-from tieout.llm.batches import Batches, Columns, bounds_of, map_batches, text_blocks
+from tieout.llm.batches import Batches, Columns, bounds_of, map_batches, run_bounds, text_blocks
+from tieout.llm.documents import heaviest
+from tieout.llm.parcels import PARCELS, Entries, Route, unpack
 from tieout.session import shuffle_width
 from tieout.storage.scratch import TemporaryTable
 
@@ -35,7 +35,6 @@ TURNS = 2
 _BLOCK_BYTES = 4 << 20
 _SHINGLES_PER_TASK = 1_500_000
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-_PARCELS = "task int, ids binary, shingles binary, counts binary"
 
 # A set's id and size, its shingles that other documents hold too, and how many hold each.
 RankedSet = tuple[int, int, np.ndarray, np.ndarray]
@@ -60,14 +59,14 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
         for later in range(first + 1, first + width):
             shingles = shingles * _MULTIPLIER + hashes[later : later + count]
         shingles = np.sort(shingles.view(np.int64))
-        sets.append(shingles[_run_bounds(shingles)[:-1]])
+        sets.append(shingles[run_bounds(shingles)[:-1]])
     return sets
 
 
 def profile_sets(texts: DataFrame, words: int) -> DataFrame:
     """For each ``id``, ``doc_id`` and ``text``: the set's ``size`` and a 128-bit ``digest`` of it.
 
-    The first row of each block also tells which shingles are ``frequent`` there, and their ``counts``.
+    The first row of each block also has the shingles ``frequent`` there, and their ``counts``.
     """
 
     def profile(batches: Batches) -> Iterator[Columns]:
@@ -94,109 +93,76 @@ def rank_sets(
     """Store what ``describe`` makes of the sets that ``wanted`` lists by ``id`` and ``size``."""
     total = profiles.agg(F.zeroifnull(F.sum("size"))).first()[0]
     tasks = max(shuffle_width(texts.sparkSession), ceil(total / TURNS / _SHINGLES_PER_TASK))
-    census = _Census(words, tasks, *_common_shingles(profiles))
+    seen = profiles.select(F.inline(F.arrays_zip("frequent", "counts"))).toDF("shingle", "count")
+    totals = seen.groupBy("shingle").agg(F.sum("count").alias("count"))
+    common = heaviest(totals.where(F.col("count") >= COMMON_FROM), MAX_COMMON_SHINGLES)
+    census = _Census(words, tasks, common)
     with ExitStack() as stored:
-        returning = [map_batches(wanted.select("id", "size"), census.announce, _PARCELS)]
+        returning = [map_batches(wanted.select("id", "size"), census.announce, PARCELS)]
         for turn in range(TURNS):
-            sent = map_batches(texts.select("id", "text"), partial(census.send, turn), _PARCELS)
-            counted = map_batches(sent.repartitionById(tasks, "task"), census.count, _PARCELS)
+            sent = map_batches(texts.select("id", "text"), partial(census.send, turn), PARCELS)
+            counted = map_batches(census.outward.deliver(sent), census.count, PARCELS)
             returning.append(stored.enter_context(TemporaryTable(counted)))
-        home = union_all(returning).repartitionById(tasks, "task")
+        home = census.homeward.deliver(union_all(returning))
         return TemporaryTable(map_batches(home, lambda part: describe(_ranked(part)), schema))
 
 
-def _common_shingles(profiles: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The commonest shingles in order, and at least how many documents hold each."""
-    seen = profiles.select(F.inline(F.arrays_zip("frequent", "counts")))
-    totals = seen.groupBy("frequent").agg(F.sum("counts").alias("total"))
-    top = totals.where(F.col("total") >= COMMON_FROM).orderBy(F.desc("total"), "frequent")
-    table = top.limit(MAX_COMMON_SHINGLES).toArrow().sort_by("frequent")
-    return table["frequent"].to_numpy(), table["total"].to_numpy().clip(max=2**32 - 1)
-
-
-@dataclass(frozen=True)
 class _Census:
     """The steps of the shingles' round trip."""
 
-    words: int
-    tasks: int
-    common: np.ndarray
-    common_counts: np.ndarray
+    def __init__(self, words: int, tasks: int, common: dict[int, int]):
+        self._words = words
+        self._common = pa.array(list(common), pa.int64())
+        self._common_counts = np.array(list(common.values()), np.int64).clip(max=2**32 - 1)
+        self.outward = Route(tasks, self._counter_of)
+        self.homeward = Route(tasks, lambda entries: _mixed(entries.ids))
 
     def send(self, turn: int, batches: Batches) -> Iterator[Columns]:
-        """Address this turn's shingles by hash, and the common ones by document."""
+        """Send off this turn's shingles."""
         for block in text_blocks(batches, _BLOCK_BYTES):
-            sets = shingle_sets(block["text"], self.words)
+            sets = shingle_sets(block["text"], self._words)
             ids = np.repeat(block["id"].to_numpy(), list(map(len, sets)))
             shingles = np.concatenate(sets)
             due = (shingles >> 48) % TURNS == turn
-            ids, shingles = ids[due], shingles[due]
-            task = np.where(self._place_in_common(shingles) < 0, shingles, _mixed(ids))
-            yield _parcels(task % self.tasks, ids, shingles)
+            yield self.outward.pack(Entries(ids[due], shingles[due]))
 
     def count(self, batches: Batches) -> Iterator[Columns]:
         """Count one task's shingles, and send those that are shared back to their documents."""
-        ids, shingles, _ = _unpacked(batches)
+        ids, shingles, _ = unpack(batches)
         order = np.argsort(shingles)
-        holders = np.diff(_run_bounds(shingles[order])).astype(np.uint32)
+        holders = np.diff(run_bounds(shingles[order])).astype(np.uint32)
         counts = np.empty(len(order), np.uint32)
         counts[order] = np.repeat(holders, holders)
         place = self._place_in_common(shingles)
-        counts[place >= 0] = self.common_counts[place[place >= 0]]
-        ids, shingles, counts = (column[counts > 1] for column in (ids, shingles, counts))
-        yield _parcels(_mixed(ids) % self.tasks, ids, shingles, counts)
+        counts[place >= 0] = self._common_counts[place[place >= 0]]
+        shared = counts > 1
+        yield self.homeward.pack(Entries(ids[shared], shingles[shared], counts[shared]))
 
     def announce(self, batches: Batches) -> Iterator[Columns]:
         """Send each wanted set's size to where its shingles return, as an entry with count 0."""
         for batch in batches:
             ids, sizes = batch["id"].to_numpy(), batch["size"].to_numpy()
-            yield _parcels(_mixed(ids) % self.tasks, ids, sizes, np.zeros(len(ids), np.uint32))
+            yield self.homeward.pack(Entries(ids, sizes, np.zeros(len(ids), np.uint32)))
+
+    def _counter_of(self, entries: Entries) -> np.ndarray:
+        """A shingle is addressed by its hash, but a common one by its document."""
+        is_common = self._place_in_common(entries.shingles) >= 0
+        return np.where(is_common, _mixed(entries.ids), entries.shingles)
 
     def _place_in_common(self, shingles: np.ndarray) -> np.ndarray:
-        return pc.index_in(shingles, pa.array(self.common)).fill_null(-1).to_numpy()
+        return pc.index_in(shingles, self._common).fill_null(-1).to_numpy()
 
 
 def _ranked(batches: Batches) -> Iterator[RankedSet]:
-    ids, shingles, counts = _unpacked(batches)
+    ids, shingles, counts = unpack(batches)
     by_id = np.argsort(ids)
-    for first, stop in pairwise(_run_bounds(ids[by_id]).tolist()):
+    for first, stop in pairwise(run_bounds(ids[by_id]).tolist()):
         own = by_id[first:stop]
         own = own[np.lexsort((shingles[own], counts[own]))]
         if counts[own[0]] == 0:
             yield int(ids[own[0]]), int(shingles[own[0]]), shingles[own[1:]], counts[own[1:]]
 
 
-def _parcels(
-    task: np.ndarray, ids: np.ndarray, shingles: np.ndarray, counts: np.ndarray | None = None
-) -> Columns:
-    """One row per task. Ids travel as compressed differences, which are mostly 0."""
-    order = np.argsort(task.astype(np.min_scalar_type(task.max(initial=0))), kind="stable")
-    parts = [order[first:stop] for first, stop in pairwise(_run_bounds(task[order]))]
-    return (
-        [task[part[0]] for part in parts],
-        [pa.compress(np.diff(ids[part], prepend=0), "zstd", asbytes=True) for part in parts],
-        [shingles[part].tobytes() for part in parts],
-        [b"" if counts is None else counts[part].tobytes() for part in parts],
-    )
-
-
-def _unpacked(batches: Batches) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    ids, shingles, counts = bytearray(), bytearray(), bytearray()
-    for parcel in (parcel for batch in batches for parcel in batch.to_pylist()):
-        steps = pa.decompress(parcel["ids"], len(parcel["shingles"]), "zstd")
-        ids += np.frombuffer(steps, np.int64).cumsum().tobytes()
-        shingles += parcel["shingles"]
-        counts += parcel["counts"]
-    return np.frombuffer(ids, "i8"), np.frombuffer(shingles, "i8"), np.frombuffer(counts, "u4")
-
-
-def _run_bounds(values: np.ndarray) -> np.ndarray:
-    """Where each run of equal values begins, and where the last one ends."""
-    is_bound = np.ones(len(values) + 1, bool)
-    is_bound[1:-1] = values[1:] != values[:-1]
-    return np.flatnonzero(is_bound)
-
-
 def _mixed(ids: np.ndarray) -> np.ndarray:
     """Ids of any pattern as evenly spread numbers."""
     return (ids.view(np.uint64) * _MULTIPLIER >> np.uint64(32)).view(np.int64)

@@ -23,7 +23,7 @@ from tieout.storage.files import AnyPath, Location
 UNKNOWN_PENALTY = 10
 RECENTRE_BEYOND = 100_000
 
-_BLOCK_BYTES = 8 << 20
+_BLOCK_BYTES = 12 << 20
 _LANE_BYTES = 2048
 
 
@@ -32,8 +32,10 @@ def count_tokens(docs: DataFrame, model_file: AnyPath) -> DataFrame:
 
     The counts are those of SentencePiece's unigram encoder: the same normalisation, the same 32-bit
     sums, and of equally good paths the one whose last piece is longest. A BPE model is read as a
-    unigram model too, which counts differently from its own merges. A null or empty text has no
-    tokens. Ids are only passed on, and nothing is shuffled.
+    unigram model too, which counts differently from its own merges. User-defined pieces compete
+    with their stored score.
+
+    A null or empty text has no tokens. Ids are only passed on, and nothing is shuffled.
     """
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(Location(spark, model_file).read_bytes())
@@ -91,7 +93,7 @@ class UnigramCounter:
 
     def __init__(self, model: bytes):
         self._model = processor = SentencePieceProcessor(model_proto=model)
-        special = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
+        special = processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte
         ids = range(processor.get_piece_size())
         pieces = {
             processor.id_to_piece(number): processor.get_score(number)

@@ -16,16 +16,16 @@ Spark's writer commits the files, so a lost executor leaves neither a torn nor a
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from itertools import chain, count, islice
+from itertools import chain, count, groupby, islice
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tieout.llm.batches import Batches, Columns, as_rows, bounds_of, map_batches, unrolled
-from tieout.llm.packing import PIECES_PER_GROUP, Bins, first_id_of_group, grouped_pieces
+from tieout.llm.packing import IDS_PER_GROUP, PIECES_PER_GROUP, Bins, grouped_pieces
 from tieout.llm.tokens import TokenFormat
 from tieout.storage.files import AnyPath, Location
 
@@ -118,10 +118,10 @@ def stored_pieces(matrices: DataFrame) -> DataFrame:
     )
 
 
-def _sequences(form: TokenFormat, batches: Batches) -> Iterator[list[tuple]]:
+def _sequences(form: TokenFormat, pieces: Iterable[tuple]) -> Iterator[list[tuple]]:
     """The segments of each sequence of a group. A full one is passed on at once."""
     bins, unfinished = BestFit(form.sequence_length), defaultdict(list)
-    for doc_id, start, length, ids in as_rows(batches, _PIECES_AT_ONCE):
+    for doc_id, start, length, ids, _ in pieces:
         sequence, offset = bins.place(length)
         unfinished[sequence].append((doc_id, start, length, ids))
         if offset + length == form.sequence_length:
@@ -132,10 +132,11 @@ def _sequences(form: TokenFormat, batches: Batches) -> Iterator[list[tuple]]:
 
 
 def _matrices(form: TokenFormat, rows_per_matrix: int, batches: Batches) -> Iterator[Columns]:
-    sequences, numbers = _sequences(form, batches), count(first_id_of_group())
-    while rows := list(islice(sequences, rows_per_matrix)):
-        doc_ids, starts, lengths, ids = zip(*chain.from_iterable(rows))
-        positions = unrolled(np.array(lengths))[1].astype(form.dtype).tobytes()
-        header = next(numbers), len(rows), form.sequence_length, form.dtype
-        content = b"".join(ids), positions, bounds_of(lengths).tolist(), doc_ids, starts
-        yield [[value] for value in (*header, *content)]
+    for group, pieces in groupby(as_rows(batches, _PIECES_AT_ONCE), lambda piece: piece[-1]):
+        sequences, numbers = _sequences(form, pieces), count(group * IDS_PER_GROUP)
+        while rows := list(islice(sequences, rows_per_matrix)):
+            doc_ids, starts, lengths, ids = zip(*chain.from_iterable(rows))
+            positions = unrolled(np.array(lengths))[1].astype(form.dtype).tobytes()
+            header = next(numbers), len(rows), form.sequence_length, form.dtype
+            content = b"".join(ids), positions, bounds_of(lengths).tolist(), doc_ids, starts
+            yield [[value] for value in (*header, *content)]
