@@ -2,8 +2,8 @@
 
 A stretch of k bytes is a *closed syncmer* if the smallest of its substrings of s bytes, by hash, is
 its first or its last (Edgar, "Syncmers are more sensitive than minimizers", 2021). That depends on
-the stretch alone, so a passage has the same anchors wherever it stands. About 2 / (k - s + 1) of all
-stretches are anchors, and any passage of 2k - s - 1 bytes holds one.
+the stretch alone, so a passage has the same anchors wherever it stands. About 2 / (k - s + 1) of
+all stretches are anchors, and any passage of 2k - s - 1 bytes holds one.
 """
 
 from __future__ import annotations
@@ -74,13 +74,14 @@ class Syncmers:
         """The starts of the stretches in which no substring ranks below the better edge."""
         last = self.k - self.s
 
-        def is_closed(at: Column) -> Column:
-            edge = F.least(ranks[at], ranks[at + last])
+        def if_closed(edge: Column, at: Column) -> Column:
             # Nested to the right, the test ends at the first lower rank, which comes soon.
             tests = [edge <= ranks[at + inner] for inner in range(1, last)]
-            return reduce(lambda rest, test: test & rest, tests, F.lit(True))
+            return F.when(reduce(lambda rest, test: test & rest, tests, F.lit(True)), at)
 
-        return F.filter(F.sequence(F.lit(0), F.size(ranks) - last - 1), is_closed)
+        firsts, lasts = (F.slice(ranks, start, F.size(ranks) - last) for start in (1, last + 1))
+        edges = F.zip_with(firsts, lasts, lambda a, b: F.when(a < b, a).otherwise(b))
+        return F.array_compact(F.transform(edges, if_closed))
 
 
 def likeness(fingerprint: Column, other: Column) -> Column:
