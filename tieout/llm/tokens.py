@@ -26,12 +26,11 @@ from tieout.llm.batches import (
 from tieout.llm.documents import text_or_empty
 from tieout.storage.files import Location
 
-_BLOCK_BYTES = 2 << 20
-# What an encoder may spend on remembering words, and what Python adds to the bytes of each.
-_MEMORY_BYTES = 80 << 20
-_ENTRY_BYTES = 130
+_BLOCK_BYTES = 4 << 20
+_REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 _BYTES_PER_TOKEN = 4
+_NOTHING = pa.array([], pa.large_binary())
 _SPACE = 0x20
 # The bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [*range(_SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
@@ -108,8 +107,7 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = _splits_at_spaces(json.loads(definition))
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        self._words = self._word_ids = _NOTHING
         vocabulary = self._tokenizer.get_vocab()
         # A byte-level token is spelt with one character per byte.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -123,23 +121,19 @@ class Encoder:
         is_bound = _word_starts(data)
         is_bound[text_bounds] = True
         word_bounds = np.flatnonzero(is_bound)
-        coded = cut_bytes(data, word_bounds).dictionary_encode()
-        ids, id_bounds = flat_bytes(self._ids_of(coded.dictionary).take(coded.indices))
+        ids, id_bounds = flat_bytes(self._ids_of(cut_bytes(data, word_bounds)))
         return ids.view(np.uint32), id_bounds[np.searchsorted(word_bounds, text_bounds)] // 4
 
-    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+    def _ids_of(self, words: pa.Array) -> pa.Array:
         """The ids of each word, as a binary value."""
-        if self._known_bytes > _MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        words = distinct.to_numpy(zero_copy_only=False)
-        found = pa.array(list(map(self._known.get, words)), pa.large_binary())
-        is_new = found.is_null().to_numpy(zero_copy_only=False)
-        new = distinct.filter(is_new)
-        learnt = self._encode_words(new)
-        self._known.update(zip(words[is_new], learnt.to_numpy(zero_copy_only=False)))
-        self._known_bytes += new.nbytes + learnt.nbytes + _ENTRY_BYTES * len(new)
-        place = np.where(is_new, len(found) + np.cumsum(is_new) - 1, np.arange(len(found)))
-        return pa.concat_arrays([found, learnt]).take(place)
+        if self._words.nbytes + self._word_ids.nbytes > _REMEMBERED_BYTES:
+            self._words = self._word_ids = _NOTHING
+        # The remembered words keep their numbers, and the new ones follow.
+        known = len(self._words)
+        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
+        self._words = coded.dictionary
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(self._words[known:])])
+        return self._word_ids.take(coded.indices[known:])
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and tell their ids apart by the bytes that they cover."""
