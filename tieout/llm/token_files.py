@@ -17,19 +17,19 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Mapping
-from functools import partial
 from itertools import chain, count, groupby, islice
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tieout.llm.batches import Batches, Columns, as_rows, bounds_of, map_batches, unrolled
+from tieout.llm.batches import Batches, as_batches, as_rows, bounds_of, map_batches, unrolled
 from tieout.llm.packing import IDS_PER_GROUP, PIECES_PER_GROUP, Bins, grouped_pieces
 from tieout.llm.tokens import TokenFormat
 from tieout.storage.files import AnyPath, Location
 
 _PIECES_AT_ONCE = 1000
+_IDS_AT_ONCE = 1 << 23
 _SCHEMA = (
     "matrix_id bigint, n_rows int, n_columns int, dtype string, input_ids binary,"
     " position_ids binary, cu_seqlens array<int>, doc_ids array<bigint>, starts array<bigint>"
@@ -82,7 +82,10 @@ def write_token_matrices(
     if form.sequence_length - 1 > np.iinfo(form.dtype).max:
         raise ValueError(f"the positions of a sequence do not fit the type {form.dtype}")
     pieces = grouped_pieces(docs, form, pieces_per_group).drop("piece")
-    matrices = map_batches(pieces, partial(_matrices, form, rows_per_matrix), _SCHEMA)
+    at_once = max(1, _IDS_AT_ONCE // (rows_per_matrix * form.sequence_length))
+    matrices = map_batches(
+        pieces, lambda part: as_batches(_matrices(form, rows_per_matrix, part), at_once), _SCHEMA
+    )
     target = Location(docs.sparkSession, folder)
     matrices.write.parquet(target.path, compression="zstd")
     return target.read_rows(matrices.schema)
@@ -131,7 +134,7 @@ def _sequences(form: TokenFormat, pieces: Iterable[tuple]) -> Iterator[list[tupl
         yield [*segments, (None, None, gap, np.full(gap, form.end_id, form.dtype).tobytes())]
 
 
-def _matrices(form: TokenFormat, rows_per_matrix: int, batches: Batches) -> Iterator[Columns]:
+def _matrices(form: TokenFormat, rows_per_matrix: int, batches: Batches) -> Iterator[tuple]:
     for group, pieces in groupby(as_rows(batches, _PIECES_AT_ONCE), lambda piece: piece[-1]):
         sequences, numbers = _sequences(form, pieces), count(group * IDS_PER_GROUP)
         while rows := list(islice(sequences, rows_per_matrix)):
@@ -139,4 +142,4 @@ def _matrices(form: TokenFormat, rows_per_matrix: int, batches: Batches) -> Iter
             positions = unrolled(np.array(lengths))[1].astype(form.dtype).tobytes()
             header = next(numbers), len(rows), form.sequence_length, form.dtype
             content = b"".join(ids), positions, bounds_of(lengths).tolist(), doc_ids, starts
-            yield [[value] for value in (*header, *content)]
+            yield *header, *content
