@@ -56,6 +56,12 @@ def test_texts_of_two_letters_with_short_windows(spark):
     assert_rows(found.select("doc_id", "spans"), enumerate(brute_force(texts, 13)))
 
 
+def test_periodic_texts_repeat_within_themselves(spark):
+    texts = [unit * times for unit in ("a", "bc", "\0de", "é") for times in (33, 51, 101, 102, 900)]
+    found = find_repeats(documents(spark, texts), batches=1)
+    assert_rows(found.select("doc_id", "spans"), enumerate(brute_force(texts)))
+
+
 def test_a_very_long_text_is_searched_whole(spark):
     book = prose(4, 70_000)
     texts = [book + book[250_000:270_000], book[-150:]]
